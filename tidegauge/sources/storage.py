@@ -1,0 +1,100 @@
+"""Small-file access through Hadoop, so that every path may name any file system that Spark can reach."""
+
+from __future__ import annotations
+
+import uuid
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+def join(base: str, *parts: str) -> str:
+    """Append path segments to a path or URI."""
+    return "/".join([str(base).rstrip("/"), *parts])
+
+
+def base_name(path: str) -> str:
+    """The last segment of a path or URI."""
+    return str(path).rstrip("/").rpartition("/")[2]
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location)
+
+
+def require(spark: SparkSession, path: str, what: str) -> None:
+    """Raise ``FileNotFoundError``, naming ``what`` was looked for, unless the path exists."""
+    if not exists(spark, path):
+        raise FileNotFoundError(f"No {what} at {path}")
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether an existing path is a folder."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getFileStatus(location).isDirectory()
+
+
+def size_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of everything in a folder."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def version_stamp(spark: SparkSession, path: str) -> str:
+    """A text that changes when the file or folder is created, rewritten or added to."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        return f"{path}:absent"
+    return f"{path}:{size_bytes(spark, path)}:{file_system.getFileStatus(location).getModificationTime()}"
+
+
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a Hadoop glob pattern."""
+    file_system, location = _resolve(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of one UTF-8 file."""
+    file_system, location = _resolve(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write one UTF-8 file, creating its folder. Readers see the earlier content or the new one, never a part."""
+    file_system, location = _resolve(spark, path)
+    if file_system.getScheme() == "file":
+        # Without a checksum side file, the document stays readable after someone edits it by hand.
+        file_system = file_system.getRawFileSystem()
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
+    stream = file_system.create(draft, False)
+    try:
+        stream.write(text.encode("utf-8"))
+    finally:
+        stream.close()
+    rename = _hadoop_class(spark, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    context = _hadoop_class(spark, "FileContext").getFileContext(file_system.getUri(), file_system.getConf())
+    context.rename(draft, location, options)
+
+
+def discard_at_exit(spark: SparkSession, path: str) -> None:
+    """Have a scratch folder that this run just made removed when the application ends."""
+    file_system, location = _resolve(spark, path)
+    file_system.deleteOnExit(location)
+
+
+def _hadoop_class(spark: SparkSession, name: str) -> Any:
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
+
+
+def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    location = _hadoop_class(spark, "Path")(str(path))
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

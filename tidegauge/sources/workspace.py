@@ -1,0 +1,41 @@
+"""Scratch space in the cluster's shared checkpoint folder, which outlives any executor."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tidegauge.sources import storage
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
+        root = tempfile.mkdtemp(prefix="tidegauge-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+    return root
+
+
+def scratch_dir(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that no other run uses."""
+    return storage.join(shared_root(spark), f"{purpose}-{uuid.uuid4().hex}")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into a scratch table and return that table.
+
+    This cuts the lineage like a checkpoint does, and later readers also get column pruning and a true size to plan
+    joins with. The table lasts as long as the application.
+    """
+    spark = df.sparkSession
+    path = scratch_dir(spark, "table")
+    df.write.parquet(path)
+    storage.discard_at_exit(spark, path)
+    return spark.read.schema(df.schema).parquet(path)
