@@ -33,7 +33,9 @@ def parse_document(content: Column) -> Column:
 
 def _fields(record: Column) -> Column:
     def unquote(field: Column) -> Column:
-        return F.when(field.startswith('"'), F.regexp_replace(field, r'\A"|"("?)', "$1")).otherwise(field)
+        inside, after = (F.regexp_extract(field, r'(?s)"((?:[^"]++|"")*+)"(.*+)', group) for group in (1, 2))
+        unescaped = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+        return F.when(field.startswith('"'), unescaped).otherwise(field)
 
     with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(rf"\G,({_FIELD})"), 1)
     return F.when(record.contains('"'), F.transform(with_quotes, unquote)).otherwise(F.split(record, ","))

@@ -29,6 +29,8 @@ from tidegauge.sources.workspace import materialize
 # Every tree level is a pass over the rows, so tasks are kept from being either tiny or too large to cache.
 MIN_ROWS_PER_TASK = 10_000
 MAX_VALUES_PER_TASK = 50_000_000
+# A split that gains less than this only follows rounding noise.
+MIN_GAIN = 1e-12
 # Declaring the two classes saves a pass and keeps the probability vector two wide if only one class occurs.
 BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -165,7 +167,7 @@ def _examples(df: DataFrame, inputs: Sequence[str], names: Sequence[str], target
     """Labelled feature vectors, with identical rows folded into a weight.
 
     They are partitioned and ordered by content, so the seeded sampling inside MLlib sees the same rows whatever the
-    layout of the input, also after an executor is lost.
+    layout of the input, also after an executor is lost. Single precision hides the last bits, which scaling can move.
     """
     distinct = materialize(
         df.select(_values(df, inputs, names).alias("values"), target_label(df, target).alias("label"))
@@ -178,9 +180,10 @@ def _examples(df: DataFrame, inputs: Sequence[str], names: Sequence[str], target
         raise EmptyInputError("The training data has no labelled rows")
     cores = df.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(math.ceil(rows / MIN_ROWS_PER_TASK), cores), math.ceil(rows * len(names) / MAX_VALUES_PER_TASK))
+    content = F.xxhash64(F.col("values").cast("array<float>"))
     return (
-        distinct.repartition(tasks, "values")
-        .sortWithinPartitions(F.xxhash64("values", "label"))
+        distinct.repartition(tasks, content)
+        .sortWithinPartitions(content, "values", "label")
         .select(
             array_to_vector("values").alias("_features"),
             F.col("label").cast("double").alias("_label", metadata=BINARY_LABEL),
@@ -196,6 +199,7 @@ def _estimator(settings: ModelSettings) -> GBTClassifier | RandomForestClassifie
         "weightCol": "_weight",
         "predictionCol": "",
         "maxDepth": settings.max_depth,
+        "minInfoGain": MIN_GAIN,
         "seed": settings.seed,
         **settings.estimator_params,
     }

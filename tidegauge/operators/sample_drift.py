@@ -56,7 +56,8 @@ class EmpiricalBins:
     def __init__(self, train: DataFrame, features: Sequence[str]) -> None:
         deciles = summarize(train, features, range(10, 100, 10), interpolate=False).where("n > 0")
         self.features = list(features)
-        self._cuts = _one_row_per_feature(deciles.select("feature", F.array_distinct("percentiles").alias("cuts")))
+        rising = F.expr("filter(percentiles, (cut, i) -> i = 0 OR cut > percentiles[i - 1]) AS cuts")
+        self._cuts = _one_row_per_feature(deciles.select("feature", rising))
         shares = self._histograms(train, []).selectExpr("feature", "transform(counts, count -> count / n) AS expected")
         self._bins = _one_row_per_feature(shares.join(self._cuts, "feature"))
 
