@@ -1,13 +1,29 @@
 """Slow and plain versions of the statistics, over lists in memory, for the Spark operators to be compared with."""
 
+import json
 import math
 import statistics
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from fractions import Fraction
+from itertools import accumulate
 
 import numpy as np
 
+DOCUMENT_KEYS = {
+    "missing_count": "missing_count",
+    "mean_value": "mean",
+    "std_value": "std",
+    "min_value": "min",
+    "p25": "25%",
+    "p50": "50%",
+    "p75": "75%",
+    "max_value": "max",
+    "deciles": "deciles",
+    "quantiles_100": "quantiles_100",
+    "frequencies": "frequencies",
+}
+
 
 def grouped(rows, *keys):
     groups = defaultdict(list)
@@ -96,24 +112,31 @@ def chi_square_tail(spark, statistic, dof):
     return spark._jvm.org.apache.commons.math3.special.Gamma.regularizedGammaQ(dof / 2, statistic / 2)
 
 
+def bin_edges(baseline, values=()):
+    """None if an end of the range is open and there are no values to take it from."""
+    low = min(values, default=None) if baseline["min_value"] is None else baseline["min_value"]
+    high = max(values, default=None) if baseline["max_value"] is None else baseline["max_value"]
+    if not baseline["deciles"] and None in (low, high):
+        return None
+    edges = list(baseline["deciles"] or [low + i * ((high - low) / 10) for i in range(10)] + [high])
+    return list(accumulate(edges, lambda previous, edge: edge if edge > previous else previous + 1e-5))
+
+
+def quantile_sample(baseline):
+    corners = [first_known(baseline["min_value"], 0)]
+    for name in ("p25", "p50", "p75", "max_value"):
+        corners.append(first_known(baseline[name], sum(corners) / 2 if name == "p50" else corners[-1]))
+    on_the_line = np.interp(np.linspace(0, 1, 100), np.linspace(0, 1, 5), corners).tolist()
+    return sorted(first_known(baseline["quantiles_100"], baseline["deciles"], on_the_line))
+
+
 def numeric_scores(values, baseline):
     scores = {"psi": 0.0, "ks_stat": 0.0, "ks_p_value": 1.0, "chi2_stat": None, "chi2_p_value": None}
     if not values:
         return scores
-    low, high = first_known(baseline["min_value"], min(values)), first_known(baseline["max_value"], max(values))
-    edges = list(baseline["deciles"] or [low + i * ((high - low) / 10) for i in range(10)] + [high])
-    for i in range(1, 11):
-        edges[i] = edges[i] if edges[i] > edges[i - 1] else edges[i - 1] + 1e-5
+    edges, sample = bin_edges(baseline, values), quantile_sample(baseline)
     bins = Counter(10 if x == edges[-1] else bisect_right(edges, x) for x in values)
     scores["psi"] = psi((bins[number] / len(values), 0.1) for number in range(1, 11))
-
-    corners = [first_known(baseline["min_value"], 0)]
-    corners.append(first_known(baseline["p25"], corners[0]))
-    corners.append(first_known(baseline["p50"], sum(corners) / 2))
-    corners.append(first_known(baseline["p75"], corners[2]))
-    corners.append(first_known(baseline["max_value"], corners[3]))
-    on_the_line = np.interp(np.linspace(0, 1, 100), np.linspace(0, 1, 5), corners).tolist()
-    sample = first_known(baseline["quantiles_100"], baseline["deciles"], on_the_line)
     if min(len(sample), len(values)) >= 2:
         distance = ks_distance(sample, values)
         scores |= {"ks_stat": float(distance), "ks_p_value": ks_two_sample_tail(distance, len(sample), len(values))}
@@ -134,3 +157,20 @@ def categorical_scores(spark, values, baseline):
         if len(weights) > 1:
             scores["chi2_p_value"] = chi_square_tail(spark, scores["chi2_stat"], len(weights) - 1)
     return scores
+
+
+def baseline_rows(content):
+    """The rows of a JSON baseline."""
+    try:
+        document = json.loads(content)
+    except (TypeError, ValueError):
+        document = None
+    if not isinstance(document, dict):
+        return [{"feature_order": 0, "status": "invalid"}]
+    features = [
+        {"feature_order": order, "status": "ok", "feature": name, "feature_type": listed.get("type", "numerical")}
+        | {"num_samples": document.get("num_samples")}
+        | {column: listed.get(key) for column, key in DOCUMENT_KEYS.items()}
+        for order, (name, listed) in enumerate(document.get("features", {}).items(), 1)
+    ]
+    return features or [{"feature_order": 0, "status": "empty"}]

@@ -1,4 +1,4 @@
-"""A small set of the lender's tables in which nearly every row is an edge case. All content is made up for the tests."""
+"""A small set of the lender's tables in which nearly every row is an edge case, all made up for the tests."""
 
 import json
 import math
@@ -15,7 +15,7 @@ from tidegauge.queries.catalog import LOAN_FEATURES, SCHEMAS
 
 NAN = math.nan
 # Equal but for case, padding or Unicode form; the last two sort differently by code point than by UTF-16 unit.
-TEXTS = ["Yes", "Yes", "Yes", "No", "No", "yes", " Yes", "", None, "a|b", "a.b`c", "é", "é", "～", "😀"]
+TEXTS = ["Yes", "Yes", "Yes", "No", "No", "yes", " Yes", "", None, "a|b", "a.b`c", "é", "e\u0301", "～", "😀"]
 STATUSES = ["Y", "Y", "Y", "1", "N", "N", "0", " Y\t", "N\r\n", "y", "", None, "Approved"]
 NUMBERS = [0.0, -0.0, -1.0, 1.0, 1.0, 2.5, 10.0, 50.0, 100.0, 100.0, 1e7, None, NAN]
 CREDIT_SCHEMA = """
@@ -27,7 +27,7 @@ CREDIT_SCHEMA = """
 HEADER = "Loan_ID,Gender,ApplicantIncome,LoanAmount,Credit_History"
 UPLOADS = [
     ("plain.csv", f"{HEADER}\nL1,Male,100,2.5,1\nL1,Male,100,2.5,1\nL2,NA,N/A,NaN,null\n"),
-    ("windows.CSV", f"﻿\r\n{HEADER}\r\n\r\nL3, Male ,  1e3 ,-.5,+1.\r\nL4\r\n \r\n,,,,"),
+    ("windows.CSV", f"\ufeff\r\n{HEADER}\r\n\r\nL3, Male ,  1e3 ,-.5,+1.\r\nL4\r\n \r\n,,,,"),
     ("quoted.csv", f'{HEADER}\n"L,5","say ""hi""\r\nagain","4,250","","NA"\n""\nL6,5" tall,12k,0x10,inf\n'),
     ("reordered.csv", 'Credit_History,"LoanAmount",Extra,ApplicantIncome,LoanAmount,\n1,2,x,3,4,\n0,1d,7,1_0,5\n'),
     ("header_only.csv", HEADER),
@@ -36,7 +36,7 @@ UPLOADS = [
     ("cut_off.csv", f'{HEADER}\nL8,"Ma'),
     ("long_field.csv", f'{HEADER}\nL9,"' + 'x""y\n' * 20_000 + '",1,2,3\n'),
     ("empty.csv", ""),
-    ("blank.csv", "﻿\n\r\n"),
+    ("blank.csv", "\ufeff\n\r\n"),
     ("null.csv", None),
     ("notes.txt", f"{HEADER}\nL10,Male,1,2,3\n"),
     ("csv", None),
@@ -46,9 +46,10 @@ BASELINE_TEXT = json.dumps(
     {
         "num_samples": 3,
         "features": {
-            "z.last": {"type": "numerical", "mean": 1, "25%": 0.5, "deciles": [1, 2.5], "missing_count": 0},
+            "z.last": {"type": "numerical", "mean": 1, "25%": 0.5, "deciles": [1] * 10 + [2.5], "missing_count": 0},
             "A \"b\"": {"type": "categorical", "frequencies": {"": 0.5, "é": 0.5}, "unique_categories": 2},
-            "a": {},
+            "LoanAmount": {},
+            "Gender": {"type": "categorical", "frequencies": {"Yes": 1}},
         },
     },
     indent=2,
@@ -62,7 +63,7 @@ BASELINE_DOCUMENTS = [
     BASELINE_TEXT * 2,
     f"{BASELINE_TEXT},{BASELINE_TEXT}",
     f"[{BASELINE_TEXT}]",
-    '{"features": {"x": {"max": 2}}}',
+    '{"features": {"ApplicantIncome": {"max": 2}}}',
     '{"num_samples": 5, "features": {}}',
     "{}",
     "{'features': {}}",

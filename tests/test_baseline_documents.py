@@ -2,50 +2,24 @@ import json
 
 import pytest
 
+from tests import brute_force
 from tests.odd_tables import BASELINE_TEXT, write_part
 from tests.support import assert_same_rows, rows_of, stored_rows
 from tidegauge.errors import CorruptSourceError
+from tidegauge.operators import profiling
+from tidegauge.operators.baseline import Baseline
+from tidegauge.operators.detection import DriftDetector
 from tidegauge.operators.profiling import infer_features, profile_table
 from tidegauge.queries import loading
 from tidegauge.sources.baselines import read_baseline, write_baseline
 
-COLUMN_KEYS = {
-    "missing_count": "missing_count",
-    "mean_value": "mean",
-    "std_value": "std",
-    "min_value": "min",
-    "p25": "25%",
-    "p50": "50%",
-    "p75": "75%",
-    "max_value": "max",
-    "deciles": "deciles",
-    "quantiles_100": "quantiles_100",
-    "frequencies": "frequencies",
-}
-
-
-def rows_in(content):
-    try:
-        document = json.loads(content)
-    except (TypeError, ValueError):
-        document = None
-    if not isinstance(document, dict):
-        return [{"feature_order": 0, "status": "invalid"}]
-    features = [
-        {"feature_order": order, "status": "ok", "feature": name, "feature_type": listed.get("type", "numerical")}
-        | {"num_samples": document.get("num_samples")}
-        | {column: listed.get(key) for column, key in COLUMN_KEYS.items()}
-        for order, (name, listed) in enumerate(document.get("features", {}).items(), 1)
-    ]
-    return features or [{"feature_order": 0, "status": "empty"}]
-
 
 def test_archived_documents_read_as_the_json_module_reads_them(spark, tables):
     loaded = loading.archived_baselines(spark, tables)
     expected = [
         dict.fromkeys(loaded.columns) | {"baseline_id": file["baseline_id"]} | row
         for file in stored_rows(tables, "baseline_files")
-        for row in rows_in(file["content"])
+        for row in brute_force.baseline_rows(file["content"])
     ]
     assert_same_rows(loaded, expected)
 
@@ -60,7 +34,7 @@ def test_a_saved_baseline_reads_back_exactly_and_is_replaced_by_the_next(spark,
     assert document["num_samples"] == 3
     assert list(document["features"]) == ["a.b", "x", "flag"]
     assert set(document["features"]["a.b"]) == {"type", "frequencies", "unique_categories", "missing_count"}
-    assert set(document["features"]["x"]) == {"type", *COLUMN_KEYS.values()} - {"frequencies"}
+    assert set(document["features"]["x"]) == {"type", *brute_force.DOCUMENT_KEYS.values()} - {"frequencies"}
     assert rows_of(read_baseline(spark, path)) == rows_of(profile.orderBy("feature_order"))
 
     write_baseline(profile.where("feature = 'x'"), path)
@@ -68,6 +42,20 @@ def test_a_saved_baseline_reads_back_exactly_and_is_replaced_by_the_next(spark,
     assert [file.name for file in path.parent.iterdir()] == ["baseline.json"]
 
 
+def test_a_feature_with_too_many_categories_for_a_document_is_saved_whole_as_a_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(profiling, "MAX_CATEGORIES_PER_ROW", 100)
+    names = spark.range(1000).selectExpr("string(id) AS name")
+    profile = profile_table(names, infer_features(names))
+    with pytest.raises(ValueError, match="as a table"):
+        write_baseline(profile, tmp_path / "baseline.json")
+
+    write_baseline(profile, tmp_path / "baseline")
+    saved = read_baseline(spark, tmp_path / "baseline")
+    assert [row.num_samples for row in saved.collect()] == [1000] * 10
+    (score,) = DriftDetector(Baseline.by_type(saved), categorical=["name"]).scores(names).collect()
+    assert (score.psi, score.dof, score.is_drifted) == (0, 999, False)
+
+
 # The damaged contents are made up for the test.
 @pytest.mark.parametrize("content", [BASELINE_TEXT[:-3].encode(), b"", b"[1]", b"\xff\xfe"])
 @pytest.mark.parametrize("name", ["baseline.json", "baseline.parquet"])

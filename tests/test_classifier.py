@@ -38,7 +38,8 @@ def built(spark, tmp_path_factory):
     """The raw data and the output folder of a finished life cycle, and its summary."""
     folder = tmp_path_factory.mktemp("lifecycle")
     applicants(spark, 0, 1000).write.parquet(str(folder / "raw"))
-    return folder / "raw", folder / "model", lifecycle.train_to_monitor(spark, folder / "raw", folder / "model", SETTINGS)
+    paths = folder / "raw", folder / "model"
+    return *paths, lifecycle.train_to_monitor(spark, *paths, SETTINGS)
 
 
 @pytest.mark.parametrize("model_type", MODEL_TYPES)
@@ -80,7 +81,8 @@ def test_early_stopping_keeps_the_model_with_the_lowest_validation_loss(spark, t
     (best,) = [step for step in bundle.classifier.loss_curve if step.is_best]
     assert len(bundle.classifier.loss_curve) == best.round_no + 3 < 12
     assert bundle.classifier.model.getNumTrees == best.round_no
-    losses = [-math.log(p if status == "Y" else 1 - p) for status, p, _ in bundle.score(validation, ["Status"]).collect()]
+    scored = bundle.score(validation, ["Status"]).collect()
+    losses = [-math.log(p if status == "Y" else 1 - p) for status, p, _ in scored]
     assert sum(losses) / len(losses) == pytest.approx(best.val_loss)
 
 
@@ -166,7 +168,8 @@ def test_evaluation_refuses_missing_inputs_and_unrecognised_labels(spark, built,
 
 
 def test_data_that_was_encoded_with_other_categories_is_refused(spark, built):
-    other = spark.read.parquet(split_path(built[1], "test")).withMetadata("one_hot", {"entry_names": ["kind_x", "kind_y"]})
+    test = spark.read.parquet(split_path(built[1], "test"))
+    other = test.withMetadata("one_hot", {"entry_names": ["kind_x", "kind_y"]})
     with pytest.raises(SchemaError, match="other categories"):
         load_classifier(spark, built[1]).score(other)
 

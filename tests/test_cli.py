@@ -35,7 +35,8 @@ def test_invalid_settings_are_refused(text):
 
 
 def test_model_types_ignore_case_and_have_an_alias():
-    assert [ModelSettings(name).model_type for name in ("XGBoost", "Random_Forest")] == ["boosted_trees", "random_forest"]
+    assert ModelSettings("Random_Forest").model_type == "random_forest"
+    assert ModelSettings("XGBoost").model_type == "boosted_trees"
 
 
 def test_from_a_csv_file_to_a_markdown_report(spark, medium_tables, tmp_path, capsys):

@@ -4,14 +4,14 @@ import statistics
 from functools import cache
 
 from tests import brute_force
-from tests.support import assert_same_rows, by_key, stored_rows
-from tidegauge.queries import drift, evaluation, streams
-from tidegauge.queries.catalog import LOAN_FEATURES
+from tests.support import assert_same_rows, by_key, rows_of, stored_rows
+from tidegauge.queries import drift, evaluation, loading, profiles, streams
+from tidegauge.queries.catalog import APPLICATION_FILES, LOAN_FEATURES, table
 
 
 @cache
 def expected_batches(spark, tables):
-    """Each batch's keys, size, request ids, and the scores of its features in baseline order."""
+    """Each batch's keys, its rows, and the scores of its features in baseline order."""
     stored = sorted(stored_rows(tables, "baseline_features"), key=lambda row: (row["feature_order"], row["feature"]))
     baselines = brute_force.grouped(stored, "model_id")
     batches = []
@@ -67,6 +67,17 @@ def _verdicts(spark, tables):
     ]
 
 
+def _listed(frequencies):
+    return [{"category": category, "share": share} for category, share in (frequencies or {}).items()]
+
+
+def _archived(tables):
+    """The usable archived documents, oldest first, each with its features."""
+    files = sorted(stored_rows(tables, "baseline_files"), key=lambda file: (file["saved_at"], file["baseline_id"]))
+    parsed = [(file, brute_force.baseline_rows(file["content"])) for file in files]
+    return [(file, features) for file, features in parsed if features[0]["status"] == "ok"]
+
+
 def test_feature_scores(spark, tables):
     expected = [
         keys
@@ -154,3 +165,42 @@ def test_drift_versus_performance(spark, tables):
             measured = {"n": len(own), "roc_auc": auc(own), "model_auc": auc(all_pairs)}
             expected.append(keys | {"auc_drop": _auc_drop(tables, keys["model_id"], ranked)} | measured)
     assert_same_rows(evaluation.drift_versus_performance(spark, tables), expected)
+
+
+def test_each_upload_is_judged_against_the_training_loans(spark, tables):
+    profile = by_key(profiles.log_baseline(spark, tables), "feature")
+    for row in profile.values():
+        row["frequencies"] = _listed(row["frequencies"])
+    baselines = [profile[name] for name in table(spark, tables, "loan_applications").columns if name in profile]
+    expected = []
+    for file_id, rows in brute_force.grouped(rows_of(loading.typed_rows(spark, tables)), "file_id").items():
+        drifted = [baseline["feature"] for baseline in baselines if _score(spark, rows, baseline)["is_drifted"]]
+        verdict = {"drifted_features": drifted, "has_drift": bool(drifted)}
+        expected.append({"file_id": file_id, "batch_sample_size": len(rows)} | verdict)
+    assert_same_rows(drift.uploaded_files(spark, tables), expected)
+
+
+def test_each_branch_is_scored_against_its_latest_usable_baseline(spark, tables):
+    columns = {field: name for name, field in {**APPLICATION_FILES.text, **APPLICATION_FILES.numeric}.items()}
+    latest = {file["branch_id"]: features for file, features in _archived(tables) if file["branch_id"] is not None}
+    expected = []
+    for branch_id, rows in brute_force.grouped(stored_rows(tables, "inference_requests"), "branch_id").items():
+        for baseline in latest.get(branch_id, []):
+            name = columns.get(baseline["feature"], baseline["feature"])
+            renamed = baseline | {"feature": name, "frequencies": _listed(baseline["frequencies"])}
+            if score := _score(spark, rows, renamed):
+                counted = {"branch_id": branch_id, "feature": name, "n": len(brute_force.present(rows, name))}
+                expected.append(counted | {"psi": score["psi"], "is_drifted": score["psi"] > 0.2})
+    assert expected
+    assert_same_rows(drift.by_branch_baseline(spark, tables), expected)
+
+
+def test_grids_of_the_archived_baselines(spark, tables):
+    expected = [
+        {"baseline_id": file["baseline_id"], "feature": row["feature"]}
+        | {"edges": brute_force.bin_edges(row), "sample": brute_force.quantile_sample(row)}
+        for file, features in _archived(tables)
+        for row in features
+        if row["feature_type"] == "numerical"
+    ]
+    assert_same_rows(drift.archived_grids(spark, tables), expected)

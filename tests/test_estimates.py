@@ -58,6 +58,6 @@ def test_roc_auc_is_exact_and_its_estimate_close_however_scores_are_spread(spark
 
 
 def test_metrics_of_no_rows_and_of_perfect_scores(spark):
-    perfect = spark.range(10).selectExpr("int(id % 2) AS label", "label * 0.8D + 0.1D AS probability", "label AS predicted")
+    perfect = spark.range(10).selectExpr("int(id % 2) AS label", "label * 0.8D AS probability", "label AS predicted")
     assert tuple(evaluate(perfect).first()) == (10, 5, 0, 0, 5, 1, 1, 1, 1, 1)
     assert tuple(evaluate(perfect.where("label > 1")).first()) == (0, 0, 0, 0, 0, 0, 0, 0, 0, None)

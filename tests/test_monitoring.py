@@ -31,7 +31,8 @@ HEADINGS = [
 def households(spark, size, seed, income=50_000, homes=("RENT",) * 5 + ("MORTGAGE",) * 4 + ("OWN",)):
     rng = np.random.default_rng(seed)
     columns = rng.normal(income, 10_000, size), rng.normal(15_000, 5_000, size), rng.choice(homes, size)
-    return spark.createDataFrame(zip(*(column.tolist() for column in columns)), "income double, amount double, home string")
+    rows = zip(*(column.tolist() for column in columns))
+    return spark.createDataFrame(rows, "income double, amount double, home string")
 
 
 @pytest.fixture(scope="module")
@@ -80,7 +81,8 @@ def test_one_model_is_monitored_from_its_json_baseline_and_its_folder(spark, tmp
     (result,) = monitoring.monitor(spark, *paths, Settings(FeatureSpec()), model_path=tmp_path).collect()
     assert "not checked: amount" in caplog.text
     assert (result.ranked_features, result.directions) == (["home", "income"], ["shifted", "increased"])
-    psi = {score.feature: score.psi for score in read_payloads(spark, tmp_path / "out" / "payloads").first().drift_scores}
+    (payload,) = read_payloads(spark, tmp_path / "out" / "payloads").collect()
+    psi = {score.feature: score.psi for score in payload.drift_scores}
     assert result.auc_drop == pytest.approx(0.15 * (0.06 * psi["income"] + 0.01 * psi["home"]))
     assert re.findall(r"^## .*", result.report_md, re.MULTILINE) == HEADINGS
 
@@ -116,7 +118,8 @@ def test_investigations_go_on_without_a_usable_model_or_baseline(spark, odd_tabl
         records = by_key(spark.read.parquet(str(tmp_path / "investigations")), "incident_id")
         assert len(records) == 150
         for shift in (shift for record in records.values() for shift in record["shifts"]):
-            assert shift["impact_score"] == round(shift["impact_score"], 4) == pytest.approx(shift["psi"] / 10, abs=5e-5)
+            assert shift["impact_score"] == round(shift["impact_score"], 4)
+            assert shift["impact_score"] == pytest.approx(shift["psi"] / 10, abs=5e-5)
 
 
 def test_every_report_has_the_five_sections_with_its_findings(spark, tables):
@@ -137,7 +140,8 @@ def test_every_report_has_the_five_sections_with_its_findings(spark, tables):
 
 
 def test_hypotheses_name_their_features(spark, odd_tables):
-    assert all((row.named_features or "") in row.description for row in incidents.hypotheses(spark, odd_tables).collect())
+    for hypothesis in incidents.hypotheses(spark, odd_tables).collect():
+        assert (hypothesis.named_features or "") in hypothesis.description
 
 
 def test_reports_are_kept_once_and_found_by_incident(spark, odd_tables, tmp_path):
@@ -178,5 +182,5 @@ def test_saved_payloads_can_be_investigated_and_exported_again_unchanged(spark,
     written = save_payloads(logged, tmp_path).collect()
     read_back = read_payloads(spark, tmp_path / "payloads")
     assert sorted(render_payloads(read_back).select("payload_json").collect()) == sorted(written)
-    first, second = (investigate(df).select("incident_id", "shifts").orderBy("incident_id") for df in (logged, read_back))
+    first, second = (investigate(df).select("incident_id", "shifts").sort("incident_id") for df in (logged, read_back))
     assert rows_of(first) == rows_of(second)

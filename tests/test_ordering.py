@@ -63,14 +63,17 @@ def samples():
 
 @pytest.mark.parametrize("interpolate", [True, False])
 @pytest.mark.parametrize(
-    ("gather_limit", "max_listed"), [(10**6, 100), (100, 100), (0, 100), (100, 1)], ids=["sorted", "mixed", "ranked", "unlisted"]
+    ("max_values", "max_listed"),
+    [(10**6, 100), (100, 100), (0, 100), (100, 1)],
+    ids=["sorted", "mixed", "ranked", "unlisted"],
 )
 def test_summaries_equal_numpy_whichever_way_they_are_ranked(
-    spark, samples, monkeypatch, gather_limit, max_listed, interpolate
+    spark, samples, monkeypatch, max_values, max_listed, interpolate
 ):
+    monkeypatch.setattr(percentiles, "MAX_GROUP_VALUES", max_values)
     monkeypatch.setattr(percentiles, "MAX_LISTED_GROUPS", max_listed)
     df = spark.createDataFrame([(key, x) for key, values in samples.items() for x in values], "key string, x double")
-    result = by_key(percentiles.summarize(df, ["x"], range(101), ["key"], interpolate, gather_limit), "key")
+    result = by_key(percentiles.summarize(df, ["x"], range(101), ["key"], interpolate), "key")
     assert result.keys() == samples.keys()
     for key, all_values in samples.items():
         values, row = sorted(x for x in all_values if x is not None and x == x), result[key]
@@ -87,6 +90,7 @@ def test_summaries_equal_numpy_whichever_way_they_are_ranked(
         assert row["std_value"] == pytest.approx(spread, rel=1e-6, abs=0)
 
 
-def test_a_whole_table_is_ranked_without_keys(spark):
-    summary = percentiles.summarize(spark.range(1001), ["id"], [0, 25, 100], gather_limit=10).first()
+def test_a_whole_table_is_ranked_without_keys(spark, monkeypatch):
+    monkeypatch.setattr(percentiles, "MAX_TABLE_VALUES", 10)
+    summary = percentiles.summarize(spark.range(1001), ["id"], [0, 25, 100]).first()
     assert summary.percentiles == [0, 250, 1000]

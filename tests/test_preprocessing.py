@@ -33,11 +33,14 @@ def new_rows(spark):
 
 def test_statistics_are_taken_after_filling(train):
     fitted = Preprocessor.fit(train, SPEC)
-    assert fitted.numeric == (NumericFit("a.b", 3, 4, pytest.approx(math.sqrt(10))), NumericFit("constant", 0.1, 0.1, 1))
+    deviation = pytest.approx(math.sqrt(10))
+    assert fitted.numeric == (NumericFit("a.b", 3, 4, deviation), NumericFit("constant", 0.1, 0.1, 1))
     assert [(fit.fill, fit.categories) for fit in fitted.categorical] == [("B", ["", "B", "b"])]
 
 
-@pytest.mark.parametrize(("inline", "broadcast"), [(256, 10**6), (2, 10**6), (2, 0)], ids=["inline", "broadcast", "shuffle"])
+@pytest.mark.parametrize(
+    ("inline", "broadcast"), [(256, 10**6), (2, 10**6), (2, 0)], ids=["inline", "broadcast", "shuffle"]
+)
 def test_new_rows_are_prepared_alike_however_categories_are_looked_up(
     spark, train, new_rows, tmp_path, monkeypatch, inline, broadcast
 ):

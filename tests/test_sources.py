@@ -14,7 +14,7 @@ def test_csv_types_are_inferred_around_missing_tokens(spark, tmp_path):
     path = tmp_path / "loans.CSV"
     path.write_bytes(b"\xef\xbb\xbfid,n,x.y,flag,kids\r\nA,1,NA,True,0\r\n\r\nB,N/A,2.5,false,3+\r\nC\r\n")
     table = read_table(spark, path, required=["id", "x.y"])
-    assert table.dtypes == [("id", "string"), ("n", "bigint"), ("x.y", "double"), ("flag", "boolean"), ("kids", "string")]
+    assert dict(table.dtypes) == {"id": "string", "n": "bigint", "x.y": "double", "flag": "boolean", "kids": "string"}
     assert [tuple(row) for row in table.collect()] == [
         ("A", 1, None, True, "0"),
         ("B", None, 2.5, False, "3+"),
@@ -24,7 +24,7 @@ def test_csv_types_are_inferred_around_missing_tokens(spark, tmp_path):
 
 def test_csv_fields_may_hold_quotes_and_line_breaks(spark, tmp_path):
     (tmp_path / "notes.csv").write_text('id,note\n1,"a ""b"",\nc"\n2,d\n')
-    assert rows_of(read_table(spark, tmp_path / "notes.csv")) == [{"id": 1, "note": 'a "b",\nc'}, {"id": 2, "note": "d"}]
+    assert dict(read_table(spark, tmp_path / "notes.csv").collect()) == {1: 'a "b",\nc', 2: "d"}
 
 
 def test_parquet_is_read_under_either_suffix_and_as_a_folder(spark, tmp_path):

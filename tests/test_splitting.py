@@ -33,7 +33,7 @@ def test_sizes_are_rounded_up_in_exact_arithmetic(n, sizes):
     assert split_sizes(n, SplitSettings()) == sizes
 
 
-@pytest.mark.parametrize("n", [1, 2, 7, 614, 40_000])
+@pytest.mark.parametrize("n", [0, 1, 2, 7, 614, 40_000])
 def test_sizes_are_exact_for_any_table(spark, n):
     df = spark.range(n).withColumn("label", F.expr("CASE WHEN id % 4 = 0 THEN 0 WHEN id % 97 > 0 THEN 1 END"))
     assert_exact_and_stratified(rows_of(assign_splits(df, stratum=F.col("label"), unique_key=["id"])))
@@ -47,7 +47,8 @@ def test_membership_depends_on_the_seed_but_not_on_layout_or_id_order(spark):
     assert split == members(spark.range(20_000).orderBy(F.desc("id")).repartition(3))
     assert split != members(spark.range(20_000), seed=43)
     for quarter in range(4):
-        assert sum(split[i] == "test" for i in range(quarter * 5000, (quarter + 1) * 5000)) == pytest.approx(750, abs=100)
+        tested = sum(split[i] == "test" for i in range(quarter * 5000, (quarter + 1) * 5000))
+        assert tested == pytest.approx(750, abs=100)
 
 
 def test_a_flood_of_copies_is_spread_over_the_splits(spark, monkeypatch):
@@ -64,9 +65,10 @@ def test_rows_that_differ_only_in_where_their_null_is_are_told_apart(spark):
     assert sorted(row.split for row in assign_splits(df).collect()) == ["test", "val"]
 
 
-def test_unusable_inputs_are_refused(spark):
+def test_unusable_inputs_are_refused(spark, tmp_path):
+    write_part(tmp_path, "empty", [], SCHEMAS["loan_applications"])
     with pytest.raises(EmptyInputError):
-        assign_splits(spark.range(0), unique_key=["id"])
+        split_and_save(spark, tmp_path / "empty.parquet", tmp_path / "out", LOAN_SETTINGS)
     with pytest.raises(ValueError, match="not unique"):
         assign_splits(spark.range(50).selectExpr("1 AS id"), unique_key=["id"])
     with pytest.raises(ValueError, match="class label"):
@@ -81,7 +83,8 @@ def test_impossible_shares_are_refused(shares):
 
 def test_saved_splits_hold_every_loan_once(spark, tables):
     rows = by_key(preparation.split_and_save(spark, tables), "loan_id")
-    labels = {loan["loan_id"]: brute_force.label(loan["loan_status"]) for loan in stored_rows(tables, "loan_applications")}
+    loans = stored_rows(tables, "loan_applications")
+    labels = {loan["loan_id"]: brute_force.label(loan["loan_status"]) for loan in loans}
     assert {loan_id: row["label"] for loan_id, row in rows.items()} == labels
     assert_exact_and_stratified(list(rows.values()))
 
@@ -95,7 +98,8 @@ def test_requests_are_split_copy_by_copy(spark, tables):
 
 def test_ingest_learns_from_train_alone(spark, tables):
     rows = by_key(preparation.ingest(spark, tables), "loan_id")
-    loans = [loan for loan in stored_rows(tables, "loan_applications") if brute_force.label(loan["loan_status"]) is not None]
+    stored = stored_rows(tables, "loan_applications")
+    loans = [loan for loan in stored if brute_force.label(loan["loan_status"]) is not None]
     assert len(rows) == len(loans)
     assert_exact_and_stratified(list(rows.values()))
 

@@ -2,6 +2,7 @@
 
 import random
 from datetime import datetime
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -61,7 +62,8 @@ def test_uploads(spark, odd_tables, tmp_path, run_in_pieces):
     assert_same_rows(run_in_pieces(job, "landing_files"), rows_of(streams.ingest_files(spark, odd_tables)))
     typed = loading.typed_rows(spark, odd_tables)
     assert_same_rows(job.applications.rows().select(typed.columns), rows_of(typed))
-    assert all((file["status"] == "ok") == (not file["reason"]) for file in by_key(job.applications.files(), "file_id").values())
+    for file in by_key(job.applications.files(), "file_id").values():
+        assert (file["status"] == "ok") == (not file["reason"])
 
 
 def test_drift_verdicts(spark, odd_tables, tmp_path, run_in_pieces):
@@ -93,7 +95,8 @@ def test_arrivals(spark, odd_tables, tmp_path, run_in_pieces):
 def test_live_metrics(spark, odd_tables, tmp_path, run_in_pieces):
     registry = catalog.table(spark, odd_tables, "model_registry")
     job = LiveMetrics(spark, tmp_path / "out")
-    result = run_in_pieces(job, "prediction_log", "loan_outcomes", combine=lambda *both: prediction_events(*both, registry))
+    combine = partial(prediction_events, registry=registry)
+    result = run_in_pieces(job, "prediction_log", "loan_outcomes", combine=combine)
     assert_same_rows(result, sql_rows(odd_tables, streams_sql.LIVE_METRICS))
 
 
@@ -117,7 +120,10 @@ def test_scores(spark, odd_tables, tmp_path, run_in_pieces):
 def test_a_horizon_bounds_the_state_and_ignores_older_rows(spark, tmp_path):
     job = IncidentAlerts(spark, tmp_path / "out", registry=None, horizon="2 days")
     for piece, days in enumerate([(1, 2, 20), (3, 20, 21)]):
-        rows = [{"incident_id": f"day {day}", "raised_at": datetime(2025, 1, day), "drifted_features": ["x"]} for day in days]
+        rows = [
+            {"incident_id": f"day {day}", "raised_at": datetime(2025, 1, day), "drifted_features": ["x"]}
+            for day in days
+        ]
         write_part(tmp_path / "in", f"piece-{piece}", rows, SCHEMAS["incident_log"])
         query = job.start(read_stream(spark, tmp_path / "in", SCHEMAS["incident_log"]))
         query.awaitTermination()

@@ -95,7 +95,8 @@ def test_early_stopping(spark, medium_tables, loans):
 
 
 def test_cross_validation(spark, medium_tables, loans):
-    candidates = brute_force.grouped(rows_of(training.cross_validation(spark, medium_tables)), "model_type", "max_depth")
+    rows = rows_of(training.cross_validation(spark, medium_tables))
+    candidates = brute_force.grouped(rows, "model_type", "max_depth")
     assert len(candidates) == 4
     top = max(folds[0]["mean_auc"] for folds in candidates.values())
     assert top >= 0.75

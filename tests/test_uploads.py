@@ -21,7 +21,7 @@ from tidegauge.sources.load_table import LoadTable
 
 def records_of(content):
     """None for an unclosed quote, which swallows a line that is added after the document."""
-    *records, last = csv.reader(io.StringIO(content.removeprefix("﻿") + "\nEND", newline=""))
+    *records, last = csv.reader(io.StringIO(content.removeprefix("\ufeff") + "\nEND", newline=""))
     return [record for record in records if record] if last == ["END"] else None
 
 
@@ -52,7 +52,7 @@ def accepted(tables):
 
 def test_random_documents_are_split_like_the_csv_module_does(spark):
     rng = random.Random(3)
-    pieces = ["a", "é😀", " ", ",", ",", '"', '"', '""', "\n", "\r\n", "\\", " "]
+    pieces = ["a", "é😀", " ", ",", ",", '"', '"', '""', "\n", "\r\n", "\\", "\N{LINE SEPARATOR}"]
     documents = ["".join(rng.choices(pieces, k=rng.randrange(14))) for _ in range(3000)]
     parsed = spark.createDataFrame([(text,) for text in documents], "content string")
     for content, records in parsed.select("content", parse_document(F.col("content"))).collect():
@@ -80,7 +80,8 @@ def test_typed_rows(spark, tables):
             cells = dict(reversed(list(zip(header, row))))
             values = {name: cells.get(field) for name, field in APPLICATION_FILES.text.items()}
             values |= {name: as_number(cells.get(field)) for name, field in APPLICATION_FILES.numeric.items()}
-            bad = [field for name, field in APPLICATION_FILES.numeric.items() if cells.get(field) and values[name] is None]
+            filled = [name for name, field in APPLICATION_FILES.numeric.items() if cells.get(field)]
+            bad = [name for name in filled if values[name] is None]
             values |= {"file_id": file["file_id"], "row_no": row_no, "bad_numbers": len(bad)}
             expected.append({name: values[name] for name in typed.columns})
     assert_same_rows(typed, expected)
@@ -125,9 +126,11 @@ def test_reruns_and_a_stopped_run_store_each_file_once(spark, tmp_path, monkeypa
     load_uploads(spark, source, output, APPLICATION_FILES)
     write_part(source, "second", uploads_from(2, 8), UPLOAD_SCHEMA)
 
-    put = LoadTable.put
+    def stop_before_the_log(table, *load, put=LoadTable.put):
+        return 1 / 0 if table.path.endswith("files") else put(table, *load)
+
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(LoadTable, "put", lambda table, *load: 1 / 0 if table.path.endswith("files") else put(table, *load))
+        patch.setattr(LoadTable, "put", stop_before_the_log)
         load_uploads(spark, source, output, APPLICATION_FILES)
     store = ApplicationStore(spark, output, APPLICATION_FILES)
     assert {row.file_id for row in store.rows().collect()} == {0, 1}

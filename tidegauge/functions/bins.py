@@ -17,6 +17,11 @@ def has_deciles() -> Column:
     return F.expr(f"array_size(deciles) <=> {BINS + 1}")
 
 
+def has_open_range() -> Column:
+    """Whether a baseline row leaves an end of its bins to the batch's own minimum or maximum."""
+    return ~has_deciles() & F.expr("min_value IS NULL OR max_value IS NULL")
+
+
 def bin_edges() -> Column:
     """A baseline row's eleven rising bin edges: its ``deciles``, else equal steps from ``min_value`` to ``max_value``.
 

@@ -25,7 +25,7 @@ def parse_document(content: Column) -> Column:
 
     A byte order mark and empty lines are skipped.
     """
-    body = F.when(content.startswith("﻿"), F.substr(content, F.lit(2))).otherwise(content)
+    body = F.when(content.startswith("\ufeff"), F.substr(content, F.lit(2))).otherwise(content)
     well_formed = ~content.contains('"') | body.rlike(rf"\A(?:{_RECORD}{_RECORD_END})*+\z")
     records = F.array_remove(F.regexp_extract_all(body, F.lit(rf"\G({_RECORD}){_RECORD_END}"), 1), "")
     return F.when(well_formed, F.transform(records, _fields))
@@ -43,7 +43,7 @@ def _fields(record: Column) -> Column:
 
 def has_value(cell: Column) -> Column:
     """False for a cell that holds one of the missing tokens, null for an absent one."""
-    return ~cell.isin(*MISSING_TOKENS)
+    return ~F.array_contains(F.lit(list(MISSING_TOKENS)), cell)
 
 
 def cell_value(cell: Column) -> Column:

@@ -9,11 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tidegauge.functions.bins import has_deciles
+from tidegauge.functions.bins import bin_edges, has_deciles, has_open_range, quantile_sample
 from tidegauge.functions.columns import CATEGORICAL, NUMERICAL, number
-from tidegauge.operators.profiling import category_shares, numeric_profile, numeric_statistics
-from tidegauge.operators.reshape import position_in
-from tidegauge.session import concurrently
+from tidegauge.operators.joins import lookup
+from tidegauge.operators.profiling import profile_table
 from tidegauge.settings import FeatureSpec
 from tidegauge.sources.workspace import materialize
 
@@ -46,18 +45,8 @@ class Baseline:
 
     @classmethod
     def fit(cls, df: DataFrame, spec: FeatureSpec, keys: Sequence[str] = ()) -> Baseline:
-        """Profile a table for immediate use. Categories stay rows throughout, however many there are."""
-        order = position_in(spec.names, "feature").alias("feature_order")
-
-        def numeric() -> DataFrame:
-            profile = numeric_statistics(numeric_profile(df, spec.numeric, keys=keys)).select("*", order)
-            return materialize(_statistics(profile, keys))
-
-        def shares() -> DataFrame:
-            listed = category_shares(df, spec.categorical, keys)
-            return materialize(listed.select(*keys, "feature", order, "category", "share"))
-
-        return cls(*concurrently(df.sparkSession, [numeric, shares]), tuple(keys))
+        """Profile a table, or each of its groups, now and keep the result for comparisons."""
+        return cls.by_type(materialize(profile_table(df, spec, keys)), keys)
 
     @classmethod
     def _select(cls, profile: DataFrame, keys: Sequence[str], numeric: Column, categorical: Column) -> Baseline:
@@ -77,6 +66,11 @@ class Baseline:
         rounded = F.transform("deciles", lambda edge: F.round(edge, decimals))
         return replace(self, numeric=self.numeric.withColumn("deciles", rounded))
 
+    def grids(self) -> DataFrame:
+        """Each numeric feature's bin ``edges``, null if they depend on the batch, and its test ``sample``."""
+        edges = F.when(~has_open_range(), bin_edges())
+        return self.numeric.select(*self.feature_key, edges.alias("edges"), quantile_sample().alias("sample"))
+
     def feature_names(self) -> tuple[list[str], list[str]]:
         """The names that any of the baselines has as numeric features, and as categorical ones."""
         kinds = self.numeric.select("feature", F.lit(True)).union(self.shares.select("feature", F.lit(False)))
@@ -84,6 +78,12 @@ class Baseline:
         return [name for name, numeric in listed if numeric], [name for name, numeric in listed if not numeric]
 
 
+def latest_profiles(profiles: DataFrame, keys: Sequence[str], age: Sequence[str]) -> DataFrame:
+    """Of several stored profiles per key, the rows of the one that is last in the order of the ``age`` columns."""
+    newest = profiles.groupBy(*keys).agg(F.max(F.struct(*age)).alias("newest")).select(*keys, "newest.*")
+    return lookup(profiles, newest, [*keys, *age], "left_semi")
+
+
 def _statistics(profile: DataFrame, keys: Sequence[str]) -> DataFrame:
     known = [number(name).alias(name) for name in STATISTICS]
     return profile.select(*keys, "feature", "feature_order", *known, "deciles", "quantiles_100")

@@ -12,6 +12,7 @@ from tidegauge.functions.stability import UNSEEN_SHARE, psi_term
 from tidegauge.operators.baseline import Baseline
 from tidegauge.operators.joins import lookup
 from tidegauge.operators.profiling import category_counts
+from tidegauge.operators.quality import present_by_feature
 from tidegauge.operators.reshape import category_values
 
 # Fewer values than this are not tested.
@@ -140,9 +141,11 @@ def unseen_categories(df: DataFrame, baseline: Baseline, features: Sequence[str]
             F.max(day).alias("last_day"),
         )
     )
-    present = category_values(df, features, baseline.keys).groupBy(*feature_key).agg(F.count("category").alias("size"))
+    present = present_by_feature(df, categorical=features, keys=baseline.keys).withColumnRenamed("n", "size")
     monitored = present.join(baseline.shares, feature_key, "left_semi")
-    unlisted = seen.join(baseline.shares, [*feature_key, "category"], "left_anti")
+    # An anti join would be pushed below the aggregation, where it looks up every value instead of every category.
+    listed = baseline.shares.select(*feature_key, "category", F.lit(True).alias("is_listed"))
+    unlisted = lookup(seen, listed, [*feature_key, "category"]).where("is_listed IS NULL")
     return lookup(unlisted, monitored, feature_key, "inner").select(
         *feature_key, "category", "n", F.expr("n / size AS share"), "batches", "first_day", "last_day"
     )

@@ -21,10 +21,10 @@ from tidegauge.errors import EmptyInputError, SchemaError
 from tidegauge.functions.columns import is_numeric_type, named, number
 from tidegauge.functions.labels import decide
 from tidegauge.operators.preprocessing import Preprocessor
-from tidegauge.operators.quality import labelled_rows, require_columns, resolve_column, target_label
+from tidegauge.operators.quality import labelled_rows, require_columns, resolve_column
 from tidegauge.operators.reshape import ENTRY_NAMES, feature_names
 from tidegauge.settings import BOOSTED_TREES, RANDOM_FOREST, FeatureSpec, ModelSettings
-from tidegauge.sources.workspace import materialize
+from tidegauge.sources.workspace import checkpoint
 
 # Every tree level is a pass over the rows, so tasks are kept from being either tiny or too large to cache.
 MIN_ROWS_PER_TASK = 10_000
@@ -145,7 +145,8 @@ def _model_inputs(df: DataFrame, excluded: Collection[str | None]) -> tuple[str,
     columns = [column for column in df.schema if column.name not in excluded and column.metadata.get(ENTRY_NAMES) != []]
     if not columns:
         raise SchemaError("The training data has no feature columns")
-    raw = [column.name for column in columns if not (is_numeric_type(column.dataType) or ENTRY_NAMES in column.metadata)]
+    plain = [column for column in columns if ENTRY_NAMES not in column.metadata]
+    raw = [column.name for column in plain if not is_numeric_type(column.dataType)]
     if raw:
         raise SchemaError(f"The columns {raw} are not numeric; prepare the data first")
     return tuple(column.name for column in columns)
@@ -169,20 +170,17 @@ def _examples(df: DataFrame, inputs: Sequence[str], names: Sequence[str], target
     They are partitioned and ordered by content, so the seeded sampling inside MLlib sees the same rows whatever the
     layout of the input, also after an executor is lost. Single precision hides the last bits, which scaling can move.
     """
-    distinct = materialize(
-        df.select(_values(df, inputs, names).alias("values"), target_label(df, target).alias("label"))
-        .where("label IS NOT NULL")
-        .groupBy("values", "label")
-        .count()
-    )
-    rows = distinct.count()
+    labelled = labelled_rows(df, target).select(_values(df, inputs, names), named(target)).toDF("values", "label")
+    rows = labelled.count()
     if not rows:
         raise EmptyInputError("The training data has no labelled rows")
     cores = df.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(math.ceil(rows / MIN_ROWS_PER_TASK), cores), math.ceil(rows * len(names) / MAX_VALUES_PER_TASK))
     content = F.xxhash64(F.col("values").cast("array<float>"))
-    return (
-        distinct.repartition(tasks, content)
+    return checkpoint(
+        labelled.groupBy("values", "label")
+        .count()
+        .repartition(tasks, content)
         .sortWithinPartitions(content, "values", "label")
         .select(
             array_to_vector("values").alias("_features"),

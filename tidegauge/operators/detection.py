@@ -16,7 +16,7 @@ from tidegauge.operators.categorical_drift import MIN_CHI_SQUARE_VALUES, Categor
 from tidegauge.operators.numeric_drift import NumericCheck
 from tidegauge.operators.ordering import consecutive_runs
 from tidegauge.operators.quality import present_counts
-from tidegauge.operators.reshape import feature_names, position_in, stack
+from tidegauge.operators.reshape import feature_names, stack
 from tidegauge.settings import DriftSettings, FeatureSpec
 
 logger = logging.getLogger(__name__)
@@ -180,17 +180,13 @@ def skipped_features(
 
     A feature is ``absent`` from the monitored ones, has ``no_values`` in the group, or ``too_few`` for its test.
     """
-    listed = profile.select(
-        *baseline_keys,
-        "feature",
-        position_in(spec.names, "feature").alias("place"),
-        F.when(F.col("feature").isin(list(spec.numeric)), MIN_KS_VALUES).otherwise(MIN_CHI_SQUARE_VALUES).alias("needs"),
-    )
+    needs = F.when(F.col("feature").isin(list(spec.numeric)), MIN_KS_VALUES).otherwise(MIN_CHI_SQUARE_VALUES)
+    listed = profile.select(*baseline_keys, "feature", needs.alias("needs")).distinct()
     reason = F.expr("CASE WHEN n IS NULL THEN 'absent' WHEN n = 0 THEN 'no_values' WHEN n < needs THEN 'too_few' END")
     return (
-        present_counts(df, spec, keys)
+        present_counts(df, spec.numeric, spec.categorical, keys)
         .join(listed, list(baseline_keys))
-        .withColumn("n", F.expr("get(present, place - 1)"))
+        .withColumn("n", F.try_element_at("present", "feature"))
         .select(*keys, "feature", reason.alias("reason"), "n", F.col("rows").alias("batch_sample_size"))
         .where("reason IS NOT NULL")
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidegauge.functions.columns import number
 from tidegauge.functions.labels import decide
-from tidegauge.operators.ordering import SLICE, in_slices, sum_before
+from tidegauge.operators.ordering import SLICE, in_slices, slice_per_task, sum_before, whole_partition
 from tidegauge.settings import DEFAULT_THRESHOLD, MIN_ROC_AUC
 
 CONFUSION_CELLS = {
@@ -28,6 +28,7 @@ METRICS = {
     "recall": ("tp", "tp + fn"),
     "f1": ("2 * tp", "2 * tp + fp + fn"),
 }
+TIED_PAIRS_WON = "positives / 2 * negatives"
 # How the two classes are shown to people, from class 0 up.
 CLASS_NAMES = ("Rejected (0)", "Approved (1)")
 
@@ -64,7 +65,7 @@ def roc_auc(df: DataFrame, keys: Sequence[str] = (), also_count: Mapping[str, st
     ties = df.groupBy(*keys, "probability").agg(
         *(F.expr(f"count_if({test}) AS {name}") for name, test in conditions.items())
     )
-    sliced = in_slices(ties, keys, ["probability"]).withColumn("won", F.expr("positives / 2 * negatives"))
+    sliced = slice_per_task(in_slices(ties, keys, ["probability"])).withColumn("won", F.expr(TIED_PAIRS_WON))
     slices = _fold_in_order(sliced, [*keys, SLICE], "probability", list(conditions))
     return _fold_in_order(slices, keys, SLICE, list(conditions)).select(*keys, *conditions, _share_won("roc_auc"))
 
@@ -103,7 +104,7 @@ def approximate_roc_auc(df: DataFrame, keys: Sequence[str] = (), error: float =
         sketched.select(*keys, "sizes", F.posexplode_outer("stand_ins").alias("place", "probability"))
         .groupBy(*keys, "sizes", "probability")
         .agg(F.expr(f"count_if(place < {points}) AS positives"), F.expr(f"count_if(place >= {points}) AS negatives"))
-        .withColumn("won", F.expr("positives / 2 * negatives"))
+        .withColumn("won", F.expr(TIED_PAIRS_WON))
     )
     folded = _fold_in_order(ties, [*keys, "sizes"], "probability", ["positives", "negatives"])
     return folded.select(*keys, "sizes.*", _share_won("auc_estimate"))
@@ -123,7 +124,7 @@ def passes_gate(min_roc_auc: float = MIN_ROC_AUC) -> Column:
 
 def quality_over_time(df: DataFrame, keys: Sequence[str], period: str, min_roc_auc: float = MIN_ROC_AUC) -> DataFrame:
     """``evaluate`` per period, beside the group's ``first_auc`` and whether the period fell ``below_gate``."""
-    history = Window.partitionBy(*keys).orderBy(period).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    history = whole_partition(Window.partitionBy(*keys).orderBy(period))
     return evaluate(df, [*keys, period]).withColumns(
         {"first_auc": F.first("roc_auc", ignorenulls=True).over(history), "below_gate": F.col("roc_auc") < min_roc_auc}
     )

@@ -11,11 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidegauge.functions.bins import BINS, bin_edges, bin_number, has_deciles, quantile_sample
+from tidegauge.functions.bins import BINS, bin_edges, bin_number, has_open_range, quantile_sample
 from tidegauge.functions.pvalues import ks_p_value
 from tidegauge.functions.stability import histogram, psi
 from tidegauge.operators.baseline import Baseline
 from tidegauge.operators.joins import broadcast_if_small, lookup
+from tidegauge.operators.ordering import whole_partition
 from tidegauge.operators.reshape import numeric_values
 
 # A cell holds the values with `below` baseline points under them and `up_to` at or under them, out of `points`.
@@ -36,8 +37,7 @@ class NumericCheck:
         self._group = [*keys, "feature"]
         self._on = baseline.feature_key
 
-        is_open = ~has_deciles() & F.expr("min_value IS NULL OR max_value IS NULL")
-        grids = baseline.numeric.where(F.col("feature").isin(list(features))).withColumn("is_open", is_open)
+        grids = baseline.numeric.where(F.col("feature").isin(list(features))).withColumn("is_open", has_open_range())
         extent = grids.selectExpr(
             "count(*) AS rows",
             "greatest(max(array_size(coalesce(quantiles_100, deciles))), 101) AS points",
@@ -147,8 +147,7 @@ class NumericCheck:
         """
         ascending = Window.partitionBy(*self._group).orderBy("below", "up_to")
         through = ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        totals = {"through": F.sum("present").over(through), "size": F.sum("present").over(whole)}
+        totals = {"through": F.sum("present").over(through), "size": F.sum("present").over(whole_partition(ascending))}
         gap = F.expr("greatest(through * points - up_to * size, below * size - (through - present) * points)")
         return cells.withColumns(totals).withColumn("gap", gap)
 

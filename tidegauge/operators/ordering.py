@@ -27,11 +27,21 @@ def in_slices(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str])
     return df.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id())
 
 
+def slice_per_task(sliced: DataFrame) -> DataFrame:
+    """Give each slice a task of its own for the windows within it; hashing would put several into some tasks."""
+    return sliced.repartitionById(int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions")), SLICE)
+
+
 def sum_before(weight: Column | str, ordered: WindowSpec) -> Column:
     """The total weight of the rows ahead of this one in a window; 0 for the first."""
     return F.zeroifnull(F.sum(weight).over(ordered.rowsBetween(Window.unboundedPreceding, -1)))
 
 
+def whole_partition(ordered: WindowSpec) -> WindowSpec:
+    """All rows of an ordered window's partition, which is computed in the same pass as its running sums."""
+    return ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def running_totals(
     df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], weights: Sequence[str]
 ) -> DataFrame:
@@ -40,14 +50,15 @@ def running_totals(
     The new columns are named ``w_before`` and ``w_total``.
     """
     sliced = materialize(in_slices(df, keys, order))
+    is_one_slice = len(sliced.inputFiles()) <= 1
     within = Window.partitionBy(SLICE, *keys).orderBy(*order)
-    whole = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    local = sliced.select(
+    whole = whole_partition(within)
+    local = (sliced if is_one_slice else slice_per_task(sliced)).select(
         "*",
         *(sum_before(weight, within).alias(f"{weight}_before") for weight in weights),
         *(F.sum(weight).over(whole).alias(f"{weight}_total") for weight in weights),
     )
-    if len(sliced.inputFiles()) <= 1:
+    if is_one_slice:
         return local.drop(SLICE)
 
     # Each border cuts at most one group, so there are fewer than two such rows per slice whatever the data.
@@ -61,7 +72,7 @@ def running_totals(
 
 def _totals_of_other_slices(sliced: DataFrame, keys: Sequence[str], weights: Sequence[str]) -> DataFrame:
     across = Window.partitionBy(*keys).orderBy(SLICE)
-    whole = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    whole = whole_partition(across)
     return (
         sliced.groupBy(SLICE, *keys)
         .agg(*(F.sum(weight).alias(weight) for weight in weights))

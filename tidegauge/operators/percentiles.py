@@ -12,12 +12,15 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidegauge.functions.columns import number
 from tidegauge.operators.joins import lookup
 from tidegauge.operators.ordering import running_totals
-from tidegauge.operators.reshape import numeric_values
+from tidegauge.operators.reshape import long_form, numeric_values
 
-# Groups of up to this many rows are sorted within one task.
-GATHER_LIMIT = 100_000
+# How many values, over all features, may be sorted within one task: of a whole table, and of one among many groups.
+# The second is lower because a task keeps up to 128 groups in memory before it spills.
+MAX_TABLE_VALUES = 2_000_000
+MAX_GROUP_VALUES = 100_000
 # Up to this many larger groups are singled out by a broadcast list; beyond it, every group is ranked.
 MAX_LISTED_GROUPS = 100_000
 
@@ -26,12 +29,7 @@ EVERY_PERCENT = range(101)
 
 
 def summarize(
-    df: DataFrame,
-    features: Sequence[str],
-    percents: Iterable[int],
-    keys: Sequence[str] = (),
-    interpolate: bool = True,
-    gather_limit: int = GATHER_LIMIT,
+    df: DataFrame, features: Sequence[str], percents: Iterable[int], keys: Sequence[str] = (), interpolate: bool = True
 ) -> DataFrame:
     """One row per group and feature, also for a feature without values in the group.
 
@@ -42,13 +40,15 @@ def summarize(
     percents = list(percents)
 
     def run(method: Callable[..., DataFrame], rows: DataFrame) -> DataFrame:
-        summary = method(numeric_values(rows, features, keys), [*keys, "feature"], percents, interpolate)
-        return summary.select(
+        return method(rows, features, keys, percents, interpolate).select(
             *keys, "feature", "n", "missing_count", "total", *exact_for_constants(), "min_value", "max_value",
             "percentiles",
         )
 
-    large = df.groupBy(*keys).count().where(F.col("count") > gather_limit).limit(MAX_LISTED_GROUPS + 1)
+    if not features:
+        return run(_sort_in_place, df)
+    max_rows = (MAX_GROUP_VALUES if keys else MAX_TABLE_VALUES) // len(features)
+    large = df.groupBy(*keys).count().where(F.col("count") > max_rows).limit(MAX_LISTED_GROUPS + 1)
     found = large.toArrow()
     if not found.num_rows:
         return run(_sort_in_place, df)
@@ -93,17 +93,38 @@ def percentiles_from(value_at: Callable[[str], str], percents: Iterable[int], in
     return F.expr(f"IF(n > 0, {blended}, NULL)")
 
 
-def _sort_in_place(values: DataFrame, group: Sequence[str], percents: Sequence[int], interpolate: bool) -> DataFrame:
-    gathered = values.groupBy(*group).agg(*moments(), F.collect_list("value").alias("gathered"))
-    return gathered.withColumn("ascending", F.sort_array("gathered")).withColumn(
-        "percentiles", percentiles_from(lambda rank: f"get(ascending, int({rank}))", percents, interpolate)
+def _sort_in_place(
+    df: DataFrame, features: Sequence[str], keys: Sequence[str], percents: Sequence[int], interpolate: bool
+) -> DataFrame:
+    lists = {feature: f"_values_{index}" for index, feature in enumerate(features)}
+    gathered = df.groupBy(*keys).agg(
+        F.count("*").alias("rows"), *(F.collect_list(number(feature)).alias(name) for feature, name in lists.items())
+    )
+    ascending = {feature: F.sort_array(name) for feature, name in lists.items()}
+    squares = "aggregate(ascending, 0D, (sum, x) -> sum + (x - total / n) * (x - total / n))"
+    return (
+        long_form(gathered, ascending, [*keys, "rows"], "ascending", "array<double>")
+        .selectExpr(
+            "*",
+            "bigint(array_size(ascending)) AS n",
+            "IF(array_size(ascending) > 0, aggregate(ascending, 0D, (sum, x) -> sum + x), NULL) AS total",
+        )
+        .selectExpr(
+            "*",
+            "rows - n AS missing_count",
+            f"IF(n > 1, sqrt({squares} / (n - 1)), NULL) AS std_value",
+            "try_element_at(ascending, 1) AS min_value",
+            "try_element_at(ascending, -1) AS max_value",
+        )
+        .withColumn("percentiles", percentiles_from(lambda rank: f"get(ascending, int({rank}))", percents, interpolate))
     )
 
 
 def _rank_across_tasks(
-    values: DataFrame, group: Sequence[str], percents: Sequence[int], interpolate: bool
+    df: DataFrame, features: Sequence[str], keys: Sequence[str], percents: Sequence[int], interpolate: bool
 ) -> DataFrame:
-    distinct = values.groupBy(*group, "value").agg(F.count("*").alias("copies"))
+    group = [*keys, "feature"]
+    distinct = numeric_values(df, features, keys).groupBy(*group, "value").agg(F.count("*").alias("copies"))
     weighted = distinct.selectExpr("*", "IF(value IS NULL, 0, copies) AS ranks", "zeroifnull(value * copies) AS mass")
     # At most three values per whole percent lie within one rank of it; only those are gathered.
     near_a_percentile = """

@@ -100,11 +100,7 @@ class Preprocessor:
         names as metadata. An unseen value gives zeros. Works on streams too.
         """
         scaled = [((named(fit.feature) - fit.center) / fit.scale).alias(fit.feature) for fit in self.numeric]
-        blocks = [
-            f"""IF(_position_{index} IS NULL, array_repeat(0D, {fit.size}), concat(
-                array_repeat(0D, _position_{index}), array(1D), array_repeat(0D, {fit.size - 1} - _position_{index})))"""
-            for index, fit in enumerate(self.categorical)
-        ]
+        blocks = [_one_hot_block(f"_position_{index}", fit.size) for index, fit in enumerate(self.categorical)]
         one_hot = F.expr(f"concat({', '.join(blocks)})" if blocks else "array_repeat(0D, 0)")
         names = [name for name, _ in self.encoded_columns()]
         return self._locate(self.impute(df)).select(
@@ -157,8 +153,8 @@ class Preprocessor:
         inline = {}
         for index, fit in enumerate(self.categorical):
             if fit.categories is not None:
-                place = F.array_position(F.lit(fit.categories), named(fit.feature)).cast("int")
-                inline[f"_position_{index}"] = F.when(place > 0, place - 1)
+                by_category = F.map_from_arrays(F.lit(fit.categories), F.expr(f"sequence(0, {fit.size - 1})"))
+                inline[f"_position_{index}"] = F.try_element_at(by_category, named(fit.feature))
             else:
                 positions = self.vocabulary.where(F.col("feature") == fit.feature).select(
                     F.col("category").alias(fit.feature), F.col("position").alias(f"_position_{index}")
@@ -167,6 +163,12 @@ class Preprocessor:
         return filled.withColumns(inline)
 
 
+def _one_hot_block(position: str, size: int) -> str:
+    """SQL for ``size`` zeros with a one at ``position``: a window onto a constant array, which is a plain copy."""
+    one_among_zeros = f"concat(array_repeat(0D, {size}), array(1D), array_repeat(0D, {size}))"
+    return f"slice({one_among_zeros}, coalesce({size + 1} - {position}, 1), {size})"
+
+
 def _fit_numeric(train: DataFrame, features: Sequence[str]) -> tuple[NumericFit, ...]:
     if not features:
         return ()

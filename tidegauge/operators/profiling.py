@@ -6,7 +6,7 @@ from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import StructField, StructType
 
 from tidegauge.functions.columns import CATEGORICAL, NUMERICAL, is_numeric_type, named
 from tidegauge.operators.joins import lookup
@@ -15,7 +15,6 @@ from tidegauge.operators.percentiles import EVERY_PERCENT, exact_for_constants,
 from tidegauge.operators.reshape import (
     ENTRY_NAMES,
     category_values,
-    conform,
     entry_names,
     feature_names,
     numeric_values,
@@ -29,6 +28,8 @@ PROFILE_SCHEMA = """
     mean_value double, std_value double, min_value double, p25 double, p50 double, p75 double, max_value double,
     deciles array<double>, quantiles_100 array<double>, frequencies map<string,double>, unique_categories bigint"""
 
+# One row of a profile lists about this many categories at most.
+MAX_CATEGORIES_PER_ROW = 500_000
 # A sketch of 2^14 buckets estimates a distinct count with a standard error of 0.8 %.
 DISTINCT_SKETCH_BITS = 14
 
@@ -56,7 +57,7 @@ def category_counts(df: DataFrame, features: Sequence[str], keys: Sequence[str]
 
 
 def category_shares(df: DataFrame, features: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
-    """One row per group, feature and category: ``n``, ``share``, and the feature's category and missing counts."""
+    """One row per group, feature and category: ``n``, ``share``, and three counts that describe the feature."""
     counts = category_counts(df, features, keys)
     totals = counts.groupBy(*keys, "feature").agg(
         F.expr("sum(n) FILTER (WHERE category IS NOT NULL) AS present"),
@@ -69,14 +70,27 @@ def category_shares(df: DataFrame, features: Sequence[str], keys: Sequence[str]
         lookup(counts, totals if keys else F.broadcast(totals), [*keys, "feature"])
         .withColumn("share", F.expr("IF(category IS NULL, NULL, n / present)"))
         .where("share IS NOT NULL")
-        .select(*keys, "feature", "category", "n", "share", "unique_categories", "missing_count")
+        .select(*keys, "feature", "category", "n", "share", "unique_categories", "missing_count", "present")
     )
 
 
-def numeric_statistics(profile: DataFrame) -> DataFrame:
-    """Lay out a numeric profile with all 101 percentiles under the column names of a baseline."""
+def profile_table(df: DataFrame, spec: FeatureSpec, keys: Sequence[str] = ()) -> DataFrame:
+    """The baseline of a table, or of each group, in ``PROFILE_SCHEMA``: one row per feature that has a value.
+
+    Features are numbered in column order, and each entry of a packed one-hot column is a numerical feature. A feature
+    with more categories than a row should hold gets several rows, which differ only in their part of the frequencies.
+    """
+    numeric = [numeric_profile(df, spec.numeric, keys=keys)]
+    numeric += [_indicator_profile(df, column, keys) for column in df.schema if entry_names(column)]
+    profile = stack([*map(_as_baseline_rows, numeric), _categorical_profile(df, spec.categorical, keys)])
+    skipped = set(df.columns) - set(spec.names)
+    order = position_in([name for name in feature_names(df) if name not in skipped], "feature")
+    return profile.withColumn("feature_order", order).select(*keys, *StructType.fromDDL(PROFILE_SCHEMA).names)
+
+
+def _as_baseline_rows(profile: DataFrame) -> DataFrame:
     return profile.selectExpr(
-        "* EXCEPT (n, total, percentiles)",
+        "* EXCEPT (n, percentiles)",
         f"'{NUMERICAL}' AS feature_type",
         "n + missing_count AS num_samples",
         *(f"percentiles[{percent}] AS p{percent}" for percent in (25, 50, 75)),
@@ -85,36 +99,36 @@ def numeric_statistics(profile: DataFrame) -> DataFrame:
     )
 
 
-def profile_table(df: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """The baseline of a table in ``PROFILE_SCHEMA``: one row per feature that has a value.
-
-    Packed one-hot columns are included, each entry as a numerical feature. Features are numbered in column order.
-    """
-    categorical = category_shares(df, spec.categorical).groupBy("feature", "missing_count", "unique_categories").agg(
+def _categorical_profile(df: DataFrame, features: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    part = F.expr(f"pmod(hash(category), greatest(ceil(unique_categories / {MAX_CATEGORIES_PER_ROW}), 1)) AS part")
+    shares = category_shares(df, features, keys)
+    return shares.groupBy(*keys, "feature", "missing_count", "unique_categories", part).agg(
         F.lit(CATEGORICAL).alias("feature_type"),
-        F.expr("sum(n) + missing_count AS num_samples"),
+        F.expr("max(present) + missing_count AS num_samples"),
         F.expr("map_from_entries(sort_array(collect_list(struct(category, share)))) AS frequencies"),
     )
-    numeric = [numeric_profile(df, spec.numeric)]
-    numeric += [_indicator_profile(df, column) for column in df.schema if entry_names(column)]
-    parts = [conform(part, PROFILE_SCHEMA) for part in (*map(numeric_statistics, numeric), categorical)]
-    skipped = set(df.columns) - set(spec.names)
-    order = [name for name in feature_names(df) if name not in skipped]
-    return stack(parts).withColumn("feature_order", position_in(order, "feature"))
 
 
-def _indicator_profile(df: DataFrame, column: StructField) -> DataFrame:
+def _indicator_profile(df: DataFrame, column: StructField, keys: Sequence[str]) -> DataFrame:
     """Every statistic of a 0/1 entry follows from how often it is 1, so nothing has to be sorted."""
+    # One more entry that is always 1 counts the rows in the same pass.
+    entries = F.posexplode(F.concat(named(column.name), F.array(F.lit(1.0)))).alias("entry", "value")
     counted = (
-        df.select(F.posexplode(named(column.name)).alias("entry", "value"))
-        .groupBy("entry")
-        .agg(F.count("*").alias("n"), F.expr("count_if(value = 0) AS zeros"))
+        df.select(*keys, entries)
+        .where("value = 1")
+        .groupBy(*keys, "entry")
+        .count()
+        .groupBy(*keys)
+        .agg(F.expr("map_from_entries(collect_list(struct(entry, count))) AS ones"), F.expr("max(count) AS n"))
+        .where("n > 0")
+        .select("*", F.posexplode(F.lit(entry_names(column))).alias("entry", "feature"))
+        .withColumn("zeros", F.expr("n - zeroifnull(try_element_at(ones, entry))"))
     )
     return counted.select(
-        F.get(F.lit(entry_names(column)), F.col("entry")).alias("feature"),
+        *keys,
+        "feature",
         "n",
         F.expr("0L AS missing_count"),
-        F.expr("double(n - zeros) AS total"),
         F.expr("(n - zeros) / n AS mean_value"),
         F.expr("IF(n > 1, sqrt(zeros / n * (n - zeros) / (n - 1)), 0D) AS std_value"),
         F.expr("double(zeros = 0) AS min_value"),

@@ -91,11 +91,21 @@ def _missing_by_column(df: DataFrame) -> DataFrame:
     return df.agg(F.count("*").alias("row_count"), missing.alias("missing"))
 
 
-def present_counts(df: DataFrame, spec: FeatureSpec, keys: Sequence[str] = ()) -> DataFrame:
-    """Each group's number of ``rows`` and, in the order of ``spec.names``, of values ``present`` in each feature."""
-    values = [*map(number, spec.numeric), *map(named, spec.categorical)]
-    present = F.array(*map(F.count, values)).cast("array<bigint>")
-    return df.groupBy(*keys).agg(F.count("*").alias("rows"), present.alias("present"))
+def present_counts(
+    df: DataFrame, numeric: Sequence[str] = (), categorical: Sequence[str] = (), keys: Sequence[str] = ()
+) -> DataFrame:
+    """Each group's number of ``rows``, and ``present``, a map from each feature to its number of values."""
+    names = F.lit([*numeric, *categorical]).cast("array<string>")
+    counts = F.array(*map(F.count, [*map(number, numeric), *map(named, categorical)])).cast("array<bigint>")
+    return df.groupBy(*keys).agg(F.count("*").alias("rows"), F.map_from_arrays(names, counts).alias("present"))
+
+
+def present_by_feature(
+    df: DataFrame, numeric: Sequence[str] = (), categorical: Sequence[str] = (), keys: Sequence[str] = ()
+) -> DataFrame:
+    """``present_counts`` as one row per group and ``feature``, with its number of values as ``n``."""
+    counted = present_counts(df, numeric, categorical, keys)
+    return counted.select(*keys, "rows", F.explode("present").alias("feature", "n"))
 
 
 def value_distribution(df: DataFrame, column: str) -> DataFrame:
@@ -130,7 +140,8 @@ def preview(df: DataFrame, spec: FeatureSpec, rows: int = 5) -> DataFrame:
     """The features of the rows with the lowest ids, numbered by ``row_no``; NaN is shown as null."""
     spec = spec.present_in(df.columns)
     features = [*map(named, spec.categorical), *(number(name).alias(name) for name in spec.numeric)]
-    first = df.orderBy(named(spec.id_column)).limit(rows).select(F.struct(named(spec.id_column), *features).alias("row"))
+    identifier = named(spec.id_column)
+    first = df.orderBy(identifier).limit(rows).select(F.struct(identifier, *features).alias("row"))
     return (
         first.select(F.posexplode(F.sort_array(F.collect_list("row"))).alias("place", "row"))
         .select(F.expr("place + 1 AS row_no"), "row.*")

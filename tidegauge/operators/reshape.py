@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
-from tidegauge.functions.columns import named, number, quoted, text
+from tidegauge.functions.columns import number, quoted, text
 
 # An array column whose metadata has this key stands for one numeric feature per entry, under the listed names.
 # Encoded categories are kept this way because their names may differ only in case, which column names cannot.

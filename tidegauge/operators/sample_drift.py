@@ -4,45 +4,78 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidegauge.functions.bins import BINS
 from tidegauge.functions.stability import histogram, psi
-from tidegauge.operators.ordering import running_totals
+from tidegauge.operators.joins import lookup
+from tidegauge.operators.ordering import SLICE, in_slices, slice_per_task, sum_before
 from tidegauge.operators.percentiles import summarize
-from tidegauge.operators.quality import present_counts
+from tidegauge.operators.quality import present_by_feature
 from tidegauge.operators.reshape import numeric_values, stack
 from tidegauge.settings import DriftSettings, FeatureSpec
+from tidegauge.sources.workspace import materialize
 
 
 def ks_distance(train: DataFrame, df: DataFrame, features: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """The exact Kolmogorov-Smirnov distance between all of ``train`` and each group of ``df``.
 
-    The largest gap lies just before or just after one of the group's values. Each distinct value therefore becomes
-    two probes, which are ordered on either side of the equal training values and so learn how many of those precede
-    them. The training data is ordered once and is never copied per group.
+    The distinct values of both sides are ordered once, in slices that all groups share, so the training data is never
+    copied per group. Each slice reports how far a group leads and trails within it; adding the lead that the group
+    brought into the slice gives the gap.
     """
-    training = (
-        numeric_values(train, features)
-        .where("value IS NOT NULL")
-        .groupBy("feature", "value")
-        .agg(F.lit(0).alias("side"), F.count("*").alias("trained"), F.lit(0).alias("own"))
+    group = [*keys, "feature"]
+    trained = _value_counts(train, features, [], "trained")
+    cells = stack([_value_counts(df, features, keys, "own"), trained]).fillna(0, ["own", "trained"])
+    train_sizes = F.broadcast(_sizes(train, features, []).withColumnRenamed("n", "n_train"))
+    sizes = materialize(_sizes(df, features, keys).join(train_sizes, "feature"))
+    sliced = lookup(in_slices(cells, ["feature"], ["value"]), sizes.where("least(n, n_train) >= 2"), group)
+    extremes = materialize(_extremes_within_slices(slice_per_task(sliced), keys))
+
+    train_ahead = extremes.groupBy("feature", SLICE).agg(F.sum("trained").alias("trained")).select(
+        "feature", SLICE, sum_before("trained", Window.partitionBy("feature").orderBy(SLICE)).alias("train_ahead")
     )
-    probes = (
-        numeric_values(df, features, keys)
-        .groupBy(*keys, "feature", "value")
-        .agg(F.count("value").alias("copies"))
-        .withColumn("side", F.explode(F.lit([-1, 1])))
-        .selectExpr("* EXCEPT (copies)", "0L AS trained", "IF(side > 0, copies, 0) AS own")
+    gaps = (
+        lookup(extremes.where("own > 0"), train_ahead, ["feature", SLICE])
+        .withColumn("own_ahead", sum_before("own", Window.partitionBy(*group).orderBy(SLICE)))
+        .withColumn("brought", F.expr("own_ahead / n - train_ahead / n_train"))
+        .groupBy(*group)
+        .agg(F.expr("max(greatest(abs(brought + highest), abs(brought + lowest))) AS gap"))
     )
-    placed = running_totals(stack([probes, training]), ["feature"], ["value", "side", *keys], ["trained"])
-    walked = running_totals(placed.where("side != 0"), [*keys, "feature"], ["value", "side"], ["own"])
-    gap = "abs((own_before + own) / own_total - trained_before / trained_total)"
-    return walked.groupBy(*keys, "feature").agg(
-        F.max("trained_total").alias("n_train"),
-        F.max("own_total").alias("n"),
-        F.expr(f"max(IF(least(own_total, trained_total) < 2, 0D, {gap})) AS ks_stat"),
+    # A distance is a multiple of 1 / (n * n_train), so anything under half of that is rounding noise around zero.
+    distance = "IF(gap * n * n_train >= 0.5, least(gap, 1D), 0D) AS ks_stat"
+    return lookup(sizes, gaps, group).selectExpr(*group, "n_train", "n", distance)
+
+
+def _value_counts(df: DataFrame, features: Sequence[str], keys: Sequence[str], name: str) -> DataFrame:
+    present = numeric_values(df, features, keys).where("value IS NOT NULL")
+    return present.groupBy(*keys, "feature", "value").agg(F.count("*").alias(name))
+
+
+def _sizes(df: DataFrame, features: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    return present_by_feature(df, numeric=features, keys=keys).drop("rows")
+
+
+def _extremes_within_slices(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per slice and group, its greatest lead over the training data, just after a value, and its least, just before."""
+    pooled = Window.partitionBy(SLICE, "feature").orderBy("value", "own").rowsBetween(Window.unboundedPreceding, 0)
+    alone = Window.partitionBy(SLICE, "feature", *keys).orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    walked = cells.withColumns(
+        {
+            "train_through": F.sum("trained").over(pooled),
+            "last_value": F.last(F.expr("IF(trained > 0, value, NULL)"), ignorenulls=True).over(pooled),
+            "last_count": F.last(F.nullifzero("trained"), ignorenulls=True).over(pooled),
+            "own_through": F.sum("own").over(alone),
+        }
+    )
+    after = "own_through / n - train_through / n_train"
+    before = "(own_through - own) / n - (train_through - IF(last_value = value, last_count, 0)) / n_train"
+    return walked.groupBy(SLICE, "feature", *keys, "n", "n_train").agg(
+        F.sum("own").alias("own"),
+        F.sum("trained").alias("trained"),
+        F.expr(f"max({after}) FILTER (WHERE own > 0) AS highest"),
+        F.expr(f"min({before}) FILTER (WHERE own > 0) AS lowest"),
     )
 
 
@@ -111,7 +144,8 @@ def score_drift(
             histogram("bin_no", range(BINS)).alias("counts"),
         )
         .withColumn("expected", earliest)
-        .select(*keys, period, "n", "mean_probability", psi(F.col("counts"), F.col("expected"), F.col("n")).alias("psi"))
+        .withColumn("psi", psi(F.col("counts"), F.col("expected"), F.col("n")))
+        .select(*keys, period, "n", "mean_probability", "psi")
         .withColumn("is_drifted", F.col("psi") > settings.psi_threshold)
     )
 
@@ -135,8 +169,5 @@ def _missing_and_median(df: DataFrame, spec: FeatureSpec, keys: Sequence[str]) -
     numeric = summarize(df, spec.numeric, [50], keys).select(
         *keys, "feature", F.expr("n + missing_count AS rows"), "n", F.expr("get(percentiles, 0) AS median")
     )
-    names: Column = F.lit(list(spec.categorical)).cast("array<string>")
-    categorical = present_counts(df, FeatureSpec(categorical=spec.categorical, target=spec.target), keys).select(
-        *keys, "rows", F.explode(F.map_from_arrays(names, "present")).alias("feature", "n")
-    )
+    categorical = present_by_feature(df, categorical=spec.categorical, keys=keys)
     return stack([numeric, categorical]).withColumn("missing_rate", F.expr("try_divide(rows - n, rows)"))

@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
-from tidegauge.errors import EmptyInputError
 from tidegauge.functions.columns import named, quoted
 from tidegauge.settings import SplitSettings
 from tidegauge.sources.workspace import materialize
@@ -145,8 +144,6 @@ def _find_cuts(tickets: DataFrame, settings: SplitSettings) -> list[_Cut]:
     shift = TICKET_BITS - BITS_PER_PASS
     counts = _count_buckets(tickets, shift)
     sizes = Counter({stratum: sum(buckets.values()) for stratum, buckets in counts.items()})
-    if not sizes:
-        raise EmptyInputError("There are no rows to split")
     test_size, val_size = split_sizes(sizes.total(), settings)
     test = apportion(test_size, sizes)
     val = apportion(val_size, sizes - test)

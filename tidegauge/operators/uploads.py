@@ -125,4 +125,5 @@ def column_types(parsed: DataFrame) -> DataFrame:
     usual = columns.where("inferred_type IS NOT NULL").groupBy("column_name").agg(
         F.expr(f"IF({lead} > 0, '{NUMERICAL}', '{CATEGORICAL}') AS usual_type")
     )
-    return lookup(columns, usual, ["column_name"]).withColumn("differs", F.expr("(inferred_type != usual_type) <=> true"))
+    differs = F.expr("(inferred_type != usual_type) IS TRUE")
+    return lookup(columns, usual, ["column_name"]).withColumn("differs", differs)

@@ -20,7 +20,7 @@ logger = logging.getLogger(__name__)
 
 
 def log_baseline(spark: SparkSession, data_path: str, baseline_path: str, spec: FeatureSpec) -> DataFrame:
-    """Profile a table, save the profile as a JSON baseline, and return what loading that document gives.
+    """Profile a table, save the profile as a baseline (JSON by suffix), and return what loading it gives.
 
     If ``spec`` lists no features, every column but the target and the id is profiled according to its type.
     """

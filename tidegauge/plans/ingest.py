@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.errors import SchemaError
+from tidegauge.functions.columns import named
 from tidegauge.operators.preprocessing import Preprocessor
-from tidegauge.operators.quality import labelled_rows, target_label
+from tidegauge.operators.quality import labelled_rows, require_rows, target_label
 from tidegauge.operators.splitting import SPLIT, TRAIN, assign_splits, split_shapes
 from tidegauge.session import concurrently
 from tidegauge.settings import FeatureSpec, Settings
@@ -34,7 +35,7 @@ def split_and_save(spark: SparkSession, raw_path: str, output_dir: str, settings
 
     The split is stratified by label if the table has the target column, unrecognised labels being one stratum.
     """
-    raw = read_table(spark, raw_path)
+    raw = require_rows(read_table(spark, raw_path), "table to split")
     try:
         stratum = target_label(raw, settings.features.target)
     except SchemaError:
@@ -50,15 +51,17 @@ def ingest(spark: SparkSession, raw_path: str, output_dir: str, settings: Settin
     """
     raw = read_table(spark, raw_path, settings.features.required)
     spec = settings.features.present_in(raw.columns)
-    tagged = assign_splits(labelled_rows(raw, spec.target), settings.split, F.col(spec.target), _unique_key(spec))
+    identity = [name for name in raw.columns if name == spec.id_column]
+    labelled = labelled_rows(raw, spec.target).select(*map(named, [*identity, spec.target, *spec.names]))
+    require_rows(labelled, "labelled part of the table")
+    tagged = assign_splits(labelled, settings.split, named(spec.target), _unique_key(spec))
     preprocessor = Preprocessor.fit(tagged.where(F.col(SPLIT) == TRAIN), spec)
 
-    keep = [name for name in (spec.id_column, spec.target, SPLIT) if name in tagged.columns]
     unlabelled = raw.where(target_label(raw, spec.target).isNull())
     saved, _ = concurrently(
         spark,
         [
-            lambda: _save(preprocessor.transform(tagged, keep), output_dir),
+            lambda: _save(preprocessor.transform(tagged, [*identity, spec.target, SPLIT]), output_dir),
             lambda: save_table(unlabelled, output_dir, UNLABELLED),
         ],
     )

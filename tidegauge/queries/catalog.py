@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.operators.baseline import Baseline
-from tidegauge.operators.uploads import UploadLayout
+from tidegauge.operators.reshape import spread
+from tidegauge.operators.uploads import UploadLayout, parse_uploads
 from tidegauge.settings import FeatureSpec, Settings
 from tidegauge.sources import storage
 from tidegauge.sources.files import read_stream
@@ -115,6 +116,11 @@ def requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "inference_requests")
 
 
+def parsed_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every uploaded file with its status, header and rows."""
+    return parse_uploads(spread(table(spark, data_dir, "landing_files")), APPLICATION_FILES.required)
+
+
 def model_baselines(spark: SparkSession, data_dir: str) -> Baseline:
     """Each deployed model's baseline, with every feature as its stored type says."""
     return Baseline.by_type(table(spark, data_dir, "baseline_features"), MODEL)

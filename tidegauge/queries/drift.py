@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from tidegauge.functions.columns import period_start
 from tidegauge.operators import categorical_drift, detection, sample_drift, shifts
-from tidegauge.operators.baseline import Baseline
+from tidegauge.operators.baseline import Baseline, latest_profiles
 from tidegauge.operators.categorical_drift import CategoricalCheck
 from tidegauge.operators.detection import SCORE_DECIMALS, DriftDetector
 from tidegauge.operators.numeric_drift import NumericCheck
+from tidegauge.operators.uploads import typed_rows
 from tidegauge.plans import monitoring
 from tidegauge.queries.catalog import (
+    APPLICATION_FILES,
     BATCH,
     CREDIT_FEATURES,
     CREDIT_HISTORY,
@@ -23,12 +25,14 @@ from tidegauge.queries.catalog import (
     MODEL,
     model_baselines,
     model_distributions,
+    parsed_uploads,
     path,
     requests,
     table,
     with_branch,
 )
-from tidegauge.sources.workspace import scratch_dir
+from tidegauge.sources.baselines import parse_baselines
+from tidegauge.sources.workspace import materialize, scratch_dir
 
 VERDICT = ("feature", "n", "psi", "is_drifted")
 
@@ -52,6 +56,29 @@ def monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def uploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each accepted upload with rows, as one batch, against a baseline of the training loans."""
+    baseline = Baseline.fit(table(spark, data_dir, "loan_applications"), LOAN_FEATURES)
+    detector = DriftDetector(baseline, LOAN_FEATURES.numeric, LOAN_FEATURES.categorical, ["file_id"])
+    rows = typed_rows(parsed_uploads(spark, data_dir), APPLICATION_FILES).select("file_id", *detector.features)
+    return detector.incidents(materialize(rows)).select("file_id", "batch_sample_size", "drifted_features", "has_drift")
+
+
+def by_branch_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each branch's requests against its own latest archived baseline, so that local habits are no drift."""
+    archived = _archived_features(spark, data_dir).where("branch_id IS NOT NULL")
+    profile = latest_profiles(materialize(archived), ["branch_id"], ["saved_at", "baseline_id"])
+    columns = {field: name for name, field in {**APPLICATION_FILES.text, **APPLICATION_FILES.numeric}.items()}
+    baseline = Baseline.by_type(materialize(profile.replace(columns, subset="feature")), ["branch_id"])
+    detector = DriftDetector(baseline, LOAN_FEATURES.numeric, LOAN_FEATURES.categorical, ["branch_id"], tests=False)
+    return detector.scores(requests(spark, data_dir)).select("branch_id", *VERDICT)
+
+
+def archived_grids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bin edges and test sample that each archived numeric baseline gives, to see what a check compares with."""
+    return Baseline.by_type(_archived_features(spark, data_dir), ["baseline_id"]).grids()
+
+
 def feature_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """All drift scores and the drift flag of every batch and feature."""
     scores = batch_detector(spark, data_dir).scores(requests(spark, data_dir))
@@ -189,3 +216,7 @@ def _window_detector(spark: SparkSession, data_dir: str, keys: Sequence[str]) ->
 
 def _dated_requests(spark: SparkSession, data_dir: str, day: str) -> DataFrame:
     return requests(spark, data_dir).withColumn(day, F.to_date("submitted_at"))
+
+
+def _archived_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parse_baselines(table(spark, data_dir, "baseline_files")).where("status = 'ok'")

@@ -100,14 +100,16 @@ SKIPPED_FEATURES = f"""
          present AS (
              SELECT {_BATCH}, feature, count(x) AS n, 2 AS needed FROM {_NUMBERS} GROUP BY ALL
              UNION ALL SELECT {_BATCH}, feature, count(category), 5 FROM {_CATEGORIES} GROUP BY ALL)
-    SELECT {_BATCH}, feature, CASE WHEN n IS NULL THEN 'absent' WHEN n = 0 THEN 'no_values' ELSE 'too_few' END AS reason,
+    SELECT {_BATCH}, feature,
+           CASE WHEN n IS NULL THEN 'absent' WHEN n = 0 THEN 'no_values' ELSE 'too_few' END AS reason,
            n, batch_sample_size
     FROM sizes JOIN baseline_features USING (model_id) LEFT JOIN present USING ({_BATCH}, feature)
     WHERE n IS NULL OR n < needed"""
 
 UNSEEN_CATEGORIES = f"""
     SELECT model_id, feature, category, count(*) AS n, n / sum(n) OVER (PARTITION BY model_id, feature) AS share,
-           count(DISTINCT batch_id) AS batches, min(submitted_at)::DATE AS first_day, max(submitted_at)::DATE AS last_day
+           count(DISTINCT batch_id) AS batches,
+           min(submitted_at)::DATE AS first_day, max(submitted_at)::DATE AS last_day
     FROM {_BATCH_CATEGORIES}
     WHERE category IS NOT NULL
     GROUP BY model_id, feature, category, frequencies
@@ -193,7 +195,8 @@ FULL_SAMPLE_KS = f"""
 
 PREDICTION_SCORES = f"""
     WITH shares AS (
-        SELECT model_id, date_trunc('month', scored_at)::DATE AS month_start, k, count(*) AS n, avg(probability) AS mean,
+        SELECT model_id, date_trunc('month', scored_at)::DATE AS month_start, k,
+               count(*) AS n, avg(probability) AS mean,
                avg((probability >= k / 10 AND (probability < (k + 1) / 10 OR k = 9))::INT) AS a
         FROM (SELECT *, unnest(range(10)) AS k
               FROM (SELECT DISTINCT * FROM prediction_log WHERE {number("probability")} BETWEEN 0 AND 1))

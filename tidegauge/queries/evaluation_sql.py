@@ -9,7 +9,8 @@ _DECIDED = f"""(
            ({number("probability")} >= cut)::INT AS predicted
     FROM (SELECT DISTINCT * FROM prediction_log) AS logged LEFT JOIN model_registry USING (model_id))"""
 PAIRS = f"""(
-    SELECT * FROM {_DECIDED} JOIN ({CURRENT_LABELS}) USING (loan_id) WHERE predicted IS NOT NULL AND label IS NOT NULL)"""
+    SELECT * FROM {_DECIDED} JOIN ({CURRENT_LABELS}) USING (loan_id)
+    WHERE predicted IS NOT NULL AND label IS NOT NULL)"""
 CONFUSION = """
     count(*) FILTER (label = 0 AND predicted = 0) AS tn, count(*) FILTER (label = 0 AND predicted = 1) AS fp,
     count(*) FILTER (label = 1 AND predicted = 0) AS fn, count(*) FILTER (label = 1 AND predicted = 1) AS tp"""

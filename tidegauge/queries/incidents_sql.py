@@ -3,7 +3,8 @@
 from tidegauge.queries.common_sql import number
 
 _INCIDENTS = """(
-    SELECT DISTINCT ON (incident_id) * REPLACE (coalesce(drifted_features, []) AS drifted_features) FROM incident_log)"""
+    SELECT DISTINCT ON (incident_id) * REPLACE (coalesce(drifted_features, []) AS drifted_features)
+    FROM incident_log)"""
 
 _SHIFTS = f"""(
     WITH listed AS (
@@ -12,7 +13,8 @@ _SHIFTS = f"""(
              FROM {_INCIDENTS}),
          scores AS (
              SELECT DISTINCT ON (incident_id, feature) *
-             FROM (SELECT incident_id, unnest(drift_scores, recursive := true), generate_subscripts(drift_scores, 1) AS i
+             FROM (SELECT incident_id, unnest(drift_scores, recursive := true),
+                          generate_subscripts(drift_scores, 1) AS i
                    FROM {_INCIDENTS})
              ORDER BY i),
          weights AS (

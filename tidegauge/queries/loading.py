@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from tidegauge.functions.columns import in_months, period_start
 from tidegauge.functions.labels import label_of, lenient_label_of
 from tidegauge.operators import quality, uploads
-from tidegauge.operators.reshape import spread, stack
+from tidegauge.operators.reshape import stack
 from tidegauge.plans.incremental import LabelStore
 from tidegauge.plans.loading import load_uploads
-from tidegauge.queries.catalog import APPLICATION_FILES, LOAN_FEATURES, path, table
+from tidegauge.queries.catalog import APPLICATION_FILES, LOAN_FEATURES, parsed_uploads, path, table
 from tidegauge.sources.baselines import parse_baselines
 from tidegauge.sources.workspace import scratch_dir
 
@@ -29,14 +29,14 @@ def load_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def typed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of all accepted uploads as one applications table, whatever the order of each file's columns."""
-    return uploads.typed_rows(_parsed_uploads(spark, data_dir), APPLICATION_FILES).select(
+    return uploads.typed_rows(parsed_uploads(spark, data_dir), APPLICATION_FILES).select(
         "file_id", "row_no", "loan_id", *LOAN_FEATURES.categorical, *LOAN_FEATURES.numeric, "loan_status", "bad_numbers"
     )
 
 
 def column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each upload's inferred column types, marking those that differ from the same column in most other files."""
-    return uploads.column_types(_parsed_uploads(spark, data_dir))
+    return uploads.column_types(parsed_uploads(spark, data_dir))
 
 
 def archived_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,10 +95,6 @@ def current_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.current().select("loan_id", "outcome_id", "label", "versions")
 
 
-def _parsed_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return uploads.parse_uploads(spread(table(spark, data_dir, "landing_files")), APPLICATION_FILES.required)
-
-
 def _per_table(
     spark: SparkSession, data_dir: str, names: Iterable[str], describe: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

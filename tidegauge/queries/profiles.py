@@ -44,7 +44,8 @@ def percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count and share of every category of the credit table's text features."""
-    return profiling.category_shares(table(spark, data_dir, "credit_applications"), CREDIT_FEATURES.categorical)
+    credit = table(spark, data_dir, "credit_applications")
+    return profiling.category_shares(credit, CREDIT_FEATURES.categorical).drop("present")
 
 
 def wide_table(spark: SparkSession, data_dir: str) -> DataFrame:

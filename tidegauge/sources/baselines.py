@@ -1,4 +1,4 @@
-"""Baselines as JSON documents: ``{"num_samples": n, "features": {name: {statistics}}}``."""
+"""Saved baselines: JSON documents ``{"num_samples": n, "features": {name: {statistics}}}``, or profile tables."""
 
 from __future__ import annotations
 
@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tidegauge.errors import CorruptSourceError, SchemaError
 from tidegauge.functions.columns import NUMERICAL, quoted
+from tidegauge.operators import profiling
 from tidegauge.operators.baseline import BASELINE_COLUMNS
-from tidegauge.operators.profiling import PROFILE_SCHEMA
 from tidegauge.operators.reshape import evaluate_once, local_table
 from tidegauge.sources import storage
 from tidegauge.sources.files import read_table
@@ -41,7 +41,7 @@ def parse_baselines(documents: DataFrame) -> DataFrame:
     Absent keys give null. A document gives a single row instead if it is ``invalid`` (anything but one complete
     JSON object) or ``empty`` (without features).
     """
-    # The parser stops after the first value. As an array's element, a document must end exactly where the array goes on.
+    # The parser ignores what follows the first value. Inside an array, a document must end where the array goes on.
     elements = F.from_json(F.concat(F.lit("["), "content", F.lit("\n,0]")), "array<string>", STRICT_JSON)
     is_object = (F.array_size(elements) == 2) & F.col("content").rlike(r"(?s)\A\s*\{.*\}\s*\z")
     document = F.when(is_object, F.from_json("content", "num_samples bigint, features map<string, string>"))
@@ -69,12 +69,23 @@ def parse_baselines(documents: DataFrame) -> DataFrame:
 
 
 def write_baseline(profile: DataFrame, path: str) -> None:
-    """Save one profile, a row per feature, as a JSON document that replaces any earlier one in a single step."""
+    """Save a profile as a JSON document, which replaces an earlier one in a single step.
+
+    Under any other suffix it becomes a new Parquet table instead. That also holds many baselines, or a feature with
+    more categories than a document can.
+    """
+    if not _is_document(path):
+        profile.write.parquet(str(path))
+        return
 
     def statistics(row: Row) -> dict:
         return {key: row[column] for key, (column, _) in FEATURE_KEYS.items() if row[column] is not None}
 
-    rows = sorted(profile.collect(), key=lambda row: (row.feature_order, row.feature))
+    fits = F.col("unique_categories") <= profiling.MAX_CATEGORIES_PER_ROW
+    rows = profile.withColumn("frequencies", F.when(fits, F.col("frequencies"))).collect()
+    if too_large := {row.feature for row in rows if row.unique_categories and row.frequencies is None}:
+        raise ValueError(f"{sorted(too_large)} have too many categories for a document; save the baseline as a table")
+    rows.sort(key=lambda row: row.feature_order)
     document = {
         "num_samples": max((row.num_samples for row in rows), default=0),
         "features": {row.feature: statistics(row) for row in rows},
@@ -89,7 +100,7 @@ def read_baseline(spark: SparkSession, path: str) -> DataFrame:
     """
     storage.require(spark, path, "baseline")
     try:
-        if not str(path).lower().endswith(".json"):
+        if not _is_document(path):
             return read_table(spark, path, BASELINE_COLUMNS)
         content = storage.read_text(spark, path)
     except (SchemaError, UnicodeDecodeError) as error:
@@ -97,4 +108,8 @@ def read_baseline(spark: SparkSession, path: str) -> DataFrame:
     rows = parse_baselines(local_table(spark, [{"content": content}], "content string")).collect()
     if rows[0].status == "invalid":
         raise CorruptSourceError(f"{path} is not one complete JSON object")
-    return local_table(spark, [row.asDict() for row in rows if row.status == "ok"], PROFILE_SCHEMA)
+    return local_table(spark, [row.asDict() for row in rows if row.status == "ok"], profiling.PROFILE_SCHEMA)
+
+
+def _is_document(path: str) -> bool:
+    return str(path).lower().endswith(".json")

@@ -8,12 +8,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidegauge.operators.joins import lookup
 from tidegauge.sources import storage
 
 Merge = Callable[[DataFrame], DataFrame]
 
 LOADS = "load="
 SNAPSHOTS = "_merged/before="
+MAX_PUSHED_KEYS = 1000
 
 
 class LoadTable:
@@ -21,13 +23,22 @@ class LoadTable:
 
     Without ``merge`` the table is the rows of all loads. With it, a load holds only changes and the table is
     ``merge`` of them all, so that writing costs as much as the change rather than the table. ``merge`` must accept its
-    own output. Its result is saved every ``compact_every`` loads, which bounds the folders that a read opens.
+    own output. Its result is saved every ``compact_every`` loads, ordered by ``sort_by``, which bounds the folders that
+    a read opens. Nothing is ever deleted: the loads and merges before the last saved merge can be expired.
     """
 
-    def __init__(self, spark: SparkSession, path: str, merge: Merge | None = None, compact_every: int = 20) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        merge: Merge | None = None,
+        sort_by: Sequence[str] = (),
+        compact_every: int = 20,
+    ) -> None:
         self.spark = spark
         self.path = path
         self.merge = merge
+        self.sort_by = list(sort_by)
         self.compact_every = compact_every
 
     def next_load(self) -> int:
@@ -45,7 +56,8 @@ class LoadTable:
         """Save the merged table, as of all loads or of those before the given one."""
         before = self.next_load() if before is None else before
         if before and before not in self._complete(SNAPSHOTS):
-            self._write(self.read(before), SNAPSHOTS, before)
+            merged = self.read(before)
+            self._write(merged.orderBy(self.sort_by) if self.sort_by else merged, SNAPSHOTS, before)
 
     def read(self, before: int | None = None, like: DataFrame | None = None) -> DataFrame:
         """The table as of all loads, or of those before the given one.
@@ -57,9 +69,20 @@ class LoadTable:
         is_merged = len(folders) == 1 and folders[0].startswith(self._folder(SNAPSHOTS, ""))
         return self.merge(rows) if self.merge and not is_merged else rows
 
-    def changes(self, before: int | None = None, like: DataFrame | None = None) -> DataFrame:
-        """Like ``read`` but not yet merged, so that a caller can first narrow the rows to the keys that it needs."""
-        return self._open(self._folders(before), like)
+    def history(self, keys: DataFrame, before: int, like: DataFrame) -> DataFrame:
+        """The rows of the given keys in the loads before one, not yet merged.
+
+        A short list of keys is also handed to the scan, which then skips the files and row groups without them.
+        """
+        folders = self._folders(before)
+        if not folders:
+            return like.limit(0)
+        rows = self._open(folders, like)
+        listed = keys.take(MAX_PUSHED_KEYS + 1)
+        if len(listed) <= MAX_PUSHED_KEYS:
+            for name in keys.columns:
+                rows = rows.where(F.col(name).isin({key[name] for key in listed} - {None}) | F.col(name).isNull())
+        return lookup(rows, keys, keys.columns, "left_semi")
 
     def _folders(self, before: int | None) -> list[str]:
         """The last saved merge ahead of a load, and the loads since."""

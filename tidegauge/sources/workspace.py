@@ -28,6 +28,12 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return storage.join(shared_root(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared folder, keeping its partitions and the order within them."""
+    shared_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a scratch table and return that table.
 

@@ -14,18 +14,20 @@ from tidegauge.operators.joins import lookup
 from tidegauge.sources.load_table import newest
 from tidegauge.streaming.job import StreamJob, cached, first_deliveries
 
+DAY = "window_start"
+
 
 class _TallyJob(StreamJob):
     def __init__(self, spark: SparkSession, output_dir: str, detector: DriftDetector) -> None:
         super().__init__(spark, output_dir)
         self.detector = detector
-        self.tallies = self.table("tallies", lambda stored: self._merged(stored).as_table())
+        self.tallies = self.table("tallies", lambda stored: self._merged(stored).as_table(), sort_by=detector.keys)
 
     def _add(self, rows: DataFrame, load: int) -> tuple[DataFrame, DataFrame]:
-        """Store a micro-batch's counts; returns the keys that it touched, and all counts so far, not yet merged."""
+        """Store a micro-batch's counts, and return them and the keys that they touch."""
         with cached(rows):
             added = self.tallies.put(load, self.detector.tally(rows).as_table())
-        return Tally.from_table(added).sizes.select(*self.detector.keys), self.tallies.changes(load + 1, like=added)
+        return added, Tally.from_table(added).sizes.select(*self.detector.keys)
 
     def _merged(self, stored: DataFrame) -> Tally:
         return self.detector.merge(Tally.from_table(stored))
@@ -43,8 +45,8 @@ class DriftMonitor(_TallyJob):
         return stream.select(*self.detector.keys, *self.detector.features)
 
     def store(self, rows: DataFrame, load: int) -> None:
-        touched, counts = self._add(rows, load)
-        tally = self._merged(lookup(counts, touched, self.detector.keys, "left_semi"))
+        added, touched = self._add(rows, load)
+        tally = self._merged(added.union(self.tallies.history(touched, load, like=added)))
         self.incidents.put(load, self.detector.incidents(tally))
 
     def result(self) -> DataFrame:
@@ -66,13 +68,17 @@ class SlidingDrift(_TallyJob):
         self.scores = self.table("scores", newest([*detector.keys, "feature"], version="n"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        dated = stream.withColumn("window_start", F.to_date("submitted_at"))
+        dated = stream.withColumn(DAY, F.to_date("submitted_at"))
         needed = dated.select("request_id", *self.detector.keys, *self.detector.features)
-        return first_deliveries(needed, "request_id", "window_start", self.horizon)
+        return first_deliveries(needed, "request_id", DAY, self.horizon)
 
     def store(self, rows: DataFrame, load: int) -> None:
-        touched, counts = (into_windows(by_day, "window_start", self.days) for by_day in self._add(rows, load))
-        tally = self._merged(lookup(counts, touched, self.detector.keys, "left_semi"))
+        added, touched = self._add(rows, load)
+        reach = self.days - 1
+        nearby = touched.withColumn(DAY, F.explode(F.sequence(F.date_sub(DAY, reach), F.date_add(DAY, reach))))
+        by_day = added.union(self.tallies.history(nearby.distinct(), load, like=added))
+        counts, windows = (into_windows(df, DAY, self.days) for df in (by_day, touched))
+        tally = self._merged(lookup(counts, windows, self.detector.keys, "left_semi"))
         scores = self.detector.scores(tally).select(*self.detector.keys, "feature", "n", "psi", "is_drifted")
         self.scores.put(load, scores)
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,9 +55,9 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
-    def table(self, name: str, merge: Merge | None = None) -> LoadTable:
+    def table(self, name: str, merge: Merge | None = None, sort_by: Sequence[str] = ()) -> LoadTable:
         """One of the job's output tables."""
-        return LoadTable(self.spark, storage.join(self.output_dir, name), merge)
+        return LoadTable(self.spark, storage.join(self.output_dir, name), merge, sort_by)
 
 
 def deliveries(stream: DataFrame, key: str, event_time: str, horizon: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from tidegauge.operators.evaluation import confusion_matrix, metrics, with_decis
 from tidegauge.operators.joins import lookup
 from tidegauge.operators.outcomes import as_decisions, latest_decisions
 from tidegauge.operators.reshape import stack
-from tidegauge.sources.load_table import summed
+from tidegauge.sources.load_table import LoadTable, summed
 from tidegauge.streaming.job import StreamJob, cached
 
 KEYS = ["model_id", "scored_day"]
@@ -32,8 +32,8 @@ class LiveMetrics(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
-        self.predictions = self.table("predictions", lambda stored: stored.distinct())
-        self.decisions = self.table("decisions", latest_decisions)
+        self.predictions = self.table("predictions", lambda stored: stored.distinct(), sort_by=["loan_id"])
+        self.decisions = self.table("decisions", latest_decisions, sort_by=["loan_id"])
         self.matrices = self.table("matrices", summed(KEYS))
 
     def store(self, rows: DataFrame, load: int) -> None:
@@ -43,18 +43,18 @@ class LiveMetrics(StreamJob):
             new_decisions = self.decisions.put(load, latest_decisions(rows.where("outcome_id IS NOT NULL")))
         touched = new_predictions.select("loan_id").union(new_decisions.select("loan_id")).distinct()
 
-        def with_history(new: DataFrame, stored: DataFrame) -> DataFrame:
-            earlier = lookup(stored, touched, ["loan_id"], "left_semi")
+        def with_history(new: DataFrame, table: LoadTable) -> DataFrame:
+            earlier = table.history(touched, load, like=new)
             return stack([new.withColumn("was_known", F.lit(False)), earlier.withColumn("was_known", F.lit(True))])
 
         predictions = (
-            with_history(new_predictions, self.predictions.changes(load, like=new_predictions))
+            with_history(new_predictions, self.predictions)
             .groupBy(*PREDICTION_COLUMNS)
             .agg(F.bool_or("was_known").alias("was_known"))
         )
         latest = "max(struct(recorded_at, outcome_id, label))"
         labels = (
-            with_history(new_decisions, self.decisions.changes(load, like=new_decisions))
+            with_history(new_decisions, self.decisions)
             .groupBy("loan_id")
             .agg(F.expr(f"{latest} AS now"), F.expr(f"{latest} FILTER (WHERE was_known) AS before"))
         )
