@@ -34,7 +34,8 @@ def test_invalid_settings_are_refused(text):
         Settings.from_toml(text)
 
 
-def test_model_types_ignore_case_and_have_an_alias():
+def test_model_settings_accept_other_common_spellings():
+    assert Settings.from_toml("[model]\nepochs = 7").model == ModelSettings(n_estimators=7)
     assert ModelSettings("Random_Forest").model_type == "random_forest"
     assert ModelSettings("XGBoost").model_type == "boosted_trees"
 

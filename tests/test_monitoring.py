@@ -10,11 +10,12 @@ from tidegauge.operators.baseline import Baseline
 from tidegauge.operators.detection import DriftDetector
 from tidegauge.operators.investigation import investigate
 from tidegauge.operators.reporting import render_payloads
+from tidegauge.operators.reshape import local_table
 from tidegauge.operators.sample_drift import EmpiricalBins
 from tidegauge.plans import monitoring
 from tidegauge.plans.evaluation import log_baseline
 from tidegauge.queries import incidents
-from tidegauge.queries.catalog import BATCH, LOAN_SETTINGS, path, table
+from tidegauge.queries.catalog import BATCH, LOAN_SETTINGS, SCHEMAS, path, table
 from tidegauge.settings import DriftSettings, FeatureSpec, Settings
 from tidegauge.sources.reports import export_report, read_payloads, read_report, save_payloads
 
@@ -63,6 +64,20 @@ def test_a_tied_feature_alarms_against_deciles_but_not_against_empirical_bins(sp
     assert EmpiricalBins(flags, ["flag"]).scores(flags).first().psi == 0
 
 
+def test_impacts_weigh_each_index_by_its_share_of_the_importances(spark):
+    scores = [{"feature": "income", "psi": 0.28, "ks_stat": 0.35}, {"feature": "home", "psi": 0.45, "chi2_stat": 25.0}]
+    logged = [{"model_id": 1, "drifted_features": ["income", "home"], "drift_scores": scores}]
+    incident = local_table(spark, logged, SCHEMAS["incident_log"])
+    model = {"model_id": 1, "feature_names": ["income", "amount", "home"], "feature_importances": [6.0, 3.0, 1.0]}
+
+    weighed = investigate(incident, local_table(spark, [model], SCHEMAS["model_registry"])).first()
+    assert [shift.feature for shift in weighed.shifts] == ["home", "income"]
+    assert [shift.impact_score for shift in weighed.shifts] == pytest.approx([0.045, 0.168])
+    assert (weighed.auc_drop, weighed.severity) == (pytest.approx(0.03195), "HIGH")
+    unweighed = investigate(incident).first()
+    assert (unweighed.weighted_impact, unweighed.auc_drop) == pytest.approx((0.073, 0.015))
+
+
 def test_keys_must_cover_those_of_the_baseline(baseline):
     with pytest.raises(ValueError, match="must include"):
         DriftDetector(Baseline(baseline.numeric, baseline.shares, ("model_id",)), keys=["batch_id"])

@@ -4,8 +4,8 @@ import pytest
 
 from tests.odd_tables import write_part
 from tests.support import rows_of
+from tidegauge import workspace
 from tidegauge.errors import CorruptSourceError, SchemaError, UnsupportedFormatError
-from tidegauge.sources import workspace
 from tidegauge.sources.files import file_metadata, read_table
 from tidegauge.sources.load_table import LoadTable, newest, summed
 
@@ -27,6 +27,18 @@ def test_csv_fields_may_hold_quotes_and_line_breaks(spark, tmp_path):
     assert dict(read_table(spark, tmp_path / "notes.csv").collect()) == {1: 'a "b",\nc', 2: "d"}
 
 
+def test_a_folder_of_csv_files_must_share_one_header(spark, tmp_path):
+    folder = tmp_path / "loans.csv"
+    folder.mkdir()
+    (folder / "a.csv").write_text("x,y\n1,2\n")
+    (folder / "b.csv").write_text("x,y\n3,4\n")
+    assert dict(read_table(spark, folder).collect()) == {1: 2, 3: 4}
+    assert dict(read_table(spark, folder, schema="x string, y int").collect()) == {"1": 2, "3": 4}
+    (folder / "c.csv").write_text("y,x\n6,5\n")
+    with pytest.raises(CorruptSourceError, match="another header"):
+        read_table(spark, folder)
+
+
 def test_parquet_is_read_under_either_suffix_and_as_a_folder(spark, tmp_path):
     write_part(tmp_path / "table", "rows", [{"x": 1}], "x int")
     (tmp_path / "rows.PQ").write_bytes((tmp_path / "table" / "rows.parquet").read_bytes())

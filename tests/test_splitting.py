@@ -138,6 +138,15 @@ def test_a_rerun_replaces_the_splits_and_each_reads_alone(spark, odd_tables, tmp
     assert {split: shape["row_count"] for split, shape in shapes.items()} == {"train": 192, "test": 48}
 
 
+def test_a_table_without_ids_and_with_few_of_the_features_is_ingested(spark, tmp_path):
+    lines = [f"{1000 * i},{100 + i},1,Male,{'YN'[i % 2]}" for i in range(10)]
+    header = "applicant_income,loan_amount,credit_history,gender,Loan_Status"
+    (tmp_path / "ten.csv").write_text("\n".join([header, *lines]))
+    saved = ingest(spark, tmp_path / "ten.csv", tmp_path / "out", Settings(LOAN_FEATURES, SplitSettings(0.2, 0)))
+    cells = Counter((row.split, row.loan_status) for row in saved.collect())
+    assert cells == {("train", 0): 4, ("train", 1): 4, ("test", 0): 1, ("test", 1): 1}
+
+
 def test_ingest_sets_unlabelled_rows_aside_and_saves_its_preprocessor(spark, odd_tables, tmp_path):
     saved = ingest(spark, path(odd_tables, "loan_applications"), tmp_path, LOAN_SETTINGS)
     set_aside = spark.read.parquet(str(tmp_path / "unlabelled"))

@@ -11,12 +11,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from tidegauge import storage
 from tidegauge.operators.splitting import TEST, TRAIN, VAL, split_shapes
 from tidegauge.plans import evaluation, lifecycle, monitoring, scoring, training
 from tidegauge.plans import ingest as ingestion
 from tidegauge.session import build_session
 from tidegauge.settings import FeatureSpec, Settings
-from tidegauge.sources import files, reports, storage
+from tidegauge.sources import files, reports
 from tidegauge.sources.baselines import BASELINE_DOCUMENT
 
 EXIT_BAD_INPUT = 1

@@ -44,6 +44,11 @@ def is_missing(column: StructField) -> Column:
     return F.expr(f"{name} IS NULL OR isnan({name})" if floating else f"{name} IS NULL")
 
 
+def sums(*names: str) -> list[Column]:
+    """Aggregates that add up columns under their own names."""
+    return [F.expr(f"sum({quoted(name)}) AS {quoted(name)}") for name in names]
+
+
 def period_start(moment: Column | str, period: str) -> Column:
     """The first date of the ``week``, ``month``, ``quarter`` or ``year`` that a timestamp falls in."""
     return F.trunc(F.to_date(moment), period)

@@ -15,6 +15,8 @@ from pyspark.sql.types import DoubleType
 
 # Batches up to this size get the exact two-sample probability; larger ones the one-sample law.
 EXACT_LIMIT = 10_000
+# Path counts grow by up to four digits per lattice row; rescaling this often keeps them within a double's range.
+ROWS_PER_RESCALE = 32
 # Past this exponent the Dvoretzky-Kiefer-Wolfowitz bound puts a tail below the resolution of a double.
 NEGLIGIBLE_EXPONENT = 40
 
@@ -25,23 +27,27 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def two_sample_tail(gap: int, m: int, n: int) -> float:
     """P(D >= gap / (m n)) for tie-free samples of sizes ``m`` and ``n`` (Hodges, 1958).
 
-    Every interleaving of the samples is a lattice path from (0, 0) to (m, n). Those that keep
-    ``|i n - j m| < gap`` are counted one lattice row at a time, each row being a running sum of the one before.
+    Every interleaving of the samples is a lattice path from (0, 0) to (m, n). Those that keep ``|i n - j m| < gap``
+    are counted one lattice row at a time, each row being a running sum of the one before. The corridor looks the same
+    from either end, so the counts up to the middle also serve for the way on from there.
     """
     m, n = min(m, n), max(m, n)
-    paths = np.zeros(n + 1)
+    centres = np.arange(m // 2 + 1) * n
+    starts, stops = np.maximum((centres - gap) // m + 1, 0).tolist(), ((centres + gap - 1) // m + 1).tolist()
+    paths, log_scale, middle_rows = np.zeros(n + 1), 0.0, []
     paths[0] = 1.0
-    halvings = 0
-    for i in range(m + 1):
-        band = paths[max((i * n - gap) // m + 1, 0) : (i * n + gap - 1) // m + 1]
-        if not band.size:
-            return 1.0
+    for i, (start, stop) in enumerate(zip(starts, stops, strict=True)):
+        band = paths[start:stop]
         np.add.accumulate(band, out=band)
-        if band[-1] > 2.0**900:
-            band *= 2.0**-500
-            halvings += 500
-    numerator, denominator = float(paths[n]).as_integer_ratio()
-    return max(0.0, 1.0 - (numerator << halvings) / (denominator * math.comb(m + n, m)))
+        if i % ROWS_PER_RESCALE == 0 and band.any():
+            log_scale += math.log(band[-1])
+            band /= band[-1]
+        if i >= (m - 1) // 2:
+            paths[:start] = 0
+            middle_rows.append((paths.copy(), log_scale))
+    (there, first_scale), (onward, second_scale) = middle_rows[0], middle_rows[-1]
+    per_path = math.exp(first_scale + second_scale - math.log(math.comb(m + n, m)))
+    return max(0.0, 1.0 - float(np.sum(there * onward[::-1])) * per_path)
 
 
 def one_sample_tail(distance: float, n: int) -> float:

@@ -1 +1 @@
-"""DataFrame operators: they take and return tables and know nothing about where those are stored."""
+"""DataFrame operators: they take and return tables, and write nothing but scratch data."""

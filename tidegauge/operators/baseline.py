@@ -14,7 +14,7 @@ from tidegauge.functions.columns import CATEGORICAL, NUMERICAL, number
 from tidegauge.operators.joins import lookup
 from tidegauge.operators.profiling import profile_table
 from tidegauge.settings import FeatureSpec
-from tidegauge.sources.workspace import materialize
+from tidegauge.workspace import materialize
 
 STATISTICS = ("mean_value", "min_value", "p25", "p50", "p75", "max_value")
 BASELINE_COLUMNS = ("feature", "feature_order", "feature_type", *STATISTICS, "deciles", "quantiles_100", "frequencies")

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidegauge.functions.columns import sums
 from tidegauge.functions.pvalues import chi_square_p_value
 from tidegauge.functions.stability import UNSEEN_SHARE, psi_term
 from tidegauge.operators.baseline import Baseline
@@ -41,7 +42,7 @@ class CategoricalCheck:
 
     def merge(self, cells: DataFrame) -> DataFrame:
         """Add up rows that describe the same cell."""
-        return cells.groupBy(*self._group, "category").agg(F.sum("n").alias("n"))
+        return cells.groupBy(*self._group, "category").agg(*sums("n"))
 
     def scores(self, cells: DataFrame) -> DataFrame:
         """Per group and baseline feature: ``n``, ``psi``, the commonest category and, if tested, the chi-square test.

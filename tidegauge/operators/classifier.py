@@ -24,7 +24,7 @@ from tidegauge.operators.preprocessing import Preprocessor
 from tidegauge.operators.quality import labelled_rows, require_columns, resolve_column
 from tidegauge.operators.reshape import ENTRY_NAMES, feature_names
 from tidegauge.settings import BOOSTED_TREES, RANDOM_FOREST, FeatureSpec, ModelSettings
-from tidegauge.sources.workspace import checkpoint
+from tidegauge.workspace import checkpoint
 
 # Every tree level is a pass over the rows, so tasks are kept from being either tiny or too large to cache.
 MIN_ROWS_PER_TASK = 10_000

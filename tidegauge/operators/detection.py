@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidegauge.functions.columns import CATEGORICAL, NUMERICAL, named
+from tidegauge.functions.columns import CATEGORICAL, NUMERICAL, named, sums
 from tidegauge.operators.baseline import Baseline
 from tidegauge.operators.categorical_drift import MIN_CHI_SQUARE_VALUES, CategoricalCheck
 from tidegauge.operators.numeric_drift import NumericCheck
@@ -82,7 +82,7 @@ class DriftDetector:
 
     def merge(self, tally: Tally) -> Tally:
         """Add up counts that were taken separately, as if their rows had been tallied together."""
-        sizes = tally.sizes.groupBy(*self.keys).agg(F.sum("n").alias("n"))
+        sizes = tally.sizes.groupBy(*self.keys).agg(*sums("n"))
         return Tally(self.numeric.merge(tally.numeric), self.categorical.merge(tally.categorical), sizes)
 
     def scores(self, data: DataFrame | Tally) -> DataFrame:

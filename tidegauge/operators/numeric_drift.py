@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidegauge.functions.bins import BINS, bin_edges, bin_number, has_open_range, quantile_sample
+from tidegauge.functions.columns import sums
 from tidegauge.functions.pvalues import ks_p_value
 from tidegauge.functions.stability import histogram, psi
 from tidegauge.operators.baseline import Baseline
@@ -21,7 +22,7 @@ from tidegauge.operators.reshape import numeric_values
 
 # A cell holds the values with `below` baseline points under them and `up_to` at or under them, out of `points`.
 # Where the baseline leaves the range of the bins open, the cell keeps the value itself in place of its bin.
-CELL = ("is_open", "bin_no", "open_value", "below", "up_to", "points")
+CELL = {"bin_no": "int", "open_value": "double", "below": "int", "up_to": "int", "points": "int"}
 
 
 class NumericCheck:
@@ -37,7 +38,7 @@ class NumericCheck:
         self._group = [*keys, "feature"]
         self._on = baseline.feature_key
 
-        grids = baseline.numeric.where(F.col("feature").isin(list(features))).withColumn("is_open", has_open_range())
+        grids = baseline.numeric.withColumn("is_open", has_open_range())
         extent = grids.selectExpr(
             "count(*) AS rows",
             "greatest(max(array_size(coalesce(quantiles_100, deciles))), 101) AS points",
@@ -56,7 +57,7 @@ class NumericCheck:
 
     def merge(self, cells: DataFrame) -> DataFrame:
         """Add up rows that describe the same cell."""
-        return cells.groupBy(*self._group, *CELL).agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+        return cells.groupBy(*self._group, "is_open", *CELL).agg(*sums("n", "total"))
 
     def histograms(self, cells: DataFrame) -> DataFrame:
         """Twelve rows per group and feature with a value: the ten bins, and the values outside at either end."""
@@ -80,7 +81,7 @@ class NumericCheck:
         binned = self._binned(cells).withColumn("present", F.expr("IF(bin_no IS NULL, 0, n)"))
         aggregates = [
             F.sum("present").alias("n"),
-            F.sum("total").alias("total"),
+            *sums("total"),
             histogram("bin_no", range(1, BINS + 1), "n").alias("counts"),
         ]
         tests: list[Column] = []
@@ -113,9 +114,11 @@ class NumericCheck:
             place["below"] = F.expr("IF(get(sample, up_to - 1) = value, int(array_position(sample, value)) - 1, up_to)")
             place["up_to"] = F.col("up_to")
             place["points"] = F.array_size("sample")
-        unused = {name: F.expr("double(NULL)" if name == "open_value" else "int(NULL)") for name in CELL}
-        cell = unused | place | {"is_open": F.lit(is_open), "n": F.lit(1), "total": F.col("value")}
-        return self.merge(values.withColumns(cell))
+        cells = values.groupBy(*self._group, *(value.alias(name) for name, value in place.items())).agg(
+            F.expr("count(*) AS n"), F.expr("sum(value) AS total")
+        )
+        cell = [name if name in place else f"{data_type}(NULL) AS {name}" for name, data_type in CELL.items()]
+        return cells.selectExpr(*self._group, f"{is_open} AS is_open", *cell, "n", "total")
 
     def _binned(self, cells: DataFrame) -> DataFrame:
         """Cells that all have their bin. Open ones get it from their group's own range, which is then added."""
@@ -132,7 +135,7 @@ class NumericCheck:
             lookup(loose, self._with_edges(ranges), self._group)
             .withColumn("bin_no", bin_number("open_value", "edges"))
             .groupBy(*columns)
-            .agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+            .agg(*sums("n", "total"))
         )
 
     def _with_edges(self, groups: DataFrame) -> DataFrame:

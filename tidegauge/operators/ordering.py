@@ -11,8 +11,9 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tidegauge.functions.columns import sums
 from tidegauge.operators.joins import lookup
-from tidegauge.sources.workspace import materialize
+from tidegauge.workspace import materialize
 
 SLICE = "_slice"
 RUN_BLOCK = 65_536
@@ -75,7 +76,7 @@ def _totals_of_other_slices(sliced: DataFrame, keys: Sequence[str], weights: Seq
     whole = whole_partition(across)
     return (
         sliced.groupBy(SLICE, *keys)
-        .agg(*(F.sum(weight).alias(weight) for weight in weights))
+        .agg(*sums(*weights))
         .select(
             SLICE,
             *keys,
@@ -120,6 +121,6 @@ def consecutive_runs(
         pieces.withColumn("_block", inner_block)
         .withColumn("_run", F.col("run_start") - sum_before("run_length", neighbours))
         .groupBy(*keys, "_block", "_run")
-        .agg(F.min("run_start").alias("run_start"), F.sum("run_length").alias("run_length"), *reduced)
+        .agg(F.min("run_start").alias("run_start"), *sums("run_length"), *reduced)
         .drop("_block", "_run")
     )

@@ -23,7 +23,7 @@ from tidegauge.operators.quality import require_columns
 from tidegauge.operators.reshape import ENTRY_NAMES, local_table
 from tidegauge.session import concurrently
 from tidegauge.settings import FeatureSpec
-from tidegauge.sources.workspace import materialize
+from tidegauge.workspace import materialize
 
 ONE_HOT = "one_hot"
 # A feature with up to this many categories is encoded by an expression; one with more by a join.

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidegauge.functions.bins import BINS
+from tidegauge.functions.columns import sums
 from tidegauge.functions.stability import histogram, psi
 from tidegauge.operators.joins import lookup
 from tidegauge.operators.ordering import SLICE, in_slices, slice_per_task, sum_before
@@ -15,7 +16,7 @@ from tidegauge.operators.percentiles import summarize
 from tidegauge.operators.quality import present_by_feature
 from tidegauge.operators.reshape import numeric_values, stack
 from tidegauge.settings import DriftSettings, FeatureSpec
-from tidegauge.sources.workspace import materialize
+from tidegauge.workspace import materialize
 
 
 def ks_distance(train: DataFrame, df: DataFrame, features: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
@@ -33,7 +34,7 @@ def ks_distance(train: DataFrame, df: DataFrame, features: Sequence[str], keys:
     sliced = lookup(in_slices(cells, ["feature"], ["value"]), sizes.where("least(n, n_train) >= 2"), group)
     extremes = materialize(_extremes_within_slices(slice_per_task(sliced), keys))
 
-    train_ahead = extremes.groupBy("feature", SLICE).agg(F.sum("trained").alias("trained")).select(
+    train_ahead = extremes.groupBy("feature", SLICE).agg(*sums("trained")).select(
         "feature", SLICE, sum_before("trained", Window.partitionBy("feature").orderBy(SLICE)).alias("train_ahead")
     )
     gaps = (
@@ -72,8 +73,7 @@ def _extremes_within_slices(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     after = "own_through / n - train_through / n_train"
     before = "(own_through - own) / n - (train_through - IF(last_value = value, last_count, 0)) / n_train"
     return walked.groupBy(SLICE, "feature", *keys, "n", "n_train").agg(
-        F.sum("own").alias("own"),
-        F.sum("trained").alias("trained"),
+        *sums("own", "trained"),
         F.expr(f"max({after}) FILTER (WHERE own > 0) AS highest"),
         F.expr(f"min({before}) FILTER (WHERE own > 0) AS lowest"),
     )

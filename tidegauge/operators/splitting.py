@@ -21,7 +21,7 @@ from pyspark.sql.types import MapType
 
 from tidegauge.functions.columns import named, quoted
 from tidegauge.settings import SplitSettings
-from tidegauge.sources.workspace import materialize
+from tidegauge.workspace import materialize
 
 SPLIT = "split"
 TRAIN, VAL, TEST = "train", "val", "test"

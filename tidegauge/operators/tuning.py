@@ -17,7 +17,7 @@ from tidegauge.operators.reshape import local_table
 from tidegauge.operators.splitting import fold_number
 from tidegauge.session import concurrently
 from tidegauge.settings import FeatureSpec, ModelSettings
-from tidegauge.sources.workspace import materialize
+from tidegauge.workspace import materialize
 
 RESULT_SCHEMA = """
     model_type string, max_depth int, n_estimators int, learning_rate double, fold int, fold_rows bigint,

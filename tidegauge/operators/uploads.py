@@ -12,7 +12,7 @@ from tidegauge.functions.columns import CATEGORICAL, NUMERICAL, named, quoted
 from tidegauge.functions.csv_text import DECIMAL_NUMBER, cell_number, cell_value, has_value, parse_document
 from tidegauge.operators.joins import lookup
 from tidegauge.operators.reshape import evaluate_once
-from tidegauge.sources.workspace import materialize
+from tidegauge.workspace import materialize
 
 OK = "ok"
 UNSUPPORTED = "unsupported"

@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidegauge import storage
+from tidegauge.functions.columns import sums
 from tidegauge.operators.outcomes import as_decisions, latest_decisions
 from tidegauge.operators.profiling import accumulate_moments, load_moments
-from tidegauge.sources import storage
 from tidegauge.sources.files import save_table
 from tidegauge.sources.load_table import LoadTable, newest
 
@@ -47,7 +48,7 @@ class LabelStore:
 
 
 def _latest_with_versions(rows: DataFrame) -> DataFrame:
-    return latest_decisions(rows, F.sum("versions").alias("versions"))
+    return latest_decisions(rows, *sums("versions"))
 
 
 def update_running_profile(rows: DataFrame, features: Sequence[str], load: str, output_dir: str) -> DataFrame:

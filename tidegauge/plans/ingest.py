@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidegauge import storage
 from tidegauge.errors import SchemaError
 from tidegauge.functions.columns import named
 from tidegauge.operators.preprocessing import Preprocessor
@@ -12,7 +13,6 @@ from tidegauge.operators.quality import labelled_rows, require_rows, target_labe
 from tidegauge.operators.splitting import SPLIT, TRAIN, assign_splits, split_shapes
 from tidegauge.session import concurrently
 from tidegauge.settings import FeatureSpec, Settings
-from tidegauge.sources import storage
 from tidegauge.sources.artifacts import save_preprocessor
 from tidegauge.sources.files import read_table, save_table
 
@@ -40,7 +40,8 @@ def split_and_save(spark: SparkSession, raw_path: str, output_dir: str, settings
         stratum = target_label(raw, settings.features.target)
     except SchemaError:
         stratum = None
-    return split_shapes(_save(assign_splits(raw, settings.split, stratum, _unique_key(settings.features)), output_dir))
+    tagged = assign_splits(raw, settings.split, stratum, _unique_key(raw, settings.features))
+    return split_shapes(_save(tagged, output_dir))
 
 
 def ingest(spark: SparkSession, raw_path: str, output_dir: str, settings: Settings) -> DataFrame:
@@ -54,7 +55,7 @@ def ingest(spark: SparkSession, raw_path: str, output_dir: str, settings: Settin
     identity = [name for name in raw.columns if name == spec.id_column]
     labelled = labelled_rows(raw, spec.target).select(*map(named, [*identity, spec.target, *spec.names]))
     require_rows(labelled, "labelled part of the table")
-    tagged = assign_splits(labelled, settings.split, named(spec.target), _unique_key(spec))
+    tagged = assign_splits(labelled, settings.split, named(spec.target), _unique_key(raw, spec))
     preprocessor = Preprocessor.fit(tagged.where(F.col(SPLIT) == TRAIN), spec)
 
     unlabelled = raw.where(target_label(raw, spec.target).isNull())
@@ -69,8 +70,8 @@ def ingest(spark: SparkSession, raw_path: str, output_dir: str, settings: Settin
     return saved
 
 
-def _unique_key(spec: FeatureSpec) -> list[str]:
-    return [spec.id_column] if spec.unique_ids else []
+def _unique_key(df: DataFrame, spec: FeatureSpec) -> list[str]:
+    return [spec.id_column] if spec.unique_ids and spec.id_column in df.columns else []
 
 
 def _save(tagged: DataFrame, output_dir: str) -> DataFrame:

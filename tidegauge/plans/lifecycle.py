@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from tidegauge import storage
 from tidegauge.operators.splitting import SPLIT, TEST, TRAIN, VAL
 from tidegauge.plans.evaluation import evaluate_model
 from tidegauge.plans.ingest import ingest, split_path
@@ -11,7 +12,6 @@ from tidegauge.plans.monitoring import detect_drift
 from tidegauge.plans.stages import Stages
 from tidegauge.plans.training import train
 from tidegauge.settings import FeatureSpec, Settings
-from tidegauge.sources import storage
 from tidegauge.sources.artifacts import load_preprocessor
 from tidegauge.sources.baselines import BASELINE_DOCUMENT
 

@@ -8,13 +8,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidegauge import storage
 from tidegauge.errors import CorruptSourceError, UnsupportedFormatError
 from tidegauge.functions.columns import text
 from tidegauge.operators import uploads
 from tidegauge.operators.quality import table_metadata
 from tidegauge.operators.reshape import conform, local_table, spread
 from tidegauge.operators.uploads import UploadLayout
-from tidegauge.sources import storage
 from tidegauge.sources.files import format_of, read_csv_text, read_parquet, read_table
 from tidegauge.sources.load_table import LoadTable
 

@@ -9,6 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidegauge import storage
 from tidegauge.operators.baseline import Baseline
 from tidegauge.operators.detection import DriftDetector, warn_of_absent_features
 from tidegauge.operators.investigation import as_records, distinct_incidents, investigate
@@ -16,7 +17,6 @@ from tidegauge.operators.reporting import render_reports
 from tidegauge.operators.reshape import stack
 from tidegauge.plans.stages import Stages
 from tidegauge.settings import Settings
-from tidegauge.sources import storage
 from tidegauge.sources.artifacts import read_importances
 from tidegauge.sources.baselines import read_baseline
 from tidegauge.sources.files import read_table, save_table

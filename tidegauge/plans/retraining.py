@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidegauge import storage
 from tidegauge.functions.columns import in_months, named, period_start
 from tidegauge.operators.baseline import Baseline
 from tidegauge.operators.categorical_drift import CategoricalCheck
@@ -21,11 +22,10 @@ from tidegauge.operators.sample_drift import EmpiricalBins
 from tidegauge.operators.splitting import TEST, hash_split
 from tidegauge.session import concurrently
 from tidegauge.settings import FeatureSpec, Settings
-from tidegauge.sources import storage
 from tidegauge.sources.artifacts import save_bundle
 from tidegauge.sources.baselines import BASELINE_DOCUMENT, read_baseline, write_baseline
 from tidegauge.sources.files import save_table
-from tidegauge.sources.workspace import materialize
+from tidegauge.workspace import materialize
 
 COMPARISON_SCHEMA = "candidate string, train_rows bigint, test_rows bigint, roc_auc double, is_valid boolean"
 HISTORY_SCHEMA = """

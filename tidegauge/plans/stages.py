@@ -10,7 +10,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from tidegauge.sources import storage
+from tidegauge import storage
 
 logger = logging.getLogger(__name__)
 

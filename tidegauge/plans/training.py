@@ -8,9 +8,9 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+from tidegauge import storage
 from tidegauge.operators.classifier import Classifier
 from tidegauge.settings import Settings
-from tidegauge.sources import storage
 from tidegauge.sources.artifacts import save_classifier
 from tidegauge.sources.files import read_table
 

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidegauge import storage
 from tidegauge.operators.baseline import Baseline
 from tidegauge.operators.reshape import spread
 from tidegauge.operators.uploads import UploadLayout, parse_uploads
 from tidegauge.settings import FeatureSpec, Settings
-from tidegauge.sources import storage
 from tidegauge.sources.files import read_stream
 
 MODEL = ["model_id"]

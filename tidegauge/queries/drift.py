@@ -32,7 +32,7 @@ from tidegauge.queries.catalog import (
     with_branch,
 )
 from tidegauge.sources.baselines import parse_baselines
-from tidegauge.sources.workspace import materialize, scratch_dir
+from tidegauge.workspace import materialize, scratch_dir
 
 VERDICT = ("feature", "n", "psi", "is_drifted")
 

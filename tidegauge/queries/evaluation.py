@@ -13,7 +13,7 @@ from tidegauge.operators.outcomes import labelled_predictions
 from tidegauge.operators.reshape import category_values
 from tidegauge.queries.catalog import BATCH, LOAN_FEATURES, MODEL, requests, table
 from tidegauge.queries.drift import batch_detector
-from tidegauge.sources.workspace import materialize
+from tidegauge.workspace import materialize
 
 
 def decisions(spark: SparkSession, data_dir: str) -> DataFrame:

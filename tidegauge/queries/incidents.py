@@ -11,7 +11,7 @@ from tidegauge.operators.reporting import shift_table
 from tidegauge.plans import monitoring
 from tidegauge.queries.catalog import MODEL, path, table
 from tidegauge.sources.reports import save_payloads
-from tidegauge.sources.workspace import scratch_dir
+from tidegauge.workspace import scratch_dir
 
 
 def investigations(spark: SparkSession, data_dir: str) -> DataFrame:

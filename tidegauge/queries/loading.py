@@ -16,7 +16,7 @@ from tidegauge.plans.incremental import LabelStore
 from tidegauge.plans.loading import load_uploads
 from tidegauge.queries.catalog import APPLICATION_FILES, LOAN_FEATURES, parsed_uploads, path, table
 from tidegauge.sources.baselines import parse_baselines
-from tidegauge.sources.workspace import scratch_dir
+from tidegauge.workspace import scratch_dir
 
 APPLICATION_TABLES = ("loan_applications", "credit_applications", "inference_requests")
 

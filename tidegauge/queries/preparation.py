@@ -24,7 +24,7 @@ from tidegauge.queries.catalog import (
 )
 from tidegauge.settings import Settings, SplitSettings
 from tidegauge.sources.artifacts import load_preprocessor, save_preprocessor
-from tidegauge.sources.workspace import scratch_dir
+from tidegauge.workspace import scratch_dir
 
 logger = logging.getLogger(__name__)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidegauge import storage
 from tidegauge.functions.columns import period_start
 from tidegauge.operators import profiling
 from tidegauge.operators.percentiles import DECILES
@@ -12,9 +13,8 @@ from tidegauge.operators.preprocessing import Preprocessor
 from tidegauge.plans import evaluation
 from tidegauge.plans.incremental import update_running_profile
 from tidegauge.queries.catalog import BATCH, CREDIT_FEATURES, LOAN_FEATURES, path, requests, table, with_branch
-from tidegauge.sources import storage
 from tidegauge.sources.baselines import BASELINE_DOCUMENT
-from tidegauge.sources.workspace import scratch_dir
+from tidegauge.workspace import scratch_dir
 
 MOMENTS = ("mean_value", "std_value", "min_value", "max_value")
 # In a standardised table, anything this close to zero is rounding noise.

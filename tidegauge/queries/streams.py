@@ -8,13 +8,13 @@ from tidegauge.operators.detection import DriftDetector
 from tidegauge.queries.catalog import APPLICATION_FILES, BATCH, LOAN_FEATURES, MODEL, model_distributions, stream, table
 from tidegauge.queries.drift import batch_detector
 from tidegauge.queries.training import saved_approval_model
-from tidegauge.sources.workspace import scratch_dir
 from tidegauge.streaming.alerts import IncidentAlerts
 from tidegauge.streaming.arrivals import ArrivalAudit, DailyCategoryCounts
 from tidegauge.streaming.drift import DriftMonitor, SlidingDrift
 from tidegauge.streaming.ingest import UploadIngest
 from tidegauge.streaming.metrics import LiveMetrics, prediction_events
 from tidegauge.streaming.scoring import RequestScorer
+from tidegauge.workspace import scratch_dir
 
 
 def ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:

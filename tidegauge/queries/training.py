@@ -6,6 +6,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidegauge import storage
 from tidegauge.operators.classifier import ModelBundle
 from tidegauge.operators.outcomes import as_decisions
 from tidegauge.operators.quality import labelled_rows
@@ -27,10 +28,9 @@ from tidegauge.queries.catalog import (
     table,
 )
 from tidegauge.settings import GRADIENT_BOOSTING, RANDOM_FOREST, ModelSettings
-from tidegauge.sources import storage
 from tidegauge.sources.artifacts import load_classifier, save_bundle
 from tidegauge.sources.baselines import BASELINE_DOCUMENT
-from tidegauge.sources.workspace import materialize, scratch_dir
+from tidegauge.workspace import materialize, scratch_dir
 
 # Loans are learned from up to this date and held out from it on.
 LOAN_HISTORY = "applied_on < DATE '2024-11-01'"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tomllib
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass, field, replace
+from dataclasses import InitVar, dataclass, field, replace
 from typing import Any
 
 from tidegauge.errors import SchemaError
@@ -80,7 +80,8 @@ class ModelSettings:
     """Which tree ensemble to fit and how to turn its probability into a decision.
 
     ``boosted_trees`` stops early when given validation data and a ``patience``; ``gradient_boosting`` always keeps
-    all its trees. ``estimator_params`` go to the MLlib estimator as they are.
+    all its trees. ``estimator_params`` go to the MLlib estimator as they are. ``epochs`` is another name for
+    ``n_estimators`` and overrides it.
     """
 
     model_type: str = BOOSTED_TREES
@@ -91,8 +92,11 @@ class ModelSettings:
     threshold: float = DEFAULT_THRESHOLD
     patience: int = 10
     estimator_params: Mapping[str, Any] = field(default_factory=dict)
+    epochs: InitVar[int | None] = None
 
-    def __post_init__(self) -> None:
+    def __post_init__(self, epochs: int | None) -> None:
+        if epochs is not None:
+            object.__setattr__(self, "n_estimators", epochs)
         name = self.model_type.lower()
         object.__setattr__(self, "model_type", MODEL_TYPE_ALIASES.get(name, name))
         if self.model_type not in MODEL_TYPES:

@@ -1 +1 @@
-"""Reading and writing: data files, saved artifacts, incrementally loaded tables and scratch space."""
+"""Reading and writing: data files, saved baselines, models and reports, and incrementally loaded tables."""

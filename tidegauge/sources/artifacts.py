@@ -16,12 +16,12 @@ from pyspark.ml.classification import GBTClassificationModel, RandomForestClassi
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidegauge import storage
 from tidegauge.errors import CorruptSourceError
 from tidegauge.operators.classifier import BoostingStep, Classifier, ModelBundle
 from tidegauge.operators.preprocessing import CategoricalFit, NumericFit, Preprocessor
 from tidegauge.operators.reshape import local_table
 from tidegauge.settings import RANDOM_FOREST, ModelSettings
-from tidegauge.sources import storage
 from tidegauge.sources.files import read_table
 
 PREPROCESSOR_RECORD = "preprocessor.json"

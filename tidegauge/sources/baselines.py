@@ -7,12 +7,12 @@ import json
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tidegauge import storage
 from tidegauge.errors import CorruptSourceError, SchemaError
 from tidegauge.functions.columns import NUMERICAL, quoted
 from tidegauge.operators import profiling
 from tidegauge.operators.baseline import BASELINE_COLUMNS
 from tidegauge.operators.reshape import evaluate_once, local_table
-from tidegauge.sources import storage
 from tidegauge.sources.files import read_table
 
 BASELINE_DOCUMENT = "baseline.json"

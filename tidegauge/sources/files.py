@@ -12,14 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tidegauge import storage
 from tidegauge.errors import CorruptSourceError, UnsupportedFormatError
 from tidegauge.functions.columns import named
 from tidegauge.functions.csv_text import DECIMAL_NUMBER, cell_value
 from tidegauge.operators.quality import require_columns, table_metadata
-from tidegauge.sources import storage
 
 FORMATS = {".csv": "csv", ".parquet": "parquet", ".pq": "parquet"}
 CSV_OPTIONS = {"header": True, "escape": '"'}
+DECLARED_CSV_OPTIONS = {**CSV_OPTIONS, "mode": "FAILFAST", "enforceSchema": False}
 # A CSV column gets the first of these types whose pattern all its values match, and is text otherwise.
 CSV_TYPES = {"bigint": r"\A *[+-]?\d{1,18} *\z", "double": DECIMAL_NUMBER, "boolean": r"\A(?i:true|false)\z"}
 
@@ -44,7 +45,7 @@ def read_table(spark: SparkSession, path: str, required: Sequence[str] = (), sch
     if format_of(spark, path) == "parquet":
         return require_columns(read_parquet(spark, path), required)
     if schema:
-        return require_columns(spark.read.csv(str(path), schema, mode="FAILFAST", **CSV_OPTIONS), required)
+        return require_columns(spark.read.csv(str(path), schema, **DECLARED_CSV_OPTIONS), required)
     return _infer_types(require_columns(read_csv_text(spark, path), required))
 
 
@@ -66,12 +67,22 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     header = spark.read.csv(str(path), **options).schema.fields
     if not header:
         raise CorruptSourceError(f"{path} has no header")
-    cells = spark.read.csv(str(path), StructType([*header, StructField("_overflow", StringType())]), **options)
-    if not cells.where("_overflow IS NOT NULL").isEmpty():
-        raise CorruptSourceError(f"{path} has a row that is longer than its header")
+    schema = StructType([*header, StructField("_overflow", StringType())])
+    _require_one_layout(spark.read.csv(str(path), schema, **options | {"header": False}), path)
+    cells = spark.read.csv(str(path), schema, **options)
     return cells.select(*(cell_value(named(field.name)).alias(field.name) for field in header))
 
 
+def _require_one_layout(lines: DataFrame, path: str) -> None:
+    """Spark would drop the excess of a long row, and read every file by the positions of the first one's header."""
+    fields = lines.selectExpr("array(*) AS fields", "_overflow", "_metadata.file_path")
+    is_header = F.col("fields") == F.lit(fields.first().fields)
+    by_file = fields.groupBy("file_path").agg(F.bool_or(is_header).alias("fits"), F.count("_overflow").alias("long"))
+    if flawed := by_file.where("NOT fits OR long > 0").first():
+        flaw = "a row that is longer than its header" if flawed.fits else f"another header than the rest of {path}"
+        raise CorruptSourceError(f"{flawed.file_path} has {flaw}")
+
+
 def _infer_types(values: DataFrame) -> DataFrame:
     def narrowest(name: str) -> Column:
         fits = (F.when(F.bool_and(named(name).rlike(pattern)), kind) for kind, pattern in CSV_TYPES.items())
@@ -100,7 +111,7 @@ def save_table(df: DataFrame, output_dir: str, name: str, **options: str) -> Dat
 def read_stream(spark: SparkSession, path: str, schema: str, max_files_per_trigger: int = 1000) -> DataFrame:
     """Follow a folder of CSV or Parquet files, or replay one such file, with a declared schema."""
     file_format = format_of(spark, path)
-    options = {"maxFilesPerTrigger": max_files_per_trigger, **(CSV_OPTIONS if file_format == "csv" else {})}
+    options = {"maxFilesPerTrigger": max_files_per_trigger, **(DECLARED_CSV_OPTIONS if file_format == "csv" else {})}
     # The file source takes a folder or a pattern, so a single file is named by a pattern that matches only it.
     source = str(path) if storage.is_directory(spark, path) else re.sub(r"(.)$", r"[\1]", str(path))
     return spark.readStream.format(file_format).schema(schema).options(**options).load(source)

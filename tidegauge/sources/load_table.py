@@ -8,8 +8,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidegauge import storage
+from tidegauge.functions.columns import sums
 from tidegauge.operators.joins import lookup
-from tidegauge.sources import storage
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -114,7 +115,7 @@ def summed(keys: Sequence[str]) -> Merge:
     """Loads hold increments: a key's row is the sum of its rows."""
 
     def merge(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in keys))
+        return rows.groupBy(*keys).agg(*sums(*(name for name in rows.columns if name not in keys)))
 
     return merge
 

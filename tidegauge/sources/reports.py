@@ -7,8 +7,8 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidegauge import storage
 from tidegauge.operators.reporting import render_payloads
-from tidegauge.sources import storage
 from tidegauge.sources.files import save_table
 
 PAYLOADS = "payloads"

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidegauge.functions.columns import sums
 from tidegauge.operators.reshape import category_values, stack
 from tidegauge.sources.load_table import newest
 from tidegauge.streaming.job import EVENT_TIME, StreamJob, cached, deliveries, with_horizon
@@ -99,5 +100,5 @@ class ArrivalAudit(StreamJob):
 
 
 def _merge_days(rows: DataFrame) -> DataFrame:
-    counts = [F.sum(name).alias(name) for name in ("on_time", "late", "redelivered")]
+    counts = sums("on_time", "late", "redelivered")
     return rows.groupBy("event_day").agg(*counts, F.max("max_delay_seconds").alias("max_delay_seconds"))

@@ -1,7 +1,8 @@
 """Continuous drift scores.
 
 Every score derives from additive counts. A micro-batch stores the counts of its own rows, and then scores afresh only
-the batches or windows that it touched, from their stored counts. Earlier rows are never read again.
+the batches or windows that it touched, from their stored counts. Earlier rows are never read again. The counts
+belong to the baseline that they were taken against, so a changed baseline needs a new output folder.
 """
 
 from __future__ import annotations

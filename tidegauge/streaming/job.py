@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidegauge.sources import storage
+from tidegauge import storage
 from tidegauge.sources.load_table import LoadTable, Merge
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"

@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidegauge.sources import storage
+from tidegauge import storage
 
 
 def shared_root(spark: SparkSession) -> str:
