@@ -107,6 +107,14 @@ def ks_two_sample_tail(distance, m, n):
     return float(1 - Fraction(row[n], math.comb(m + n, m)))
 
 
+def ks_tail(spark, distance, m, n):
+    """The one-sample law for large batches is from the Commons Math library that ships with Spark."""
+    if n <= 10_000:
+        return ks_two_sample_tail(distance, m, n)
+    law = spark._jvm.org.apache.commons.math3.stat.inference.KolmogorovSmirnovTest()
+    return 1 - law.cdf(float(distance), round(Fraction(m * n, m + n)))
+
+
 def chi_square_tail(spark, statistic, dof):
     """From the Commons Math library that ships with Spark."""
     return spark._jvm.org.apache.commons.math3.special.Gamma.regularizedGammaQ(dof / 2, statistic / 2)
@@ -130,7 +138,7 @@ def quantile_sample(baseline):
     return sorted(first_known(baseline["quantiles_100"], baseline["deciles"], on_the_line))
 
 
-def numeric_scores(values, baseline):
+def numeric_scores(spark, values, baseline):
     scores = {"psi": 0.0, "ks_stat": 0.0, "ks_p_value": 1.0, "chi2_stat": None, "chi2_p_value": None}
     if not values:
         return scores
@@ -139,7 +147,7 @@ def numeric_scores(values, baseline):
     scores["psi"] = psi((bins[number] / len(values), 0.1) for number in range(1, 11))
     if min(len(sample), len(values)) >= 2:
         distance = ks_distance(sample, values)
-        scores |= {"ks_stat": float(distance), "ks_p_value": ks_two_sample_tail(distance, len(sample), len(values))}
+        scores |= {"ks_stat": float(distance), "ks_p_value": ks_tail(spark, distance, len(sample), len(values))}
     return scores
 
 

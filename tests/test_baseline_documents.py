@@ -10,7 +10,9 @@ from tidegauge.operators import profiling
 from tidegauge.operators.baseline import Baseline
 from tidegauge.operators.detection import DriftDetector
 from tidegauge.operators.profiling import infer_features, profile_table
+from tidegauge.plans.monitoring import detect_drift
 from tidegauge.queries import loading
+from tidegauge.settings import FeatureSpec, Settings
 from tidegauge.sources.baselines import read_baseline, write_baseline
 
 
@@ -56,6 +58,18 @@ def test_a_feature_with_too_many_categories_for_a_document_is_saved_whole_as_a_t
     assert (score.psi, score.dof, score.is_drifted) == (0, 999, False)
 
 
+def test_baselines_per_model_are_saved_as_a_table_and_each_judges_its_own_rows(spark, tmp_path):
+    rows = spark.range(2000).selectExpr("id % 2 AS model_id", "id + 9000 * model_id AS x", "string(model_id) AS kind")
+    rows.write.parquet(str(tmp_path / "rows"))
+    profiles = profile_table(rows, infer_features(rows, ["model_id"]), ["model_id"])
+    with pytest.raises(ValueError, match="as a table"):
+        write_baseline(profiles, tmp_path / "baselines.json")
+
+    write_baseline(profiles, tmp_path / "baselines")
+    incidents = detect_drift(spark, tmp_path / "rows", tmp_path / "baselines", tmp_path, Settings(FeatureSpec()))
+    assert [(len(row.drift_scores), row.has_drift) for row in incidents.collect()] == [(2, False)] * 2
+
+
 # The damaged contents are made up for the test.
 @pytest.mark.parametrize("content", [BASELINE_TEXT[:-3].encode(), b"", b"[1]", b"\xff\xfe"])
 @pytest.mark.parametrize("name", ["baseline.json", "baseline.parquet"])

@@ -26,7 +26,7 @@ def _score(spark, rows, baseline):
     direction = "shifted"
     if kind == "numerical" and name in LOAN_FEATURES.numeric:
         values = brute_force.present(rows, name)
-        scores = brute_force.numeric_scores(values, baseline)
+        scores = brute_force.numeric_scores(spark, values, baseline)
         if values and baseline["mean_value"]:
             direction = "increased" if statistics.mean(values) > baseline["mean_value"] else "decreased"
     elif kind == "categorical" and name in LOAN_FEATURES.categorical:

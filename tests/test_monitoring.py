@@ -4,8 +4,10 @@ from datetime import UTC, datetime
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import by_key, rows_of, stored_rows
+from tests import brute_force
+from tests.support import by_key, is_close, rows_of, stored_rows
 from tidegauge.operators.baseline import Baseline
 from tidegauge.operators.detection import DriftDetector
 from tidegauge.operators.investigation import investigate
@@ -57,6 +59,16 @@ def test_limits_are_settings_and_a_batch_out_of_range_has_a_known_score(spark, b
     assert (round(score.psi, 5), score.ks_stat, score.ks_p_value, score.is_drifted) == (6.90875, 1, 0, False)
 
 
+def test_batches_on_either_side_of_the_exact_limit_get_their_own_law(spark, baseline):
+    rows = households(spark, 20_001, seed=3, income=52_500).select("income").coalesce(1)
+    batches = rows.withColumn("large", F.monotonically_increasing_id() >= 10_000)
+    scores = by_key(DriftDetector(baseline, ["income"], keys=["large"]).scores(batches), "large")
+    statistics = baseline.numeric.where("feature = 'income'").first()
+    for large, batch in brute_force.grouped(batches.collect(), "large").items():
+        expected = brute_force.numeric_scores(spark, brute_force.present(batch, "income"), statistics)
+        assert is_close({name: scores[large][name] for name in expected}, expected)
+
+
 def test_a_tied_feature_alarms_against_deciles_but_not_against_empirical_bins(spark):
     flags = spark.range(1000).selectExpr("int(id % 5 > 0) AS flag")
     detector = DriftDetector(Baseline.fit(flags, FeatureSpec(["flag"])), ["flag"], tests=False)

@@ -6,6 +6,7 @@ import json
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidegauge import storage
 from tidegauge.errors import CorruptSourceError, SchemaError
@@ -77,6 +78,8 @@ def write_baseline(profile: DataFrame, path: str) -> None:
     if not _is_document(path):
         profile.write.parquet(str(path))
         return
+    if keys := set(profile.columns) - set(StructType.fromDDL(profiling.PROFILE_SCHEMA).names):
+        raise ValueError(f"A document holds one baseline; save the baselines by {sorted(keys)} as a table")
 
     def statistics(row: Row) -> dict:
         return {key: row[column] for key, (column, _) in FEATURE_KEYS.items() if row[column] is not None}

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,7 +55,7 @@ class LoadTable:
     def compact(self, before: int | None = None) -> None:
         """Save the merged table, as of all loads or of those before the given one."""
         before = self.next_load() if before is None else before
-        if before and before not in self._complete(SNAPSHOTS):
+        if before and not self._complete(SNAPSHOTS, range(before, before + 1)):
             merged = self.read(before)
             self._write(merged.orderBy(self.sort_by) if self.sort_by else merged, SNAPSHOTS, before)
 
@@ -86,10 +85,12 @@ class LoadTable:
         return lookup(rows, keys, keys.columns, "left_semi")
 
     def _folders(self, before: int | None) -> list[str]:
-        """The last saved merge ahead of a load, and the loads since."""
-        end = math.inf if before is None else before
-        start = max((number for number in self._complete(SNAPSHOTS) if number <= end), default=0)
-        loads = [self._folder(LOADS, load) for load in self._complete(LOADS) if start <= load < end]
+        """The last saved merge ahead of a load, and the loads since. Older folders are not even listed."""
+        recent = None if before is None else range(max(before - self.compact_every, 0), before + 1)
+        merges = self._complete(SNAPSHOTS, recent) or self._complete(SNAPSHOTS)
+        start = max((number for number in merges if before is None or number <= before), default=0)
+        since = None if before is None else range(start, before)
+        loads = [self._folder(LOADS, load) for load in self._complete(LOADS, since) if load >= start]
         return [self._folder(SNAPSHOTS, start), *loads] if start else loads
 
     def _open(self, folders: Sequence[str], like: DataFrame | None) -> DataFrame:
@@ -102,8 +103,9 @@ class LoadTable:
     def _folder(self, kind: str, number: int | str) -> str:
         return storage.join(self.path, f"{kind}{number}")
 
-    def _complete(self, kind: str) -> list[int]:
-        markers = storage.glob(self.spark, storage.join(self._folder(kind, "*"), "_SUCCESS"))
+    def _complete(self, kind: str, among: range | None = None) -> list[int]:
+        numbers = "*" if among is None else "{" + ",".join(map(str, among)) + "}"
+        markers = storage.glob(self.spark, storage.join(self._folder(kind, numbers), "_SUCCESS"))
         return sorted(int(marker.removesuffix("/_SUCCESS").rpartition("=")[2]) for marker in markers)
 
     def _write(self, rows: DataFrame, kind: str, number: int) -> None:
