@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from tests.odd_tables import write_part
 from tidegauge import cli
 from tidegauge.queries.catalog import APPLICATION_FILES, path, table
 from tidegauge.settings import DriftSettings, ModelSettings, Settings, SplitSettings
@@ -56,12 +57,15 @@ def test_from_a_csv_file_to_a_markdown_report(spark, medium_tables, tmp_path, ca
     strict.write_text(EXAMPLE.replace("min_roc_auc = 0.75", "min_roc_auc = 0.999"))
 
     assert run("describe", data=history, settings=settings).items() >= {"row_count": 6000, "column_count": 13}.items()
+    assert run("load", paths=batch, output=output, settings=settings) == {"ok": 1}
     assert run("split", data=history, output=output, settings=settings) == {"train": 4200, "val": 900, "test": 900}
     sizes = run("ingest", data=history, model=model, settings=settings)
     assert run("train", model=model, settings=settings)["trees_kept"] == 3
     assert run("evaluate", cli.EXIT_GATE_FAILED, model=model, settings=strict)["baseline_rows"] is None
     assert run("evaluate", model=model, settings=settings)["baseline_rows"] == sizes["train"]
     assert run("score", data=batch, model=model, output=output, ids="Loan_ID") == {"scores": 6000}
+    assert run("prepare", data=batch, model=model, output=output, keep="Loan_ID") == {"rows": 6000}
+    assert run("detect", data=output / "prepared", baseline=model / "baseline.json", output=output)["drifted"] == 1
 
     baseline = tmp_path / "raw_baseline.json"
     assert run("log-baseline", data=history, baseline=baseline, settings=settings) == {"features": 11}
@@ -75,3 +79,15 @@ def test_from_a_csv_file_to_a_markdown_report(spark, medium_tables, tmp_path, ca
         "investigate", incidents=logged, output=output
     )["investigations"]
     run("detect", cli.EXIT_BAD_INPUT, data=batch, baseline=tmp_path / "absent.json", output=output)
+
+
+def test_watching_a_folder_takes_in_new_files_only(spark, tmp_path, capsys):
+    values = [{"x": float(x)} for x in range(100)]
+    write_part(tmp_path, "train", values, "x double")
+    baseline = ["--baseline", str(tmp_path / "baseline.json")]
+    cli.main(["log-baseline", "--data", str(tmp_path / "train.parquet"), *baseline])
+    for day, rows in enumerate([values, values[:20]]):
+        write_part(tmp_path / "in", f"day-{day}", [row | {"day": day} for row in rows], "day int, x double")
+        capsys.readouterr()
+        cli.main(["watch", "--data", str(tmp_path / "in"), "--output", str(tmp_path), "--batch-keys", "day", *baseline])
+        assert json.loads(capsys.readouterr().out) == {"batches": day + 1, "drifted": day}

@@ -2,17 +2,46 @@
 
 import math
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
 
 from tests import brute_force
 from tests.support import by_key, rows_of, stored_rows
+from tidegauge.operators import classifier
 from tidegauge.queries import streams, training
 from tidegauge.queries.catalog import LOAN_FEATURES
 
 pytestmark = pytest.mark.slow
 
+QUERIES = [
+    training.retrain_on_drift,
+    training.train_to_monitor,
+    training.evaluate,
+    training.train_and_score,
+    training.score_requests,
+    training.gradient_boosting,
+    training.random_forest,
+    training.early_stopping,
+    training.cross_validation,
+    training.feature_weights,
+    training.retrain_recent_window,
+    streams.scores,
+]
+
+
+def run_side_by_side(spark, tables):
+    """Boosting on small tables mostly waits for the scheduler, so the queries share the time."""
+    with ThreadPoolExecutor(6) as pool:
+        return {query: pool.submit(query, spark, tables) for query in QUERIES}
+
+
+@pytest.fixture(scope="module")
+def results(spark, medium_tables):
+    return run_side_by_side(spark, medium_tables)
+
 
 @pytest.fixture(scope="module")
 def loans(medium_tables):
@@ -39,52 +68,52 @@ def assert_scores_every_request_well(scores, requests):
     assert auc_of(early) >= 0.75
 
 
-def test_default_model(spark, medium_tables, loans):
-    scored = by_key(training.train_and_score(spark, medium_tables), "loan_id")
+def test_default_model(results, loans):
+    scored = by_key(results[training.train_and_score].result(), "loan_id")
     assert {key: row["label"] for key, row in scored.items()} == {loan["loan_id"]: loan["label"] for loan in loans}
     assert 0.75 <= auc_of([row for row in scored.values() if row["split"] == "test"]) <= 0.97
 
 
-def test_evaluation(spark, medium_tables, loans):
-    (row,) = training.evaluate(spark, medium_tables).collect()
+def test_evaluation(results, loans):
+    (row,) = results[training.evaluate].result().collect()
     assert row.tn + row.fp + row.fn + row.tp == row.test_rows == math.ceil(0.15 * len(loans))
     assert row.f1 == pytest.approx(2 * row.precision * row.recall / (row.precision + row.recall))
     assert row.is_valid and row.roc_auc >= 0.75
     assert row.baseline_rows == len(loans) - row.test_rows - math.ceil(3 * (len(loans) - row.test_rows) / 17)
 
 
-def test_whole_life_cycle(spark, medium_tables, loans):
-    (row,) = training.train_to_monitor(spark, medium_tables).collect()
+def test_whole_life_cycle(results, loans):
+    (row,) = results[training.train_to_monitor].result().collect()
     assert row.train_rows + row.val_rows + row.test_rows == len(loans)
     assert row.is_valid
     assert row.one_hot_columns <= row.num_drifted <= row.features_scored == 5 + row.one_hot_columns
 
 
-def test_bulk_scores(spark, medium_tables, requests):
-    scores = training.score_requests(spark, medium_tables)
+def test_bulk_scores(results, requests):
+    scores = results[training.score_requests].result()
     assert scores.where("p_reject != 1 - p_approve").isEmpty()
     assert_scores_every_request_well(scores.withColumnRenamed("p_approve", "probability"), requests)
 
 
-def test_streamed_scores(spark, medium_tables, requests):
-    assert_scores_every_request_well(streams.scores(spark, medium_tables), requests)
+def test_streamed_scores(results, requests):
+    assert_scores_every_request_well(results[streams.scores].result(), requests)
 
 
-def test_gradient_boosting(spark, medium_tables):
-    scored = by_key(training.gradient_boosting(spark, medium_tables), "application_id")
+def test_gradient_boosting(results, medium_tables):
+    scored = by_key(results[training.gradient_boosting].result(), "application_id")
     later = [row for row in stored_rows(medium_tables, "credit_applications") if row["applied_on"] >= date(2024, 10, 1)]
     assert scored.keys() == {row["application_id"] for row in later if row["loan_status"] in (0, 1)}
     assert 0.75 <= auc_of(list(scored.values())) <= 0.98
 
 
-def test_random_forest(spark, medium_tables, loans):
-    scored = by_key(training.random_forest(spark, medium_tables), "loan_id")
+def test_random_forest(results, loans):
+    scored = by_key(results[training.random_forest].result(), "loan_id")
     assert scored.keys() == {loan["loan_id"] for loan in loans if loan["applied_on"] >= date(2024, 11, 1)}
     assert 0.75 <= auc_of(list(scored.values())) <= 0.97
 
 
-def test_early_stopping(spark, medium_tables, loans):
-    curve = sorted(training.early_stopping(spark, medium_tables).collect())
+def test_early_stopping(results, loans):
+    curve = sorted(results[training.early_stopping].result().collect())
     best = min(curve, key=lambda step: step.val_loss)
     assert [step.round_no for step in curve] == list(range(1, min(100, best.round_no + 10) + 1))
     assert [step for step in curve if step.is_best] == [best]
@@ -94,8 +123,8 @@ def test_early_stopping(spark, medium_tables, loans):
     assert best.val_loss < -later_rate * math.log(rate) - (1 - later_rate) * math.log(1 - rate)
 
 
-def test_cross_validation(spark, medium_tables, loans):
-    rows = rows_of(training.cross_validation(spark, medium_tables))
+def test_cross_validation(results, loans):
+    rows = rows_of(results[training.cross_validation].result())
     candidates = brute_force.grouped(rows, "model_type", "max_depth")
     assert len(candidates) == 4
     top = max(folds[0]["mean_auc"] for folds in candidates.values())
@@ -108,8 +137,8 @@ def test_cross_validation(spark, medium_tables, loans):
             assert fold["is_best"] == (fold["mean_auc"] == top)
 
 
-def test_feature_weights(spark, medium_tables, loans):
-    weights = by_key(training.feature_weights(spark, medium_tables), "column_name")
+def test_feature_weights(results, loans):
+    weights = by_key(results[training.feature_weights].result(), "column_name")
     encoded = {f"{name}_{value}" for name in LOAN_FEATURES.categorical for value in brute_force.present(loans, name)}
     assert weights.keys() == encoded | set(LOAN_FEATURES.numeric)
     by_source = Counter()
@@ -119,17 +148,34 @@ def test_feature_weights(spark, medium_tables, loans):
     assert min(by_source["credit_history"], by_source["loan_amount"]) > by_source["gender"]
 
 
-def test_retraining_recovers_from_the_change_of_policy(spark, medium_tables, loans, requests):
-    current, retrained = sorted(training.retrain_recent_window(spark, medium_tables).collect())
+def test_retraining_recovers_from_the_change_of_policy(results, loans, requests):
+    current, retrained = sorted(results[training.retrain_recent_window].result().collect())
     months = Counter(row["submitted_at"].month for row in requests.values() if row["label"] is not None)
     assert (current.train_rows, retrained.train_rows) == (len(loans), months[4] + months[5])
     assert current.test_rows == retrained.test_rows == months[6] + months[7]
     assert retrained.is_valid and retrained.roc_auc > current.roc_auc
 
 
-def test_monthly_retraining_accounts_for_every_request(spark, medium_tables):
-    months = sorted(training.retrain_on_drift(spark, medium_tables).collect())
+def test_monthly_retraining_accounts_for_every_request(results, medium_tables):
+    months = sorted(results[training.retrain_on_drift].result().collect())
     assert sum(month.requests for month in months) == len(stored_rows(medium_tables, "inference_requests"))
     for month, following in zip(months, months[1:]):
         assert following.model_version == month.model_version + month.promoted
         assert month.promoted == bool(month.drifted_features and month.candidate_auc >= 0.75)
+
+
+def test_tables_of_edge_cases_are_trained_on_and_scored_whole(spark, odd_tables, monkeypatch):
+    """Their labels are random, so three trees show as much as a hundred."""
+    build = classifier._estimator
+    monkeypatch.setattr(classifier, "_estimator", lambda settings: build(replace(settings, n_estimators=3)))
+    results = {query: rows_of(future.result()) for query, future in run_side_by_side(spark, odd_tables).items()}
+    assert all(results.values())
+
+    bulk = {row["request_id"]: row["p_approve"] for row in results[training.score_requests]}
+    assert bulk.keys() == {row["request_id"] for row in stored_rows(odd_tables, "inference_requests")}
+    assert len(results[training.score_requests]) == len(results[streams.scores]) == len(bulk)
+    assert {row["request_id"]: row["probability"] for row in results[streams.scores]} == pytest.approx(bulk)
+    for query in (training.train_and_score, training.gradient_boosting, training.random_forest):
+        assert auc_of(results[query]) is not None
+    sources = {row["source_feature"] for row in results[training.feature_weights]}
+    assert sources == set(LOAN_FEATURES.names) - {"credit_history", "dependents"}

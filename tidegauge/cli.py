@@ -1,4 +1,4 @@
-"""The command line: one command per batch job. Each prints a JSON summary of what it did."""
+"""The command line: one command per job. Each prints a JSON summary of what it did."""
 
 from __future__ import annotations
 
@@ -13,19 +13,23 @@ from pyspark.sql import SparkSession
 
 from tidegauge import storage
 from tidegauge.operators.splitting import TEST, TRAIN, VAL, split_shapes
-from tidegauge.plans import evaluation, lifecycle, monitoring, scoring, training
+from tidegauge.operators.uploads import UploadLayout
+from tidegauge.plans import evaluation, lifecycle, loading, monitoring, scoring, training
 from tidegauge.plans import ingest as ingestion
 from tidegauge.session import build_session
 from tidegauge.settings import FeatureSpec, Settings
 from tidegauge.sources import files, reports
 from tidegauge.sources.baselines import BASELINE_DOCUMENT
+from tidegauge.streaming.drift import DriftMonitor
 
 EXIT_BAD_INPUT = 1
 EXIT_GATE_FAILED = 3
+BATCH_COUNTS = ("count(*) AS batches", "count_if(has_drift) AS drifted")
 
 # A command takes the options that its function has parameters for; those without a default are required.
 OPTIONS = {
     "data": {"help": "a CSV or Parquet file or folder"},
+    "paths": {"nargs": "+", "help": "CSV or Parquet files"},
     "output": {"help": "the folder to write to"},
     "model": {"help": "a model's folder or, for investigations, a model registry table"},
     "baseline": {"help": "a JSON baseline, or a table of baselines by model_id"},
@@ -34,7 +38,9 @@ OPTIONS = {
     "val_data": {"help": "prepared validation data; by default the val split in the model's folder"},
     "test_data": {"help": "prepared test data; by default the test split in the model's folder"},
     "ids": {"nargs": "+", "help": "the columns that identify a row"},
-    "batch_keys": {"nargs": "+", "help": "the columns that identify a batch; by default the data is one batch"},
+    "keep": {"nargs": "+", "help": "columns to keep beside the features"},
+    "every": {"help": "keep running and look for new files at this interval, such as '5 minutes'"},
+    "batch_keys": {"nargs": "+", "help": "the columns that identify a batch"},
     "incident_id": {"help": "the incident to export the report on"},
     "to": {"help": "the file to write; by default one in the output folder that is named after the incident"},
 }
@@ -45,6 +51,14 @@ def describe(spark: SparkSession, settings: Settings, data: str) -> dict:
     return files.file_metadata(spark, data, settings.features.required).first().asDict()
 
 
+def load(spark: SparkSession, settings: Settings, paths: Sequence[str], output: str) -> dict:
+    """Add the rows of acceptable files to one typed table, and log the refused ones."""
+    spec = settings.features
+    text = [name for name in (spec.id_column, *spec.categorical, spec.target) if name]
+    layout = UploadLayout(spec.required, {name: name for name in text}, {name: name for name in spec.numeric})
+    return dict(loading.load_data_files(spark, paths, output, layout).groupBy("status").count().collect())
+
+
 def split(spark: SparkSession, settings: Settings, data: str, output: str) -> dict:
     """Save a table unchanged in train, validation and test splits."""
     return {row.split: row.row_count for row in ingestion.split_and_save(spark, data, output, settings).collect()}
@@ -94,6 +108,11 @@ def log_baseline(spark: SparkSession, settings: Settings, data: str, baseline: s
     return {"features": evaluation.log_baseline(spark, data, baseline, settings.features).count()}
 
 
+def prepare(spark: SparkSession, data: str, model: str, output: str, keep: Sequence[str] = ()) -> dict:
+    """Fill, scale and encode raw rows with a saved preprocessor."""
+    return {"rows": scoring.prepare_table(spark, data, model, output, keep).count()}
+
+
 def score(spark: SparkSession, data: str, model: str, output: str, ids: Sequence[str]) -> dict:
     """Score raw rows with a saved preprocessor and model."""
     return {"scores": scoring.score_table(spark, data, model, output, ids).count()}
@@ -104,7 +123,7 @@ def detect(
 ) -> dict:
     """Check batches against their baseline and save one incident per batch."""
     incidents = monitoring.detect_drift(spark, data, baseline, output, settings, batch_keys)
-    return incidents.selectExpr("count(*) AS batches", "count_if(has_drift) AS drifted").first().asDict()
+    return incidents.selectExpr(*BATCH_COUNTS).first().asDict()
 
 
 def investigate(
@@ -133,8 +152,23 @@ def monitor(
 ) -> dict:
     """Detect drift, then investigate and report on the drifted batches."""
     batches = monitoring.monitor(spark, data, baseline, output, settings, batch_keys, model)
-    counts = ("count(*) AS batches", "count_if(has_drift) AS drifted", "count_if(severity = 'CRITICAL') AS critical")
-    return batches.selectExpr(*counts).first().asDict()
+    return batches.selectExpr(*BATCH_COUNTS, "count_if(severity = 'CRITICAL') AS critical").first().asDict()
+
+
+def watch(
+    spark: SparkSession,
+    settings: Settings,
+    data: str,
+    baseline: str,
+    output: str,
+    batch_keys: Sequence[str],
+    every: str | None = None,
+) -> dict:
+    """Follow a growing folder and keep each batch's verdict current, reading only files that are new."""
+    stream = files.read_stream(spark, data, files.read_table(spark, data).schema)
+    job = DriftMonitor(spark, output, monitoring.load_detector(stream, baseline, settings, batch_keys))
+    job.start(stream, every).awaitTermination()
+    return job.result().selectExpr(*BATCH_COUNTS).first().asDict()
 
 
 def export_report(spark: SparkSession, output: str, incident_id: str, to: str | None = None) -> dict:
@@ -143,7 +177,21 @@ def export_report(spark: SparkSession, output: str, incident_id: str, to: str |
 
 
 COMMANDS = (
-    describe, split, ingest, train, evaluate, build, log_baseline, score, detect, investigate, report, monitor,
+    describe,
+    load,
+    split,
+    ingest,
+    train,
+    evaluate,
+    build,
+    log_baseline,
+    prepare,
+    score,
+    detect,
+    investigate,
+    report,
+    monitor,
+    watch,
     export_report,
 )
 

@@ -13,9 +13,11 @@ from tidegauge import storage
 from tidegauge.operators.baseline import Baseline
 from tidegauge.operators.detection import DriftDetector, warn_of_absent_features
 from tidegauge.operators.investigation import as_records, distinct_incidents, investigate
+from tidegauge.operators.quality import require_columns
 from tidegauge.operators.reporting import render_reports
 from tidegauge.operators.reshape import stack
 from tidegauge.plans.stages import Stages
+from tidegauge.session import concurrently
 from tidegauge.settings import Settings
 from tidegauge.sources.artifacts import read_importances
 from tidegauge.sources.baselines import read_baseline
@@ -31,6 +33,24 @@ MODEL_KEY = "model_id"
 INCIDENT_COLUMNS = ("incident_id", "raised_at", "batch_sample_size", "drifted_features", "drift_scores")
 
 
+def load_detector(
+    data: DataFrame, baseline_path: str, settings: Settings, batch_keys: Sequence[str] = ()
+) -> DriftDetector:
+    """A detector for a table or stream from a saved baseline, with a warning about features that the data lacks.
+
+    Without ``batch_keys`` all rows of a model are one batch. If ``settings`` lists no features, all of the baseline's
+    are checked. A missing or corrupt baseline is an error.
+    """
+    profile = read_baseline(data.sparkSession, baseline_path)
+    baseline = Baseline.by_type(profile, [MODEL_KEY] if MODEL_KEY in profile.columns else [])
+    keys = list(dict.fromkeys([*baseline.keys, *batch_keys]))
+    numeric, categorical = warn_of_absent_features(require_columns(data, keys), baseline)
+    if settings.features.names:
+        numeric = [name for name in numeric if name in settings.features.numeric]
+        categorical = [name for name in categorical if name in settings.features.categorical]
+    return DriftDetector(baseline, numeric, categorical, keys, settings.drift)
+
+
 def detect_drift(
     spark: SparkSession,
     data_path: str,
@@ -42,19 +62,10 @@ def detect_drift(
 ) -> DataFrame:
     """Check each batch against its model's saved baseline; save and return one incident per batch.
 
-    Incidents are saved as a table and as JSON payloads, in place of those of an earlier run. Without ``batch_keys``
-    the whole table is one batch, and if ``settings`` lists no features, all of the baseline's are checked.
+    Incidents are saved as a table and as JSON payloads, in place of those of an earlier run.
     """
-    profile = read_baseline(spark, baseline_path)
-    baseline = Baseline.by_type(profile, [MODEL_KEY] if MODEL_KEY in profile.columns else [])
-    keys = list(dict.fromkeys([*baseline.keys, *batch_keys]))
-    data = read_table(spark, data_path, keys)
-
-    numeric, categorical = warn_of_absent_features(data, baseline)
-    if settings.features.names:
-        numeric = [name for name in numeric if name in settings.features.numeric]
-        categorical = [name for name in categorical if name in settings.features.categorical]
-    detector = DriftDetector(baseline, numeric, categorical, keys, settings.drift)
+    data = read_table(spark, data_path)
+    detector = load_detector(data, baseline_path, settings, batch_keys)
     incidents = save_table(detector.incidents(data, raised_at), output_dir, INCIDENTS)
     save_payloads(incidents, output_dir)
     return incidents
@@ -103,19 +114,21 @@ def monitor(
     def detect() -> None:
         detect_drift(spark, data_path, baseline_path, output_dir, settings, batch_keys)
 
-    def record() -> None:
-        save_table(as_records(findings), output_dir, INVESTIGATIONS)
-
-    def report() -> None:
-        save_reports(_report_table(findings), output_dir)
+    def explain() -> None:
+        findings = _findings(incidents.where("has_drift"), model_path)
+        concurrently(
+            spark,
+            [
+                lambda: save_table(as_records(findings), output_dir, INVESTIGATIONS),
+                lambda: save_reports(_report_table(findings), output_dir),
+            ],
+        )
 
     inputs = [path for path in (data_path, baseline_path, model_path) if path]
     stages = Stages(spark, output_dir, inputs, (settings, tuple(batch_keys)))
     stages.run(detect)
     incidents = read_table(spark, storage.join(output_dir, INCIDENTS))
-    findings = _findings(incidents.where("has_drift"), model_path)
-    stages.run(record)
-    stages.run(report)
+    stages.run(explain)
 
     no_findings = {"num_drifted": F.lit(0), "ranked_features": F.array(), "directions": F.array()}
     calm = incidents.where("NOT has_drift").drop("drifted_features", "drift_scores").withColumns(no_findings)

@@ -1,4 +1,4 @@
-"""Scoring new rows in bulk with a saved preprocessor and model."""
+"""Applying a saved preprocessor and model to new rows in bulk."""
 
 from __future__ import annotations
 
@@ -6,12 +6,21 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidegauge.sources.artifacts import load_bundle
+from tidegauge.sources.artifacts import load_bundle, load_preprocessor
 from tidegauge.sources.files import read_table, save_table
 
+PREPARED = "prepared"
 SCORES = "scores"
 
 
+def prepare_table(
+    spark: SparkSession, data_path: str, model_dir: str, output_dir: str, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Save and return rows as the model sees them, which is the form that its own baseline describes."""
+    prepared = load_preprocessor(spark, model_dir).transform(read_table(spark, data_path, keep), keep)
+    return save_table(prepared, output_dir, PREPARED)
+
+
 def score_table(spark: SparkSession, data_path: str, model_dir: str, output_dir: str, ids: Sequence[str]) -> DataFrame:
     """Save and return ``probability`` and ``predicted`` for each row's ``ids``; a redelivered row is kept once.
 

@@ -108,7 +108,9 @@ def save_table(df: DataFrame, output_dir: str, name: str, **options: str) -> Dat
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def read_stream(spark: SparkSession, path: str, schema: str, max_files_per_trigger: int = 1000) -> DataFrame:
+def read_stream(
+    spark: SparkSession, path: str, schema: StructType | str, max_files_per_trigger: int = 1000
+) -> DataFrame:
     """Follow a folder of CSV or Parquet files, or replay one such file, with a declared schema."""
     file_format = format_of(spark, path)
     options = {"maxFilesPerTrigger": max_files_per_trigger, **(DECLARED_CSV_OPTIONS if file_format == "csv" else {})}
