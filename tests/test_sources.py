@@ -6,7 +6,7 @@ from tests.odd_tables import write_part
 from tests.support import rows_of
 from tidegauge import workspace
 from tidegauge.errors import CorruptSourceError, SchemaError, UnsupportedFormatError
-from tidegauge.sources.files import file_metadata, read_table
+from tidegauge.sources.files import file_metadata, read_table, save_table
 from tidegauge.sources.load_table import LoadTable, newest, summed
 
 
@@ -78,6 +78,18 @@ def test_file_metadata(spark, tmp_path):
     }
 
 
+def test_a_rerun_keeps_what_it_replaces_and_a_failed_one_changes_nothing(spark, tmp_path):
+    (tmp_path / "result").mkdir()
+    (tmp_path / "result" / "notes.txt").write_text("someone's work")
+    save_table(spark.range(3), tmp_path, "result")
+    assert [file.read_text() for file in tmp_path.glob("_replaced/result.*/*")] == ["someone's work"]
+
+    with pytest.raises(Exception, match="stopped halfway"):
+        save_table(spark.range(5).selectExpr("int(raise_error('stopped halfway')) AS id"), tmp_path, "result")
+    assert spark.read.parquet(str(tmp_path / "result")).count() == 3
+    assert save_table(spark.read.parquet(str(tmp_path / "result")).where("id > 0"), tmp_path, "result").count() == 2
+
+
 def test_loads_add_up_across_repeats_and_compactions(spark, tmp_path):
     table = LoadTable(spark, str(tmp_path), summed(["key"]), compact_every=2)
     for load in (0, 1, 1, 2, 2, 3, 4):

@@ -77,5 +77,6 @@ def _unique_key(df: DataFrame, spec: FeatureSpec) -> list[str]:
 def _save(tagged: DataFrame, output_dir: str) -> DataFrame:
     """Write all splits in one pass. They replace all earlier ones, so a two-way run leaves no stale validation set."""
     path = storage.join(output_dir, SPLITS)
-    tagged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(SPLIT).parquet(path)
+    with storage.replacing(tagged.sparkSession, path) as target:
+        tagged.write.partitionBy(SPLIT).parquet(target)
     return tagged.sparkSession.read.schema(tagged.schema).parquet(path)

@@ -22,7 +22,7 @@ from tidegauge.operators.classifier import BoostingStep, Classifier, ModelBundle
 from tidegauge.operators.preprocessing import CategoricalFit, NumericFit, Preprocessor
 from tidegauge.operators.reshape import local_table
 from tidegauge.settings import RANDOM_FOREST, ModelSettings
-from tidegauge.sources.files import read_table
+from tidegauge.sources.files import read_table, save_table
 
 PREPROCESSOR_RECORD = "preprocessor.json"
 VOCABULARY = "vocabulary"
@@ -34,7 +34,7 @@ def save_preprocessor(spark: SparkSession, preprocessor: Preprocessor, folder: s
     """Save what was learned, with the ``feature_category`` name of every one-hot column."""
     if preprocessor.vocabulary is not None:
         named = preprocessor.vocabulary.withColumn("column_name", F.concat_ws("_", "feature", "category"))
-        named.write.mode("overwrite").parquet(storage.join(folder, VOCABULARY))
+        save_table(named, folder, VOCABULARY)
     record = {
         "numeric": [asdict(fit) for fit in preprocessor.numeric],
         "categorical": [asdict(fit) for fit in preprocessor.categorical],
@@ -56,7 +56,8 @@ def load_preprocessor(spark: SparkSession, folder: str) -> Preprocessor:
 def save_classifier(spark: SparkSession, classifier: Classifier, folder: str) -> dict:
     """Save the trees and the record of how they were trained, and return that record."""
     model_path = storage.join(folder, TREES)
-    classifier.model.write().overwrite().save(model_path)
+    with storage.replacing(spark, model_path) as target:
+        classifier.model.save(target)
     record = asdict(classifier.settings) | {
         "target_column": classifier.target,
         "input_columns": list(classifier.inputs),

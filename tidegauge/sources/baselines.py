@@ -72,11 +72,12 @@ def parse_baselines(documents: DataFrame) -> DataFrame:
 def write_baseline(profile: DataFrame, path: str) -> None:
     """Save a profile as a JSON document, which replaces an earlier one in a single step.
 
-    Under any other suffix it becomes a new Parquet table instead. That also holds many baselines, or a feature with
+    Under any other suffix it becomes a Parquet table instead. That also holds many baselines, or a feature with
     more categories than a document can.
     """
     if not _is_document(path):
-        profile.write.parquet(str(path))
+        with storage.replacing(profile.sparkSession, path) as target:
+            profile.write.parquet(target)
         return
     if keys := set(profile.columns) - set(StructType.fromDDL(profiling.PROFILE_SCHEMA).names):
         raise ValueError(f"A document holds one baseline; save the baselines by {sorted(keys)} as a table")

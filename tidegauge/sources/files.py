@@ -104,7 +104,8 @@ def file_metadata(spark: SparkSession, path: str, required: Sequence[str] = ())
 def save_table(df: DataFrame, output_dir: str, name: str, **options: str) -> DataFrame:
     """Write a job's result as the Parquet table ``name`` in its output folder, in place of an earlier run's."""
     path = storage.join(output_dir, name)
-    df.write.mode("overwrite").options(**options).parquet(path)
+    with storage.replacing(df.sparkSession, path) as target:
+        df.write.options(**options).parquet(target)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

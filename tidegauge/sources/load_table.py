@@ -109,8 +109,8 @@ class LoadTable:
         return sorted(int(marker.removesuffix("/_SUCCESS").rpartition("=")[2]) for marker in markers)
 
     def _write(self, rows: DataFrame, kind: str, number: int) -> None:
-        writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self._folder(kind, number))
+        with storage.replacing(self.spark, self._folder(kind, number)) as target:
+            rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(target)
 
 
 def summed(keys: Sequence[str]) -> Merge:

@@ -23,7 +23,8 @@ PAYLOAD_SCHEMA = """
 def save_payloads(incidents: DataFrame, output_dir: str) -> DataFrame:
     """Write each incident as one line of JSON, and return the saved lines as ``payload_json``."""
     path = storage.join(output_dir, PAYLOADS)
-    render_payloads(incidents).select("payload_json").write.mode("overwrite").text(path)
+    with storage.replacing(incidents.sparkSession, path) as target:
+        render_payloads(incidents).select("payload_json").write.text(target)
     return incidents.sparkSession.read.text(path).withColumnRenamed("value", "payload_json")
 
 

@@ -3,10 +3,17 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+# Spark does not read folders whose names start with an underscore as a part of their parent.
+DRAFTS = "_drafts"
+REPLACED = "_replaced"
+
 
 def join(base: str, *parts: str) -> str:
     """Append path segments to a path or URI."""
@@ -85,12 +92,37 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     context.rename(draft, location, options)
 
 
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Yield where to write a folder so that it ends up at ``path``.
+
+    Whatever is there already stays in place until the new folder is complete, and is then kept under ``_replaced``
+    beside it. So a failed rerun loses nothing, and neither does a mistyped output folder.
+    """
+    if not exists(spark, path):
+        yield str(path)
+        return
+    parent = _resolve(spark, path)[1].getParent().toString() or "."
+    version = f"{base_name(path)}.{datetime.now(UTC):%Y%m%dT%H%M%S}.{uuid.uuid4().hex[:8]}"
+    draft = join(parent, DRAFTS, version)
+    yield draft
+    _move(spark, path, join(parent, REPLACED, version))
+    _move(spark, draft, path)
+
+
 def discard_at_exit(spark: SparkSession, path: str) -> None:
     """Have a scratch folder that this run just made removed when the application ends."""
     file_system, location = _resolve(spark, path)
     file_system.deleteOnExit(location)
 
 
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    file_system, destination = _resolve(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if not file_system.rename(_resolve(spark, source)[1], destination):
+        raise OSError(f"Could not move {source} to {target}")
+
+
 def _hadoop_class(spark: SparkSession, name: str) -> Any:
     return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
 
