@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
+from tests.odd_tables import write_part
 from tests.support import by_key, is_close, rows_of, stored_rows
 from tidegauge.operators.baseline import Baseline
 from tidegauge.operators.detection import DriftDetector
@@ -149,6 +150,18 @@ def test_investigations_go_on_without_a_usable_model_or_baseline(spark, odd_tabl
             assert shift["impact_score"] == pytest.approx(shift["psi"] / 10, abs=5e-5)
 
 
+def test_an_incident_that_cannot_be_weighed_is_marked_and_stops_no_other(spark, tmp_path):
+    logged = [
+        {"incident_id": str(psi), "drifted_features": ["x", None], "drift_scores": [None, {"feature": "x", "psi": psi}]}
+        for psi in (0.3, float("inf"))
+    ]
+    write_part(tmp_path, "log", logged, SCHEMAS["incident_log"])
+    monitoring.investigate_incidents(spark, tmp_path / "log.parquet", tmp_path)
+    statuses = spark.read.parquet(str(tmp_path / "investigations")).select("incident_id", "status")
+    assert dict(statuses.collect()) == {"0.3": "completed", "inf": "failed"}
+    assert monitoring.write_reports(spark, tmp_path / "log.parquet", tmp_path).dropna(subset="report_md").count() == 2
+
+
 def test_every_report_has_the_five_sections_with_its_findings(spark, tables):
     findings = by_key(incidents.investigations(spark, tables), "incident_id")
     bodies = dict(incidents.feature_tables(spark, tables).collect())

@@ -10,6 +10,7 @@ from tidegauge.operators.baseline import Baseline
 from tidegauge.operators.categorical_drift import CategoricalCheck
 from tidegauge.operators.numeric_drift import NumericCheck
 from tidegauge.operators.outcomes import with_labels
+from tidegauge.operators.reshape import numeric_values
 from tidegauge.queries import drift, evaluation, incidents, loading, profiles
 from tidegauge.settings import FeatureSpec
 
@@ -44,6 +45,12 @@ def test_scans_read_only_the_needed_columns_once(spark, small_tables, configure)
     assert columns == "home_ownership:string,employer_name:string,loan_intent:string,loan_grade:string"
 
 
+def test_a_very_wide_table_is_unpivoted_whole(spark):
+    names = [f"x{i}" for i in range(200)]
+    wide = spark.range(1).selectExpr(*(f"{i} AS {name}" for i, name in enumerate(names)))
+    assert dict(numeric_values(wide, names).collect()) == {name: i for i, name in enumerate(names)}
+
+
 def test_a_hot_loan_is_split_between_tasks_when_labels_are_joined(spark, configure):
     configure(
         {

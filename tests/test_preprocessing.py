@@ -49,6 +49,7 @@ def test_new_rows_are_prepared_alike_however_categories_are_looked_up(
     save_preprocessor(spark, Preprocessor.fit(train, SPEC), tmp_path)
     loaded = load_preprocessor(spark, tmp_path)
     assert (loaded.vocabulary is None) == (inline == 256)
+    assert loaded.describe(spark).where("fill_text = 'B'").first().categories == ["", "B", "b"]
 
     prepared = loaded.transform(new_rows, ["id"]).orderBy("id")
     assert feature_names(prepared) == ["id", "a.b", "constant", "kind `x`_", "kind `x`_B", "kind `x`_b"]
@@ -70,6 +71,13 @@ def test_a_dense_encoding_of_too_many_categories_is_refused(train, monkeypatch):
     assert fitted.encode_sparse(train).count() == 5
 
 
+def test_hundreds_of_features_are_filled(spark):
+    names = [f"x{i}" for i in range(600)]
+    wide = Preprocessor(tuple(NumericFit(name, 1.0, 0.0, 1.0) for name in names), ())
+    gaps = spark.range(1).selectExpr(*(f"double(NULL) AS {name}" for name in names))
+    assert tuple(wide.impute(gaps).first()) == (1.0,) * 600 + (600,)
+
+
 def test_a_table_without_a_fitted_feature_is_refused(train):
     with pytest.raises(SchemaError, match="constant"):
         Preprocessor.fit(train, SPEC).transform(train.drop("constant"))

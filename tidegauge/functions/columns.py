@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, DoubleType, FloatType, NumericType, StructField
@@ -44,6 +46,14 @@ def is_missing(column: StructField) -> Column:
     return F.expr(f"{name} IS NULL OR isnan({name})" if floating else f"{name} IS NULL")
 
 
+def count_true(conditions: Sequence[Column]) -> Column:
+    """How many of the non-null conditions hold in a row. They are added in halves, so hundreds do not nest deeply."""
+    if len(conditions) < 2:
+        return conditions[0].cast("int") if conditions else F.lit(0)
+    half = len(conditions) // 2
+    return count_true(conditions[:half]) + count_true(conditions[half:])
+
+
 def sums(*names: str) -> list[Column]:
     """Aggregates that add up columns under their own names."""
     return [F.expr(f"sum({quoted(name)}) AS {quoted(name)}") for name in names]

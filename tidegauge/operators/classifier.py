@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.ml.classification import (
@@ -157,10 +158,12 @@ def _values(df: DataFrame, inputs: Sequence[str], names: Sequence[str]) -> Colum
     selected = require_columns(df, inputs).select(*map(named, inputs))
     if feature_names(selected) != list(names):
         raise SchemaError("The data was encoded with other categories than those that the model was trained on")
-    parts = [
-        named(column.name) if ENTRY_NAMES in column.metadata else F.array(F.zeroifnull(number(column.name)))
-        for column in selected.schema
-    ]
+    parts = []
+    for is_packed, columns in groupby(selected.schema, lambda column: ENTRY_NAMES in column.metadata):
+        if is_packed:
+            parts += [named(column.name) for column in columns]
+        else:
+            parts.append(F.array(*(F.zeroifnull(number(column.name)) for column in columns)))
     return F.concat(*parts)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tidegauge.functions.columns import number
 from tidegauge.functions.labels import decide
 from tidegauge.operators.ordering import SLICE, in_slices, slice_per_task, sum_before, whole_partition
+from tidegauge.operators.reshape import category_values
 from tidegauge.settings import DEFAULT_THRESHOLD, MIN_ROC_AUC
 
 CONFUSION_CELLS = {
@@ -130,6 +131,20 @@ def quality_over_time(df: DataFrame, keys: Sequence[str], period: str, min_roc_a
     )
 
 
+def quality_by_category(df: DataFrame, features: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+    """Actual and predicted approval rates, accuracy and ROC-AUC within each non-null category of each feature."""
+    values = category_values(df, features, [*keys, "label", "probability", "predicted"]).where("category IS NOT NULL")
+    segment = [*keys, "feature", "category"]
+    return roc_auc(values, segment, {"approved": "predicted = 1", "correct": "predicted = label"}).selectExpr(
+        *segment,
+        "positives + negatives AS n",
+        "positives / (positives + negatives) AS approval_rate",
+        "approved / (positives + negatives) AS predicted_rate",
+        "correct / (positives + negatives) AS accuracy",
+        "roc_auc",
+    )
+
+
 def threshold_sweep(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The confusion matrix, precision, recall and F1 at each whole ``threshold_pct``, with the best F1 marked.
 

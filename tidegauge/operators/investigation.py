@@ -110,7 +110,10 @@ def actions_to_show() -> Column:
 
 
 def as_records(findings: DataFrame) -> DataFrame:
-    """The findings as they are stored: impact figures rounded, and without the scores that the incident has."""
+    """The findings as they are stored: impact figures rounded, and without the scores that the incident has.
+
+    Their ``status`` is ``failed`` where the scores or weights gave no finite impact, and ``completed`` otherwise.
+    """
 
     def rounded(shift: Column) -> Column:
         for name in ("importance_weight", "impact_score"):
@@ -118,7 +121,9 @@ def as_records(findings: DataFrame) -> DataFrame:
         return shift.withField("pct_change", F.round(shift["pct_change"], 2))
 
     figures = {name: F.round(name, IMPACT_DECIMALS) for name in ("weighted_impact", "auc_drop")}
-    return findings.drop("drift_scores").withColumns({**figures, "shifts": F.transform("shifts", rounded)})
+    figures["shifts"] = F.transform("shifts", rounded)
+    status = F.expr("IF(abs(weighted_impact) < double('inf'), 'completed', 'failed')")
+    return findings.drop("drift_scores").withColumns({**figures, "status": status})
 
 
 def _with_weights(incidents: DataFrame, registry: DataFrame | None, model_key: str) -> DataFrame:

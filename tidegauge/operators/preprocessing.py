@@ -14,7 +14,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tidegauge.functions.columns import CATEGORICAL, NUMERICAL, named, number, text
+from tidegauge.functions.columns import CATEGORICAL, NUMERICAL, count_true, named, number, text
 from tidegauge.operators.joins import broadcast_if_small, lookup
 from tidegauge.operators.ordering import numbered
 from tidegauge.operators.percentiles import summarize
@@ -30,6 +30,8 @@ ONE_HOT = "one_hot"
 MAX_INLINE_CATEGORIES = 256
 # A dense encoding repeats this many doubles in every row at most; wider ones must use `encode_sparse`.
 MAX_DENSE_WIDTH = 100_000
+# The most that `describe` gathers into one feature's list of categories.
+MAX_LIST_BYTES = 256 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -87,11 +89,8 @@ class Preprocessor:
 
     def impute(self, df: DataFrame) -> DataFrame:
         """Fill the gaps in place and add ``filled_cells``, the number of them in each row."""
-        fills = {fit.feature: (number(fit.feature), fit.fill) for fit in self.numeric}
-        fills |= {fit.feature: (text(fit.feature), fit.fill) for fit in self.categorical}
-        filled = {name: F.coalesce(value, F.lit(fill)) for name, (value, fill) in fills.items()}
-        gaps = sum((value.isNull().cast("int") for value, _ in fills.values()), F.lit(0))
-        return require_columns(df, self.features).withColumns({**filled, "filled_cells": gaps})
+        gaps = [value.isNull() for _, value, _ in self._fills()]
+        return self._filled(require_columns(df, self.features).withColumn("filled_cells", count_true(gaps)))
 
     def transform(self, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The ``keep`` columns, each numeric feature scaled under its own name, and the ``one_hot`` array.
@@ -103,7 +102,7 @@ class Preprocessor:
         blocks = [_one_hot_block(f"_position_{index}", fit.size) for index, fit in enumerate(self.categorical)]
         one_hot = F.expr(f"concat({', '.join(blocks)})" if blocks else "array_repeat(0D, 0)")
         names = [name for name, _ in self.encoded_columns()]
-        return self._locate(self.impute(df)).select(
+        return self._locate(self._filled(df)).select(
             *map(named, keep), *scaled, one_hot.alias(ONE_HOT, metadata={ENTRY_NAMES: names})
         )
 
@@ -116,7 +115,7 @@ class Preprocessor:
             F.when(position.isNotNull(), F.concat(F.lit(f"{fit.feature}_"), named(fit.feature)))
             for position, fit in zip(positions, self.categorical, strict=True)
         ]
-        return self._locate(self.impute(df)).select(
+        return self._locate(self._filled(df)).select(
             *map(named, keep),
             F.lit(self.width).alias("width"),
             F.array_compact(F.array(*indexes).cast("array<int>")).alias("hot_indexes"),
@@ -125,28 +124,36 @@ class Preprocessor:
 
     def encoded_columns(self) -> list[tuple[str, str]]:
         """The ``feature_category`` name and the raw feature of each entry of the dense encoding."""
-        return [(f"{name}_{category}", name) for name, listed in self._categories().items() for category in listed]
+        if self.width > MAX_DENSE_WIDTH:
+            raise ValueError(f"{self.width} categories are too many for a dense encoding; use encode_sparse")
+        categories = {fit.feature: list(fit.categories or ()) for fit in self.categorical}
+        if self.vocabulary is not None:
+            for feature, category in sorted(self.vocabulary.select("feature", "category").collect()):
+                categories[feature].append(category)
+        return [(f"{name}_{category}", name) for name, listed in categories.items() for category in listed]
 
     def describe(self, spark: SparkSession) -> DataFrame:
         """One row per fitted feature with everything that was learned about it."""
-        categories = self._categories()
         records = [asdict(fit) | {"feature_type": NUMERICAL, "fill_number": fit.fill} for fit in self.numeric]
-        records += [
-            {"feature": fit.feature, "feature_type": CATEGORICAL, "fill_text": fit.fill, "categories": listed}
-            for fit, listed in zip(self.categorical, categories.values(), strict=True)
-        ]
+        records += [asdict(fit) | {"feature_type": CATEGORICAL, "fill_text": fit.fill} for fit in self.categorical]
         schema = """feature string, feature_type string, fill_number double, center double, scale double,
                     fill_text string, categories array<string>"""
-        return local_table(spark, records, schema)
-
-    def _categories(self) -> dict[str, list[str]]:
-        if self.width > MAX_DENSE_WIDTH:
-            raise ValueError(f"{self.width} categories are too many to list in one row; use encode_sparse")
-        categories = {fit.feature: list(fit.categories or ()) for fit in self.categorical}
-        if self.vocabulary is not None:
-            for feature, category in sorted(self.vocabulary.select("feature", "category").collect()):
-                categories[feature].append(category)
-        return categories
+        described = local_table(spark, records, schema)
+        if self.vocabulary is None:
+            return described
+        if too_long := [fit.feature for fit in self.categorical if fit.size_bytes > MAX_LIST_BYTES]:
+            raise ValueError(f"The categories of {too_long} do not fit into one row; read the vocabulary table")
+        lists = self.vocabulary.groupBy("feature").agg(F.sort_array(F.collect_list("category")).alias("long_list"))
+        joined = described.join(lists, "feature", "left")
+        return joined.withColumn("categories", F.coalesce("categories", "long_list")).drop("long_list")
+
+    def _fills(self) -> list[tuple[str, Column, float | str]]:
+        numbers = [(fit.feature, number(fit.feature), fit.fill) for fit in self.numeric]
+        return numbers + [(fit.feature, text(fit.feature), fit.fill) for fit in self.categorical]
+
+    def _filled(self, df: DataFrame) -> DataFrame:
+        filled = {name: F.coalesce(value, F.lit(fill)) for name, value, fill in self._fills()}
+        return require_columns(df, self.features).withColumns(filled)
 
     def _locate(self, filled: DataFrame) -> DataFrame:
         """Add each categorical value's position among its feature's categories; null if it is unseen."""

@@ -17,6 +17,8 @@ from tidegauge.functions.columns import number, quoted, text
 # An array column whose metadata has this key stands for one numeric feature per entry, under the listed names.
 # Encoded categories are kept this way because their names may differ only in case, which column names cannot.
 ENTRY_NAMES = "entry_names"
+# Spark generates no code for a stage of over 100 columns, so a wider table is read as several narrower ones.
+FEATURES_PER_SCAN = 80
 
 
 def entry_names(column: StructField) -> list[str]:
@@ -51,7 +53,9 @@ def long_form(df: DataFrame, values: Mapping[str, Column], keys: Sequence[str],
         return df.where(F.lit(False)).select(
             *keys, nothing.cast("string").alias("feature"), nothing.cast(data_type).alias(name)
         )
-    return df.unpivot(list(keys), [value.alias(feature) for feature, value in values.items()], "feature", name)
+    columns = [value.alias(feature) for feature, value in values.items()]
+    starts = range(0, len(columns), FEATURES_PER_SCAN)
+    return stack(df.unpivot(list(keys), columns[i : i + FEATURES_PER_SCAN], "feature", name) for i in starts)
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:

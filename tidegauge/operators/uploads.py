@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidegauge.functions.columns import CATEGORICAL, NUMERICAL, named, quoted
+from tidegauge.functions.columns import CATEGORICAL, NUMERICAL, count_true, named, quoted
 from tidegauge.functions.csv_text import DECIMAL_NUMBER, cell_number, cell_value, has_value, parse_document
 from tidegauge.operators.joins import lookup
 from tidegauge.operators.reshape import evaluate_once
@@ -95,7 +95,7 @@ def type_cells(cells: DataFrame, layout: UploadLayout) -> DataFrame:
     """Turn the layout's columns from raw text into values; ``bad_numbers`` counts a row's unreadable numbers."""
     values = cells.withColumns({name: cell_value(named(name)) for name in (*layout.text, *layout.numeric)})
     numbers = {name: cell_number(named(name)) for name in layout.numeric}
-    filled = F.expr(" + ".join(f"int({quoted(name)} IS NOT NULL)" for name in layout.numeric) or "0")
+    filled = count_true([named(name).isNotNull() for name in layout.numeric])
     typed = values.withColumns({**numbers, "_filled_as_text": filled})
     return typed.withColumn("bad_numbers", F.col("_filled_as_text") - filled).drop("_filled_as_text")
 

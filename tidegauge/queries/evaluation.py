@@ -10,7 +10,6 @@ from tidegauge.operators import evaluation
 from tidegauge.operators.investigation import investigate
 from tidegauge.operators.joins import lookup
 from tidegauge.operators.outcomes import labelled_predictions
-from tidegauge.operators.reshape import category_values
 from tidegauge.queries.catalog import BATCH, LOAN_FEATURES, MODEL, requests, table
 from tidegauge.queries.drift import batch_detector
 from tidegauge.workspace import materialize
@@ -68,17 +67,7 @@ def metrics_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     features = LOAN_FEATURES.categorical
     pairs = _decided_pairs(spark, data_dir, "request_id")
     described = lookup(pairs, _request_columns(spark, data_dir, *features), ["request_id"], "inner")
-    values = category_values(described, features, [*MODEL, "label", "probability", "predicted"])
-    segment = [*MODEL, "feature", "category"]
-    counts = {"n": "true", "approved": "predicted = 1", "correct": "predicted = label"}
-    return evaluation.roc_auc(values.where("category IS NOT NULL"), segment, counts).selectExpr(
-        *segment,
-        "n",
-        "positives / n AS approval_rate",
-        "approved / n AS predicted_rate",
-        "correct / n AS accuracy",
-        "roc_auc",
-    )
+    return evaluation.quality_by_category(described, features, MODEL)
 
 
 def misclassified_exposure(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # HotSpot only interprets longer methods, which the preparation of a wide table can reach.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # The default of 100 generated classes is fewer than one monitoring run or micro-batch needs.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression costs several JVM calls each.
