@@ -20,6 +20,8 @@ DAY = "window_start"
 
 class _TallyJob(StreamJob):
     def __init__(self, spark: SparkSession, output_dir: str, detector: DriftDetector) -> None:
+        if not detector.keys:
+            raise ValueError("A stream has no end, so its detector needs keys that name a batch or a window")
         super().__init__(spark, output_dir)
         self.detector = detector
         self.tallies = self.table("tallies", lambda stored: self._merged(stored).as_table(), sort_by=detector.keys)
