@@ -14,11 +14,13 @@ TEXT_BYTES = 4 << 20
 ROW_BYTES = 256
 
 
-def by_text_size(batches: Iterable[pa.RecordBatch], limit: int = TEXT_BYTES) -> Iterator[pa.RecordBatch]:
-    """Regroup rows, in order, into batches with about ``limit`` bytes of ``text``. No row is cut."""
+def by_text_size(
+    batches: Iterable[pa.RecordBatch], limit: int = TEXT_BYTES, row_bytes: int = ROW_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Regroup whole rows, in order, into batches with about ``limit`` bytes of ``text`` and ``row_bytes`` a row."""
     held, room = [], limit
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy() + ROW_BYTES)
+        ends = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy() + row_bytes)
         first = taken = 0
         while first < len(batch):
             last = min(int(np.searchsorted(ends, taken + room)), len(batch) - 1)

@@ -17,15 +17,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge import storage
+from tidegauge.llm.boilerplate import drop_boilerplate
+from tidegauge.llm.classifier_chain import ClassifierChain
 from tidegauge.llm.decontamination import contamination_report, scratch_index
+from tidegauge.llm.html_text import host_of, visible_text
 from tidegauge.llm.license_catalog import KEY_PHRASES
 from tidegauge.llm.licenses import scan_licenses
+from tidegauge.llm.mixing import Mixture, mix
+from tidegauge.llm.near_duplicates import duplicate_classes
+from tidegauge.llm.neighbours import CrossPolytopeIndex
 from tidegauge.llm.token_store import read_token_store, write_token_store
+from tidegauge.llm.topics import size_and_topic
+from tidegauge.llm.toxicity import SEED_WORDS, THRESHOLD, score_toxicity, train_toxicity_chain
+from tidegauge.llm.web_archive import archive_pages, read_pages
+from tidegauge.operators.reshape import spread
 from tidegauge.queries.catalog import table
-from tidegauge.workspace import scratch_dir
+from tidegauge.workspace import materialize, scratch_dir
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
+# Half of the tokens, with every dimension's shares in proportion to the square root of what the corpus has.
+FLATTENED = Mixture({"source": 0.5, "lang": 0.5, "topic": 0.5}, budget=0.5)
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +57,64 @@ def stored_token_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> D
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its sampling rate under flatter source, language and topic shares, and draw the sample."""
+    return flattened_mixture(table(spark, data_dir, "documents"))
+
+
+def flattened_mixture(docs: DataFrame) -> DataFrame:
+    """Each document's dimensions, ``n_tokens``, ``sampling_rate`` and ``copies`` in the ``FLATTENED`` mixture."""
+    described = spread(docs).select("doc_id", "source", "lang", size_and_topic(F.col("text")).alias("text"))
+    return mix(materialize(described.select("doc_id", "source", "lang", "text.topic", "text.n_tokens")), FLATTENED)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its class of texts whose five-word shingles are at least 0.8 similar."""
+    return duplicate_classes(table(spark, data_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all pages in web archives, each repeated payload once, and describe each page as it is read back."""
+    path = scratch_dir(spark, "archives")
+    archive_pages(table(spark, data_dir, "pages"), path)
+    return read_pages(spark, path).select(
+        "page_id",
+        F.length("payload").cast("long").alias("payload_bytes"),
+        F.sha1("payload").alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )
+
+
+def pages_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the text of every page without the lines that are on more than a fifth of its host's pages."""
+    pages = spread(table(spark, data_dir, "pages"))
+    texts = pages.select("page_id", host_of(F.col("url")).alias("host"), visible_text(F.col("html")).alias("text"))
+    return drop_boilerplate(materialize(texts))
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the five nearest of all embeddings for each one whose id is divisible by 50."""
+    embeddings = table(spark, data_dir, "embeddings")
+    return CrossPolytopeIndex.build(embeddings).search(embeddings.where("vec_id % 50 = 0"), k=5)
+
+
+def toxicity_chain(spark: SparkSession, data_dir: str) -> ClassifierChain:
+    """A chain of the seeded kinds of abuse and then the overall verdict, trained on the labelled documents."""
+    docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
+    return train_toxicity_chain(docs, labels, ["toxic"], SEED_WORDS)
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document a verdict, the probability that it is toxic, and that of each kind of abuse."""
+    scored = score_toxicity(table(spark, data_dir, "documents"), toxicity_chain(spark, data_dir))
+    return scored.select(
+        "doc_id",
+        (F.col("toxicity.toxic") >= THRESHOLD).alias("is_toxic"),
+        *(F.col("toxicity")[category].alias(f"p_{category}") for category in ("toxic", *SEED_WORDS)),
+    )
+
+
 def contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for every document how many of its words lie in ten-word windows of the benchmark, and of which items."""
     index = scratch_index(table(spark, data_dir, "documents"))
