@@ -9,7 +9,8 @@ from tidegauge.functions.columns import text
 from tidegauge.llm.frames import KEY_BYTES, stored
 from tidegauge.operators.joins import broadcast_if_small, lookup
 
-MAX_RATIO = 0.2
+# Rotating banners and per-section menus are each on only a few in a hundred of a large site's pages.
+MAX_RATIO = 0.01
 MIN_PAGES = 3
 _SPACE = " \t\r"
 

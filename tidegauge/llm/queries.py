@@ -87,7 +87,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pages_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the text of every page without the lines that are on more than a fifth of its host's pages."""
+    """Give the text of every page without the lines that are on more than a hundredth of its host's pages."""
     pages = spread(table(spark, data_dir, "pages"))
     texts = pages.select("page_id", host_of(F.col("url")).alias("host"), visible_text(F.col("html")).alias("text"))
     return drop_boilerplate(materialize(texts))
