@@ -20,7 +20,7 @@ RULES = """array<struct<
     names: array<string>, members: array<int>, others: int, items: int, depth: int>>"""
 
 _TYPES = ["object", "array", "string", "number", "boolean", "null"]
-_LIMITS = ("minimum", "maximum", "exclusiveMinimum", "exclusiveMaximum", "minLength", "maxLength", "minItems", "maxItems")
+_LIMITS = "minimum maximum exclusiveMinimum exclusiveMaximum minLength maxLength minItems maxItems".split()
 _CHECKED = {"type", "enum", "const", "required", "pattern", "properties", "additionalProperties", "items", *_LIMITS}
 _ANNOTATIONS = {"$schema", "$id", "$comment", "title", "description", "default", "examples", "format", "deprecated"}
 
@@ -56,7 +56,10 @@ def compile_schema(schema: Mapping[str, Any] | bool) -> list[dict]:
 
 def canonical_json(text: Column) -> Column:
     """JSON with sorted keys, no spaces and minimal escapes, or null if it is malformed or repeats a key."""
-    return F.to_json(F.try_parse_json(text))
+    # The parser ignores what follows the first value. In an array, the next element shows where that value ended.
+    marker = F.xxhash64(text).cast("string")
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), marker, F.lit("]")))
+    return F.when(F.try_variant_get(wrapped, "$[1]", "string") == marker, F.to_json(F.try_parse_json(text)))
 
 
 def violations(value: Column, rules: Column) -> Column:
