@@ -20,9 +20,10 @@ _ROW_BYTES = 4 * KEY_BYTES
 def displaced_calls(edges: DataFrame) -> DataFrame:
     """A row per displaced call: its ``event``, its ``anchor``, its ``step`` behind the anchor, and ``is_cyclic``.
 
-    ``edges`` is a stored table in which each ``event`` ``needs`` another; events sort in logged order. Sorting all calls
-    by anchor and step, with the event itself and 0 for the others, puts every call behind those that it needs. That is
-    impossible for the calls of a cycle, and for those that it displaces: they are cyclic, and come last at their anchor.
+    ``edges`` is a stored table in which each ``event`` ``needs`` another; events sort in logged order. Sorting all
+    calls by anchor and step, with the event itself and 0 for the others, puts every call behind those that it needs.
+    That is impossible for the calls of a cycle, and for those that it displaces: they are cyclic, and come last at
+    their anchor.
     """
     anchors = _anchors(edges)
     anchored = join_side(anchors, _ROW_BYTES)

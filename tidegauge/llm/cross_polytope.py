@@ -45,7 +45,7 @@ class CrossPolytopeHash:
         return int(np.prod([2 * axes for axes in self.axes]))
 
     def buckets(self, vectors: np.ndarray, probes: int = 1) -> np.ndarray:
-        """For each vector and table, the ``probes`` buckets nearest to it, its own first. Tables share no bucket number."""
+        """For each vector and table, the ``probes`` buckets nearest to it, its own first. No two tables share one."""
         probes = min(probes, self.n_buckets)
         found = np.empty((len(vectors), len(self.signs), probes), np.int64)
         step = max(1, NUMBERS_AT_ONCE // (8 * (self.width + probes)))
@@ -83,7 +83,7 @@ def rotate(vectors: np.ndarray, flips: np.ndarray) -> np.ndarray:
 def as_matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
     """Vectors as rows of doubles, padded with zeros.
 
-    Each is scaled by a power of two, which leaves its cosines exactly as they are and keeps its square from overflowing.
+    Each is scaled by a power of two, which changes no cosine at all and keeps its square from overflowing.
     """
     sizes, values = vectors.value_lengths().to_numpy(), vectors.flatten().to_numpy()
     matrix = np.zeros((len(vectors), width))
@@ -95,7 +95,7 @@ def as_matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
 
 
 def nearest(queries: np.ndarray, vectors: np.ndarray, is_allowed: np.ndarray, ids: np.ndarray, k: int) -> tuple:
-    """Each query's ``k`` allowed vectors of largest cosine, ties to the smaller id: query rows, vector rows, cosines."""
+    """Each query's ``k`` nearest allowed vectors, ties to the smaller id: query rows, vector rows and cosines."""
     query_norms, norms = np.sqrt((queries * queries).sum(axis=1)), np.sqrt((vectors * vectors).sum(axis=1))
     rough = np.where(is_allowed, (queries / query_norms[:, None]) @ vectors.T / norms, -np.inf)
     cut = np.partition(rough, -k, axis=1)[:, -k, None] if len(vectors) > k else -np.inf

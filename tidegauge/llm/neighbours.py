@@ -67,8 +67,8 @@ class CrossPolytopeIndex:
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in _sliced(batches, NUMBERS_AT_ONCE // max(width, sample)):
-                ids = batch["id"].to_numpy()
-                query, row, score = nearest(queries, as_matrix(batch["vector"], width), query_ids[:, None] != ids, ids, k)
+                ids, vectors = batch["id"].to_numpy(), as_matrix(batch["vector"], width)
+                query, row, score = nearest(queries, vectors, query_ids[:, None] != ids, ids, k)
                 columns = [query_ids[query], ids[row], score, batch["buckets"].take(row)]
                 yield pa.record_batch(columns, names=["query_id", "vec_id", "score", "buckets"])
 
@@ -108,10 +108,11 @@ class CrossPolytopeIndex:
         asked = materialize(_with_buckets(asked, self.hash, probes or self.tune(k)))
         # Every query also probes a bucket of k + 1 vectors, in case its own buckets hold too few.
         spare = self.table.orderBy("id").limit(k + 1).withColumn("buckets", F.array(F.lit(-1).cast("long")))
+        asked = asked.withColumn("buckets", F.expr("array_append(buckets, -1L)"))
         entries = (
             self.table.union(materialize(spare))
             .withColumn("is_query", F.lit(False))
-            .union(asked.withColumn("buckets", F.expr("array_append(buckets, -1L)")).withColumn("is_query", F.lit(True)))
+            .union(asked.withColumn("is_query", F.lit(True)))
             .select("id", "vector", "is_query", F.explode("buckets").alias("bucket"))
         )
 

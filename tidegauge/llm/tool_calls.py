@@ -32,16 +32,17 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping[str, Any]])
     ``messages`` has the columns of ``MESSAGES``; absent ones are null and others are ignored. A row is a result if its
     role is ``tool`` or it has a ``tool_call_id``. ``tools`` gives the JSON Schema of each tool's arguments.
 
-    Messages keep the order of their turns, except that a call comes after the calls that it ``depends_on``, and a result
-    directly after the call of the same id in the same conversation. The other columns are ``conv_id``, ``turn``, ``kind``
-    (text, call or result), ``call_id``, ``tool`` and ``errors``, which lists what is wrong with the row:
+    Messages keep the order of their turns, except that a call comes after the calls that it ``depends_on``, and a
+    result directly after the call of the same id in the same conversation. The other columns are ``conv_id``, ``turn``,
+    ``kind`` (text, call or result), ``call_id``, ``tool`` and ``errors``, which lists what is wrong with the row:
 
     - ``missing_id``, ``no_result``, ``no_call``; and ``duplicate_id`` on all but the first call, or result, of an id
     - ``unknown_dependency``; and ``cyclic_dependency`` on the calls that a cycle keeps from being ordered
     - ``unknown_tool``, ``malformed_arguments``, and each violation of the schema as ``path: keyword``
 
-    No row is dropped for an error, but identical rows count once. Null turns come first, and rows of one turn in a fixed
-    order. A null ``conv_id`` is one conversation. A null role or text is JSON null, and null arguments are ``{}``.
+    No row is dropped for an error, but identical rows count once. Null turns come first, and rows of one turn in a
+    fixed order. A null ``conv_id`` is one conversation. A null role or text is JSON null, and null arguments are
+    ``{}``. No rows give none.
     """
     events = _events(conform(messages, MESSAGES))
     plan = _plan(materialize(events.select("event", "kind", "call_id", "depends_on").distinct()))
@@ -137,9 +138,10 @@ def _serialised(events: DataFrame, tools: Mapping[str, Mapping[str, Any]]) -> Da
     # Arguments that are no JSON are kept, as a string. All other keys are written here in sorted order.
     arguments = F.coalesce(F.try_parse_json("canonical"), F.col("arguments").cast("variant"))
     call = F.struct(arguments.alias("arguments"), F.col("call_id").alias("id"), F.col("tool").alias("name"))
+    result = _json(content=F.col("text"), role=F.lit("tool"), tool_call_id=F.col("call_id"))
     message = (
         F.when(F.col("kind") == "call", _json(role=F.col("role"), tool_calls=F.array(call)))
-        .when(F.col("kind") == "result", _json(content=F.col("text"), role=F.lit("tool"), tool_call_id=F.col("call_id")))
+        .when(F.col("kind") == "result", result)
         .otherwise(_json(content=F.col("text"), role=F.col("role")))
     )
     unusable = _listed(
