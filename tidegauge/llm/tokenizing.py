@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Callable
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +19,16 @@ from tidegauge.llm.words import split_at_spaces
 IDS = pa.large_list(pa.uint32())
 CACHED_WORDS = 2_000_000
 CACHED_BYTES = 96 << 20
+WORDS_PER_LINE = 256
+TEXTS_PER_CALL = 64
+# A word is cut between a Latin letter and punctuation, so that "word", "word," and "word." share an entry.
+_PUNCTUATED = "([A-Za-zÀ-ÖØ-öø-ÿ])([.,;:!?])"
 
-# Steps of a tokenizer's definition whose effect on a word does not depend on anything across a space.
+# Steps of a tokenizer's definition whose effect does not reach across a space, nor across such a cut.
 _LOCAL_NORMALIZERS = {"NFC", "NFD", "NFKC", "NFKD", "Lowercase", "StripAccents"}
 _COLLAPSE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 _SPACE_DROPPING_SPLITS = [
     {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
     {
         "type": "Split",
         "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
@@ -34,14 +39,15 @@ _SPACE_DROPPING_SPLITS = [
 
 
 def is_wordwise(definition: dict) -> bool:
-    """Whether a text's ids are known to be the ids of its space-separated words, one after the other."""
+    """Whether a text's ids are known to be the ids of its words and punctuation, one after the other."""
     normalizers = _steps(definition.get("normalizer"), "normalizers")
     splits = _steps(definition.get("pre_tokenizer"), "pretokenizers")
+    added = [token["content"] for token in definition.get("added_tokens", [])]
     return (
         all(step["type"] in _LOCAL_NORMALIZERS or step == _COLLAPSE_SPACES for step in normalizers)
         and any(step in _SPACE_DROPPING_SPLITS for step in splits[:1])
         and all(step["type"] == "ByteLevel" for step in splits[1:])
-        and not any(re.search(r"\s", token["content"]) for token in definition.get("added_tokens", []))
+        and not any(token.isalpha() or re.search(rf"\s|{_PUNCTUATED}", token) for token in added)
         and not definition["model"].get("dropout")
     )
 
@@ -60,17 +66,31 @@ class TextEncoder:
     def __init__(self, definition: str) -> None:
         self._definition = definition
         self._is_wordwise = is_wordwise(json.loads(definition))
-        self._tokenizer = None
         self._words, self._word_ids = pa.array([], pa.large_string()), pa.array([], IDS)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and how many each has. A null text is an empty one."""
-        if not self._is_wordwise:
-            ids = self._encode_each(texts.fill_null(""), at_once=16)
-            return ids.flatten().to_numpy(), ids.value_lengths().to_numpy()
-        words = split_at_spaces(texts)
-        ids = self._encode_words(words.vocabulary).take(words.codes)
-        return ids.flatten().to_numpy(), np.diff(offsets_of(ids.value_lengths().to_numpy())[words.offsets])
+        ids = _by_word(texts, self._encode_punctuated) if self._is_wordwise else self._encode_each(texts.fill_null(""))
+        return ids.flatten().to_numpy(), ids.value_lengths().to_numpy()
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def _word_ends(self) -> np.ndarray:
+        """The ids that close a word, if the vocabulary marks them."""
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self._tokenizer.get_vocab() if suffix else {}
+        return np.array([number for token, number in vocabulary.items() if token.endswith(suffix)], np.uint32)
+
+    def _encode_punctuated(self, words: pa.Array) -> pa.Array:
+        return _by_word(pc.replace_substring_regex(words, _PUNCTUATED, r"\1 \2"), self._encode_words)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         # Looking the cache up in the words hashes the smaller of the two.
@@ -83,22 +103,39 @@ class TextEncoder:
 
         new_words = words.take(missing)
         self._words = pa.concat_arrays([self._words, new_words])
-        self._word_ids = pa.concat_arrays([self._word_ids, self._encode_each(new_words, at_once=4096)])
+        self._word_ids = pa.concat_arrays([self._word_ids, self._encode_new(new_words)])
         ids = self._word_ids.take(entry)
         if len(self._words) > CACHED_WORDS or self._words.nbytes + self._word_ids.nbytes > CACHED_BYTES:
             self._words, self._word_ids = words, ids
         return ids
 
-    def _encode_each(self, texts: pa.Array, at_once: int) -> pa.Array:
-        if self._tokenizer is None:
-            # Spark already runs a task on every core.
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            self._tokenizer = Tokenizer.from_str(self._definition)
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
+    def _encode_new(self, words: pa.Array) -> pa.Array:
+        """Each text has a fixed cost, so words of letters are encoded as lines and told apart by their ends."""
+        if not len(self._word_ends):
+            return self._encode_each(words)
+        is_plain = pc.utf8_is_alpha(words)
+        plain = words.filter(is_plain).to_pylist()
+        lines = [" ".join(plain[first : first + WORDS_PER_LINE]) for first in range(0, len(plain), WORDS_PER_LINE)]
+        ids = self._encode_each(pa.array(lines, pa.large_string())).flatten()
+        ends = np.flatnonzero(np.isin(ids.to_numpy(), self._word_ends)) + 1
+        # Every word has at least one end, so equal counts mean that each has exactly one.
+        if len(ends) != len(plain):
+            return self._encode_each(words)
+        others = self._encode_each(words.filter(pc.invert(is_plain)))
+        encoded = pa.concat_arrays([others, pa.LargeListArray.from_arrays(np.append(0, ends), ids)])
+        return encoded.take(pc.sort_indices(pc.sort_indices(is_plain)))
+
+    def _encode_each(self, texts: pa.Array) -> pa.Array:
         parts = [pa.array([], IDS)]
-        for first in range(0, len(texts), at_once):
-            batch = texts[first : first + at_once].to_pylist()
+        for first in range(0, len(texts), TEXTS_PER_CALL):
+            batch = texts[first : first + TEXTS_PER_CALL].to_pylist()
             encodings = self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
             parts.append(pa.array([encoding.ids for encoding in encodings], IDS))
         return pa.concat_arrays(parts)
+
+
+def _by_word(texts: pa.Array, encode_words: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """The ids of each text, put together from those of the distinct space-separated words."""
+    words = split_at_spaces(texts)
+    ids = encode_words(words.vocabulary).take(words.codes)
+    return pa.LargeListArray.from_arrays(offsets_of(ids.value_lengths().to_numpy())[words.offsets], ids.flatten())
