@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -15,6 +16,13 @@ DRAFTS = "_drafts"
 REPLACED = "_replaced"
 
 
+class DataFile(NamedTuple):
+    """A file's qualified path, and the same as a URI with its special characters escaped."""
+
+    path: str
+    uri: str
+
+
 def join(base: str, *parts: str) -> str:
     """Append path segments to a path or URI."""
     return "/".join([str(base).rstrip("/"), *parts])
@@ -25,6 +33,12 @@ def base_name(path: str) -> str:
     return str(path).rstrip("/").rpartition("/")[2]
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full, with the file system and the working folder that Spark would assume for it."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, location = _resolve(spark, path)
@@ -50,8 +64,9 @@ def size_bytes(spark: SparkSession, path: str) -> int:
 
 
 def version_stamp(spark: SparkSession, path: str) -> str:
-    """A text that changes when the file or folder is created, rewritten or added to."""
+    """A text that changes when the file or folder is created, rewritten or added to, but not with its spelling."""
     file_system, location = _resolve(spark, path)
+    path = qualified(spark, path)
     if not file_system.exists(location):
         return f"{path}:absent"
     return f"{path}:{size_bytes(spark, path)}:{file_system.getFileStatus(location).getModificationTime()}"
@@ -63,6 +78,36 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
+def literal(path: str) -> str:
+    """A glob pattern that matches only this path. Spark's readers take every path as a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", str(path))
+
+
+def data_files(spark: SparkSession, path: str) -> list[DataFile]:
+    """A file itself, or the files below a folder that Spark reads as its data."""
+    file_system, location = _resolve(spark, path)
+    found, pending = [], [file_system.getFileStatus(location)]
+    while pending:
+        status = pending.pop()
+        place = status.getPath()
+        if status.isDirectory():
+            pending += [child for child in file_system.listStatus(place) if child.getPath().getName()[0] not in "._"]
+        else:
+            found.append(DataFile(place.toString(), place.toUri().toString().replace(":///", ":/")))
+    return found
+
+
+def parquet_footer(spark: SparkSession, path: str) -> tuple[str, int]:
+    """The schema, as text, and the number of rows that a Parquet file declares. No Spark job is run."""
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    file = parquet.util.HadoopInputFile.fromPath(_resolve(spark, path)[1], spark._jsc.hadoopConfiguration())
+    reader = parquet.ParquetFileReader.open(file)
+    try:
+        return reader.getFileMetaData().getSchema().toString(), reader.getRecordCount()
+    finally:
+        reader.close()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of one UTF-8 file."""
     file_system, location = _resolve(spark, path)
@@ -73,8 +118,8 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write one UTF-8 file, creating its folder. Readers see the earlier content or the new one, never a part."""
+def write_text(spark: SparkSession, path: str, text: str | Iterable[str]) -> None:
+    """Write one UTF-8 file, at once or piece by piece, creating its folder. Readers never see a part of it."""
     file_system, location = _resolve(spark, path)
     if file_system.getScheme() == "file":
         # Without a checksum side file, the document stays readable after someone edits it by hand.
@@ -82,7 +127,8 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft, False)
     try:
-        stream.write(text.encode("utf-8"))
+        for piece in [text] if isinstance(text, str) else text:
+            stream.write(piece.encode("utf-8"))
     finally:
         stream.close()
     rename = _hadoop_class(spark, "Options$Rename")
