@@ -13,7 +13,7 @@ _SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
 def locate(path: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system of a path or URI, and the path within it."""
+    """The Arrow file system of a path or URI, and the path within it. A path without a scheme is local."""
     scheme, rest = re.fullmatch(r"(?:([a-z][a-z0-9+.-]*):(?=/))?(.*)", str(path), re.DOTALL).groups()
     if scheme in (None, "file"):
         return fs.LocalFileSystem(), os.path.abspath(rest.removeprefix("//") if scheme else rest)

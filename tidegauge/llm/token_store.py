@@ -54,7 +54,7 @@ def write_token_store(
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
     ordered = id_and_text(docs, id_column, text_column).repartitionByRange(*order).sortWithinPartitions(*order)
 
-    with storage.replacing(spark, path) as folder:
+    with storage.replacing(spark, storage.qualified(spark, path)) as folder:
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             partition = TaskContext.get().partitionId()
@@ -85,6 +85,7 @@ def read_token_store(spark: SparkSession, path: str, packed: bool = False) -> Da
     ``ids`` is an array, or with ``packed`` the little-endian unsigned 32-bit integers as bytes. Shards are cut into
     slices that tasks decode independently, from the checkpoints. A damaged shard fails the job.
     """
+    path = storage.qualified(spark, path)
     manifest = read_manifest(spark, path)
     n_tokens = manifest.agg(F.sum("n_tokens")).first()[0] or 0
     slices = manifest.select(

@@ -35,7 +35,7 @@ def read_warc(spark: SparkSession, path: str, where: Column | str | None = None,
     """
     register(spark)
     reader = spark.read.format("warc").schema(schema).option("minPartitions", spark.sparkContext.defaultParallelism)
-    records = reader.load(str(path), pushFilters=True)
+    records = reader.load(storage.qualified(spark, path), pushFilters=True)
     # A sample of everything keeps every row, and keeps later filters from being pushed into this load.
     return (records if where is None else records.where(where)).sample(1.0)
 
@@ -43,7 +43,7 @@ def read_warc(spark: SparkSession, path: str, where: Column | str | None = None,
 def write_warc(records: DataFrame, path: str) -> None:
     """Add records to a folder of archives."""
     register(records.sparkSession)
-    records.write.format("warc").mode("append").save(str(path))
+    records.write.format("warc").mode("append").save(storage.qualified(records.sparkSession, path))
 
 
 def archive_pages(
