@@ -18,7 +18,7 @@ from tidegauge.llm.call_order import displaced_calls
 from tidegauge.llm.frames import stored
 from tidegauge.operators.joins import broadcast_if_small, lookup
 from tidegauge.operators.ordering import numbered
-from tidegauge.operators.reshape import conform, local_table, spread
+from tidegauge.operators.reshape import conform
 from tidegauge.workspace import materialize
 
 MESSAGES = """
@@ -47,7 +47,7 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping[str, Any]])
     events = _events(conform(messages, MESSAGES))
     plan = _plan(materialize(events.select("event", "kind", "call_id", "depends_on").distinct()))
     return (
-        _serialised(spread(events), tools)
+        _serialised(events, tools)
         .dropDuplicates(["event"])
         .join(plan, "event")
         .select(
@@ -130,9 +130,10 @@ def _plan(keys: DataFrame) -> DataFrame:
 
 def _serialised(events: DataFrame, tools: Mapping[str, Mapping[str, Any]]) -> DataFrame:
     """Each event's ``json`` and ``argument_errors``."""
-    rules = [{"tool": name, "rules": compile_schema(schema)} for name, schema in tools.items()]
-    catalog = local_table(events.sparkSession, rules, f"tool string, rules {RULES}")
-    events = events.join(broadcast_if_small(catalog, len(json.dumps(rules))), "tool", "left")
+    rules = json.dumps({name: compile_schema(schema) for name, schema in tools.items()})
+    by_tool = F.explode(F.from_json(F.lit(rules), f"map<string, {RULES}>")).alias("tool", "rules")
+    catalog = events.sparkSession.range(1, numPartitions=1).select(by_tool)
+    events = events.join(broadcast_if_small(catalog, len(rules)), "tool", "left")
     events = events.withColumn("canonical", canonical_json(F.col("arguments")))
 
     # Arguments that are no JSON are kept, as a string. All other keys are written here in sorted order.
