@@ -51,13 +51,20 @@ def many_partitions(configure):
 
 
 @pytest.fixture(scope="session")
-def small_tables():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def sample_data():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def medium_tables():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def small_tables(sample_data):
+    return str(sample_data / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_tables(sample_data):
+    return str(sample_data / "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -40,6 +40,8 @@ UPLOADS = [
     ("null.csv", None),
     ("notes.txt", f"{HEADER}\nL10,Male,1,2,3\n"),
     ("csv", None),
+    ("text.Parquet", f"{HEADER}\nL10,Male,1,2,3\n"),
+    ("null.pq", None),
     ("plain.csv", f"{HEADER}\nL11,1,one,2,3\n"),
 ]
 BASELINE_TEXT = json.dumps(

@@ -6,6 +6,8 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from tidegauge.functions.csv_text import parse_document
 from tidegauge.plans.loading import UPLOAD_SCHEMA, ApplicationStore, load_data_files, load_uploads
 from tidegauge.queries import loading, streams
 from tidegauge.queries.catalog import APPLICATION_FILES
+from tidegauge.sources.csv_files import read_records
 from tidegauge.sources.load_table import LoadTable
 
 
@@ -27,6 +30,8 @@ def records_of(content):
 
 def read_upload(file):
     """A file's status, its header, and its rows padded to the header with None for cells without a value."""
+    if file["file_name"].lower().endswith((".parquet", ".pq")):
+        return "unreadable", None, None
     if not file["file_name"].lower().endswith(".csv"):
         return "unsupported", None, None
     records = None if file["content"] is None else records_of(file["content"])
@@ -59,6 +64,19 @@ def test_random_documents_are_split_like_the_csv_module_does(spark):
         assert records == records_of(content), repr(content)
 
 
+def test_random_files_are_split_like_the_csv_module_does_even_across_tasks(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"})
+    rng = random.Random(4)
+    pieces = ["a", "é", ",", ",", '"', '"', '""', "\n", "\r\n"]
+    documents = ["".join(rng.choices(pieces, k=rng.randrange(30) if number else 9000)) for number in range(300)]
+    for number, text in enumerate(documents):
+        (tmp_path / str(number)).write_bytes(text.encode())
+    found = brute_force.grouped(sorted(read_records(spark, [str(tmp_path)]).collect(), key=lambda row: row[:2]), "file")
+    for number, text in enumerate(documents):
+        records = [row.fields for row in found[f"file:{tmp_path}/{number}"]]
+        assert (None if None in records else records) == records_of(text), repr(text)
+
+
 def test_file_report(spark, tables):
     expected = []
     for file in stored_rows(tables, "landing_files"):
@@ -173,6 +191,43 @@ def test_data_files_are_loaded_by_suffix_and_refusals_stop_nothing(spark, tmp_pa
     assert sorted(map(tuple, stored)) == [(5.0, 1e10, 0), (100.0, None, 1)]
 
 
+def test_a_file_gets_the_status_counts_and_rows_of_the_same_upload(spark, tmp_path):
+    # The broken documents are made up for the test.
+    broken = [("lost.csv", f"{HEADER}\nL1,M,1,2,1,,lost\n"), ("open.csv", f'{HEADER}\nL1\n"L2\nL3\nL4\n')]
+    named = [(f"{i} [é]%20{name}", text) for i, (name, text) in enumerate(UPLOADS + broken) if text is not None]
+    for name, text in named:
+        (tmp_path / name).write_bytes(text.encode())
+    offered = [{"file_id": i, "file_name": name, "content": text} for i, (name, text) in enumerate(named)]
+    write_part(tmp_path, "uploads", offered, UPLOAD_SCHEMA)
+    load_uploads(spark, tmp_path / "uploads.parquet", tmp_path / "a", APPLICATION_FILES)
+    load_data_files(spark, [tmp_path / name for name, _ in named], tmp_path / "b", APPLICATION_FILES)
+
+    stores = [ApplicationStore(spark, tmp_path / name, APPLICATION_FILES) for name in "ab"]
+    as_uploads, as_files = (by_key(store.files().drop("file_id", "reason"), "file_name") for store in stores)
+    assert as_files == as_uploads
+    as_uploads, as_files = (Counter(store.rows().drop("file_id", "row_no").collect()) for store in stores)
+    assert as_files == as_uploads
+
+
+def test_a_damaged_page_stops_nothing_a_path_counts_once_and_jobs_do_not_grow_with_files(spark, tmp_path):
+    def load(folder, copies):
+        folder.mkdir()
+        for number in range(copies):
+            (folder / f"{number}.csv").write_text(f"{HEADER}\nL1,Male,1,2,3\n")
+            pq.write_table(pa.table(dict.fromkeys(APPLICATION_FILES.required, range(500))), folder / f"{number}.pq")
+        # The damage is made up for the test: the first page is overwritten, and the footer is intact.
+        (folder / "0.pq").write_bytes(b"PAR1" + b"\xff" * 200 + (folder / "0.pq").read_bytes()[204:])
+        paths = [*sorted(folder.iterdir()), f"{folder}/./1.csv", f"file://{folder}/1.pq"]
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", str(folder))
+        log = load_data_files(spark, paths, folder / "out", APPLICATION_FILES)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert dict(log.groupBy("status").count().collect()) == {"ok": 2 * copies - 1, "unreadable": 1}
+        assert ApplicationStore(spark, folder / "out", APPLICATION_FILES).rows().count() == copies + 500 * (copies - 1)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(folder)))
+
+    assert 0 < load(tmp_path / "many", 12) <= load(tmp_path / "few", 2) + 1
+
+
 def test_a_missing_path_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         load_uploads(spark, tmp_path / "nothing.parquet", tmp_path / "out", APPLICATION_FILES)

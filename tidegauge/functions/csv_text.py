@@ -1,4 +1,4 @@
-"""Splitting whole CSV documents that are held in a string column.
+"""Splitting CSV documents and records that are held in a string column.
 
 ``from_csv`` reads one record of a known schema. Uploads each have their own header and may hold quoted line breaks,
 so they are cut up with regular expressions instead. All quantifiers are possessive: matching takes linear time and
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 # Cell contents that mean "no value".
 MISSING_TOKENS = ("", "NA", "N/A", "NaN", "null")
+NO_HEADER = "there is no header"
 DECIMAL_NUMBER = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
 
 # A quote is special only at the start of a field. Lines end in LF or CRLF.
@@ -28,10 +29,26 @@ def parse_document(content: Column) -> Column:
     body = F.when(content.startswith("\ufeff"), F.substr(content, F.lit(2))).otherwise(content)
     well_formed = ~content.contains('"') | body.rlike(rf"\A(?:{_RECORD}{_RECORD_END})*+\z")
     records = F.array_remove(F.regexp_extract_all(body, F.lit(rf"\G({_RECORD}){_RECORD_END}"), 1), "")
-    return F.when(well_formed, F.transform(records, _fields))
+    return F.when(well_formed, F.transform(records, split_record))
 
 
-def _fields(record: Column) -> Column:
+def ends_in_quotes(line: Column) -> Column:
+    """Whether a line that begins a record leaves a quoted field open. A quote within a field opens nothing."""
+    return line.contains('"') & ~line.rlike(rf"\A{_RECORD}{_RECORD_END}")
+
+
+def flaw_of(is_unclosed: Column, header_fields: Column, most_fields: Column) -> Column:
+    """Why a document is no well-formed CSV, or null if it is."""
+    return (
+        F.when(is_unclosed, "a quote is never closed")
+        .when(header_fields.isNull(), NO_HEADER)
+        .when(most_fields > header_fields, "a row is longer than the header")
+    )
+
+
+def split_record(record: Column) -> Column:
+    """The unquoted fields of one complete record without its line end."""
+
     def unquote(field: Column) -> Column:
         inside, after = (F.regexp_extract(field, r'(?s)"((?:[^"]++|"")*+)"(.*+)', group) for group in (1, 2))
         unescaped = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)

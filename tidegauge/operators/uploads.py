@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.functions.columns import CATEGORICAL, NUMERICAL, count_true, named, quoted
-from tidegauge.functions.csv_text import DECIMAL_NUMBER, cell_number, cell_value, has_value, parse_document
+from tidegauge.functions.csv_text import DECIMAL_NUMBER, cell_number, cell_value, flaw_of, has_value, parse_document
 from tidegauge.operators.joins import lookup
 from tidegauge.operators.reshape import evaluate_once
 from tidegauge.workspace import materialize
@@ -32,22 +32,22 @@ class UploadLayout:
 def parse_uploads(uploads: DataFrame, required: Sequence[str]) -> DataFrame:
     """Replace each file's ``content`` by its ``header``, its data ``rows``, a ``status`` and the ``reason`` for it.
 
-    A file is ``unsupported`` unless its name ends in .csv, ``unreadable`` if it is no well-formed CSV, and has
-    ``missing_columns`` if its header lacks a required field. A bad file never raises.
+    A file is ``unsupported`` unless it is named as CSV or Parquet, ``unreadable`` if it is named as Parquet or is no
+    well-formed CSV, and has ``missing_columns`` if its header lacks a required field. A bad file never raises.
     """
     is_csv = F.expr("endswith(lower(file_name), '.csv')")
-    flaw = F.when(~is_csv, "the name does not end in .csv").otherwise(
-        F.expr("""
-            CASE WHEN content IS NULL THEN 'there is no content'
-                 WHEN records IS NULL THEN 'a quote is never closed'
-                 WHEN array_size(records) = 0 THEN 'there is no header'
-                 WHEN exists(records, r -> array_size(r) > array_size(records[0]))
-                      THEN 'a row is longer than the header' END""")
+    is_parquet = F.expr("endswith(lower(file_name), '.parquet') OR endswith(lower(file_name), '.pq')")
+    widths = F.transform("records", lambda record: F.array_size(record))
+    flaw = (
+        F.when(is_parquet, "it is text, but is named as Parquet")
+        .when(~is_csv, "the name does not end in .csv, .parquet or .pq")
+        .when(F.col("content").isNull(), "there is no content")
+        .otherwise(flaw_of(F.col("records").isNull(), F.array_size(F.get("records", 0)), F.array_max(widths)))
     )
     parsed = evaluate_once(uploads, "records", F.when(is_csv, parse_document(F.col("content"))))
     lacking = F.array_except(F.lit(list(required)).cast("array<string>"), "header")
     status = (
-        F.when(~is_csv, UNSUPPORTED)
+        F.when(~is_csv & ~is_parquet, UNSUPPORTED)
         .when(F.col("flaw").isNotNull(), UNREADABLE)
         .when(F.array_size(lacking) > 0, MISSING_COLUMNS)
         .otherwise(OK)

@@ -3,21 +3,27 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge import storage
-from tidegauge.errors import CorruptSourceError, UnsupportedFormatError
-from tidegauge.functions.columns import text
+from tidegauge.errors import UnsupportedFormatError
+from tidegauge.functions.columns import count_true, is_missing, sums, text
+from tidegauge.functions.csv_text import NO_HEADER
 from tidegauge.operators import uploads
-from tidegauge.operators.quality import table_metadata
-from tidegauge.operators.reshape import conform, local_table, spread
+from tidegauge.operators.reshape import conform, local_table, spread, stack
 from tidegauge.operators.uploads import UploadLayout
-from tidegauge.sources.files import format_of, read_csv_text, read_parquet, read_table
+from tidegauge.sources import csv_files
+from tidegauge.sources.files import format_of, read_table
 from tidegauge.sources.load_table import LoadTable
+from tidegauge.workspace import cached, materialize
 
+DAMAGED = "it holds no readable Parquet data"
 UPLOAD_SCHEMA = "file_id bigint, file_name string, content string"
 FILE_LOG_SCHEMA = """
     file_id bigint, file_name string, status string, reason string, missing_columns array<string>, row_count bigint,
@@ -56,8 +62,8 @@ class ApplicationStore:
 
     def put_uploads(self, load: int, offered: DataFrame) -> DataFrame:
         """Check uploaded files and store them as one load; a refused file is logged and stops no other."""
-        parsed = uploads.parse_uploads(conform(offered, UPLOAD_SCHEMA), self.layout.required)
-        return self.put(load, uploads.typed_rows(parsed, self.layout), uploads.upload_report(parsed))
+        with cached(uploads.parse_uploads(conform(offered, UPLOAD_SCHEMA), self.layout.required)) as parsed:
+            return self.put(load, uploads.typed_rows(parsed, self.layout), uploads.upload_report(parsed))
 
 
 def load_uploads(spark: SparkSession, path: str, output_dir: str, layout: UploadLayout) -> DataFrame:
@@ -73,18 +79,19 @@ def load_uploads(spark: SparkSession, path: str, output_dir: str, layout: Upload
 def load_data_files(spark: SparkSession, paths: Sequence[str], output_dir: str, layout: UploadLayout) -> DataFrame:
     """Load CSV or Parquet files that are too large to be uploaded as text, and return the log of all files.
 
-    Each is read by many tasks, so its rows have no ``row_no``. A file is known by its path, size and time of change.
+    All CSV files are read together, as are all Parquet files of one schema, and they are stored as one load. A refused
+    file is logged and stops no other. A file is known by its qualified path, size and time of change. Many tasks may
+    read it, so its rows have no ``row_no``. A folder counts as one file.
     """
     for path in paths:
         storage.require(spark, path, "data")
     store = ApplicationStore(spark, output_dir, layout)
-    by_id = {_file_id(spark, path): path for path in paths}
-    known = {row.file_id for row in store.files().where(F.col("file_id").isin(list(by_id))).collect()}
-    for file_id, path in by_id.items():
-        if file_id not in known:
-            entry, data = _inspect(spark, path, layout)
-            entry |= {"file_id": file_id, "file_name": storage.base_name(path)}
-            store.put(store.next_load(), _typed(data, file_id, layout), local_table(spark, [entry], FILE_LOG_SCHEMA))
+    by_id = {_file_id(spark, path): str(path) for path in paths}
+    offered = local_table(spark, [{"file_id": file_id} for file_id in by_id], "file_id bigint")
+    unknown = {file_id: by_id[file_id] for (file_id,) in offered.join(store.files(), "file_id", "left_anti").collect()}
+    if unknown:
+        delivery = _Delivery(spark, unknown, layout)
+        store.put(store.next_load(), delivery.rows(), local_table(spark, delivery.log.values(), FILE_LOG_SCHEMA))
     return store.files()
 
 
@@ -92,27 +99,100 @@ def _file_id(spark: SparkSession, path: str) -> int:
     return int.from_bytes(hashlib.sha256(storage.version_stamp(spark, path).encode()).digest()[:8], signed=True)
 
 
-def _inspect(spark: SparkSession, path: str, layout: UploadLayout) -> tuple[dict, DataFrame]:
-    """A file's log entry and the rows to store, which are none unless it is accepted."""
-    entry, nothing = {"size_bytes": storage.size_bytes(spark, path)}, spark.range(0).select()
-    try:
-        data = read_csv_text(spark, path) if format_of(spark, path) == "csv" else read_parquet(spark, path)
-    except UnsupportedFormatError as error:
-        return entry | {"status": uploads.UNSUPPORTED, "reason": str(error)}, nothing
-    except CorruptSourceError as error:
-        return entry | {"status": uploads.UNREADABLE, "reason": str(error)}, nothing
-    found = table_metadata(data, layout.required).first()
-    entry |= {**found.asDict(), "null_count": found.null_cells, "missing_columns": found.missing_required}
-    if found.missing_required:
-        reason = "the header lacks " + ", ".join(found.missing_required)
-        return entry | {"status": uploads.MISSING_COLUMNS, "reason": reason}, nothing
-    return entry | {"status": uploads.OK}, data
-
-
-def _typed(data: DataFrame, file_id: int, layout: UploadLayout) -> DataFrame:
-    cells = [
-        (text(field) if field in data.columns else F.lit(None).cast("string")).alias(name)
-        for name, field in {**layout.text, **layout.numeric}.items()
-    ]
-    identity = [F.lit(file_id).cast("bigint").alias("file_id"), F.lit(None).cast("int").alias("row_no")]
-    return uploads.type_cells(data.select(*identity, *cells), layout)
+class _Delivery:
+    """Checks files, given by id, and holds their ``log`` entries and the ``rows`` of those that it accepts."""
+
+    def __init__(self, spark: SparkSession, paths: Mapping[int, str], layout: UploadLayout) -> None:
+        self._spark, self._paths, self._layout = spark, paths, layout
+        self._fields = {**layout.text, **layout.numeric}
+        self._parts = {file_id: storage.data_files(spark, path) for file_id, path in paths.items()}
+        self._accepted = [local_table(spark, [], "file_id bigint, cells array<string>")]
+        self.log = {
+            file_id: {"file_id": file_id, "file_name": storage.base_name(path)}
+            | {"size_bytes": storage.size_bytes(spark, path), "status": uploads.UNREADABLE}
+            for file_id, path in paths.items()
+        }
+        by_format = defaultdict(list)
+        for file_id, path in paths.items():
+            try:
+                by_format[format_of(spark, path)].append(file_id)
+            except UnsupportedFormatError as error:
+                self.log[file_id] |= {"status": uploads.UNSUPPORTED, "reason": str(error)}
+        if by_format["csv"]:
+            self._check_csv(by_format["csv"])
+        for declared_rows in self._by_schema(by_format["parquet"]):
+            self._check_parquet(declared_rows)
+
+    def rows(self) -> DataFrame:
+        cells = (F.get("cells", at).alias(name) for at, name in enumerate(self._fields))
+        rows = stack(self._accepted).select("file_id", F.expr("int(NULL) AS row_no"), *cells)
+        return uploads.type_cells(rows, self._layout)
+
+    def _check_csv(self, file_ids: Sequence[int]) -> None:
+        for file_id in file_ids:
+            self.log[file_id]["reason"] = NO_HEADER
+        parts = {storage.literal(part.path) for file_id in file_ids for part in self._parts[file_id]}
+        records = csv_files.read_records(self._spark, sorted(parts))
+        files = materialize(csv_files.describe_files(records))
+        summaries = csv_files.overall_flaw(), F.first("header"), *sums("row_count", "null_count")
+        for file_id, flaw, *found in self._with_ids(files, file_ids).groupBy("file_id").agg(*summaries).collect():
+            self.log[file_id] |= {"reason": flaw} if flaw else self._verdict(*found)
+
+        places = F.array(*(F.array_position("header", field).cast("int") - 1 for field in self._fields.values()))
+        rows = csv_files.data_rows(records, files.withColumn("places", places))
+        self._accept(rows, [F.get("fields", F.col("places")[at]) for at in range(len(self._fields))], "file", file_ids)
+
+    def _by_schema(self, file_ids: Sequence[int]) -> list[dict[int, int]]:
+        """Groups of files that can be read together, each with the number of rows that it declares."""
+        groups = defaultdict(dict)
+        for file_id in file_ids:
+            self.log[file_id]["reason"] = DAMAGED
+            try:
+                footers = [storage.parquet_footer(self._spark, part.path) for part in self._parts[file_id]]
+            except (Py4JJavaError, PySparkException):
+                continue
+            if footers:
+                # A folder may add columns through the names of its subfolders.
+                group = file_id if storage.is_directory(self._spark, self._paths[file_id]) else footers[0][0]
+                groups[group][file_id] = sum(rows for _, rows in footers)
+        return list(groups.values())
+
+    def _check_parquet(self, declared_rows: Mapping[int, int]) -> None:
+        """Read every cell. A scan that gives up on a damaged file comes back with fewer rows than the file declares."""
+        paths = [storage.literal(self._paths[file_id]) for file_id in declared_rows]
+        try:
+            data = self._spark.read.option("ignoreCorruptFiles", True).parquet(*paths)
+        except (Py4JJavaError, PySparkException):
+            return
+        gaps = count_true([is_missing(column) for column in data.schema])
+        counted = self._with_ids(data.select(csv_files.source_file(), gaps).toDF("file", "gaps"), list(declared_rows))
+        found = {row[0]: row[1:] for row in counted.groupBy("file_id").agg(F.count("*"), F.sum("gaps")).collect()}
+        for file_id, expected in declared_rows.items():
+            rows, nulls = found.get(file_id, (0, 0))
+            if rows == expected:
+                self.log[file_id] |= self._verdict(data.columns, rows, nulls)
+
+        if sound := [path for path, file_id in zip(paths, declared_rows) if self.log[file_id]["status"] == uploads.OK]:
+            cells = [text(field) if field in data.columns else F.lit(None) for field in self._fields.values()]
+            rows = self._spark.read.schema(data.schema).parquet(*sound)
+            self._accept(rows, cells, csv_files.source_file(), list(declared_rows))
+
+    def _verdict(self, header: Sequence[str], rows: int, nulls: int) -> dict:
+        lacking = [name for name in self._layout.required if name not in header]
+        return {
+            "status": uploads.MISSING_COLUMNS if lacking else uploads.OK,
+            "reason": f"the header lacks {', '.join(lacking)}" if lacking else None,
+            "missing_columns": lacking,
+            "row_count": rows,
+            "column_count": len(header),
+            "null_count": nulls,
+        }
+
+    def _accept(self, rows: DataFrame, cells: Sequence[Column], file: Column | str, file_ids: Sequence[int]) -> None:
+        rows = rows.select(file, F.array(*cells).cast("array<string>")).toDF("file", "cells")
+        accepted = [file_id for file_id in file_ids if self.log[file_id]["status"] == uploads.OK]
+        self._accepted.append(self._with_ids(rows, accepted).drop("file"))
+
+    def _with_ids(self, rows: DataFrame, file_ids: Sequence[int]) -> DataFrame:
+        owners = ({"file": part.uri, "file_id": file_id} for file_id in file_ids for part in self._parts[file_id])
+        return rows.join(local_table(self._spark, owners, "file string, file_id bigint"), "file")

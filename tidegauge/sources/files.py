@@ -10,17 +10,18 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tidegauge import storage
 from tidegauge.errors import CorruptSourceError, UnsupportedFormatError
 from tidegauge.functions.columns import named
 from tidegauge.functions.csv_text import DECIMAL_NUMBER, cell_value
 from tidegauge.operators.quality import require_columns, table_metadata
+from tidegauge.sources.csv_files import data_rows, describe_files, overall_flaw, read_records
+from tidegauge.workspace import materialize
 
 FORMATS = {".csv": "csv", ".parquet": "parquet", ".pq": "parquet"}
-CSV_OPTIONS = {"header": True, "escape": '"'}
-DECLARED_CSV_OPTIONS = {**CSV_OPTIONS, "mode": "FAILFAST", "enforceSchema": False}
+DECLARED_CSV_OPTIONS = {"header": True, "escape": '"', "mode": "FAILFAST", "enforceSchema": False}
 # A CSV column gets the first of these types whose pattern all its values match, and is text otherwise.
 CSV_TYPES = {"bigint": r"\A *[+-]?\d{1,18} *\z", "double": DECIMAL_NUMBER, "boolean": r"\A(?i:true|false)\z"}
 
@@ -58,29 +59,20 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV data as text, with null for absent cells and missing tokens. An overlong row is an error.
+    """Read CSV data as text, with null for absent cells and missing tokens. It is parsed only once.
 
-    Files are split between tasks unless they have quoted line breaks, which a split could fall into.
+    An unclosed quote, an overlong row, or differing headers within a folder are a ``CorruptSourceError``. A column
+    without a name, or with an earlier one's, gets its position appended.
     """
-    odd_quotes = F.expr("""(length(value) - length(replace(value, '"'))) % 2 = 1""")
-    options = {**CSV_OPTIONS, "multiLine": not spark.read.text(str(path)).where(odd_quotes).isEmpty()}
-    header = spark.read.csv(str(path), **options).schema.fields
-    if not header:
-        raise CorruptSourceError(f"{path} has no header")
-    schema = StructType([*header, StructField("_overflow", StringType())])
-    _require_one_layout(spark.read.csv(str(path), schema, **options | {"header": False}), path)
-    cells = spark.read.csv(str(path), schema, **options)
-    return cells.select(*(cell_value(named(field.name)).alias(field.name) for field in header))
-
-
-def _require_one_layout(lines: DataFrame, path: str) -> None:
-    """Spark would drop the excess of a long row, and read every file by the positions of the first one's header."""
-    fields = lines.selectExpr("array(*) AS fields", "_overflow", "_metadata.file_path")
-    is_header = F.col("fields") == F.lit(fields.first().fields)
-    by_file = fields.groupBy("file_path").agg(F.bool_or(is_header).alias("fits"), F.count("_overflow").alias("long"))
-    if flawed := by_file.where("NOT fits OR long > 0").first():
-        flaw = "a row that is longer than its header" if flawed.fits else f"another header than the rest of {path}"
-        raise CorruptSourceError(f"{flawed.file_path} has {flaw}")
+    records = read_records(spark, [storage.literal(path)])
+    files = materialize(describe_files(records))
+    flaw, header = files.agg(overall_flaw(), F.first("header")).first()
+    if flaw:
+        raise CorruptSourceError(f"Cannot read {path}: {flaw}")
+    folded = [name.lower() for name in header]
+    names = [name if name and folded.index(name.lower()) == at else f"{name}_{at}" for at, name in enumerate(header)]
+    cells = (cell_value(F.get("fields", at)).alias(name) for at, name in enumerate(names))
+    return data_rows(records, files).select(*cells)
 
 
 def _infer_types(values: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,3 +47,13 @@ def materialize(df: DataFrame) -> DataFrame:
     df.write.parquet(path)
     storage.discard_at_exit(spark, path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows while several tables are written from them, so that they are computed once."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
