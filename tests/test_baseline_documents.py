@@ -6,12 +6,11 @@ from tests import brute_force
 from tests.odd_tables import BASELINE_TEXT, write_part
 from tests.support import assert_same_rows, rows_of, stored_rows
 from tidegauge.errors import CorruptSourceError
-from tidegauge.operators import profiling
 from tidegauge.operators.baseline import Baseline
 from tidegauge.operators.detection import DriftDetector
-from tidegauge.operators.profiling import infer_features, profile_table
+from tidegauge.operators.profiling import as_baseline_rows, baseline_rows, infer_features
 from tidegauge.plans.monitoring import detect_drift
-from tidegauge.queries import loading
+from tidegauge.queries import loading, preparation, profiles
 from tidegauge.settings import FeatureSpec, Settings
 from tidegauge.sources.baselines import read_baseline, write_baseline
 
@@ -29,7 +28,7 @@ def test_archived_documents_read_as_the_json_module_reads_them(spark, tables):
 def test_a_saved_baseline_reads_back_exactly_and_is_replaced_by_the_next(spark, tmp_path):
     rows = [("é\"\n", 0.1, True, None), ("", 1 / 3, False, None), (None, float("nan"), None, None)]
     df = spark.createDataFrame(rows, "`a.b` string, x double, flag boolean, empty double")
-    profile, path = profile_table(df, infer_features(df)), tmp_path / "new" / "folder" / "baseline.json"
+    profile, path = baseline_rows(df, infer_features(df)), tmp_path / "new" / "folder" / "baseline.json"
 
     write_baseline(profile, path)
     document = json.loads(path.read_text(encoding="utf-8"))
@@ -37,23 +36,30 @@ def test_a_saved_baseline_reads_back_exactly_and_is_replaced_by_the_next(spark,
     assert list(document["features"]) == ["a.b", "x", "flag"]
     assert set(document["features"]["a.b"]) == {"type", "frequencies", "unique_categories", "missing_count"}
     assert set(document["features"]["x"]) == {"type", *brute_force.DOCUMENT_KEYS.values()} - {"frequencies"}
-    assert rows_of(read_baseline(spark, path)) == rows_of(profile.orderBy("feature_order"))
+    assert document["features"]["a.b"]["frequencies"] == {"": 0.5, 'é"\n': 0.5}
+    saved = as_baseline_rows(read_baseline(spark, path))
+    assert rows_of(saved) == rows_of(profile.orderBy("feature_order", "category"))
 
     write_baseline(profile.where("feature = 'x'"), path)
     assert [row.feature for row in read_baseline(spark, path).collect()] == ["x"]
     assert [file.name for file in path.parent.iterdir()] == ["baseline.json"]
 
 
-def test_a_feature_with_too_many_categories_for_a_document_is_saved_whole_as_a_table(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(profiling, "MAX_CATEGORIES_PER_ROW", 100)
-    names = spark.range(1000).selectExpr("string(id) AS name")
-    profile = profile_table(names, infer_features(names))
-    with pytest.raises(ValueError, match="as a table"):
-        write_baseline(profile, tmp_path / "baseline.json")
+@pytest.mark.slow
+def test_a_feature_with_very_many_categories_has_one_row(spark, tmp_path):
+    names = spark.range(600_000).selectExpr("string(id) AS gender")
+    for table in ("loan_applications", "credit_applications"):
+        names.write.parquet(str(tmp_path / f"{table}.parquet"))
+    assert [row.unique_categories for row in profiles.wide_table(spark, tmp_path).collect()] == [600_000]
+    assert profiles.log_baseline(spark, tmp_path).selectExpr("size(frequencies)").collect() == [(600_000,)]
+    assert preparation.fitted_statistics(spark, tmp_path).selectExpr("size(categories)").collect() == [(600_000,)]
 
-    write_baseline(profile, tmp_path / "baseline")
+
+def test_a_baseline_table_keeps_a_row_per_category(spark, tmp_path):
+    names = spark.range(1000).selectExpr("string(id) AS name")
+    write_baseline(baseline_rows(names, infer_features(names)), tmp_path / "baseline")
     saved = read_baseline(spark, tmp_path / "baseline")
-    assert [row.num_samples for row in saved.collect()] == [1000] * 10
+    assert [(row.num_samples, row.share) for row in saved.collect()] == [(1000, 0.001)] * 1000
     (score,) = DriftDetector(Baseline.by_type(saved), categorical=["name"]).scores(names).collect()
     assert (score.psi, score.dof, score.is_drifted) == (0, 999, False)
 
@@ -61,11 +67,11 @@ def test_a_feature_with_too_many_categories_for_a_document_is_saved_whole_as_a_t
 def test_baselines_per_model_are_saved_as_a_table_and_each_judges_its_own_rows(spark, tmp_path):
     rows = spark.range(2000).selectExpr("id % 2 AS model_id", "id + 9000 * model_id AS x", "string(model_id) AS kind")
     rows.write.parquet(str(tmp_path / "rows"))
-    profiles = profile_table(rows, infer_features(rows, ["model_id"]), ["model_id"])
+    by_model = baseline_rows(rows, infer_features(rows, ["model_id"]), ["model_id"])
     with pytest.raises(ValueError, match="as a table"):
-        write_baseline(profiles, tmp_path / "baselines.json")
+        write_baseline(by_model, tmp_path / "baselines.json")
 
-    write_baseline(profiles, tmp_path / "baselines")
+    write_baseline(by_model, tmp_path / "baselines")
     incidents = detect_drift(spark, tmp_path / "rows", tmp_path / "baselines", tmp_path, Settings(FeatureSpec()))
     assert [(len(row.drift_scores), row.has_drift) for row in incidents.collect()] == [(2, False)] * 2
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.support import by_key
 from tidegauge.errors import CorruptSourceError, EmptyInputError, LabelError, SchemaError
-from tidegauge.operators.classifier import Classifier, ModelBundle, stopping_point
+from tidegauge.operators.classifier import Classifier, ModelBundle, _examples, stopping_point
+from tidegauge.operators.preprocessing import Preprocessor
 from tidegauge.plans import lifecycle
 from tidegauge.plans.evaluation import evaluate_model
 from tidegauge.plans.ingest import split_path
@@ -64,6 +65,15 @@ def test_the_model_does_not_depend_on_the_layout_of_its_rows(spark):
     assert first.collect() == second.collect()
 
 
+def test_a_forest_learns_the_rates_of_repeated_rows_whose_copies_are_spread_over_tasks(spark):
+    rows = spark.range(100_000).selectExpr("id % 2 AS x", "int(id div 2 % 10 < IF(id % 2 = 0, 3, 9)) AS y")
+    forest = Classifier.fit(rows, "y", ModelSettings("random_forest", n_estimators=30, max_depth=1))
+    rates = dict(forest.score(spark.range(2).toDF("x")).select("x", "probability").collect())
+    assert rates == pytest.approx({0: 0.3, 1: 0.9}, abs=0.02)
+    per_task = [row[1] for row in _examples(rows, ["x"], (), "y").groupBy(F.spark_partition_id()).count().collect()]
+    assert len(per_task) == min(10, spark.sparkContext.defaultParallelism) and max(per_task) - min(per_task) <= 4
+
+
 @pytest.mark.parametrize(
     ("losses", "expected"),
     [([3, 2, 1], (3, 3)), ([1, 1, 1, 0], (1, 3)), ([3, 4, 2, 2, 2, 1], (3, 5)), ([2, 1, 3], (2, 3))],
@@ -168,8 +178,8 @@ def test_evaluation_refuses_missing_inputs_and_unrecognised_labels(spark, built,
 
 
 def test_data_that_was_encoded_with_other_categories_is_refused(spark, built):
-    test = spark.read.parquet(split_path(built[1], "test"))
-    other = test.withMetadata("one_hot", {"entry_names": ["kind_x", "kind_y"]})
+    renamed = applicants(spark, 0, 100).replace({"a": "x", "A": "y"}, subset="kind")
+    other = Preprocessor.fit(renamed, SPEC).transform(renamed)
     with pytest.raises(SchemaError, match="other categories"):
         load_classifier(spark, built[1]).score(other)
 

@@ -6,13 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
+from tidegauge.operators import detection
 from tidegauge.operators.baseline import Baseline
 from tidegauge.operators.categorical_drift import CategoricalCheck
 from tidegauge.operators.numeric_drift import NumericCheck
 from tidegauge.operators.outcomes import with_labels
 from tidegauge.operators.reshape import numeric_values
 from tidegauge.queries import drift, evaluation, incidents, loading, profiles
+from tidegauge.queries.catalog import requests
 from tidegauge.settings import FeatureSpec
+from tidegauge.workspace import materialize
 
 
 def executed_plan(df):
@@ -45,6 +48,14 @@ def test_scans_read_only_the_needed_columns_once(spark, small_tables, configure)
     assert columns == "home_ownership:string,employer_name:string,loan_intent:string,loan_grade:string"
 
 
+def test_incidents_scan_the_rows_once_per_kind_of_count(spark, small_tables, configure, monkeypatch):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    plans = []
+    monkeypatch.setattr(detection, "materialize", lambda df: plans.append(executed_plan(df)) or materialize(df))
+    plans.append(executed_plan(drift.batch_detector(spark, small_tables).incidents(requests(spark, small_tables))))
+    assert [len(re.findall("FileScan.*inference_requests", plan)) for plan in plans] == [3, 0]
+
+
 def test_a_very_wide_table_is_unpivoted_whole(spark):
     names = [f"x{i}" for i in range(200)]
     wide = spark.range(1).selectExpr(*(f"{i} AS {name}" for i, name in enumerate(names)))

@@ -5,10 +5,12 @@ import pytest
 from tests.support import rows_of
 from tidegauge.errors import CorruptSourceError, SchemaError
 from tidegauge.operators import joins, preprocessing
-from tidegauge.operators.preprocessing import NumericFit, Preprocessor
-from tidegauge.operators.reshape import feature_names
-from tidegauge.settings import FeatureSpec
-from tidegauge.sources.artifacts import load_preprocessor, save_preprocessor
+from tidegauge.operators.classifier import Classifier
+from tidegauge.operators.preprocessing import NumericFit, Preprocessor, with_dense_encoding
+from tidegauge.plans.ingest import ingest
+from tidegauge.plans.scoring import score_table
+from tidegauge.settings import FeatureSpec, ModelSettings, Settings
+from tidegauge.sources.artifacts import load_preprocessor, save_classifier, save_preprocessor
 
 SPEC = FeatureSpec(numeric=["a.b", "constant", "empty", "absent"], categorical=["kind `x`"])
 SCHEMA = "id int, `a.b` double, constant double, empty double, `kind ``x``` string"
@@ -51,8 +53,11 @@ def test_new_rows_are_prepared_alike_however_categories_are_looked_up(
     assert (loaded.vocabulary is None) == (inline == 256)
     assert loaded.describe(spark).where("fill_text = 'B'").first().categories == ["", "B", "b"]
 
-    prepared = loaded.transform(new_rows, ["id"]).orderBy("id")
-    assert feature_names(prepared) == ["id", "a.b", "constant", "kind `x`_", "kind `x`_B", "kind `x`_b"]
+    names = spark.read.parquet(str(tmp_path / "vocabulary")).select("index", "column_name")
+    assert dict(names.collect()) == {0: "kind `x`_", 1: "kind `x`_B", 2: "kind `x`_b"}
+
+    prepared = with_dense_encoding(loaded.transform(new_rows, ["id"])).orderBy("id")
+    assert prepared.columns == ["id", "a.b", "constant", "one_hot"]
     assert [tuple(row) for row in prepared.collect()] == [
         (6, pytest.approx((3 - 4) / math.sqrt(10)), 1, [0, 1, 0]),
         (7, pytest.approx(math.sqrt(10)), 0, [0, 0, 0]),
@@ -63,12 +68,19 @@ def test_new_rows_are_prepared_alike_however_categories_are_looked_up(
     ]
 
 
-def test_a_dense_encoding_of_too_many_categories_is_refused(train, monkeypatch):
-    monkeypatch.setattr(preprocessing, "MAX_DENSE_WIDTH", 2)
-    fitted = Preprocessor.fit(train, SPEC)
-    with pytest.raises(ValueError, match="encode_sparse"):
-        fitted.transform(train)
-    assert fitted.encode_sparse(train).count() == 5
+@pytest.mark.slow
+def test_over_a_hundred_thousand_categories_are_ingested_named_and_scored(spark, tmp_path):
+    rows = spark.range(150_000).selectExpr("id", "string(id) AS employer", "string(id % 2) AS kind", "id % 2 AS y")
+    rows.write.parquet(str(tmp_path / "raw"))
+    spec = FeatureSpec(categorical=["employer", "kind"], target="y", id_column="id", unique_ids=True)
+    saved = ingest(spark, tmp_path / "raw", tmp_path, Settings(spec))
+    names = spark.read.parquet(str(tmp_path / "vocabulary"))
+    assert tuple(names.selectExpr("count(DISTINCT index)", "max_by(column_name, index)").first()) == (105_002, "kind_1")
+
+    stump = ModelSettings("gradient_boosting", n_estimators=1, max_depth=1)
+    save_classifier(spark, Classifier.fit(saved.where("id < 60"), "y", stump, exclude=["id", "split"]), tmp_path)
+    scores = score_table(spark, tmp_path / "raw", tmp_path, tmp_path, ["id"])
+    assert scores.where("predicted = id % 2").count() == 150_000
 
 
 def test_hundreds_of_features_are_filled(spark):

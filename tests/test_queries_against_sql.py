@@ -46,6 +46,7 @@ STATED_IN_FULL = {
     drift.bin_counts: drift_sql.BIN_COUNTS,
     drift.numeric_psi: drift_sql.NUMERIC_PSI,
     drift.categorical_psi: drift_sql.CATEGORICAL_PSI,
+    drift.psi_by_settings: drift_sql.PSI_BY_SETTINGS,
     drift.skipped_features: drift_sql.SKIPPED_FEATURES,
     drift.unseen_categories: drift_sql.UNSEEN_CATEGORIES,
     drift.empirical_psi: drift_sql.EMPIRICAL_PSI,

@@ -71,8 +71,14 @@ def test_unusable_inputs_are_refused(spark, tmp_path):
         split_and_save(spark, tmp_path / "empty.parquet", tmp_path / "out", LOAN_SETTINGS)
     with pytest.raises(ValueError, match="not unique"):
         assign_splits(spark.range(50).selectExpr("1 AS id"), unique_key=["id"])
-    with pytest.raises(ValueError, match="class label"):
-        assign_splits(spark.range(500), stratum=F.col("id"), unique_key=["id"])
+
+
+def test_very_many_strata_are_split_as_counting_would_split_them(spark, monkeypatch):
+    df = spark.range(3000).withColumn("label", F.expr("nullif(int(sqrt(id * 4)), 50)"))
+    ranked = assign_splits(df, stratum=F.col("label"), unique_key=["id"])
+    assert_exact_and_stratified(rows_of(ranked))
+    monkeypatch.setattr(splitting, "COUNTED_STRATA", 200)
+    assert sorted(ranked.collect()) == assign_splits(df, stratum=F.col("label"), unique_key=["id"]).collect()
 
 
 @pytest.mark.parametrize("shares", [(-0.1, 0.1), (1, 0), (0.1, 1.5), (0.5, 0.5), (float("nan"), 0.1)])
@@ -152,7 +158,8 @@ def test_ingest_sets_unlabelled_rows_aside_and_saves_its_preprocessor(spark, odd
     set_aside = spark.read.parquet(str(tmp_path / "unlabelled"))
     assert {row.loan_status for row in set_aside.collect()} == {"y", "", None, "Approved"}
     assert saved.count() + set_aside.count() == 240
-    assert ("gender_a|b", "gender") in load_preprocessor(spark, tmp_path).encoded_columns()
+    columns = load_preprocessor(spark, tmp_path).encoded_columns(spark)
+    assert ("gender_a|b", "gender") in columns.select("column_name", "feature").collect()
 
 
 @pytest.mark.parametrize(

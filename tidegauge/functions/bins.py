@@ -1,4 +1,4 @@
-"""The grids that a numeric baseline is compared on: ten histogram bins and a sample of quantiles."""
+"""The grids that a numeric baseline is compared on: histogram bins and a sample of quantiles."""
 
 from __future__ import annotations
 
@@ -13,34 +13,54 @@ INTERPOLATED_POINTS = 100
 
 
 def has_deciles() -> Column:
-    """Whether a baseline row has a complete list of ``deciles``."""
-    return F.expr(f"array_size(deciles) <=> {BINS + 1}")
+    """Whether a baseline row lists ``deciles``, however many."""
+    return F.expr("zeroifnull(array_size(deciles)) > 0")
 
 
-def has_open_range() -> Column:
+def listed_edges(bins: int = BINS) -> Column:
+    """The edges that a baseline row gives for a number of bins, or null if it gives none.
+
+    These are its ``deciles``, whatever their number. Other than ten bins are cut from its ``quantiles_100`` if it has
+    them, by linear interpolation where an edge falls between two.
+    """
+    deciles = F.when(has_deciles(), F.col("deciles"))
+    if bins == BINS:
+        return deciles
+    lower, upper = (f"get(quantiles_100, int(rank div {bins}) + {step})" for step in (0, 1))
+    edge = f"IF(rank % {bins} = 0, {lower}, {lower} + ({upper} - {lower}) * (rank % {bins}) / {bins})"
+    ranks = f"array_distinct(transform(sequence(0, {bins}), i -> i * (array_size(quantiles_100) - 1)))"
+    return F.when(F.array_size("quantiles_100") > 0, F.expr(f"transform({ranks}, rank -> {edge})")).otherwise(deciles)
+
+
+def bin_count(bins: int = BINS) -> Column:
+    """The number of bins that a baseline row ends up with."""
+    return F.coalesce(F.array_size(listed_edges(bins)) - 1, F.lit(bins))
+
+
+def has_open_range(bins: int = BINS) -> Column:
     """Whether a baseline row leaves an end of its bins to the batch's own minimum or maximum."""
-    return ~has_deciles() & F.expr("min_value IS NULL OR max_value IS NULL")
+    return listed_edges(bins).isNull() & F.expr("min_value IS NULL OR max_value IS NULL")
 
 
-def bin_edges() -> Column:
-    """A baseline row's eleven rising bin edges: its ``deciles``, else equal steps from ``min_value`` to ``max_value``.
+def bin_edges(bins: int = BINS) -> Column:
+    """A baseline row's rising bin edges: its ``listed_edges``, else equal steps from ``min_value`` to ``max_value``.
 
     Tied edges are repaired from left to right, so each repair builds on the one before it.
     """
     equal_width = F.expr(f"""
-        array_append(transform(sequence(0, {BINS - 1}), i -> min_value + i * ((max_value - min_value) / {BINS})),
+        array_append(transform(sequence(0, {bins - 1}), i -> min_value + i * ((max_value - min_value) / {bins})),
                      max_value)""")
 
     def append_rising(kept: Column, edge: Column) -> Column:
         previous = F.try_element_at(kept, F.lit(-1))
         return F.array_append(kept, F.when(edge <= previous, previous + EDGE_STEP).otherwise(edge))
 
-    raw = F.when(has_deciles(), F.col("deciles")).otherwise(equal_width)
+    raw = F.coalesce(listed_edges(bins), equal_width)
     return F.aggregate(raw, F.expr("CAST(array() AS ARRAY<DOUBLE>)"), append_rising)
 
 
-def bin_number(value: str, edges: str) -> Column:
-    """The bin of a value from 1 to 10, with 0 below the first edge, 11 above the last, and null for null.
+def bin_number(value: str, edges: str, most_bins: int = BINS) -> Column:
+    """The bin of a value from 1, with 0 below the first edge, one more than the bins above the last, and null for null.
 
     Bins include their lower edge and the last one also its upper. The comparisons are nested as a binary search.
     """
@@ -49,10 +69,12 @@ def bin_number(value: str, edges: str) -> Column:
         if first == last:
             return str(first)
         middle = (first + last) // 2
-        below = f"{value} {'<=' if middle == BINS else '<'} get({edges}, {middle})"
-        return f"IF({below}, {search(first, middle)}, {search(middle + 1, last)})"
+        return f"IF({value} >= get({edges}, {middle}), {search(middle + 1, last)}, {search(first, middle)})"
 
-    return F.expr(f"IF({value} IS NULL, NULL, {search(0, BINS + 1)})")
+    last_bin = f"array_size({edges}) - 1"
+    return F.expr(f"""
+        CASE WHEN {value} = get({edges}, {last_bin}) THEN {last_bin}
+             WHEN {value} IS NOT NULL THEN {search(0, most_bins + 1)} END""")
 
 
 def quantile_sample() -> Column:

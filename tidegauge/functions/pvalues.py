@@ -5,6 +5,7 @@ They are evaluated once per tested group and feature, after Spark has reduced th
 
 import math
 import sys
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -92,14 +93,20 @@ def chi_square_tail(statistic: float, dof: int) -> float:
     return min(1.0, series + (math.erfc(math.sqrt(half)) if dof % 2 else 0.0))
 
 
+def _once_per_distinct(tail: Callable[..., float], *columns: pd.Series) -> pd.Series:
+    rows = list(zip(*(column.tolist() for column in columns), strict=True))
+    tails = {row: tail(*row) for row in set(rows)}
+    return pd.Series([tails[row] for row in rows], dtype="float64")
+
+
 @F.pandas_udf(DoubleType())
 def _ks_tails(gaps: pd.Series, first_sizes: pd.Series, second_sizes: pd.Series) -> pd.Series:
-    return pd.Series(map(ks_tail, gaps.tolist(), first_sizes.tolist(), second_sizes.tolist()), dtype="float64")
+    return _once_per_distinct(ks_tail, gaps, first_sizes, second_sizes)
 
 
 @F.pandas_udf(DoubleType())
 def _chi_square_tails(statistics: pd.Series, dofs: pd.Series) -> pd.Series:
-    return pd.Series(map(chi_square_tail, statistics.tolist(), dofs.tolist()), dtype="float64")
+    return _once_per_distinct(chi_square_tail, statistics, dofs)
 
 
 def ks_p_value(gap: Column | str, first_size: Column | str, second_size: Column | str) -> Column:

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 # Added to both shares inside the logarithm, so that empty buckets have a finite term.
 SMOOTHING = 1e-4
-# The share expected of a category that the baseline does not list.
+# The share that the chi-square test expects of a category that the baseline does not list.
 UNSEEN_SHARE = 1e-4
 
 
-def psi_term(actual: Column, expected: Column) -> Column:
+def psi_term(actual: Column, expected: Column, smoothing: float = SMOOTHING) -> Column:
     """One bucket's contribution, which is never negative."""
-    return (actual - expected) * F.log((actual + SMOOTHING) / (expected + SMOOTHING))
+    return (actual - expected) * F.log((actual + smoothing) / (expected + smoothing))
 
 
 def array_total(values: Column) -> Column:
@@ -21,9 +21,9 @@ def array_total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
-def psi(counts: Column, expected_shares: Column, n: Column) -> Column:
+def psi(counts: Column, expected_shares: Column, n: Column, smoothing: float = SMOOTHING) -> Column:
     """The index of a histogram; 0 when ``n`` is 0. Values outside every bucket count only in ``n``."""
-    terms = F.zip_with(counts, expected_shares, lambda count, expected: psi_term(count / n, expected))
+    terms = F.zip_with(counts, expected_shares, lambda count, expected: psi_term(count / n, expected, smoothing))
     return F.when(n > 0, array_total(terms)).otherwise(0.0)
 
 

@@ -7,17 +7,16 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from tidegauge.functions.bins import bin_edges, has_deciles, has_open_range, quantile_sample
 from tidegauge.functions.columns import CATEGORICAL, NUMERICAL, number
 from tidegauge.operators.joins import lookup
-from tidegauge.operators.profiling import profile_table
+from tidegauge.operators.profiling import as_baseline_rows, baseline_rows
 from tidegauge.settings import FeatureSpec
 from tidegauge.workspace import materialize
 
 STATISTICS = ("mean_value", "min_value", "p25", "p50", "p75", "max_value")
-BASELINE_COLUMNS = ("feature", "feature_order", "feature_type", *STATISTICS, "deciles", "quantiles_100", "frequencies")
+BASELINE_COLUMNS = ("feature", "feature_order", "feature_type", *STATISTICS, "deciles", "quantiles_100")
 
 
 @dataclass(frozen=True)
@@ -41,19 +40,18 @@ class Baseline:
     @classmethod
     def by_distribution(cls, profile: DataFrame, keys: Sequence[str] = ()) -> Baseline:
         """Take only features with deciles or frequencies, whose buckets are the same for every window or segment."""
-        return cls._select(profile, keys, has_deciles(), F.col("frequencies").isNotNull())
+        listed = F.col("frequencies" if "frequencies" in profile.columns else "share")
+        return cls._select(profile, keys, has_deciles(), listed.isNotNull())
 
     @classmethod
     def fit(cls, df: DataFrame, spec: FeatureSpec, keys: Sequence[str] = ()) -> Baseline:
         """Profile a table, or each of its groups, now and keep the result for comparisons."""
-        return cls.by_type(materialize(profile_table(df, spec, keys)), keys)
+        return cls.by_type(materialize(baseline_rows(df, spec, keys)), keys)
 
     @classmethod
     def _select(cls, profile: DataFrame, keys: Sequence[str], numeric: Column, categorical: Column) -> Baseline:
-        unpack = F.inline_outer if isinstance(profile.schema["frequencies"].dataType, ArrayType) else F.explode_outer
-        shares = profile.where(categorical).select(
-            *keys, "feature", "feature_order", unpack("frequencies").alias("category", "share")
-        )
+        shares = as_baseline_rows(profile.where(categorical))
+        shares = shares.select(*keys, "feature", "feature_order", "category", "share")
         return cls(_statistics(profile.where(numeric), keys), shares, tuple(keys))
 
     @property

@@ -15,6 +15,7 @@ from tidegauge.operators.joins import lookup
 from tidegauge.operators.profiling import category_counts
 from tidegauge.operators.quality import present_by_feature
 from tidegauge.operators.reshape import category_values
+from tidegauge.settings import DriftSettings
 
 # Fewer values than this are not tested.
 MIN_CHI_SQUARE_VALUES = 5
@@ -28,12 +29,18 @@ class CategoricalCheck:
     """
 
     def __init__(
-        self, baseline: Baseline, features: Sequence[str], keys: Sequence[str], chi_square_test: bool = True
+        self,
+        baseline: Baseline,
+        features: Sequence[str],
+        keys: Sequence[str],
+        chi_square_test: bool = True,
+        settings: DriftSettings = DriftSettings(),
     ) -> None:
         self.baseline = baseline
         self.features = list(features)
         self.keys = list(keys)
         self.chi_square_test = chi_square_test
+        self.smoothing = settings.smoothing
         self._group = [*keys, "feature"]
 
     def count(self, df: DataFrame) -> DataFrame:
@@ -50,12 +57,14 @@ class CategoricalCheck:
         The categories that a group lacks are never listed against it. Their part of each sum is the baseline's
         total less the part of the categories that the group has.
         """
-        listed = self.baseline.shares.groupBy(*self.baseline.feature_key, "feature_order").agg(*_coverage("listed"))
+        by_feature = self.baseline.shares.groupBy(*self.baseline.feature_key, "feature_order")
+        listed = by_feature.agg(*_coverage("listed", self.smoothing))
         joined = lookup(self._observed(cells), listed, self.baseline.feature_key, "inner")
         return joined.select(
             *self._group,
             "feature_order",
             "n",
+            F.expr("int(IF(n > 0, listed_categories + unseen_categories, 0)) AS buckets"),
             F.expr(f"IF(n > 0, observed_psi + {_lacking('empty_psi')}, 0D) AS psi"),
             *(_chi_square() if self.chi_square_test else []),
             F.expr("top.category AS top_category"),
@@ -77,20 +86,21 @@ class CategoricalCheck:
             .agg(F.count("category").alias("alike"), F.min("category").alias("category"))
             .withColumn("size", F.sum(F.expr("each * alike")).over(Window.partitionBy(*self._group)))
         )
-        term = psi_term(F.try_divide("each", "size"), F.coalesce("share", F.lit(UNSEEN_SHARE)))
+        term = psi_term(F.try_divide("each", "size"), F.coalesce("share", F.lit(self.smoothing)), self.smoothing)
         return alike.groupBy(*self._group).agg(
             F.max("size").alias("n"),
             F.sum(F.col("alike") * term).alias("observed_psi"),
-            *_coverage("met", weight="alike"),
+            *_coverage("met", self.smoothing, weight="alike"),
+            F.expr("sum(IF(share IS NULL, alike, 0)) AS unseen_categories"),
             F.expr("sum(IF(share IS NULL, each * alike, 0)) AS unseen"),
             F.expr("collect_list(struct(each, alike, share)) FILTER (WHERE share IS NOT NULL) AS buckets"),
             F.expr("min(struct(-each AS rank, category, share)) FILTER (WHERE each > 0) AS top"),
         )
 
 
-def _coverage(prefix: str, weight: str = "1") -> list[Column]:
+def _coverage(prefix: str, smoothing: float, weight: str = "1") -> list[Column]:
     """Aggregates over baseline categories: their number, total share, and the index they would add if all empty."""
-    empty_term = psi_term(F.lit(0.0), F.col("share"))
+    empty_term = psi_term(F.lit(0.0), F.col("share"), smoothing)
     return [
         F.expr(f"sum(IF(share IS NULL, 0, {weight})) AS {prefix}_categories"),
         F.expr(f"zeroifnull(sum(share * {weight})) AS {prefix}_share"),

@@ -5,25 +5,28 @@ from __future__ import annotations
 import math
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import accumulate
 from typing import NamedTuple
 
+from py4j.protocol import Py4JError
 from pyspark.ml.classification import (
     GBTClassificationModel,
     GBTClassifier,
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from tidegauge.errors import EmptyInputError, SchemaError
 from tidegauge.functions.columns import is_numeric_type, named, number
 from tidegauge.functions.labels import decide
+from tidegauge.functions.one_hot import Block, blocks_of, is_encoded, width_of
 from tidegauge.operators.preprocessing import Preprocessor
 from tidegauge.operators.quality import labelled_rows, require_columns, resolve_column
-from tidegauge.operators.reshape import ENTRY_NAMES, feature_names
 from tidegauge.settings import BOOSTED_TREES, RANDOM_FOREST, FeatureSpec, ModelSettings
 from tidegauge.workspace import checkpoint
 
@@ -47,12 +50,13 @@ class BoostingStep(NamedTuple):
 
 @dataclass(frozen=True)
 class Classifier:
-    """A fitted model over the prepared columns ``inputs``, which unpack to ``feature_names``."""
+    """A fitted model over the prepared columns ``inputs``, which with their ``blocks`` make ``feature_names``."""
 
     model: GBTClassificationModel | RandomForestClassificationModel
     settings: ModelSettings
     target: str
     inputs: tuple[str, ...]
+    blocks: tuple[Block, ...]
     feature_names: tuple[str, ...]
     loss_curve: tuple[BoostingStep, ...] = ()
 
@@ -72,17 +76,19 @@ class Classifier:
         """
         target = resolve_column(train, target)
         inputs = _model_inputs(train, {target, *exclude})
-        names = tuple(feature_names(train.select(*map(named, inputs))))
-        examples = _examples(train, inputs, names, target)
+        blocks = _blocks(train, inputs)
+        examples = _examples(train, inputs, blocks, target)
         model, curve = _estimator(settings).fit(examples), ()
         stops_early = settings.model_type == BOOSTED_TREES and settings.patience
         if stops_early and validation is not None and not labelled_rows(validation, target).isEmpty():
-            model, curve = _stop_early(model, examples, _examples(validation, inputs, names, target), settings.patience)
-        return cls(model, settings, target, inputs, names, curve)
+            held_out = _examples(validation, inputs, blocks, target)
+            model, curve = _stop_early(model, examples, held_out, settings.patience)
+        return cls(model, settings, target, inputs, blocks, _feature_names(train, inputs), curve)
 
     def score(self, prepared: DataFrame) -> DataFrame:
         """Add the ``probability`` of class 1 and the decision ``predicted``. Works on streams too."""
-        vectors = prepared.withColumn("_features", array_to_vector(_values(prepared, self.inputs, self.feature_names)))
+        features = _vector(*_coordinates(prepared, self.inputs, self.blocks), len(self.feature_names))
+        vectors = prepared.withColumn("_features", features)
         return (
             self.model.transform(vectors)
             .select(*map(named, prepared.columns), vector_to_array("_probabilities")[1].alias("probability"))
@@ -123,8 +129,9 @@ class ModelBundle:
 
     def column_weights(self) -> list[dict[str, str | float]]:
         """The ``importance`` of each prepared ``column_name``, and the ``source_feature`` that it was made from."""
-        columns = [(fit.feature, fit.feature) for fit in self.preprocessor.numeric]
-        columns += self.preprocessor.encoded_columns()
+        sources = [fit.feature for fit in self.preprocessor.numeric]
+        sources += [block.feature for block in self.classifier.blocks for _ in range(block.size)]
+        columns = zip(self.classifier.feature_names, sources, strict=True)
         return [
             {"column_name": name, "source_feature": source, "importance": importance}
             for (name, source), importance in zip(columns, self.classifier.importances(), strict=True)
@@ -143,53 +150,80 @@ def stopping_point(losses: Sequence[float], patience: int) -> tuple[int, int]:
 
 
 def _model_inputs(df: DataFrame, excluded: Collection[str | None]) -> tuple[str, ...]:
-    columns = [column for column in df.schema if column.name not in excluded and column.metadata.get(ENTRY_NAMES) != []]
+    columns = [column for column in df.schema if column.name not in excluded and width_of(column)]
     if not columns:
         raise SchemaError("The training data has no feature columns")
-    plain = [column for column in columns if ENTRY_NAMES not in column.metadata]
-    raw = [column.name for column in plain if not is_numeric_type(column.dataType)]
+    raw = [column.name for column in columns if not is_encoded(column) and not is_numeric_type(column.dataType)]
     if raw:
         raise SchemaError(f"The columns {raw} are not numeric; prepare the data first")
     return tuple(column.name for column in columns)
 
 
-def _values(df: DataFrame, inputs: Sequence[str], names: Sequence[str]) -> Column:
-    """All features of a row as one array. A gap left in prepared data counts as 0, the mean of a scaled column."""
-    selected = require_columns(df, inputs).select(*map(named, inputs))
-    if feature_names(selected) != list(names):
+def _blocks(df: DataFrame, inputs: Sequence[str]) -> tuple[Block, ...]:
+    return tuple(block for name in inputs for block in blocks_of(df.schema[name]))
+
+
+def _feature_names(train: DataFrame, inputs: Sequence[str]) -> tuple[str, ...]:
+    """A name for each of the model's features. A one-hot entry that no training row has goes by its index."""
+    names = []
+    for column in (train.schema[name] for name in inputs):
+        known = {0: column.name}
+        if is_encoded(column):
+            known = dict(train.select(F.inline(named(column.name))).distinct().collect())
+        names += [known.get(index, f"{column.name}_{index}") for index in range(width_of(column))]
+    return tuple(names)
+
+
+def _coordinates(df: DataFrame, inputs: Sequence[str], blocks: Sequence[Block]) -> tuple[Column, Column]:
+    """The indices and the values of a row's features. A gap in prepared data counts as 0, a scaled column's mean."""
+    if _blocks(require_columns(df, inputs), inputs) != tuple(blocks):
         raise SchemaError("The data was encoded with other categories than those that the model was trained on")
-    parts = []
-    for is_packed, columns in groupby(selected.schema, lambda column: ENTRY_NAMES in column.metadata):
-        if is_packed:
-            parts += [named(column.name) for column in columns]
+    columns, indices, values = [df.schema[name] for name in inputs], [], []
+    for column, start in zip(columns, accumulate(map(width_of, columns), initial=0), strict=False):
+        if is_encoded(column):
+            hot = (named(column.name)[at]["index"] + start for at in range(len(blocks_of(column))))
+            indices.append(F.array_compact(F.array(*hot)))
+            values.append(F.array_repeat(F.lit(1.0), F.size(indices[-1])))
         else:
-            parts.append(F.array(*(F.zeroifnull(number(column.name)) for column in columns)))
-    return F.concat(*parts)
+            indices.append(F.lit([start]))
+            values.append(F.array(F.zeroifnull(number(column.name))))
+    return F.concat(*indices), F.concat(*values)
+
+
+def _vector(indices: Column, values: Column, width: int) -> Column:
+    """A sparse MLlib vector. No function builds one, but the JSON reader does, without leaving the JVM."""
+    fields = F.lit(0).alias("type"), F.lit(width).alias("size"), indices.alias("indices"), values.alias("values")
+    document = F.to_json(F.struct(F.struct(*fields).alias("vector")))
+    return F.from_json(document, StructType([StructField("vector", VectorUDT())]))["vector"]
 
 
-def _examples(df: DataFrame, inputs: Sequence[str], names: Sequence[str], target: str) -> DataFrame:
-    """Labelled feature vectors, with identical rows folded into a weight.
+def _examples(df: DataFrame, inputs: Sequence[str], blocks: Sequence[Block], target: str) -> DataFrame:
+    """A labelled sparse vector for every row, repeated ones too, since MLlib draws its bootstrap samples row by row.
 
-    They are partitioned and ordered by content, so the seeded sampling inside MLlib sees the same rows whatever the
-    layout of the input, also after an executor is lost. Single precision hides the last bits, which scaling can move.
+    They are partitioned and ordered by content, so that seeded sampling sees the same rows whatever the layout of the
+    input, also after an executor is lost. Single precision hides the last bits, which scaling can move. Copies travel
+    as counts, and are dealt evenly over the tasks.
     """
-    labelled = labelled_rows(df, target).select(_values(df, inputs, names), named(target)).toDF("values", "label")
-    rows = labelled.count()
+    labelled = labelled_rows(df, target).select(*_coordinates(df, inputs, blocks), named(target))
+    rows, width = labelled.count(), sum(width_of(df.schema[name]) for name in inputs)
     if not rows:
         raise EmptyInputError("The training data has no labelled rows")
     cores = df.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(math.ceil(rows / MIN_ROWS_PER_TASK), cores), math.ceil(rows * len(names) / MAX_VALUES_PER_TASK))
-    content = F.xxhash64(F.col("values").cast("array<float>"))
+    tasks = max(min(math.ceil(rows / MIN_ROWS_PER_TASK), cores), math.ceil(rows * width / MAX_VALUES_PER_TASK))
+    content = F.xxhash64("indices", F.col("values").cast("array<float>"))
     return checkpoint(
-        labelled.groupBy("values", "label")
+        labelled.toDF("indices", "values", "label")
+        .groupBy("indices", "values", "label")
         .count()
-        .repartition(tasks, content)
-        .sortWithinPartitions(content, "values", "label")
+        .withColumn("share", F.expr(f"explode(sequence(0, least(count, {tasks}) - 1))"))
+        .repartitionById(tasks, ((F.pmod(content, F.lit(tasks)) + F.col("share")) % tasks).cast("int"))
+        .sortWithinPartitions(content, "indices", "values", "label")
         .select(
-            array_to_vector("values").alias("_features"),
+            _vector(F.col("indices"), F.col("values"), width).alias("_features"),
             F.col("label").cast("double").alias("_label", metadata=BINARY_LABEL),
-            F.col("count").cast("double").alias("_weight"),
+            F.expr(f"explode(sequence(share, count - 1, {tasks})) AS _copy"),
         )
+        .drop("_copy")
     )
 
 
@@ -197,7 +231,6 @@ def _estimator(settings: ModelSettings) -> GBTClassifier | RandomForestClassifie
     shared = {
         "featuresCol": "_features",
         "labelCol": "_label",
-        "weightCol": "_weight",
         "predictionCol": "",
         "maxDepth": settings.max_depth,
         "minInfoGain": MIN_GAIN,
@@ -225,6 +258,10 @@ def _stop_early(
     curve = tuple(BoostingStep(i + 1, train_losses[i], val_losses[i], i + 1 == best) for i in range(last))
 
     full, ensemble = model._java_obj, train.sparkSession._jvm.org.apache.spark.ml.classification.GBTClassificationModel
-    cut = ensemble(full.uid(), full.trees()[:best], full.treeWeights()[:best], model.numFeatures)
+    try:
+        cut = ensemble(full.uid(), full.trees()[:best], full.treeWeights()[:best], model.numFeatures)
+    except Py4JError as error:
+        version = train.sparkSession.version
+        raise RuntimeError(f"Spark {version} cannot cut an ensemble at its best tree; set patience to 0") from error
     kept = GBTClassificationModel(cut).setFeaturesCol("_features").setProbabilityCol("_probabilities")
     return kept.setRawPredictionCol("").setPredictionCol(""), curve

@@ -16,8 +16,9 @@ from tidegauge.operators.categorical_drift import MIN_CHI_SQUARE_VALUES, Categor
 from tidegauge.operators.numeric_drift import NumericCheck
 from tidegauge.operators.ordering import consecutive_runs
 from tidegauge.operators.quality import present_counts
-from tidegauge.operators.reshape import feature_names, stack
+from tidegauge.operators.reshape import has_feature, stack
 from tidegauge.settings import DriftSettings, FeatureSpec
+from tidegauge.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -72,14 +73,27 @@ class DriftDetector:
         self.features = list(dict.fromkeys([*numeric, *categorical]))
         self.settings = settings
         self.tests = tests
-        self.numeric = NumericCheck(baseline, numeric, keys, ks_test=tests)
-        self.categorical = CategoricalCheck(baseline, categorical, keys, chi_square_test=tests)
+        self.numeric = NumericCheck(baseline, numeric, keys, tests, settings)
+        self.categorical = CategoricalCheck(baseline, categorical, keys, tests, settings)
 
     def tally(self, df: DataFrame) -> Tally:
         """Reduce rows to counts. This is the only step whose work grows with the rows."""
         sizes = df.groupBy(*self.keys).agg(F.count("*").alias("n"))
         return Tally(self.numeric.count(df), self.categorical.count(df), sizes)
 
+    def stored_tally(self, df: DataFrame) -> Tally:
+        """A ``tally`` that is computed now, so that the rows are scanned once per kind of count however it is used."""
+        tally = self.tally(df)
+        if first := self.categorical.features[:1]:
+            tally = tally._replace(sizes=tally.sizes.limit(0))
+        parts = Tally.from_table(materialize(tally.as_table()))
+        stored = Tally(*(part.select(*map(named, like.columns)) for part, like in zip(parts, tally, strict=True)))
+        if not first:
+            return stored
+        # Every row has one category of each feature, null included.
+        sizes = stored.categorical.where(F.col("feature").isin(first)).groupBy(*self.keys)
+        return stored._replace(sizes=sizes.agg(F.expr("zeroifnull(sum(n)) AS n")))
+
     def merge(self, tally: Tally) -> Tally:
         """Add up counts that were taken separately, as if their rows had been tallied together."""
         sizes = tally.sizes.groupBy(*self.keys).agg(*sums("n"))
@@ -107,14 +121,15 @@ class DriftDetector:
         """
         return self.scores(self.merge(self.tally(df).transform(lambda part: into_windows(part, day, days))))
 
-    def incidents(self, data: DataFrame | Tally, raised_at: datetime | None = None) -> DataFrame:
+    def incidents(self, data: DataFrame | Tally, raised_at: datetime | None = None, source: str = "") -> DataFrame:
         """One record per group, drifted or not, with its features in baseline order.
 
-        The ``incident_id`` derives from the keys alone, so checking a batch again gives it the same id.
+        The ``incident_id`` derives from the keys and ``source`` alone, so checking a batch again gives it the same id.
+        Name the ``source`` where the keys do not tell one delivery from the next.
         """
         if not self.tests:
             raise ValueError("An incident records p-values, so its detector needs tests=True")
-        tally = data if isinstance(data, Tally) else self.tally(data)
+        tally = data if isinstance(data, Tally) else self.stored_tally(data)
         rounded = ", ".join(f"round({name}, {SCORE_DECIMALS}) AS {name}" for name in STORED_SCORES)
         entry = f"struct(feature, feature_type, {rounded}, is_drifted, {', '.join(EVIDENCE)})"
         entries = self.scores(tally).select(*self.keys, F.expr(f"struct(feature_order, {entry} AS score) AS entry"))
@@ -128,7 +143,7 @@ class DriftDetector:
             )
             .select(
                 *self.keys,
-                incident_id(self.keys, moment).alias("incident_id"),
+                incident_id(self.keys, source if source or self.keys else moment.isoformat()).alias("incident_id"),
                 F.lit(moment.isoformat()).cast("timestamp_ntz").alias("raised_at"),
                 "batch_sample_size",
                 F.expr("transform(filter(drift_scores, s -> s.is_drifted), s -> s.feature) AS drifted_features"),
@@ -138,10 +153,30 @@ class DriftDetector:
         )
 
 
-def incident_id(keys: Sequence[str], moment: datetime) -> Column:
-    """``inc_`` and a digest of the group's keys or, for a table checked as a whole, of the time of the check."""
-    identity = F.to_json(F.struct(*(named(key).cast("string").alias(key) for key in keys))) if keys else None
-    return F.concat(F.lit("inc_"), F.md5(F.lit(moment.isoformat()) if identity is None else identity))
+def incident_id(keys: Sequence[str], source: str) -> Column:
+    """``inc_`` and a digest of the group's keys and of the source."""
+    identity = [F.to_json(F.struct(*(named(key).cast("string").alias(key) for key in keys)))] if keys else []
+    return F.concat(F.lit("inc_"), F.md5(F.concat(*identity, F.lit(source))))
+
+
+def psi_under_settings(
+    df: DataFrame, baseline: Baseline, spec: FeatureSpec, keys: Sequence[str], candidates: Sequence[DriftSettings]
+) -> DataFrame:
+    """Every group's scores under each of several settings, with their ``num_bins`` and ``smoothing``.
+
+    Categories are counted once and numbers once per number of bins; all else is computed from those counts.
+    """
+    detectors = [DriftDetector(baseline, spec.numeric, spec.categorical, keys, each, False) for each in candidates]
+    by_bins = {detector.settings.num_bins: detector for detector in detectors}
+    cells = {bins: materialize(detector.numeric.count(df)) for bins, detector in by_bins.items()}
+    tally = detectors[0].tally(df)
+    tally = tally._replace(categorical=materialize(tally.categorical))
+    return stack(
+        detector.scores(tally._replace(numeric=cells[settings.num_bins])).withColumns(
+            {"num_bins": F.lit(settings.num_bins), "smoothing": F.lit(settings.smoothing)}
+        )
+        for detector, settings in zip(detectors, candidates, strict=True)
+    )
 
 
 def into_windows(df: DataFrame, day: str, days: int) -> DataFrame:
@@ -151,8 +186,8 @@ def into_windows(df: DataFrame, day: str, days: int) -> DataFrame:
 
 def warn_of_absent_features(df: DataFrame, baseline: Baseline) -> tuple[list[str], list[str]]:
     """Log the baseline features that ``df`` lacks, and return the numeric and the categorical ones that it has."""
-    available = set(feature_names(df))
     numeric, categorical = baseline.feature_names()
+    available = {name for name in (*numeric, *categorical) if has_feature(df, name)}
     if absent := sorted({*numeric, *categorical} - available):
         logger.warning("Baseline features that the data lacks are not checked: %s", ", ".join(absent))
     return [name for name in numeric if name in available], [name for name in categorical if name in available]

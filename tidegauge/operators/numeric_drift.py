@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidegauge.functions.bins import BINS, bin_edges, bin_number, has_open_range, quantile_sample
+from tidegauge.functions.bins import bin_count, bin_edges, bin_number, has_open_range, quantile_sample
 from tidegauge.functions.columns import sums
 from tidegauge.functions.pvalues import ks_p_value
 from tidegauge.functions.stability import histogram, psi
@@ -19,54 +19,83 @@ from tidegauge.operators.baseline import Baseline
 from tidegauge.operators.joins import broadcast_if_small, lookup
 from tidegauge.operators.ordering import whole_partition
 from tidegauge.operators.reshape import numeric_values
+from tidegauge.settings import DriftSettings
 
 # A cell holds the values with `below` baseline points under them and `up_to` at or under them, out of `points`.
 # Where the baseline leaves the range of the bins open, the cell keeps the value itself in place of its bin.
 CELL = {"bin_no": "int", "open_value": "double", "below": "int", "up_to": "int", "points": "int"}
+BINNED_CELL = ("own_min", "own_max", "bin_no", "below", "up_to", "points")
 
 
 class NumericCheck:
     """Compares each group of rows, as named by ``keys``, with its baseline.
 
     ``count`` reduces rows to cells, ``merge`` adds up cells that were counted separately, and ``histograms`` and
-    ``scores`` read the cells. Without ``ks_test`` there are at most thirteen cells per group and feature.
+    ``scores`` read the cells. Without ``ks_test`` a group's feature has three more cells than bins at most.
     """
 
-    def __init__(self, baseline: Baseline, features: Sequence[str], keys: Sequence[str], ks_test: bool = True) -> None:
+    def __init__(
+        self,
+        baseline: Baseline,
+        features: Sequence[str],
+        keys: Sequence[str],
+        ks_test: bool = True,
+        settings: DriftSettings = DriftSettings(),
+    ) -> None:
         self.keys = list(keys)
         self.ks_test = ks_test
+        self.settings = settings
         self._group = [*keys, "feature"]
         self._on = baseline.feature_key
 
-        grids = baseline.numeric.withColumn("is_open", has_open_range())
+        grids = baseline.numeric.withColumns(
+            {"is_open": has_open_range(settings.num_bins), "buckets": bin_count(settings.num_bins)}
+        )
         extent = grids.selectExpr(
             "count(*) AS rows",
             "greatest(max(array_size(coalesce(quantiles_100, deciles))), 101) AS points",
+            "greatest(max(buckets), 1) AS buckets",
             "collect_set(feature) AS listed",
             "collect_set(feature) FILTER (WHERE is_open) AS open",
         ).collect()[0]
         self._features = [name for name in features if name in extent.listed]
-        self._open_features = [name for name in features if name in extent.open]
+        self.open_features = [name for name in features if name in extent.open]
         self._max_points = extent.points
-        self._grids = broadcast_if_small(grids, extent.rows * 8 * (extent.points + 4 * BINS))
+        self._max_bins = extent.buckets
+        self._grids = broadcast_if_small(grids, extent.rows * 8 * (extent.points + 4 * extent.buckets))
 
     def count(self, df: DataFrame) -> DataFrame:
         """The number ``n`` and sum ``total`` of each group's values per cell; missing values have a cell too."""
         cells = self._count(df, self._features, is_open=False)
-        return cells.union(self._count(df, self._open_features, is_open=True)) if self._open_features else cells
+        return cells.union(self._count(df, self.open_features, is_open=True)) if self.open_features else cells
 
     def merge(self, cells: DataFrame) -> DataFrame:
         """Add up rows that describe the same cell."""
         return cells.groupBy(*self._group, "is_open", *CELL).agg(*sums("n", "total"))
 
+    def ranges(self, cells: DataFrame) -> DataFrame:
+        """The ``own_min`` and ``own_max`` of each group's features whose range the baseline leaves open."""
+        ends = F.min("open_value").alias("own_min"), F.max("open_value").alias("own_max")
+        return cells.where("is_open").groupBy(*self._group).agg(*ends)
+
+    def bin_open(self, cells: DataFrame, ranges: DataFrame) -> DataFrame:
+        """Add up open cells by ``BINNED_CELL``, over the bins of the given ranges."""
+        return (
+            lookup(cells.where("is_open"), self._with_edges(ranges), self._group)
+            .withColumn("bin_no", bin_number("open_value", "edges", self._max_bins))
+            .groupBy(*self._group, *BINNED_CELL)
+            .agg(*sums("n", "total"))
+        )
+
     def histograms(self, cells: DataFrame) -> DataFrame:
-        """Twelve rows per group and feature with a value: the ten bins, and the values outside at either end."""
+        """For each group and feature with a value, a row per bin and one for the values outside at either end."""
         counted = self._binned(cells).where("bin_no IS NOT NULL").groupBy(*self._group, "own_min", "own_max").agg(
-            histogram("bin_no", range(BINS + 2), "n").alias("counts")
+            histogram("bin_no", range(self._max_bins + 2), "n").alias("counts")
         )
         return (
             self._with_edges(counted)
             .select(*self._group, "edges", F.posexplode("counts").alias("bin_no", "n"))
+            .where("bin_no <= array_size(edges)")
             .select(
                 *self._group,
                 "bin_no",
@@ -77,12 +106,12 @@ class NumericCheck:
         )
 
     def scores(self, cells: DataFrame) -> DataFrame:
-        """Per group and feature: ``n``, ``psi``, the two means and, if tested, ``ks_stat`` and ``ks_p_value``."""
+        """Per group and feature: ``n``, ``buckets``, ``psi``, the two means and, if tested, the KS test."""
         binned = self._binned(cells).withColumn("present", F.expr("IF(bin_no IS NULL, 0, n)"))
         aggregates = [
             F.sum("present").alias("n"),
             *sums("total"),
-            histogram("bin_no", range(1, BINS + 1), "n").alias("counts"),
+            histogram("bin_no", range(1, self._max_bins + 1), "n").alias("counts"),
         ]
         tests: list[Column] = []
         if self.ks_test:
@@ -92,12 +121,14 @@ class NumericCheck:
                 F.expr("IF(least(n, points) < 2, 0D, gap / (n * points)) AS ks_stat"),
                 ks_p_value("gap", "points", "n").alias("ks_p_value"),
             ]
-        described = self._grids.select(*self._on, "feature_order", "mean_value")
+        described = self._grids.select(*self._on, "feature_order", "mean_value", "buckets")
+        counts, expected = F.expr("slice(counts, 1, buckets)"), F.expr("array_repeat(try_divide(1, buckets), buckets)")
         return binned.groupBy(*self._group).agg(*aggregates).join(described, self._on).select(
             *self._group,
             "feature_order",
             "n",
-            psi(F.col("counts"), F.array_repeat(F.lit(1 / BINS), BINS), F.col("n")).alias("psi"),
+            F.expr("IF(n > 0, buckets, 0) AS buckets"),
+            psi(counts, expected, F.col("n"), self.settings.smoothing).alias("psi"),
             *tests,
             F.try_divide("total", "n").alias("batch_mean"),
             F.col("mean_value").alias("baseline_mean"),
@@ -105,10 +136,10 @@ class NumericCheck:
 
     def _count(self, df: DataFrame, features: Sequence[str], is_open: bool) -> DataFrame:
         grids = self._grids.where(F.col("is_open") == is_open).select(
-            *self._on, bin_edges().alias("edges"), quantile_sample().alias("sample")
+            *self._on, bin_edges(self.settings.num_bins).alias("edges"), quantile_sample().alias("sample")
         )
         values = numeric_values(df, features, self.keys).join(grids, self._on)
-        place = {"open_value": F.col("value")} if is_open else {"bin_no": bin_number("value", "edges")}
+        place = {"open_value": F.col("value")} if is_open else {"bin_no": bin_number("value", "edges", self._max_bins)}
         if self.ks_test:
             values = _search_sample(values, self._max_points)
             place["below"] = F.expr("IF(get(sample, up_to - 1) = value, int(array_position(sample, value)) - 1, up_to)")
@@ -122,26 +153,15 @@ class NumericCheck:
 
     def _binned(self, cells: DataFrame) -> DataFrame:
         """Cells that all have their bin. Open ones get it from their group's own range, which is then added."""
-        columns = [*self._group, "own_min", "own_max", "bin_no", "below", "up_to", "points"]
         no_range = dict.fromkeys(("own_min", "own_max"), F.expr("double(NULL)"))
-        closed = cells.where("NOT is_open").withColumns(no_range).select(*columns, "n", "total")
-        if not self._open_features:
-            return closed
-        loose = cells.where("is_open")
-        ranges = loose.groupBy(*self._group).agg(
-            F.min("open_value").alias("own_min"), F.max("open_value").alias("own_max")
-        )
-        return closed.union(
-            lookup(loose, self._with_edges(ranges), self._group)
-            .withColumn("bin_no", bin_number("open_value", "edges"))
-            .groupBy(*columns)
-            .agg(*sums("n", "total"))
-        )
+        closed = cells.where("NOT is_open").withColumns(no_range).select(*self._group, *BINNED_CELL, "n", "total")
+        return closed.union(self.bin_open(cells, self.ranges(cells))) if self.open_features else closed
 
     def _with_edges(self, groups: DataFrame) -> DataFrame:
-        known = self._grids.select(*self._on, "deciles", "min_value", "max_value")
+        known = self._grids.select(*self._on, "deciles", "quantiles_100", "min_value", "max_value")
         limits = {"min_value": F.coalesce("min_value", "own_min"), "max_value": F.coalesce("max_value", "own_max")}
-        return groups.join(known, self._on).withColumns(limits).select(*groups.columns, bin_edges().alias("edges"))
+        edges = bin_edges(self.settings.num_bins).alias("edges")
+        return groups.join(known, self._on).withColumns(limits).select(*groups.columns, edges)
 
     def _with_gaps(self, cells: DataFrame) -> DataFrame:
         """The distance between the two distribution functions at each cell, in whole units of 1 / (n * points).

@@ -11,16 +11,17 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tidegauge.functions import one_hot
 from tidegauge.functions.columns import CATEGORICAL, NUMERICAL, count_true, named, number, text
 from tidegauge.operators.joins import broadcast_if_small, lookup
 from tidegauge.operators.ordering import numbered
 from tidegauge.operators.percentiles import summarize
 from tidegauge.operators.profiling import category_counts
 from tidegauge.operators.quality import require_columns
-from tidegauge.operators.reshape import ENTRY_NAMES, local_table
+from tidegauge.operators.reshape import local_table
 from tidegauge.session import concurrently
 from tidegauge.settings import FeatureSpec
 from tidegauge.workspace import materialize
@@ -28,10 +29,6 @@ from tidegauge.workspace import materialize
 ONE_HOT = "one_hot"
 # A feature with up to this many categories is encoded by an expression; one with more by a join.
 MAX_INLINE_CATEGORIES = 256
-# A dense encoding repeats this many doubles in every row at most; wider ones must use `encode_sparse`.
-MAX_DENSE_WIDTH = 100_000
-# The most that `describe` gathers into one feature's list of categories.
-MAX_LIST_BYTES = 256 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -52,6 +49,7 @@ class CategoricalFit:
     fill: str
     size: int
     size_bytes: int
+    digest: int
     categories: list[str] | None
 
 
@@ -93,47 +91,41 @@ class Preprocessor:
         return self._filled(require_columns(df, self.features).withColumn("filled_cells", count_true(gaps)))
 
     def transform(self, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """The ``keep`` columns, each numeric feature scaled under its own name, and the ``one_hot`` array.
+        """The ``keep`` columns, each numeric feature scaled under its own name, and the sparse ``one_hot`` encoding.
 
-        The array has a 0 or 1 per category, in feature order and then code point order, and carries the entries'
-        names as metadata. An unseen value gives zeros. Works on streams too.
+        Its entries are in feature order and then in code point order; see ``functions.one_hot``. Works on streams too.
         """
         scaled = [((named(fit.feature) - fit.center) / fit.scale).alias(fit.feature) for fit in self.numeric]
-        blocks = [_one_hot_block(f"_position_{index}", fit.size) for index, fit in enumerate(self.categorical)]
-        one_hot = F.expr(f"concat({', '.join(blocks)})" if blocks else "array_repeat(0D, 0)")
-        names = [name for name, _ in self.encoded_columns()]
-        return self._locate(self._filled(df)).select(
-            *map(named, keep), *scaled, one_hot.alias(ONE_HOT, metadata={ENTRY_NAMES: names})
-        )
+        blocks = [one_hot.Block(fit.feature, fit.size, fit.digest) for fit in self.categorical]
+        encoded = one_hot.encode(ONE_HOT, blocks, [F.col(f"_position_{index}") for index in range(len(blocks))])
+        return self._locate(self._filled(df)).select(*map(named, keep), *scaled, encoded)
 
     def encode_sparse(self, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """The one-hot encoding as its ``width`` and each row's ``hot_indexes`` and ``hot_names``, for any width."""
-        offsets = accumulate((fit.size for fit in self.categorical), initial=0)
-        positions = [F.col(f"_position_{index}") for index in range(len(self.categorical))]
-        indexes = [position + offset for position, offset in zip(positions, offsets, strict=False)]
-        names = [
-            F.when(position.isNotNull(), F.concat(F.lit(f"{fit.feature}_"), named(fit.feature)))
-            for position, fit in zip(positions, self.categorical, strict=True)
-        ]
-        return self._locate(self._filled(df)).select(
+        """The one-hot encoding as its ``width`` and each row's ``hot_indexes`` and ``hot_names``."""
+        return self.transform(df, keep).select(
             *map(named, keep),
             F.lit(self.width).alias("width"),
-            F.array_compact(F.array(*indexes).cast("array<int>")).alias("hot_indexes"),
-            F.array_compact(F.array(*names).cast("array<string>")).alias("hot_names"),
+            F.array_compact(f"{ONE_HOT}.index").alias("hot_indexes"),
+            F.array_compact(f"{ONE_HOT}.name").alias("hot_names"),
         )
 
-    def encoded_columns(self) -> list[tuple[str, str]]:
-        """The ``feature_category`` name and the raw feature of each entry of the dense encoding."""
-        if self.width > MAX_DENSE_WIDTH:
-            raise ValueError(f"{self.width} categories are too many for a dense encoding; use encode_sparse")
-        categories = {fit.feature: list(fit.categories or ()) for fit in self.categorical}
+    def encoded_columns(self, spark: SparkSession) -> DataFrame:
+        """A row per one-hot entry: ``feature``, ``category``, its ``position`` there, ``index`` and ``column_name``."""
+        listed = [
+            {"feature": fit.feature, "category": category, "position": position}
+            for fit in self.categorical
+            for position, category in enumerate(fit.categories or ())
+        ]
+        entries = local_table(spark, listed, "feature string, category string, position int").coalesce(1)
         if self.vocabulary is not None:
-            for feature, category in sorted(self.vocabulary.select("feature", "category").collect()):
-                categories[feature].append(category)
-        return [(f"{name}_{category}", name) for name, listed in categories.items() for category in listed]
+            entries = entries.union(self.vocabulary)
+        features = F.lit([fit.feature for fit in self.categorical]).cast("array<string>")
+        starts = F.lit(list(accumulate((fit.size for fit in self.categorical), initial=0)))
+        index = F.element_at(starts, F.array_position(features, F.col("feature")).cast("int")) + F.col("position")
+        return entries.withColumns({"index": index, "column_name": F.concat_ws("_", "feature", "category")})
 
     def describe(self, spark: SparkSession) -> DataFrame:
-        """One row per fitted feature with everything that was learned about it."""
+        """One row per fitted feature with everything that was learned about it, all its categories in one list."""
         records = [asdict(fit) | {"feature_type": NUMERICAL, "fill_number": fit.fill} for fit in self.numeric]
         records += [asdict(fit) | {"feature_type": CATEGORICAL, "fill_text": fit.fill} for fit in self.categorical]
         schema = """feature string, feature_type string, fill_number double, center double, scale double,
@@ -141,8 +133,6 @@ class Preprocessor:
         described = local_table(spark, records, schema)
         if self.vocabulary is None:
             return described
-        if too_long := [fit.feature for fit in self.categorical if fit.size_bytes > MAX_LIST_BYTES]:
-            raise ValueError(f"The categories of {too_long} do not fit into one row; read the vocabulary table")
         lists = self.vocabulary.groupBy("feature").agg(F.sort_array(F.collect_list("category")).alias("long_list"))
         joined = described.join(lists, "feature", "left")
         return joined.withColumn("categories", F.coalesce("categories", "long_list")).drop("long_list")
@@ -170,10 +160,9 @@ class Preprocessor:
         return filled.withColumns(inline)
 
 
-def _one_hot_block(position: str, size: int) -> str:
-    """SQL for ``size`` zeros with a one at ``position``: a window onto a constant array, which is a plain copy."""
-    one_among_zeros = f"concat(array_repeat(0D, {size}), array(1D), array_repeat(0D, {size}))"
-    return f"slice({one_among_zeros}, coalesce({size + 1} - {position}, 1), {size})"
+def with_dense_encoding(prepared: DataFrame) -> DataFrame:
+    """Prepared rows with ``one_hot`` as an array that has a 0 or 1 for every category."""
+    return prepared.withColumn(ONE_HOT, one_hot.dense(prepared.schema[ONE_HOT]))
 
 
 def _fit_numeric(train: DataFrame, features: Sequence[str]) -> tuple[NumericFit, ...]:
@@ -203,6 +192,7 @@ def _fit_categorical(train: DataFrame, features: Sequence[str]) -> tuple[tuple[C
             F.expr("min(struct(-n, category)).category AS fill"),
             F.expr("count(*) AS size"),
             F.expr("sum(octet_length(category) + 32) AS size_bytes"),
+            F.expr("bit_xor(xxhash64(category)) AS digest"),
         )
         summaries = {row.feature: row for row in summary.collect()}
         short = [name for name, row in summaries.items() if row.size <= MAX_INLINE_CATEGORIES]

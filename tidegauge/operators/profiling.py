@@ -3,24 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from tidegauge.functions.columns import CATEGORICAL, NUMERICAL, is_numeric_type, named
+from tidegauge.functions.one_hot import is_encoded, width_of
 from tidegauge.operators.joins import lookup
 from tidegauge.operators.ordering import sum_before
 from tidegauge.operators.percentiles import EVERY_PERCENT, exact_for_constants, moments, percentiles_from, summarize
-from tidegauge.operators.reshape import (
-    ENTRY_NAMES,
-    category_values,
-    entry_names,
-    feature_names,
-    numeric_values,
-    position_in,
-    stack,
-)
+from tidegauge.operators.reshape import category_values, numeric_values, stack
 from tidegauge.settings import FeatureSpec
 
 PROFILE_SCHEMA = """
@@ -28,15 +22,13 @@ PROFILE_SCHEMA = """
     mean_value double, std_value double, min_value double, p25 double, p50 double, p75 double, max_value double,
     deciles array<double>, quantiles_100 array<double>, frequencies map<string,double>, unique_categories bigint"""
 
-# One row of a profile lists about this many categories at most.
-MAX_CATEGORIES_PER_ROW = 500_000
 # A sketch of 2^14 buckets estimates a distinct count with a standard error of 0.8 %.
 DISTINCT_SKETCH_BITS = 14
 
 
 def infer_features(df: DataFrame, exclude: Collection[str] = ()) -> FeatureSpec:
-    """Treat numeric and boolean columns as numerical and all others as categorical; packed arrays are left out."""
-    plain = [column for column in df.schema if column.name not in exclude and ENTRY_NAMES not in column.metadata]
+    """Take numeric and boolean columns as numerical and others as categorical; one-hot columns are left out."""
+    plain = [column for column in df.schema if column.name not in exclude and not is_encoded(column)]
     return FeatureSpec(
         numeric=[column.name for column in plain if is_numeric_type(column.dataType)],
         categorical=[column.name for column in plain if not is_numeric_type(column.dataType)],
@@ -59,11 +51,7 @@ def category_counts(df: DataFrame, features: Sequence[str], keys: Sequence[str]
 def category_shares(df: DataFrame, features: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """One row per group, feature and category: ``n``, ``share``, and three counts that describe the feature."""
     counts = category_counts(df, features, keys)
-    totals = counts.groupBy(*keys, "feature").agg(
-        F.expr("sum(n) FILTER (WHERE category IS NOT NULL) AS present"),
-        F.expr("count(category) AS unique_categories"),
-        F.expr("sum(IF(category IS NULL, n, 0)) AS missing_count"),
-    )
+    totals = _category_totals(counts, keys)
     # Without keys the totals are one row per feature. Filtering on the share rather than on the category lets both
     # sides of the join reuse one scan.
     return (
@@ -75,20 +63,44 @@ def category_shares(df: DataFrame, features: Sequence[str], keys: Sequence[str]
 
 
 def profile_table(df: DataFrame, spec: FeatureSpec, keys: Sequence[str] = ()) -> DataFrame:
-    """The baseline of a table, or of each group, in ``PROFILE_SCHEMA``: one row per feature that has a value.
+    """The statistics of a table, or of each group: one row per feature that has a value, at any number of categories.
 
-    Features are numbered in column order, and each entry of a packed one-hot column is a numerical feature. A feature
-    with more categories than a row should hold gets several rows, which differ only in their part of the frequencies.
+    The columns are those of ``PROFILE_SCHEMA`` but for the frequencies. Features are numbered in column order, and each
+    entry of a one-hot column that is ever 1 is a numerical feature.
     """
-    numeric = [numeric_profile(df, spec.numeric, keys=keys)]
-    numeric += [_indicator_profile(df, column, keys) for column in df.schema if entry_names(column)]
-    profile = stack([*map(_as_baseline_rows, numeric), _categorical_profile(df, spec.categorical, keys)])
-    skipped = set(df.columns) - set(spec.names)
-    order = position_in([name for name in feature_names(df) if name not in skipped], "feature")
-    return profile.withColumn("feature_order", order).select(*keys, *StructType.fromDDL(PROFILE_SCHEMA).names)
+    totals = _category_totals(category_counts(df, spec.categorical, keys), keys).where("present > 0")
+    return _profile(df, spec, keys, totals)
+
+
+def baseline_rows(df: DataFrame, spec: FeatureSpec, keys: Sequence[str] = ()) -> DataFrame:
+    """``profile_table`` with a categorical feature's row repeated for each ``category`` and its ``share``.
+
+    Baselines are kept in this form, in which no task has to hold a feature's categories.
+    """
+    return _profile(df, spec, keys, category_shares(df, spec.categorical, keys), "category", "share")
+
 
+def as_baseline_rows(profile: DataFrame) -> DataFrame:
+    """Bring a stored profile, whose ``frequencies`` may be a map or a list, into the form of ``baseline_rows``."""
+    if "frequencies" not in profile.columns:
+        return profile
+    unpack = F.inline_outer if isinstance(profile.schema["frequencies"].dataType, ArrayType) else F.explode_outer
+    return profile.select("*", unpack("frequencies").alias("category", "share")).drop("frequencies")
 
-def _as_baseline_rows(profile: DataFrame) -> DataFrame:
+
+def _profile(df: DataFrame, spec: FeatureSpec, keys: Sequence[str], categorical: DataFrame, *extra: str) -> DataFrame:
+    profiled = [column for column in df.schema if column.name in spec.names or is_encoded(column)]
+    names, places = [column.name for column in profiled], list(accumulate(map(width_of, profiled), initial=1))
+    order = F.get(F.lit(places), F.array_position(F.lit(names).cast("array<string>"), F.col("feature")).cast("int") - 1)
+    numeric = [numeric_profile(df, spec.numeric, keys=keys).withColumn("feature_order", order)]
+    numeric += [_indicator_profile(df, column, at, keys) for column, at in zip(profiled, places) if is_encoded(column)]
+    described = {"feature_type": F.lit(CATEGORICAL), "num_samples": F.expr("present + missing_count")}
+    profile = stack([*map(_with_grids, numeric), categorical.withColumns(described | {"feature_order": order})])
+    statistics = [name for name in StructType.fromDDL(PROFILE_SCHEMA).names if name != "frequencies"]
+    return profile.select(*keys, *statistics, *extra)
+
+
+def _with_grids(profile: DataFrame) -> DataFrame:
     return profile.selectExpr(
         "* EXCEPT (n, percentiles)",
         f"'{NUMERICAL}' AS feature_type",
@@ -99,33 +111,22 @@ def _as_baseline_rows(profile: DataFrame) -> DataFrame:
     )
 
 
-def _categorical_profile(df: DataFrame, features: Sequence[str], keys: Sequence[str]) -> DataFrame:
-    part = F.expr(f"pmod(hash(category), greatest(ceil(unique_categories / {MAX_CATEGORIES_PER_ROW}), 1)) AS part")
-    shares = category_shares(df, features, keys)
-    return shares.groupBy(*keys, "feature", "missing_count", "unique_categories", part).agg(
-        F.lit(CATEGORICAL).alias("feature_type"),
-        F.expr("max(present) + missing_count AS num_samples"),
-        F.expr("map_from_entries(sort_array(collect_list(struct(category, share)))) AS frequencies"),
+def _category_totals(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return counts.groupBy(*keys, "feature").agg(
+        F.expr("sum(n) FILTER (WHERE category IS NOT NULL) AS present"),
+        F.expr("count(category) AS unique_categories"),
+        F.expr("sum(IF(category IS NULL, n, 0)) AS missing_count"),
     )
 
 
-def _indicator_profile(df: DataFrame, column: StructField, keys: Sequence[str]) -> DataFrame:
+def _indicator_profile(df: DataFrame, column: StructField, place: int, keys: Sequence[str]) -> DataFrame:
     """Every statistic of a 0/1 entry follows from how often it is 1, so nothing has to be sorted."""
-    # One more entry that is always 1 counts the rows in the same pass.
-    entries = F.posexplode(F.concat(named(column.name), F.array(F.lit(1.0)))).alias("entry", "value")
-    counted = (
-        df.select(*keys, entries)
-        .where("value = 1")
-        .groupBy(*keys, "entry")
-        .count()
-        .groupBy(*keys)
-        .agg(F.expr("map_from_entries(collect_list(struct(entry, count))) AS ones"), F.expr("max(count) AS n"))
-        .where("n > 0")
-        .select("*", F.posexplode(F.lit(entry_names(column))).alias("entry", "feature"))
-        .withColumn("zeros", F.expr("n - zeroifnull(try_element_at(ones, entry))"))
-    )
-    return counted.select(
+    entries = df.select(*keys, F.inline(named(column.name)).alias("entry", "feature")).where("entry IS NOT NULL")
+    ones, sizes = entries.groupBy(*keys, "entry", "feature").count(), df.groupBy(*keys).agg(F.count("*").alias("n"))
+    counted = lookup(ones, sizes, keys) if keys else ones.withColumn("n", sizes.scalar())
+    return counted.withColumn("zeros", F.expr("n - count")).select(
         *keys,
+        (F.col("entry") + place).alias("feature_order"),
         "feature",
         "n",
         F.expr("0L AS missing_count"),

@@ -10,33 +10,27 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
+from tidegauge.functions import one_hot
 from tidegauge.functions.columns import number, quoted, text
 
-# An array column whose metadata has this key stands for one numeric feature per entry, under the listed names.
-# Encoded categories are kept this way because their names may differ only in case, which column names cannot.
-ENTRY_NAMES = "entry_names"
 # Spark generates no code for a stage of over 100 columns, so a wider table is read as several narrower ones.
 FEATURES_PER_SCAN = 80
 
 
-def entry_names(column: StructField) -> list[str]:
-    """The names of the features packed into an array column; empty for any other column."""
-    return list(column.metadata.get(ENTRY_NAMES, ()))
-
-
-def feature_names(df: DataFrame) -> list[str]:
-    """The names of all columns, with each packed array replaced by the names of its entries."""
-    return [name for column in df.schema for name in column.metadata.get(ENTRY_NAMES, [column.name])]
+def has_feature(df: DataFrame, name: str) -> bool:
+    """Whether a name is that of a column, or of an entry of a one-hot column."""
+    return any(column.name == name or one_hot.may_have_entry(column, name) for column in df.schema)
 
 
 def numeric_values(df: DataFrame, features: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """One ``(*keys, feature, value)`` row per input row and feature; a missing value is null."""
-    packed = {name: (column.name, index) for column in df.schema for index, name in enumerate(entry_names(column))}
+    plain, encoded = set(df.columns), list(filter(one_hot.is_encoded, df.schema))
 
     def value_of(name: str) -> Column:
-        return F.expr(f"get({quoted(packed[name][0])}, {packed[name][1]})") if name in packed else number(name)
+        holders = [column for column in encoded if name not in plain and one_hot.may_have_entry(column, name)]
+        return one_hot.entry_value(holders[0], name) if holders else number(name)
 
     return long_form(df, {name: value_of(name) for name in features}, keys, "value", "double")
 
@@ -63,12 +57,6 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
 
 
-def position_in(names: Sequence[str], name: Column | str) -> Column:
-    """The place of a name in a short list, from 1; 0 if it is not listed."""
-    listed = F.lit(list(names)).cast("array<string>")
-    return F.array_position(listed, F.col(name) if isinstance(name, str) else name).cast("int")
-
-
 def evaluate_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column so that later filters read its result.
 

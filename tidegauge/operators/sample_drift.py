@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidegauge.functions.bins import BINS
 from tidegauge.functions.columns import sums
-from tidegauge.functions.stability import histogram, psi
+from tidegauge.functions.pvalues import chi_square_p_value
+from tidegauge.functions.stability import array_total, histogram, psi
+from tidegauge.operators.baseline import Baseline
+from tidegauge.operators.categorical_drift import CategoricalCheck
 from tidegauge.operators.joins import lookup
 from tidegauge.operators.ordering import SLICE, in_slices, slice_per_task, sum_before
 from tidegauge.operators.percentiles import summarize
@@ -109,6 +113,16 @@ class EmpiricalBins:
             .withColumn("is_drifted", F.col("psi") > settings.psi_threshold)
         )
 
+    def p_values(self, df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+        """``psi`` and the ``chi2_p_value`` of each group's bin counts, which tells a shift from noise."""
+        misfits = F.expr("zip_with(counts, expected, (c, e) -> zeroifnull(try_divide(pow(c - n * e, 2), n * e)))")
+        dof = F.expr("array_size(filter(expected, e -> e > 0)) - 1")
+        is_impossible = F.expr("array_contains(zip_with(counts, expected, (c, e) -> c > 0 AND e = 0), true)")
+        p_value = F.when(is_impossible, 0.0).otherwise(chi_square_p_value(array_total(misfits), dof))
+        index = psi(F.col("counts"), F.col("expected"), F.col("n"))
+        counted = self._histograms(df, keys).join(self._bins, "feature")
+        return counted.select(*keys, "feature", index.alias("psi"), p_value.alias("chi2_p_value"))
+
     def _histograms(self, df: DataFrame, keys: Sequence[str]) -> DataFrame:
         cuts_below = " + ".join(f"IF(get(cuts, {index}) < value, 1, 0)" for index in range(BINS - 1))
         return (
@@ -125,6 +139,21 @@ def _one_row_per_feature(df: DataFrame) -> DataFrame:
     return F.broadcast(df.sparkSession.createDataFrame(df.toArrow(), df.schema))
 
 
+def clear_drift(
+    train: DataFrame, df: DataFrame, spec: FeatureSpec, keys: Sequence[str], settings: DriftSettings = DriftSettings()
+) -> DataFrame:
+    """The sorted ``drifted_features`` of each group that has any, for groups as small as a few rows.
+
+    A small sample has a high stability index by chance, and a large one a tiny p-value for no real change. So a feature
+    counts only if it has both, and the level of significance is shared among the features (Bonferroni).
+    """
+    check = CategoricalCheck(Baseline.fit(train, replace(spec, numeric=())), spec.categorical, keys)
+    scores = stack([EmpiricalBins(train, spec.numeric).p_values(df, keys), check.scores(check.count(df))])
+    is_significant = F.col("chi2_p_value") < settings.p_value_threshold / len(spec.names)
+    drifted = scores.where((F.col("psi") > settings.psi_threshold) & is_significant)
+    return drifted.groupBy(*keys).agg(F.sort_array(F.collect_list("feature")).alias("drifted_features"))
+
+
 def score_drift(
     df: DataFrame, keys: Sequence[str], period: str, settings: DriftSettings = DriftSettings()
 ) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Every row draws a pseudo-random ticket by hashing, and within each stratum the lowest tickets go to test and the
 next to validation. Exact sizes need the tickets at two ranks per stratum. Those are found by counting tickets by
-their leading bits, a few narrow passes at any table size, so the rows are never sorted.
+their leading bits, a few narrow passes at any table size, so the rows are never sorted. With very many strata the
+tickets are ranked instead, which gives the same split.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
 from tidegauge.functions.columns import named, quoted
+from tidegauge.operators.joins import lookup
+from tidegauge.operators.ordering import numbered
 from tidegauge.settings import SplitSettings
 from tidegauge.workspace import materialize
 
@@ -28,8 +31,8 @@ TRAIN, VAL, TEST = "train", "val", "test"
 
 TICKET_BITS = 60
 BITS_PER_PASS = 12
-# Strata are the classes of a label; this also bounds the counts that a pass brings back.
-MAX_STRATA = 100
+# Up to this many strata are cut by counting, which bounds the counts that a pass brings back.
+COUNTED_STRATA = 100
 # Copies of one row are written out again in chunks of this size, each of which can go to a different task.
 COPIES_PER_TASK = 50_000
 
@@ -45,7 +48,7 @@ def apportion(total: int, sizes: Mapping[Hashable, int]) -> Counter:
     """Share out ``total`` in proportion to ``sizes`` by largest remainder."""
     n = max(sum(sizes.values()), 1)
     seats = Counter({stratum: total * size // n for stratum, size in sizes.items()})
-    by_remainder = sorted(sizes, key=lambda stratum: (-(total * sizes[stratum] % n), repr(stratum)))
+    by_remainder = sorted(sizes, key=lambda each: (-(total * sizes[each] % n), each is None, each))
     seats.update(by_remainder[: total - seats.total()])
     return seats
 
@@ -68,6 +71,8 @@ def assign_splits(
     tickets = tickets.withColumn("_stratum", (F.lit(0) if stratum is None else stratum).cast("string"))
 
     cuts = _find_cuts(tickets.select("_stratum", "_ticket"), settings)
+    if cuts is None:
+        return _split_by_rank(tickets, settings)
     below = [F.when(cut.in_stratum() & (F.col("_ticket") < cut.low), cut.split) for cut in cuts]
     return tickets.withColumn(SPLIT, F.coalesce(*below, F.lit(TRAIN))).drop("_stratum", "_ticket")
 
@@ -139,10 +144,12 @@ class _Cut:
             self.low = (bucket + 1) << shift
 
 
-def _find_cuts(tickets: DataFrame, settings: SplitSettings) -> list[_Cut]:
-    """The test cuts of all strata, followed by their validation cuts."""
+def _find_cuts(tickets: DataFrame, settings: SplitSettings) -> list[_Cut] | None:
+    """The test cuts of all strata, followed by their validation cuts; None if the strata are too many to count."""
     shift = TICKET_BITS - BITS_PER_PASS
     counts = _count_buckets(tickets, shift)
+    if len(counts) > COUNTED_STRATA:
+        return None
     sizes = Counter({stratum: sum(buckets.values()) for stratum, buckets in counts.items()})
     test_size, val_size = split_sizes(sizes.total(), settings)
     test = apportion(test_size, sizes)
@@ -165,11 +172,30 @@ def _find_cuts(tickets: DataFrame, settings: SplitSettings) -> list[_Cut]:
 
 
 def _count_buckets(tickets: DataFrame, shift: int) -> dict[str | None, dict[int, int]]:
-    most = 2 * MAX_STRATA << BITS_PER_PASS
+    most = 2 * COUNTED_STRATA << BITS_PER_PASS
     counted = tickets.groupBy("_stratum", F.shiftright("_ticket", shift)).count().limit(most + 1).toArrow()
     counts: dict[str | None, dict[int, int]] = defaultdict(dict)
     for stratum, bucket, rows in zip(*(column.to_pylist() for column in counted.columns), strict=True):
         counts[stratum][bucket] = rows
-    if len(counts) > MAX_STRATA:
-        raise ValueError(f"Stratify on a class label; this column has more than {MAX_STRATA} values")
     return counts
+
+
+def _split_by_rank(tickets: DataFrame, settings: SplitSettings) -> DataFrame:
+    strata = materialize(tickets.groupBy("_stratum").agg(F.count("*").alias("size")))
+    n = strata.agg(F.sum("size")).first()[0]
+    test, val = split_sizes(n, settings)
+    strata = _apportioned(strata, test, n, TEST).withColumn("size", F.col("size") - F.col(TEST))
+    strata = _apportioned(strata, val, n - test, VAL)
+    rows = tickets.select("_stratum", "_ticket", F.struct(*map(named, tickets.columns)).alias("original"))
+    split = F.when(F.expr(f"position < {TEST}"), TEST).when(F.expr(f"position < {TEST} + {VAL}"), VAL).otherwise(TRAIN)
+    ranked = lookup(numbered(rows, ["_stratum"], ["_ticket"]), strata, ["_stratum"])
+    return ranked.select("original.*", split.alias(SPLIT)).drop("_stratum", "_ticket")
+
+
+def _apportioned(strata: DataFrame, total: int, n: int, name: str) -> DataFrame:
+    """``apportion`` for a table of strata whose ``size`` adds up to ``n``."""
+    claim = f"CAST(size AS DECIMAL(19)) * {total}"
+    strata = strata.withColumn(name, F.expr(f"{claim} div {max(n, 1)}"))
+    spare = total - strata.agg(F.sum(name)).first()[0]
+    ranked = numbered(strata, [], [F.expr(f"{claim} % {max(n, 1)}").desc(), F.asc_nulls_last("_stratum")])
+    return ranked.withColumn(name, F.expr(f"{name} + int(position < {spare})")).drop("position", "group_size")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidegauge.functions.columns import named
 from tidegauge.operators.evaluation import evaluate, passes_gate
-from tidegauge.operators.profiling import infer_features, profile_table
+from tidegauge.operators.profiling import baseline_rows, infer_features
 from tidegauge.operators.quality import require_labels, require_rows
 from tidegauge.settings import FeatureSpec, Settings
 from tidegauge.sources.artifacts import load_classifier
@@ -26,7 +26,7 @@ def log_baseline(spark: SparkSession, data_path: str, baseline_path: str, spec:
     """
     data = read_table(spark, data_path)
     features = spec.present_in(data.columns) if spec.names else infer_features(data, {spec.target, spec.id_column})
-    write_baseline(profile_table(data, features), baseline_path)
+    write_baseline(baseline_rows(data, features), baseline_path)
     return read_baseline(spark, baseline_path)
 
 

@@ -15,7 +15,7 @@ from tidegauge.operators.categorical_drift import CategoricalCheck
 from tidegauge.operators.classifier import ModelBundle
 from tidegauge.operators.evaluation import passes_gate, roc_auc
 from tidegauge.operators.outcomes import with_labels
-from tidegauge.operators.profiling import profile_table
+from tidegauge.operators.profiling import baseline_rows
 from tidegauge.operators.quality import labelled_rows
 from tidegauge.operators.reshape import local_table, stack
 from tidegauge.operators.sample_drift import EmpiricalBins
@@ -139,5 +139,5 @@ def _publish(bundle: ModelBundle, train: DataFrame, folder: str, spec: FeatureSp
     """Save a model with the baseline of its raw training data, and return the baseline's path."""
     baseline_path = storage.join(folder, BASELINE_DOCUMENT)
     save_bundle(train.sparkSession, bundle, folder)
-    write_baseline(profile_table(train, spec), baseline_path)
+    write_baseline(baseline_rows(train, spec), baseline_path)
     return baseline_path

@@ -13,7 +13,7 @@ from tidegauge.operators.baseline import Baseline, latest_profiles
 from tidegauge.operators.categorical_drift import CategoricalCheck
 from tidegauge.operators.detection import SCORE_DECIMALS, DriftDetector
 from tidegauge.operators.numeric_drift import NumericCheck
-from tidegauge.operators.uploads import typed_rows
+from tidegauge.operators.uploads import OK, typed_rows
 from tidegauge.plans import monitoring
 from tidegauge.queries.catalog import (
     APPLICATION_FILES,
@@ -31,6 +31,7 @@ from tidegauge.queries.catalog import (
     table,
     with_branch,
 )
+from tidegauge.settings import DriftSettings
 from tidegauge.sources.baselines import parse_baselines
 from tidegauge.workspace import materialize, scratch_dir
 
@@ -57,21 +58,30 @@ def monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def uploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each accepted upload with rows, as one batch, against a baseline of the training loans."""
-    baseline = Baseline.fit(table(spark, data_dir, "loan_applications"), LOAN_FEATURES)
-    detector = DriftDetector(baseline, LOAN_FEATURES.numeric, LOAN_FEATURES.categorical, ["file_id"])
-    rows = typed_rows(parsed_uploads(spark, data_dir), APPLICATION_FILES).select("file_id", *detector.features)
-    return detector.incidents(materialize(rows)).select("file_id", "batch_sample_size", "drifted_features", "has_drift")
+    """Say for each accepted upload, empty ones too, which features differ clearly from the training loans."""
+    accepted = materialize(parsed_uploads(spark, data_dir).where(F.col("status") == OK))
+    loans, rows = table(spark, data_dir, "loan_applications"), typed_rows(accepted, APPLICATION_FILES)
+    files = accepted.selectExpr("file_id", "bigint(array_size(rows)) AS batch_sample_size")
+    return files.join(sample_drift.clear_drift(loans, rows, LOAN_FEATURES, ["file_id"]), "file_id", "left").selectExpr(
+        *files.columns,
+        "coalesce(drifted_features, array()) AS drifted_features",
+        "drifted_features IS NOT NULL AS has_drift",
+    )
 
 
 def by_branch_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each branch's requests against its own latest archived baseline, so that local habits are no drift."""
+    """Score each branch's requests against its own latest archived baseline, so that local habits are no drift.
+
+    A branch that has requests but no usable baseline gets one row without a feature or a verdict.
+    """
     archived = _archived_features(spark, data_dir).where("branch_id IS NOT NULL")
     profile = latest_profiles(materialize(archived), ["branch_id"], ["saved_at", "baseline_id"])
     columns = {field: name for name, field in {**APPLICATION_FILES.text, **APPLICATION_FILES.numeric}.items()}
     baseline = Baseline.by_type(materialize(profile.replace(columns, subset="feature")), ["branch_id"])
     detector = DriftDetector(baseline, LOAN_FEATURES.numeric, LOAN_FEATURES.categorical, ["branch_id"], tests=False)
-    return detector.scores(requests(spark, data_dir)).select("branch_id", *VERDICT)
+    rows = requests(spark, data_dir)
+    scores = detector.scores(rows).select("branch_id", *VERDICT)
+    return rows.select("branch_id").distinct().join(scores, "branch_id", "left")
 
 
 def archived_grids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,6 +122,15 @@ def categorical_psi(spark: SparkSession, data_dir: str) -> DataFrame:
     return check.scores(check.count(requests(spark, data_dir))).select(*BATCH, "feature", "n", "psi")
 
 
+def psi_by_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each batch's stability indexes under coarse and fine bins and smoothing, to see which verdicts hang on them."""
+    candidates = [DriftSettings(num_bins=bins, smoothing=smoothing) for bins in (5, 20) for smoothing in (1e-2, 1e-6)]
+    baseline = model_baselines(spark, data_dir)
+    scores = detection.psi_under_settings(requests(spark, data_dir), baseline, LOAN_FEATURES, BATCH, candidates)
+    digits = "int(round(-log10(smoothing))) AS eps_digits"
+    return scores.selectExpr(*BATCH, "feature", "num_bins", digits, "buckets", "n", "psi", "is_drifted")
+
+
 def chi_square_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chi-square test of each batch's category counts against the baseline's shares."""
     check = CategoricalCheck(model_baselines(spark, data_dir), LOAN_FEATURES.categorical, BATCH)

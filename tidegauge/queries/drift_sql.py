@@ -234,3 +234,33 @@ CATEGORICAL_SHIFTS = f"""
            100 * (observed / nullif(n, 0)) AS top_pct, CASE WHEN n > 0 THEN 100 * coalesce(share, 0) END AS baseline_pct
     FROM {category_buckets(_BATCH_CATEGORIES, f"{_BATCH}, feature")}
     QUALIFY row_number() OVER (PARTITION BY {_BATCH}, feature ORDER BY observed DESC, category) = 1"""
+
+PSI_BY_SETTINGS = f"""
+    WITH valued AS (
+             SELECT {_BATCH}, feature, unnest([5, 20]) AS num_bins, coalesce(list(x) FILTER (x IS NOT NULL), []) AS xs,
+                    any_value(quantiles_100) AS grid, any_value(deciles) AS deciles,
+                    coalesce(min(min_value), min(x)) AS low, coalesce(max(max_value), max(x)) AS high
+             FROM {_NUMBERS} JOIN {_NUMERICAL} USING (model_id, feature) GROUP BY {_BATCH}, feature),
+         raw_edges AS (
+             SELECT *, coalesce(
+                 list_filter(grid, lambda q, i: (i - 1) % (100 // num_bins) = 0), deciles,
+                 list_transform(range(num_bins), lambda i: low + i * ((high - low) / num_bins)) || [high]) AS raw
+             FROM valued),
+         bins AS (
+             SELECT *, unnest(range(len(raw))) AS bin_no, len(raw) - 1 AS last_bin,
+                    list_reduce(list_transform(raw, lambda edge: [edge]), lambda kept, next:
+                        kept || CASE WHEN next[1] > kept[-1] THEN next ELSE [kept[-1] + 0.00001] END) AS edges
+             FROM raw_edges),
+         buckets AS (
+             SELECT {_BATCH}, feature, num_bins, len(xs) AS n, bin_no > 0 AS is_bucket, 1 / last_bin AS share,
+                    len(list_filter(xs, lambda x: x >= edges[bin_no]
+                        AND (x < edges[bin_no + 1] OR x = edges[-1] AND bin_no = last_bin))) AS observed
+             FROM bins
+             UNION ALL
+             SELECT {_BATCH}, feature, unnest([5, 20]), n, category IS NOT NULL, share, observed
+             FROM {category_buckets(_BATCH_CATEGORIES, f"{_BATCH}, feature")})
+    SELECT {_BATCH}, feature, num_bins, eps_digits, count(*) FILTER (is_bucket AND n > 0) AS buckets, n,
+           coalesce(sum((a - e) * ln((a + eps) / (e + eps))) FILTER (is_bucket), 0) AS psi, psi > 0.2 AS is_drifted
+    FROM (SELECT *, observed / nullif(n, 0) AS a, coalesce(share, eps) AS e
+          FROM buckets, (VALUES (2, 1e-2), (6, 1e-6)) AS smoothing(eps_digits, eps))
+    GROUP BY {_BATCH}, feature, num_bins, eps_digits, n"""

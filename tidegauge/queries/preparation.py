@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.operators import splitting
-from tidegauge.operators.preprocessing import Preprocessor
+from tidegauge.operators.preprocessing import Preprocessor, with_dense_encoding
 from tidegauge.operators.quality import target_label
 from tidegauge.operators.reshape import conform
 from tidegauge.plans import ingest as ingest_jobs
@@ -46,7 +46,7 @@ COMPACT_CREDIT = Settings(
 def ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save stratified train, validation and test tables of the labelled loans, prepared as learned from train."""
     saved = ingest_jobs.ingest(spark, path(data_dir, "loan_applications"), scratch_dir(spark, "ingest"), LOAN_SETTINGS)
-    labelled = saved.withColumnRenamed("loan_status", "label")
+    labelled = with_dense_encoding(saved).withColumnRenamed("loan_status", "label")
     return conform(labelled, f"loan_id string, split string, label int, {PREPARED_LOAN}")
 
 
@@ -56,7 +56,8 @@ def ingest_two_way(spark: SparkSession, data_dir: str) -> DataFrame:
     saved = ingest_jobs.ingest(spark, path(data_dir, "credit_applications"), output_dir, COMPACT_CREDIT)
     fitted = [name for name in COMPACT_CREDIT.features.numeric if name in saved.columns]
     scaled = F.array(*fitted).cast("array<double>").alias("scaled")
-    return saved.select("application_id", "split", F.col("loan_status").alias("label"), scaled, "one_hot")
+    label = F.col("loan_status").alias("label")
+    return with_dense_encoding(saved).select("application_id", "split", label, scaled, "one_hot")
 
 
 def split_and_save(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +120,7 @@ def prepared_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request as a saved preprocessor prepares it; nothing is learned from the requests."""
     once = requests(spark, data_dir).select("request_id", *LOAN_FEATURES.names).distinct()
     prepared = _saved_loan_preprocessor(spark, data_dir).transform(once, ["request_id"])
-    return conform(prepared, f"request_id bigint, {PREPARED_LOAN}")
+    return conform(with_dense_encoding(prepared), f"request_id bigint, {PREPARED_LOAN}")
 
 
 def _saved_loan_preprocessor(spark: SparkSession, data_dir: str) -> Preprocessor:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,6 +89,13 @@ def approximate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def running(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the monthly loads of requests into a stored profile that describes each month with all before it."""
+    """Keep a stored profile that describes each monthly load of requests together with all before it.
+
+    The earlier months are merged into it first, and then the latest one, which reads no other month's rows.
+    """
     loads = requests(spark, data_dir).withColumn("month_start", period_start("received_at", "month"))
-    return update_running_profile(loads, LOAN_FEATURES.numeric, "month_start", scratch_dir(spark, "profile"))
+    is_latest = F.col("received_at") >= F.lit(loads.agg(F.max("month_start")).first()[0])
+    merge = partial(update_running_profile, features=LOAN_FEATURES.numeric, load="month_start")
+    output_dir = scratch_dir(spark, "profile")
+    merge(loads.where(~is_latest), output_dir=output_dir)
+    return merge(loads.where(is_latest), output_dir=output_dir)

@@ -8,6 +8,8 @@ from dataclasses import InitVar, dataclass, field, replace
 from typing import Any
 
 from tidegauge.errors import SchemaError
+from tidegauge.functions.bins import BINS
+from tidegauge.functions.stability import SMOOTHING
 
 BOOSTED_TREES = "boosted_trees"
 GRADIENT_BOOSTING = "gradient_boosting"
@@ -109,10 +111,20 @@ class ModelSettings:
 
 @dataclass(frozen=True)
 class DriftSettings:
-    """A feature drifts when its stability index is above, or its test's p-value below, these limits."""
+    """A feature drifts when its stability index is above, or its test's p-value below, these limits.
+
+    ``num_bins`` is the number of bins of a numeric feature. ``smoothing`` keeps the index of an empty bucket finite,
+    and is the share that is expected of a category that the baseline does not list.
+    """
 
     psi_threshold: float = 0.2
     p_value_threshold: float = 0.05
+    num_bins: int = BINS
+    smoothing: float = SMOOTHING
+
+    def __post_init__(self) -> None:
+        if self.num_bins < 1 or not self.smoothing > 0:
+            raise ValueError("The stability index needs at least one bin and a positive smoothing")
 
 
 @dataclass(frozen=True)

@@ -15,9 +15,11 @@ from pyspark.errors import PySparkException
 from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
 
 from tidegauge import storage
 from tidegauge.errors import CorruptSourceError
+from tidegauge.functions.one_hot import Block
 from tidegauge.operators.classifier import BoostingStep, Classifier, ModelBundle
 from tidegauge.operators.preprocessing import CategoricalFit, NumericFit, Preprocessor
 from tidegauge.operators.reshape import local_table
@@ -28,17 +30,15 @@ PREPROCESSOR_RECORD = "preprocessor.json"
 VOCABULARY = "vocabulary"
 TRAINING_RECORD = "training_record.json"
 TREES = "trees"
+WEIGHT_COLUMNS = ("feature_names", "feature_importances")
 
 
 def save_preprocessor(spark: SparkSession, preprocessor: Preprocessor, folder: str) -> None:
-    """Save what was learned, with the ``feature_category`` name of every one-hot column."""
-    if preprocessor.vocabulary is not None:
-        named = preprocessor.vocabulary.withColumn("column_name", F.concat_ws("_", "feature", "category"))
-        save_table(named, folder, VOCABULARY)
+    """Save what was learned. The ``vocabulary`` table has the index and the name of every one-hot column."""
+    save_table(preprocessor.encoded_columns(spark), folder, VOCABULARY)
     record = {
         "numeric": [asdict(fit) for fit in preprocessor.numeric],
         "categorical": [asdict(fit) for fit in preprocessor.categorical],
-        "column_names": [f"{fit.feature}_{each}" for fit in preprocessor.categorical for each in fit.categories or ()],
     }
     _write_record(spark, storage.join(folder, PREPROCESSOR_RECORD), record)
 
@@ -48,9 +48,10 @@ def load_preprocessor(spark: SparkSession, folder: str) -> Preprocessor:
     with _reading(spark, storage.join(folder, PREPROCESSOR_RECORD), "fitted preprocessor") as record:
         numeric = tuple(NumericFit(**fit) for fit in record["numeric"])
         categorical = tuple(CategoricalFit(**fit) for fit in record["categorical"])
-        if all(fit.categories is not None for fit in categorical):
+        if not (unlisted := [fit.feature for fit in categorical if fit.categories is None]):
             return Preprocessor(numeric, categorical)
-        return Preprocessor(numeric, categorical, spark.read.parquet(storage.join(folder, VOCABULARY)))
+        vocabulary = spark.read.parquet(storage.join(folder, VOCABULARY)).where(F.col("feature").isin(unlisted))
+        return Preprocessor(numeric, categorical, vocabulary.select("feature", "category", "position"))
 
 
 def save_classifier(spark: SparkSession, classifier: Classifier, folder: str) -> dict:
@@ -61,6 +62,7 @@ def save_classifier(spark: SparkSession, classifier: Classifier, folder: str) ->
     record = asdict(classifier.settings) | {
         "target_column": classifier.target,
         "input_columns": list(classifier.inputs),
+        "one_hot_blocks": [block._asdict() for block in classifier.blocks],
         "feature_names": list(classifier.feature_names),
         "feature_importances": classifier.importances(),
         "trees_kept": classifier.model.getNumTrees,
@@ -81,6 +83,7 @@ def load_classifier(spark: SparkSession, folder: str) -> Classifier:
             settings,
             record["target_column"],
             tuple(record["input_columns"]),
+            tuple(Block(**block) for block in record["one_hot_blocks"]),
             tuple(record["feature_names"]),
             tuple(BoostingStep(**step) for step in record["loss_curve"]),
         )
@@ -97,13 +100,28 @@ def load_bundle(spark: SparkSession, folder: str) -> ModelBundle:
     return ModelBundle(load_preprocessor(spark, folder), load_classifier(spark, folder))
 
 
-def read_importances(spark: SparkSession, path: str) -> DataFrame:
-    """``feature_names`` and ``feature_importances`` from a model registry table, or from one saved model's folder."""
+def read_importances(spark: SparkSession, path: str, model_key: str = "model_id") -> DataFrame:
+    """``feature_names`` and ``feature_importances`` from a model registry table, or from one saved model's folder.
+
+    Raises ``FileNotFoundError``, or a ``ValueError`` unless they are lists of names and of numbers, one pair per model.
+    """
     record_path = storage.join(path, TRAINING_RECORD)
-    if not storage.exists(spark, record_path):
-        return read_table(spark, path, ["feature_names", "feature_importances"])
-    with _reading(spark, record_path, "trained model") as record:
-        return local_table(spark, [record], "feature_names array<string>, feature_importances array<double>")
+    if storage.exists(spark, record_path):
+        with _reading(spark, record_path, "trained model") as record:
+            return local_table(spark, [dict(record)], "feature_names array<string>, feature_importances array<double>")
+
+    registry = read_table(spark, path, WEIGHT_COLUMNS)
+    names, weights = (getattr(registry.schema[name].dataType, "elementType", None) for name in WEIGHT_COLUMNS)
+    if not isinstance(names, StringType) or not isinstance(weights, NumericType):
+        raise CorruptSourceError(f"{path} has no lists of feature names and of numeric importances")
+    # Every list is read, so that damage shows here and not halfway through an investigation.
+    try:
+        models = registry.select(F.struct(*{model_key} & set(registry.columns)), F.hash(*WEIGHT_COLUMNS)).collect()
+    except (Py4JJavaError, PySparkException) as error:
+        raise CorruptSourceError(f"{path} is damaged") from error
+    if len(dict(models)) < len(models):
+        raise CorruptSourceError(f"{path} has several rows for one model")
+    return registry.withColumn("feature_importances", F.col("feature_importances").cast("array<double>"))
 
 
 def _write_record(spark: SparkSession, path: str, record: dict) -> None:

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
+from functools import partial
+from itertools import chain, groupby, islice
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +16,10 @@ from tidegauge.errors import CorruptSourceError, SchemaError
 from tidegauge.functions.columns import NUMERICAL, quoted
 from tidegauge.operators import profiling
 from tidegauge.operators.baseline import BASELINE_COLUMNS
-from tidegauge.operators.reshape import evaluate_once, local_table
+from tidegauge.operators.quality import require_columns
+from tidegauge.operators.reshape import conform, evaluate_once
 from tidegauge.sources.files import read_table
+from tidegauge.workspace import materialize
 
 BASELINE_DOCUMENT = "baseline.json"
 # The keys of a feature in a document, each with its profile column and type.
@@ -34,6 +39,7 @@ FEATURE_KEYS = {
     "unique_categories": ("unique_categories", "bigint"),
 }
 STRICT_JSON = {"allowSingleQuotes": "false"}
+PIECES_PER_WRITE = 10_000
 
 
 def parse_baselines(documents: DataFrame) -> DataFrame:
@@ -70,49 +76,58 @@ def parse_baselines(documents: DataFrame) -> DataFrame:
 
 
 def write_baseline(profile: DataFrame, path: str) -> None:
-    """Save a profile as a JSON document, which replaces an earlier one in a single step.
+    """Save ``baseline_rows``, or a profile with frequencies, as a JSON document that replaces an earlier one at once.
 
-    Under any other suffix it becomes a Parquet table instead. That also holds many baselines, or a feature with
-    more categories than a document can.
+    The document is streamed out, so it may have any number of categories. Under any other suffix the rows become a
+    Parquet table instead, which is written and read in parallel and can hold many baselines.
     """
+    rows = profiling.as_baseline_rows(profile)
     if not _is_document(path):
         with storage.replacing(profile.sparkSession, path) as target:
-            profile.write.parquet(target)
+            rows.write.parquet(target)
         return
-    if keys := set(profile.columns) - set(StructType.fromDDL(profiling.PROFILE_SCHEMA).names):
+    if keys := set(rows.columns) - {*StructType.fromDDL(profiling.PROFILE_SCHEMA).names, "category", "share"}:
         raise ValueError(f"A document holds one baseline; save the baselines by {sorted(keys)} as a table")
-
-    def statistics(row: Row) -> dict:
-        return {key: row[column] for key, (column, _) in FEATURE_KEYS.items() if row[column] is not None}
-
-    fits = F.col("unique_categories") <= profiling.MAX_CATEGORIES_PER_ROW
-    rows = profile.withColumn("frequencies", F.when(fits, F.col("frequencies"))).collect()
-    if too_large := {row.feature for row in rows if row.unique_categories and row.frequencies is None}:
-        raise ValueError(f"{sorted(too_large)} have too many categories for a document; save the baseline as a table")
-    rows.sort(key=lambda row: row.feature_order)
-    document = {
-        "num_samples": max((row.num_samples for row in rows), default=0),
-        "features": {row.feature: statistics(row) for row in rows},
-    }
-    storage.write_text(profile.sparkSession, path, json.dumps(document, indent=2, ensure_ascii=False))
+    pieces = _document(materialize(rows).orderBy("feature_order", "feature", "category").toLocalIterator())
+    storage.write_text(profile.sparkSession, path, iter(lambda: "".join(islice(pieces, PIECES_PER_WRITE)), ""))
 
 
 def read_baseline(spark: SparkSession, path: str) -> DataFrame:
-    """The profile saved in a JSON document or, under any other suffix, in a table that may hold many.
+    """The profile saved in a JSON document, with a row per feature, or in a table, which may hold many baselines.
 
-    A missing source raises ``FileNotFoundError`` and one that is no baseline ``CorruptSourceError``.
+    A document is parsed once, by an executor, into a scratch table. A missing source raises ``FileNotFoundError`` and
+    one that is no baseline ``CorruptSourceError``.
     """
     storage.require(spark, path, "baseline")
-    try:
-        if not _is_document(path):
-            return read_table(spark, path, BASELINE_COLUMNS)
-        content = storage.read_text(spark, path)
-    except (SchemaError, UnicodeDecodeError) as error:
-        raise CorruptSourceError(f"{path} is not a baseline: {error}") from error
-    rows = parse_baselines(local_table(spark, [{"content": content}], "content string")).collect()
-    if rows[0].status == "invalid":
+    if not _is_document(path):
+        try:
+            table = read_table(spark, path, BASELINE_COLUMNS)
+            return table if "frequencies" in table.columns else require_columns(table, ["category", "share"])
+        except SchemaError as error:
+            raise CorruptSourceError(f"{path} is not a baseline: {error}") from error
+    content = spark.read.text(storage.literal(path), wholetext=True).selectExpr("try_validate_utf8(value) AS content")
+    parsed = materialize(parse_baselines(content))
+    if parsed.where("status != 'invalid'").isEmpty():
         raise CorruptSourceError(f"{path} is not one complete JSON object")
-    return local_table(spark, [row.asDict() for row in rows if row.status == "ok"], profiling.PROFILE_SCHEMA)
+    return conform(parsed.where("status = 'ok'"), profiling.PROFILE_SCHEMA)
+
+
+def _document(rows: Iterator[Row]) -> Iterator[str]:
+    """The text of a document, piece by piece, from baseline rows in the order of their features."""
+    dump = partial(json.dumps, ensure_ascii=False)
+    first = list(islice(rows, 1))
+    yield f'{{\n  "num_samples": {dump(first[0].num_samples if first else 0)},\n  "features": {{'
+    for place, (feature, group) in enumerate(groupby(chain(first, rows), lambda row: row.feature)):
+        row = next(group)
+        known = {key: row[column] for key, (column, _) in FEATURE_KEYS.items() if column in row}
+        yield f"{',' * bool(place)}\n    {dump(feature)}: {{"
+        yield ",".join(f"\n      {dump(key)}: {dump(value)}" for key, value in known.items() if value is not None)
+        if row.category is not None:
+            yield f',\n      "frequencies": {{\n        {dump(row.category)}: {dump(row.share)}'
+            yield from (f",\n        {dump(other.category)}: {dump(other.share)}" for other in group)
+            yield "\n      }"
+        yield "\n    }"
+    yield "\n  }\n}\n"
 
 
 def _is_document(path: str) -> bool:
