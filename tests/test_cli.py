@@ -70,10 +70,13 @@ def test_from_a_csv_file_to_a_markdown_report(spark, medium_tables, tmp_path, ca
     baseline = tmp_path / "raw_baseline.json"
     assert run("log-baseline", data=history, baseline=baseline, settings=settings) == {"features": 11}
     assert run("monitor", data=batch, baseline=baseline, model=model, output=output)["critical"] == 1
-    incident_id = spark.read.parquet(str(output / "incidents")).first().incident_id
+    incident_id = spark.read.parquet(str(output / "reports")).first().incident_id
     report = Path(run("export-report", output=output, incident_id=incident_id)["path"]).read_text(encoding="utf-8")
     assert "`LoanAmount`: its mean increased by 99900.0%" in report
 
+    explained = run("explain", incidents=output / "payloads", data=batch, baseline=baseline, output=tmp_path / "again")
+    assert explained == {"CRITICAL": 2}
+
     logged = path(medium_tables, "incident_log")
     assert sum(run("report", incidents=logged, output=output).values()) == run(
         "investigate", incidents=logged, output=output

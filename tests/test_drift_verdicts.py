@@ -4,9 +4,10 @@ import statistics
 from functools import cache
 
 from tests import brute_force
-from tests.support import assert_same_rows, by_key, rows_of, stored_rows
-from tidegauge.queries import drift, evaluation, loading, profiles, streams
-from tidegauge.queries.catalog import APPLICATION_FILES, LOAN_FEATURES, table
+from tests.odd_tables import write_part
+from tests.support import assert_same_rows, by_key, stored_rows
+from tidegauge.queries import drift, evaluation, incidents, loading, streams
+from tidegauge.queries.catalog import APPLICATION_FILES, LOAN_FEATURES, SCHEMAS, table
 
 
 @cache
@@ -112,9 +113,9 @@ def test_chi_square_p_values(spark, tables):
 
 
 def test_detection_raises_one_incident_per_batch(spark, tables):
-    incidents = drift.detect(spark, tables)
-    assert_same_rows(incidents.drop("incident_id"), _verdicts(spark, tables))
-    assert all(identifier.startswith("inc_") for identifier in by_key(incidents, "incident_id"))
+    raised = drift.detect(spark, tables)
+    assert_same_rows(raised.drop("incident_id"), _verdicts(spark, tables))
+    assert all(identifier.startswith("inc_") for identifier in by_key(raised, "incident_id"))
 
 
 def test_streamed_verdicts_equal_those_of_whole_batches(spark, tables):
@@ -167,17 +168,40 @@ def test_drift_versus_performance(spark, tables):
     assert_same_rows(evaluation.drift_versus_performance(spark, tables), expected)
 
 
-def test_each_upload_is_judged_against_the_training_loans(spark, tables):
-    profile = by_key(profiles.log_baseline(spark, tables), "feature")
-    for row in profile.values():
-        row["frequencies"] = _listed(row["frequencies"])
-    baselines = [profile[name] for name in table(spark, tables, "loan_applications").columns if name in profile]
+def test_saved_payloads_with_their_rows_give_the_findings_of_monitoring(spark, tables):
+    keys = ("model_id", "batch_id", "feature")
+    seen = by_key(drift.numeric_shifts(spark, tables), *keys) | by_key(drift.categorical_shifts(spark, tables), *keys)
     expected = []
-    for file_id, rows in brute_force.grouped(rows_of(loading.typed_rows(spark, tables)), "file_id").items():
-        drifted = [baseline["feature"] for baseline in baselines if _score(spark, rows, baseline)["is_drifted"]]
-        verdict = {"drifted_features": drifted, "has_drift": bool(drifted)}
-        expected.append({"file_id": file_id, "batch_sample_size": len(rows)} | verdict)
-    assert_same_rows(drift.uploaded_files(spark, tables), expected)
+    for batch, _, scores in expected_batches(spark, tables):
+        for rank, score in enumerate(ranked := _ranked(scores), 1):
+            shift = seen[batch["model_id"], batch["batch_id"], score["feature"]]
+            expected.append(
+                batch
+                | {"feature": score["feature"], "shift_rank": rank, "psi": _rounded(score["psi"])}
+                | {"direction": score["direction"]}
+                | {name: shift.get(name) for name in ("batch_mean", "pct_change", "top_category", "top_pct")}
+                | {"auc_drop": _auc_drop(tables, batch["model_id"], ranked)}
+            )
+    shifts = incidents.payload_shifts(spark, tables)
+    assert_same_rows(shifts.drop("impact_score", "summary"), expected)
+    assert all(f"`{row.feature}`" in row.summary and "PSI" in row.summary for row in shifts.collect())
+
+
+def test_every_accepted_upload_gets_a_verdict(spark, tables):
+    accepted = loading.load_files(spark, tables).where("status = 'ok'").select("file_id", "row_count")
+    assert sorted(row[:2] for row in drift.uploaded_files(spark, tables).collect()) == sorted(accepted.collect())
+
+
+def test_an_upload_is_flagged_only_if_it_differs_from_the_training_loans(spark, medium_tables, tmp_path):
+    fields = {**APPLICATION_FILES.text, **APPLICATION_FILES.numeric}
+    loans = table(spark, medium_tables, "loan_applications")
+    loans.write.parquet(str(tmp_path / "loan_applications.parquet"))
+    drawn = loans.select(*fields).toDF(*fields.values()).toPandas().sample(1000, random_state=1)
+    files = [drawn, drawn[:8], drawn[:0], drawn.assign(LoanAmount=drawn.LoanAmount * 2, Married="Widowed")]
+    uploads = [{"file_id": i, "file_name": "a.csv", "content": df.to_csv(index=False)} for i, df in enumerate(files)]
+    write_part(tmp_path, "landing_files", uploads, SCHEMAS["landing_files"])
+    verdicts = [row[2:] for row in sorted(drift.uploaded_files(spark, tmp_path).collect())]
+    assert verdicts == [([], False)] * 3 + [(["loan_amount", "married"], True)]
 
 
 def test_each_branch_is_scored_against_its_latest_usable_baseline(spark, tables):
@@ -191,7 +215,9 @@ def test_each_branch_is_scored_against_its_latest_usable_baseline(spark, tables)
             if score := _score(spark, rows, renamed):
                 counted = {"branch_id": branch_id, "feature": name, "n": len(brute_force.present(rows, name))}
                 expected.append(counted | {"psi": score["psi"], "is_drifted": score["psi"] > 0.2})
-    assert expected
+        if not any(row["branch_id"] == branch_id for row in expected):
+            expected.append({"branch_id": branch_id} | dict.fromkeys(drift.VERDICT))
+    assert {row["feature"] is None for row in expected} == {True, False}
     assert_same_rows(drift.by_branch_baseline(spark, tables), expected)
 
 

@@ -23,6 +23,7 @@ from tidegauge.settings import DriftSettings, FeatureSpec, Settings
 from tidegauge.sources.reports import export_report, read_payloads, read_report, save_payloads
 
 SPEC = FeatureSpec(numeric=["income", "amount"], categorical=["home"])
+TRAIL = ("payloads", "incidents", "investigations", "reports")
 HEADINGS = [
     "## 1. Executive Summary",
     "## 2. Drifted Features Analysis",
@@ -139,7 +140,10 @@ def test_a_failed_investigation_keeps_the_incidents_and_a_restart_finishes(spark
 
 def test_investigations_go_on_without_a_usable_model_or_baseline(spark, odd_tables, tmp_path):
     (tmp_path / "registry.parquet").write_text("made-up text in place of Parquet data")
-    for model in ("registry.parquet", "absent"):
+    registry = table(spark, odd_tables, "model_registry")
+    registry.withColumn("feature_importances", F.lit("[0.5]")).write.parquet(str(tmp_path / "mistyped"))
+    registry.union(registry).write.parquet(str(tmp_path / "doubled"))
+    for model in ("registry.parquet", "absent", "mistyped", "doubled"):
         monitoring.investigate_incidents(
             spark, path(odd_tables, "incident_log"), tmp_path, tmp_path / model, tmp_path / "absent.json"
         )
@@ -150,6 +154,85 @@ def test_investigations_go_on_without_a_usable_model_or_baseline(spark, odd_tabl
             assert shift["impact_score"] == pytest.approx(shift["psi"] / 10, abs=5e-5)
 
 
+@pytest.mark.parametrize("has_model_id", [True, False])
+def test_runs_on_new_batches_add_to_the_trail_and_repeats_add_nothing(spark, tmp_path, caplog, has_model_id):
+    households(spark, 500, seed=1).write.parquet(str(tmp_path / "train"))
+    log_baseline(spark, tmp_path / "train", tmp_path / "baseline.json", FeatureSpec())
+    model = {"model_id": 7, "feature_names": ["income", "home"], "feature_importances": [1.0, 3.0]}
+    write_part(tmp_path, "registry", [model], SCHEMAS["model_registry"])
+    for day, income in (("monday", 60_000), ("tuesday", 40_000)):
+        batch = households(spark, 300, seed=1, income=income).select("income", F.lit(7).alias("model_id"))
+        (batch if has_model_id else batch.drop("model_id")).write.parquet(str(tmp_path / day))
+
+    def run(day):
+        paths = tmp_path / day, tmp_path / "baseline.json", tmp_path / "out"
+        (row,) = monitoring.monitor(spark, *paths, Settings(FeatureSpec()), (), tmp_path / "registry.parquet").collect()
+        return row
+
+    def trail():
+        return [sorted((tmp_path / "out" / name).glob("part-*")) for name in TRAIL]
+
+    results, files = [run("monday"), run("tuesday")], trail()
+    assert [row.directions for row in results] == [["increased"], ["decreased"]]
+    assert run("monday").asDict() == results[0].asDict() and trail() == files
+    tables = [spark.read.parquet(str(tmp_path / "out" / name)) for name in TRAIL[1:]]
+    for stored in (read_payloads(spark, tmp_path / "out" / "payloads"), *tables):
+        assert by_key(stored, "incident_id").keys() == {row.incident_id for row in results}
+    assert [read_report(spark, tmp_path / "out", row.incident_id) for row in results] == [r.report_md for r in results]
+    assert tables[1].first().shifts[0].importance_weight == has_model_id
+    assert ("without feature weights" in caplog.text) != has_model_id
+
+
+def test_a_changed_incident_replaces_its_own_report_and_no_other(spark, tmp_path):
+    for name, sizes in (("first", {"a": 1, "b": 2}), ("second", {"b": 20, "c": 3})):
+        logged = [{"incident_id": key, "batch_sample_size": size} for key, size in sizes.items()]
+        write_part(tmp_path, name, logged, SCHEMAS["incident_log"])
+        assert monitoring.write_reports(spark, tmp_path / f"{name}.parquet", tmp_path).count() == 2
+    stored = spark.read.parquet(str(tmp_path / "reports")).select("incident_id", "batch_sample_size")
+    assert sorted(stored.collect()) == [("a", 1), ("b", 20), ("c", 3)]
+
+
+def test_payloads_from_elsewhere_are_explained_with_whatever_context_there_is(spark, tmp_path):
+    scores = {"income": {"psi": 0.5}, "home": {"type": "categorical", "psi": 0.3}}
+    (tmp_path / "in").mkdir()
+    for name, drifted in (("loud", ["absent", "home", "income"]), ("calm", [])):
+        payload = {"incident_id": name, "drifted_features": drifted, "drift_scores": scores}
+        (tmp_path / "in" / f"{name}.json").write_text(json.dumps(payload, indent=2))
+    (tmp_path / "baseline.json").write_text('{"features": {"income": {"mean": 50}}}')
+    (tmp_path / "batch.csv").write_text("income,home\n70,OWN\n80,RENT\n,\n")
+
+    def explained(**paths):
+        findings = monitoring.explain_incidents(spark, tmp_path / "in", tmp_path, tmp_path / "no model", **paths)
+        shifts = by_key(findings, "incident_id")["loud"]["shifts"]
+        return [(s["direction"], s["batch_mean"], s["pct_change"], s["top_category"]) for s in shifts]
+
+    unknown, top = ("shifted", None, None, None), ("shifted", None, None, "OWN")
+    assert explained() == [unknown] * 3
+    assert explained(data_path=tmp_path / "batch.csv") == [("shifted", 75, None, None), top, unknown]
+    both = explained(data_path=tmp_path / "batch.csv", baseline_path=tmp_path / "baseline.json")
+    assert both == [("increased", 75, 50, None), top, unknown]
+    assert "increased by 50.0%" in read_report(spark, tmp_path, "loud")
+    assert "LOW" in read_report(spark, tmp_path, "calm")
+
+
+@pytest.mark.parametrize(
+    ("stored", "num_bins", "counts"),
+    [
+        ({"deciles": [0.0, 2.0, 5.0, 9.0]}, 10, [2, 3, 5]),
+        ({"deciles": [float(edge) for edge in range(-20, 6)]}, 10, [0] * 20 + [1, 1, 1, 1, 2]),
+        ({"deciles": [4.0]}, 10, []),
+        ({"deciles": [0.0, 1.0], "quantiles_100": [percent / 10 for percent in range(101)]}, 3, [4, 3, 3]),
+        ({"min_value": 1.0}, 2, [4, 5]),
+    ],
+)
+def test_any_list_of_edges_bin_count_and_smoothing_is_used(spark, stored, num_bins, counts):
+    baseline = Baseline.by_type(local_table(spark, [{"feature": "id"} | stored], SCHEMAS["baseline_features"]))
+    detector = DriftDetector(baseline, ["id"], settings=DriftSettings(num_bins=num_bins, smoothing=0.01), tests=False)
+    score, shares = detector.scores(spark.range(10)).first(), [(count / 10, 1 / len(counts)) for count in counts]
+    assert score.buckets == len(counts)
+    assert score.psi == pytest.approx(sum((a - e) * np.log((a + 0.01) / (e + 0.01)) for a, e in shares))
+
+
 def test_an_incident_that_cannot_be_weighed_is_marked_and_stops_no_other(spark, tmp_path):
     logged = [
         {"incident_id": str(psi), "drifted_features": ["x", None], "drift_scores": [None, {"feature": "x", "psi": psi}]}

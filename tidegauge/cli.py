@@ -33,7 +33,7 @@ OPTIONS = {
     "output": {"help": "the folder to write to"},
     "model": {"help": "a model's folder or, for investigations, a model registry table"},
     "baseline": {"help": "a JSON baseline, or a table of baselines by model_id"},
-    "incidents": {"help": "a table of incidents"},
+    "incidents": {"help": "a table of incidents, or JSON payloads"},
     "train_data": {"help": "prepared training data; by default the train split in the model's folder"},
     "val_data": {"help": "prepared validation data; by default the val split in the model's folder"},
     "test_data": {"help": "prepared test data; by default the test split in the model's folder"},
@@ -105,7 +105,8 @@ def build(spark: SparkSession, settings: Settings, data: str, model: str) -> dic
 
 def log_baseline(spark: SparkSession, settings: Settings, data: str, baseline: str) -> dict:
     """Profile a table and save the result as a JSON baseline."""
-    return {"features": evaluation.log_baseline(spark, data, baseline, settings.features).count()}
+    saved = evaluation.log_baseline(spark, data, baseline, settings.features)
+    return {"features": saved.select("feature").distinct().count()}
 
 
 def prepare(spark: SparkSession, data: str, model: str, output: str, keep: Sequence[str] = ()) -> dict:
@@ -141,6 +142,20 @@ def report(
     return dict(saved.groupBy("severity").count().collect())
 
 
+def explain(
+    spark: SparkSession,
+    incidents: str,
+    output: str,
+    model: str | None = None,
+    baseline: str | None = None,
+    data: str | None = None,
+    batch_keys: Sequence[str] = (),
+) -> dict:
+    """Investigate and report on stored incidents, describing their shifts from their batches' rows if given."""
+    findings = monitoring.explain_incidents(spark, incidents, output, model, baseline, data, batch_keys)
+    return dict(findings.groupBy("severity").count().collect())
+
+
 def monitor(
     spark: SparkSession,
     settings: Settings,
@@ -190,6 +205,7 @@ COMMANDS = (
     detect,
     investigate,
     report,
+    explain,
     monitor,
     watch,
     export_report,

@@ -7,11 +7,18 @@ nothing is shuffled. No expression here can raise on odd data: one bad incident
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidegauge.functions.columns import NUMERICAL
-from tidegauge.operators.shifts import direction, percent_change
+from tidegauge.functions.columns import CATEGORICAL, NUMERICAL, number
+from tidegauge.operators.joins import lookup
+from tidegauge.operators.reshape import has_feature
+from tidegauge.operators.shifts import batch_evidence, direction, percent_change
+
+logger = logging.getLogger(__name__)
 
 # The rule of thumb for the loss of ROC-AUC: a slope on the summed impact, which has a floor, up to a ceiling.
 AUC_DROP_SLOPE = 0.15
@@ -49,8 +56,13 @@ ROUTINE_ACTION = "Continue standard real-time statistical monitoring."
 
 # What a score counts as where an incident does not have it.
 SCORE_DEFAULTS = {"psi": "0D", "ks_stat": "0D", "ks_p_value": "1D", "chi2_stat": "NULL", "chi2_p_value": "NULL"}
-# What the detector saw in the batch. Incidents that come from elsewhere may lack these fields.
-EVIDENCE_TYPES = {"batch_mean": "double", "baseline_mean": "double", "top_category": "string", "top_share": "double"}
+# What the detector saw in the batch, and where it is looked up for incidents that come from elsewhere.
+EVIDENCE = {
+    "batch_mean": ("_batch", "batch_mean"),
+    "baseline_mean": ("_baseline", "mean"),
+    "top_category": ("_batch", "top_category"),
+    "top_share": ("_batch", "top_share"),
+}
 
 
 def distinct_incidents(log: DataFrame) -> DataFrame:
@@ -63,22 +75,28 @@ def investigate(
     registry: DataFrame | None = None,
     profile: DataFrame | None = None,
     model_key: str = "model_id",
+    rows: DataFrame | None = None,
+    batch_keys: Sequence[str] = (),
 ) -> DataFrame:
     """Add the findings to each incident.
 
     These are ``num_drifted``, the ``shifts`` from worst to mildest, ``weighted_impact``, the estimated ``auc_drop``,
     ``severity``, ``hypotheses`` and ``actions``. ``registry`` supplies ``feature_names`` and ``feature_importances``
-    and ``profile`` the feature types, per ``model_key`` or, if they have no such column, for the only model.
+    and ``profile`` the feature types and means, per ``model_key`` or, without such a column, for the only model.
     Either may be left out, and a model may be missing from either.
+
+    Directions and top categories come from what the detector stored with an incident or, failing that, from the
+    ``rows`` that share its ``batch_keys``. With neither, the direction is ``shifted``. Scores are never computed again.
     """
-    evidence = set(incidents.schema["drift_scores"].dataType.elementType.fieldNames()) >= set(EVIDENCE_TYPES)
+    evidence = set(incidents.schema["drift_scores"].dataType.elementType.fieldNames()) >= set(EVIDENCE)
     known = incidents.withColumns(
         {
             "drifted_features": F.expr("coalesce(drifted_features, array())"),
             "batch_sample_size": F.zeroifnull("batch_sample_size"),
         }
     )
-    known = _with_types(_with_weights(known, registry, model_key), profile, model_key)
+    known = _with_baseline(_with_weights(known, registry, model_key), profile, model_key)
+    known = _with_batch(known.withColumn("_drifted", _drifted()), rows, batch_keys)
     return (
         known.select(*incidents.columns, F.array_size("drifted_features").alias("num_drifted"), _shifts(evidence))
         .withColumn("weighted_impact", F.expr("aggregate(shifts, 0D, (total, s) -> total + s.impact_score)"))
@@ -127,46 +145,77 @@ def as_records(findings: DataFrame) -> DataFrame:
 
 
 def _with_weights(incidents: DataFrame, registry: DataFrame | None, model_key: str) -> DataFrame:
-    if registry is None:
+    if not _applies(registry, incidents, model_key, "feature weights"):
         unknown = F.lit(None).cast("struct<names: array<string>, values: array<double>, total: double>")
         return incidents.withColumn("_weights", unknown)
     values = "transform(feature_importances, weight -> coalesce(nanvl(weight, NULL), 0D))"
     weights = f"struct(feature_names AS names, {values} AS values, aggregate({values}, 0D, (a, b) -> a + b) AS total)"
     usable = registry.where("array_size(feature_names) = array_size(feature_importances)")
-    return _attach(incidents, usable.withColumn("_weights", F.expr(weights)), model_key, "_weights")
+    keys = [model_key] if model_key in registry.columns else []
+    return _attach(incidents, usable.select(*keys, F.expr(weights).alias("_weights")), keys)
+
+
+def _with_baseline(incidents: DataFrame, profile: DataFrame | None, model_key: str) -> DataFrame:
+    if not _applies(profile, incidents, model_key, "baselines"):
+        return incidents.withColumn("_baseline", F.lit(None).cast("map<string, struct<type: string, mean: double>>"))
+    keys = [model_key] if model_key in profile.columns else []
+    known = F.struct(F.max("feature_type").alias("type"), F.max(number("mean_value")).alias("mean"))
+    return _attach(incidents, _by_feature(profile.groupBy(*keys, "feature").agg(known), keys, "_baseline"), keys)
+
+
+def _with_batch(incidents: DataFrame, rows: DataFrame | None, keys: Sequence[str]) -> DataFrame:
+    if rows is None:
+        unseen = F.lit(None).cast("map<string, struct<batch_mean: double, top_category: string, top_share: double>>")
+        return incidents.withColumn("_batch", unseen)
+    drifted = incidents.select(F.inline("_drifted")).select("feature", "feature_type").dropna().distinct().collect()
+    present = sorted((name, kind) for name, kind in drifted if has_feature(rows, name))
+    numeric, categorical = ([name for name, kind in present if kind == wanted] for wanted in (NUMERICAL, CATEGORICAL))
+    seen = batch_evidence(rows, numeric, categorical, keys)
+    seen = seen.select(*keys, "feature", F.struct("batch_mean", "top_category", "top_share"))
+    return _attach(incidents, _by_feature(seen, keys, "_batch"), keys)
+
+
+def _applies(per_model: DataFrame | None, incidents: DataFrame, model_key: str, what: str) -> bool:
+    if per_model is not None and model_key in set(per_model.columns) - set(incidents.columns):
+        logger.warning("Investigating without %s, since the incidents have no %s", what, model_key)
+        return False
+    return per_model is not None
 
 
-def _with_types(incidents: DataFrame, profile: DataFrame | None, model_key: str) -> DataFrame:
-    if profile is None:
-        return incidents.withColumn("_types", F.lit(None).cast("map<string, string>"))
-    types = F.expr("map_from_entries(collect_set(struct(feature, feature_type))) AS _types")
-    return _attach(incidents, profile.groupBy(*{model_key} & set(profile.columns)).agg(types), model_key, "_types")
+def _by_feature(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Rows of keys, feature and one more column as a map per key."""
+    entries = F.collect_list(F.struct("feature", name))
+    return df.toDF(*keys, "feature", name).groupBy(*keys).agg(F.map_from_entries(entries).alias(name))
 
 
-def _attach(incidents: DataFrame, per_model: DataFrame, model_key: str, name: str) -> DataFrame:
-    if model_key in per_model.columns:
-        return incidents.join(per_model.select(model_key, name), model_key, "left")
-    return incidents.withColumn(name, per_model.select(name).scalar())
+def _attach(incidents: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return lookup(incidents, per_key, keys) if keys else incidents.withColumn(per_key.columns[0], per_key.scalar())
+
+
+def _drifted() -> Column:
+    """Each drifted feature with its first score entry, its type and its weight."""
+    score = "get(filter(drift_scores, score -> score.feature = name), 0)"
+    return F.expr(f"""
+        transform(drifted_features, (name, place) -> struct(
+            name AS feature,
+            place + 1 AS entry_no,
+            {score} AS score,
+            coalesce({score}.feature_type, try_element_at(_baseline, name).type, '{NUMERICAL}') AS feature_type,
+            coalesce(get(_weights.values, int(array_position(_weights.names, name)) - 1), 0D) AS weight))""")
 
 
 def _shifts(has_evidence: bool) -> Column:
-    """Each drifted feature with its first score entry, weighed, and ranked by index, then distance, then list order."""
+    """The drifted features, weighed, and ranked by index, then distance, then list order."""
     scores = [f"coalesce(nanvl(d.score.{name}, NULL), {default}) AS {name}" for name, default in SCORE_DEFAULTS.items()]
     evidence = [
-        f"{f'd.score.{name}' if has_evidence else f'{data_type}(NULL)'} AS {name}"
-        for name, data_type in EVIDENCE_TYPES.items()
+        f"coalesce({f'd.score.{name}' if has_evidence else 'NULL'}, try_element_at({source}, d.feature).{field}) {name}"
+        for name, (source, field) in EVIDENCE.items()
     ]
-    found = """
-        transform(drifted_features, (name, place) -> struct(
-            name AS feature,
-            place + 1 AS entry_no,
-            get(filter(drift_scores, score -> score.feature = name), 0) AS score,
-            coalesce(get(_weights.values, int(array_position(_weights.names, name)) - 1), 0D) AS weight))"""
     described = F.expr(f"""
-        transform({found}, d -> struct(
+        transform(_drifted, d -> struct(
             d.feature AS feature,
             d.entry_no AS entry_no,
-            coalesce(d.score.feature_type, try_element_at(_types, d.feature), '{NUMERICAL}') AS feature_type,
+            d.feature_type AS feature_type,
             {", ".join(scores + evidence)},
             d.weight AS importance_weight,
             coalesce(nanvl(d.score.psi, NULL), 0D)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -82,6 +82,9 @@ def render_reports(findings: DataFrame) -> DataFrame:
     def hypothesis(each: Column, _: Column) -> Column:
         return _fill(HYPOTHESIS, each, "hypothesis_id", "category", "confidence", "description")
 
+    def bullet(shift: Column, _: Column) -> Column:
+        return F.concat(F.lit("- "), shift_summary(shift))
+
     def impact(shift: Column, _: Column) -> Column:
         return _fill(IMPACT_ROW, shift, "feature", "psi", "importance_weight", "impact_score")
 
@@ -95,7 +98,7 @@ def render_reports(findings: DataFrame) -> DataFrame:
         "auc_drop",
         "weighted_impact",
         if_drifted(F.format_string(DRIFT_SUMMARY, "num_drifted", "batch_sample_size"), CALM_SUMMARY),
-        if_drifted(F.format_string(SHIFT_SECTION, shift_table(), _lines("shifts", _shift_summary)), NO_SHIFTS),
+        if_drifted(F.format_string(SHIFT_SECTION, shift_table(), _lines("shifts", bullet)), NO_SHIFTS),
         _lines("hypotheses", hypothesis, "\n\n"),
         if_drifted(F.format_string(IMPACT_SECTION, _lines("shifts", impact)), NO_IMPACT),
         _lines(actions_to_show(), lambda action, place: F.format_string("%d. %s", place + 1, action)),
@@ -115,9 +118,10 @@ def shift_table() -> Column:
     return _lines("shifts", row)
 
 
-def render_payloads(incidents: DataFrame) -> DataFrame:
+def render_payloads(incidents: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Add each incident as ``payload_json``, and ``num_scores``, the number of features that it has scores for.
 
+    The ``keys`` that say which model and batch it is about are written after the usual fields.
     A feature scored twice keeps its first entry. NaN, which JSON cannot hold, is written as null.
     """
     scores = ", ".join(f"nanvl(s.{name}, NULL) AS {name}" for name in SCORE_DEFAULTS)
@@ -133,12 +137,14 @@ def render_payloads(incidents: DataFrame) -> DataFrame:
         F.expr("coalesce(drifted_features, array()) AS drifted_features"),
         F.col("_by_feature").alias("drift_scores"),
         "batch_sample_size",
+        *keys,
     )
     rendered = {"num_scores": F.size("_by_feature"), "payload_json": F.to_json(payload, {"ignoreNullFields": "false"})}
     return incidents.withColumn("_by_feature", by_feature).withColumns(rendered).drop("_by_feature")
 
 
-def _shift_summary(shift: Column, _: Column) -> Column:
+def shift_summary(shift: Column) -> Column:
+    """One sentence on a drifted feature: how its mean changed or which category leads, and its index."""
     changed = F.format_string(
         MEAN_CHANGED, shift["direction"], F.abs(shift["pct_change"]), shift["baseline_mean"], shift["batch_mean"]
     )
@@ -150,7 +156,7 @@ def _shift_summary(shift: Column, _: Column) -> Column:
         .when(category.isNotNull(), F.format_string(TOP_CATEGORY, category, 100 * shift["top_share"]))
         .otherwise("its distribution has changed")
     )
-    return F.format_string("- `%s`: %s (PSI %.4f).", shift["feature"], detail, shift["psi"])
+    return F.format_string("`%s`: %s (PSI %.4f).", shift["feature"], detail, shift["psi"])
 
 
 def _fill(template: str, record: Column, *fields: str) -> Column:

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tidegauge.operators.baseline import Baseline
 from tidegauge.operators.categorical_drift import CategoricalCheck
 from tidegauge.operators.percentiles import summarize
+from tidegauge.operators.profiling import category_counts
+from tidegauge.operators.reshape import numeric_values, stack
 
 
 def percent_change(value: Column, base: Column) -> Column:
@@ -22,6 +24,20 @@ def direction(change: Column) -> Column:
     return F.when(change > 0, "increased").when(change <= 0, "decreased").otherwise("shifted")
 
 
+def batch_evidence(df: DataFrame, numeric: Sequence[str], categorical: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """Per group and feature, the ``batch_mean``, or the ``top_category`` (the lowest on ties) and its ``top_share``."""
+    means = numeric_values(df, numeric, keys).groupBy(*keys, "feature").agg(F.avg("value").alias("batch_mean"))
+    tops = (
+        category_counts(df, categorical, keys)
+        .where("category IS NOT NULL")
+        .groupBy(*keys, "feature")
+        .agg(F.expr("min(struct(-n, category)).category AS top_category"), F.expr("max(n) / sum(n) AS top_share"))
+    )
+    return stack([means, tops]).groupBy(*keys, "feature").agg(
+        *(F.max(name).alias(name) for name in ("batch_mean", "top_category", "top_share"))
+    )
+
+
 def numeric_shifts(df: DataFrame, baseline: Baseline, features: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """The change of each group's mean and exact median from the baseline's, for every numeric baseline feature."""
     centres = summarize(df, features, [50], keys).select(

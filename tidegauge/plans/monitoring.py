@@ -1,4 +1,7 @@
-"""The monitoring chain: detect drift, investigate the incidents, and report on them."""
+"""The monitoring chain: detect drift, investigate the incidents, and report on them.
+
+An output folder is an audit trail: every job adds its records by ``incident_id`` and leaves those of earlier runs.
+"""
 
 from __future__ import annotations
 
@@ -8,6 +11,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField
 
 from tidegauge import storage
 from tidegauge.operators.baseline import Baseline
@@ -22,12 +26,16 @@ from tidegauge.settings import Settings
 from tidegauge.sources.artifacts import read_importances
 from tidegauge.sources.baselines import read_baseline
 from tidegauge.sources.files import read_table, save_table
-from tidegauge.sources.reports import REPORTS, save_payloads, save_reports
+from tidegauge.sources.reports import REPORTS, holds_payloads, read_payloads, save_payloads, save_reports
+from tidegauge.sources.trail import upsert
+from tidegauge.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
 INCIDENTS = "incidents"
 INVESTIGATIONS = "investigations"
+# The ids of the incidents that the latest monitoring run raised, from which a restart goes on.
+LATEST_RUN = "latest_run"
 # Baselines and registries that cover several models tell them apart by this column, as does the data.
 MODEL_KEY = "model_id"
 INCIDENT_COLUMNS = ("incident_id", "raised_at", "batch_sample_size", "drifted_features", "drift_scores")
@@ -43,7 +51,7 @@ def load_detector(
     """
     profile = read_baseline(data.sparkSession, baseline_path)
     baseline = Baseline.by_type(profile, [MODEL_KEY] if MODEL_KEY in profile.columns else [])
-    keys = list(dict.fromkeys([*baseline.keys, *batch_keys]))
+    keys = list(dict.fromkeys([*baseline.keys, *{MODEL_KEY} & set(data.columns), *batch_keys]))
     numeric, categorical = warn_of_absent_features(require_columns(data, keys), baseline)
     if settings.features.names:
         numeric = [name for name in numeric if name in settings.features.numeric]
@@ -62,12 +70,15 @@ def detect_drift(
 ) -> DataFrame:
     """Check each batch against its model's saved baseline; save and return one incident per batch.
 
-    Incidents are saved as a table and as JSON payloads, in place of those of an earlier run.
+    Incidents are saved as a table and as JSON payloads. A batch that is checked again keeps its one incident. If no key
+    but the model tells batches apart, each version of the data is a batch of its own.
     """
     data = read_table(spark, data_path)
     detector = load_detector(data, baseline_path, settings, batch_keys)
-    incidents = save_table(detector.incidents(data, raised_at), output_dir, INCIDENTS)
-    save_payloads(incidents, output_dir)
+    source = "" if set(batch_keys) - {MODEL_KEY} else storage.version_stamp(spark, data_path)
+    raised = detector.incidents(data, raised_at, source)
+    incidents = upsert(raised, storage.join(output_dir, INCIDENTS), ignore=["raised_at"])
+    save_payloads(incidents, output_dir, detector.keys)
     return incidents
 
 
@@ -78,9 +89,30 @@ def investigate_incidents(
     model_path: str | None = None,
     baseline_path: str | None = None,
 ) -> DataFrame:
-    """Save one investigation record per incident, and return the unrounded findings."""
+    """Save one investigation record per incident of a table or of JSON payloads, and return the unrounded findings."""
     findings = _findings(_read_incidents(spark, incidents_path), model_path, baseline_path)
-    save_table(as_records(findings), output_dir, INVESTIGATIONS)
+    upsert(as_records(findings), storage.join(output_dir, INVESTIGATIONS))
+    return findings
+
+
+def explain_incidents(
+    spark: SparkSession,
+    incidents_path: str,
+    output_dir: str,
+    model_path: str | None = None,
+    baseline_path: str | None = None,
+    data_path: str | None = None,
+    batch_keys: Sequence[str] = (),
+) -> DataFrame:
+    """Save an investigation record and a report for every stored incident, and return the unrounded findings.
+
+    The incidents, a table or JSON payloads, may have been raised elsewhere; no detection is run. With ``data_path``,
+    shifts are described from the rows that share an incident's ``batch_keys``, or from all rows if there are no keys.
+    """
+    rows = read_table(spark, data_path, batch_keys) if data_path else None
+    incidents = _read_incidents(spark, incidents_path, [] if rows is None else [rows.schema[key] for key in batch_keys])
+    findings = materialize(_findings(incidents, model_path, baseline_path, rows, batch_keys))
+    _save_findings(findings, output_dir)
     return findings
 
 
@@ -111,39 +143,56 @@ def monitor(
     They are saved before any is investigated, and a restart goes on after the last finished stage.
     """
 
-    def detect() -> None:
-        detect_drift(spark, data_path, baseline_path, output_dir, settings, batch_keys)
+    def detect() -> list[str]:
+        incidents = detect_drift(spark, data_path, baseline_path, output_dir, settings, batch_keys)
+        save_table(incidents.select("incident_id", "has_drift"), output_dir, LATEST_RUN)
+        return incidents.columns
 
     def explain() -> None:
-        findings = _findings(incidents.where("has_drift"), model_path)
-        concurrently(
-            spark,
-            [
-                lambda: save_table(as_records(findings), output_dir, INVESTIGATIONS),
-                lambda: save_reports(_report_table(findings), output_dir),
-            ],
-        )
+        _save_findings(_findings(of_this_run(INCIDENTS, "has_drift").select(columns), model_path), output_dir)
+
+    def of_this_run(name: str, condition: str) -> DataFrame:
+        ids = spark.read.schema("incident_id string, has_drift boolean").parquet(storage.join(output_dir, LATEST_RUN))
+        return read_table(spark, storage.join(output_dir, name)).join(ids.where(condition), "incident_id", "semi")
 
     inputs = [path for path in (data_path, baseline_path, model_path) if path]
     stages = Stages(spark, output_dir, inputs, (settings, tuple(batch_keys)))
-    stages.run(detect)
-    incidents = read_table(spark, storage.join(output_dir, INCIDENTS))
+    columns = stages.run(detect)
     stages.run(explain)
 
     no_findings = {"num_drifted": F.lit(0), "ranked_features": F.array(), "directions": F.array()}
-    calm = incidents.where("NOT has_drift").drop("drifted_features", "drift_scores").withColumns(no_findings)
-    return stack([read_table(spark, storage.join(output_dir, REPORTS)), calm])
+    calm = of_this_run(INCIDENTS, "NOT has_drift").drop("drifted_features", "drift_scores").withColumns(no_findings)
+    return stack([of_this_run(REPORTS, "has_drift"), calm])
 
 
-def _read_incidents(spark: SparkSession, path: str) -> DataFrame:
-    return distinct_incidents(read_table(spark, path, INCIDENT_COLUMNS))
+def _read_incidents(spark: SparkSession, path: str, keys: Sequence[StructField] = ()) -> DataFrame:
+    if not holds_payloads(spark, path):
+        return distinct_incidents(read_table(spark, path, [*INCIDENT_COLUMNS, *(key.name for key in keys)]))
+    fields = {key.name: key for key in (StructField(MODEL_KEY, LongType()), *keys)}
+    return distinct_incidents(read_payloads(spark, path, list(fields.values())))
 
 
-def _findings(incidents: DataFrame, model_path: str | None, baseline_path: str | None = None) -> DataFrame:
+def _findings(
+    incidents: DataFrame,
+    model_path: str | None,
+    baseline_path: str | None = None,
+    rows: DataFrame | None = None,
+    batch_keys: Sequence[str] = (),
+) -> DataFrame:
     spark = incidents.sparkSession
     registry = _if_usable(spark, read_importances, model_path)
     profile = _if_usable(spark, read_baseline, baseline_path)
-    return investigate(incidents, registry, profile, MODEL_KEY)
+    return investigate(incidents, registry, profile, MODEL_KEY, rows, batch_keys)
+
+
+def _save_findings(findings: DataFrame, output_dir: str) -> None:
+    concurrently(
+        findings.sparkSession,
+        [
+            lambda: upsert(as_records(findings), storage.join(output_dir, INVESTIGATIONS)),
+            lambda: save_reports(_report_table(findings), output_dir),
+        ],
+    )
 
 
 def _if_usable(spark: SparkSession, read: Callable[..., DataFrame], path: str | None) -> DataFrame | None:

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidegauge import storage
 from tidegauge.operators import history
 from tidegauge.operators.investigation import actions_to_show, distinct_incidents, investigate, shift_rows
-from tidegauge.operators.reporting import shift_table
+from tidegauge.operators.reporting import shift_summary, shift_table
 from tidegauge.plans import monitoring
-from tidegauge.queries.catalog import MODEL, path, table
-from tidegauge.sources.reports import save_payloads
+from tidegauge.queries.catalog import BATCH, LOAN_SETTINGS, MODEL, path, table
+from tidegauge.sources.reports import PAYLOADS, save_payloads
 from tidegauge.workspace import scratch_dir
 
 
@@ -32,6 +33,24 @@ def investigations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def payload_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save each batch's incident as JSON, investigate the saved payloads with their rows, and list every shift."""
+    rows, baselines = path(data_dir, "inference_requests"), path(data_dir, "baseline_features")
+    output_dir = scratch_dir(spark, "investigations")
+    monitoring.detect_drift(spark, rows, baselines, output_dir, LOAN_SETTINGS, BATCH)
+    findings = monitoring.explain_incidents(
+        spark, storage.join(output_dir, PAYLOADS), output_dir, path(data_dir, "model_registry"), baselines, rows, BATCH
+    )
+    return shift_rows(findings, *BATCH, "auc_drop").select(
+        *BATCH,
+        *("feature", "shift_rank", "psi", "direction", "batch_mean", "pct_change", "top_category"),
+        F.expr("100 * top_share AS top_pct"),
+        "impact_score",
+        "auc_drop",
+        shift_summary(F.struct("*")).alias("summary"),
+    )
+
+
 def reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save and return the five-section Markdown report on every incident."""
     context = path(data_dir, "model_registry"), path(data_dir, "baseline_features")

@@ -6,13 +6,16 @@ from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tidegauge import storage
+from tidegauge.functions.columns import quoted
 from tidegauge.operators.reporting import render_payloads
-from tidegauge.sources.files import save_table
+from tidegauge.sources.trail import upsert
 
 PAYLOADS = "payloads"
 REPORTS = "reports"
+PAYLOAD_SUFFIXES = (".json", ".jsonl", ".txt")
 PAYLOAD_SCHEMA = """
     incident_id string, timestamp string, drifted_features array<string>,
     drift_scores map<string, struct<type: string, psi: double, ks_stat: double, ks_p_value: double, chi2_stat: double,
@@ -20,24 +23,33 @@ PAYLOAD_SCHEMA = """
     batch_sample_size bigint"""
 
 
-def save_payloads(incidents: DataFrame, output_dir: str) -> DataFrame:
-    """Write each incident as one line of JSON, and return the saved lines as ``payload_json``."""
-    path = storage.join(output_dir, PAYLOADS)
-    with storage.replacing(incidents.sparkSession, path) as target:
-        render_payloads(incidents).select("payload_json").write.text(target)
-    return incidents.sparkSession.read.text(path).withColumnRenamed("value", "payload_json")
+def save_payloads(incidents: DataFrame, output_dir: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Add each incident, with its ``keys``, as one line of JSON, and return their saved lines as ``payload_json``."""
+    lines = render_payloads(incidents, keys).select(F.col("payload_json").alias("value"))
+    key = "get_json_object(value, '$.incident_id')"
+    return upsert(lines, storage.join(output_dir, PAYLOADS), key, file_format="text").toDF("payload_json")
 
 
-def read_payloads(spark: SparkSession, path: str, one_per_file: bool = False) -> DataFrame:
-    """Read JSON payloads, one per line or ``one_per_file``, as incidents that can be investigated."""
+def holds_payloads(spark: SparkSession, path: str) -> bool:
+    """Whether a path names a file of JSON, or a folder of them, rather than a table."""
+    pattern = storage.join(storage.literal(path), f"[^_.]*{{{','.join(PAYLOAD_SUFFIXES)}}}")
+    return str(path).lower().endswith(PAYLOAD_SUFFIXES) or bool(storage.glob(spark, pattern))
+
+
+def read_payloads(spark: SparkSession, path: str, keys: Sequence[StructField] = ()) -> DataFrame:
+    """Read JSON payloads, one per line or one per file, as incidents. ``keys`` are null where a payload lacks them."""
     storage.require(spark, path, "incident payloads")
+    schema = StructType([*(StructField(key.name, StringType()) for key in keys), *StructType.fromDDL(PAYLOAD_SCHEMA)])
+    first_line = spark.read.text(str(path)).where("trim(value) != ''").first()
+    one_per_file = first_line is not None and not first_line.value.rstrip().endswith("}")
     scores = """
         transform(map_entries(drift_scores), e -> struct(
             e.key AS feature, e.value.type AS feature_type, e.value.psi AS psi, e.value.ks_stat AS ks_stat,
             e.value.ks_p_value AS ks_p_value, e.value.chi2_stat AS chi2_stat, e.value.chi2_p_value AS chi2_p_value))"""
-    return spark.read.json(str(path), PAYLOAD_SCHEMA, multiLine=one_per_file, mode="FAILFAST").selectExpr(
+    return spark.read.json(str(path), schema, multiLine=one_per_file, mode="FAILFAST").selectExpr(
+        *(f"try_cast({quoted(key.name)} AS {key.dataType.simpleString()}) AS {quoted(key.name)}" for key in keys),
         "incident_id",
-        "try_cast(timestamp AS TIMESTAMP) AS raised_at",
+        "timestampadd(MICROSECOND, unix_micros(try_to_timestamp(timestamp)), TIMESTAMP_NTZ '1970-01-01') AS raised_at",
         "batch_sample_size",
         "drifted_features",
         f"{scores} AS drift_scores",
@@ -45,11 +57,11 @@ def read_payloads(spark: SparkSession, path: str, one_per_file: bool = False) ->
 
 
 def save_reports(reports: DataFrame, output_dir: str) -> DataFrame:
-    """Write the UTF-8 text of all reports to one table, with a Bloom filter for finding one by its incident.
+    """Add the UTF-8 text of reports to one table, with a Bloom filter for finding one by its incident.
 
     A file per incident would swamp a file system; ``export_report`` makes one for the reports that people open.
     """
-    return save_table(reports, output_dir, REPORTS, **{"parquet.bloom.filter.enabled#incident_id": "true"})
+    return upsert(reports, storage.join(output_dir, REPORTS), **{"parquet.bloom.filter.enabled#incident_id": "true"})
 
 
 def read_report(spark: SparkSession, output_dir: str, incident_id: str) -> str:
