@@ -27,6 +27,14 @@ def test_csv_fields_may_hold_quotes_and_line_breaks(spark, tmp_path):
     assert dict(read_table(spark, tmp_path / "notes.csv").collect()) == {1: 'a "b",\nc', 2: "d"}
 
 
+def test_a_stray_quote_leaves_a_file_split_between_tasks_and_it_is_parsed_once(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "20000"})
+    (tmp_path / "tall.csv").write_text("id,height\n" + "1,tall\n" * 10_000 + '2,5" tall\n')
+    table = read_table(spark, tmp_path / "tall.csv")
+    assert dict(table.groupBy("height").count().collect()) == {"tall": 10_000, '5" tall': 1}
+    assert table.rdd.getNumPartitions() >= 4 and not any(file.endswith(".csv") for file in table.inputFiles())
+
+
 def test_a_folder_of_csv_files_must_share_one_header(spark, tmp_path):
     folder = tmp_path / "loans.csv"
     folder.mkdir()
@@ -55,6 +63,8 @@ def test_parquet_is_read_under_either_suffix_and_as_a_folder(spark, tmp_path):
         ("a.parquet", "x\n1\n", CorruptSourceError),
         ("a.csv", "", CorruptSourceError),
         ("a.csv", "x\n1\n2,3\n", CorruptSourceError),
+        ("a.csv", "x\n1\n2,,3\n", CorruptSourceError),
+        ("a.csv", 'x\n"1\n2\n', CorruptSourceError),
         ("a.csv", "X\n1\n", SchemaError),
     ],
 )
@@ -99,6 +109,16 @@ def test_loads_add_up_across_repeats_and_compactions(spark, tmp_path):
     assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) == 2
 
 
+def test_appended_loads_are_compacted_in_tiers(spark, tmp_path):
+    table = LoadTable(spark, str(tmp_path), compact_every=3)
+    for load in range(14):
+        table.put(table.next_load(), spark.range(load, load + 1))
+    assert sorted(row.id for row in table.read().collect()) == list(range(14))
+    opened = {file.removeprefix(f"file://{tmp_path}/").rpartition("/")[0] for file in table.read().inputFiles()}
+    assert opened == {"_merged/from=0/before=9", "_merged/from=9/before=12", "load=12", "load=13"}
+    assert spark.read.parquet(f"{tmp_path}/_merged/*/*").count() == 3 + 3 + 9 + 3
+
+
 def test_an_unfinished_load_is_not_read(spark, tmp_path):
     table = LoadTable(spark, str(tmp_path), newest(["key"], "version"))
     with pytest.raises(FileNotFoundError):

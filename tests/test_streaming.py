@@ -9,8 +9,10 @@ from pyspark.errors import StreamingQueryException
 
 from tests.odd_tables import write_part
 from tests.support import assert_same_rows, by_key, rows_of, sql_rows, stored_rows
+from tidegauge.operators.baseline import Baseline
 from tidegauge.operators.classifier import ModelBundle
 from tidegauge.operators.detection import DriftDetector
+from tidegauge.operators.reshape import local_table
 from tidegauge.queries import catalog, drift, loading, streams, streams_sql
 from tidegauge.queries.catalog import LOAN_FEATURES, MODEL, SCHEMAS
 from tidegauge.settings import ModelSettings
@@ -117,16 +119,52 @@ def test_scores(spark, odd_tables, tmp_path, run_in_pieces):
     assert_same_rows(streamed, rows_of(whole))
 
 
-def test_a_horizon_bounds_the_state_and_ignores_older_rows(spark, tmp_path):
-    job = IncidentAlerts(spark, tmp_path / "out", registry=None, horizon="2 days")
-    for piece, days in enumerate([(1, 2, 20), (3, 20, 21)]):
-        rows = [
-            {"incident_id": f"day {day}", "raised_at": datetime(2025, 1, day), "drifted_features": ["x"]}
-            for day in days
-        ]
+def test_no_row_is_too_old_to_count(spark, tmp_path):
+    job = IncidentAlerts(spark, tmp_path / "out", registry=None)
+    for piece, years in enumerate([(2001, 2025), (2001, 2002)]):
+        rows = [{"incident_id": str(y), "raised_at": datetime(y, 1, 1), "drifted_features": ["x"]} for y in years]
         write_part(tmp_path / "in", f"piece-{piece}", rows, SCHEMAS["incident_log"])
-        query = job.start(read_stream(spark, tmp_path / "in", SCHEMAS["incident_log"]))
-        query.awaitTermination()
-    assert sorted(row.incident_id for row in job.result().collect()) == ["day 1", "day 2", "day 20", "day 21"]
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 2
-    assert sum(progress.stateOperators[0].numRowsDroppedByWatermark for progress in query.recentProgress) == 1
+        alerts = job.catch_up(read_stream(spark, tmp_path / "in", SCHEMAS["incident_log"]))
+    assert sorted(row.incident_id for row in alerts.collect()) == ["2001", "2002", "2025"]
+
+
+def test_a_late_request_is_stored_but_stays_out_of_the_state(spark, tmp_path):
+    late = {"request_id": 1, "submitted_at": datetime(2025, 1, 1), "received_at": datetime(2025, 2, 1)}
+    write_part(tmp_path / "in", "piece", [late | {"remarks": "a long story"}] * 2, SCHEMAS["inference_requests"])
+    job = ArrivalAudit(spark, tmp_path)
+    job.catch_up(read_stream(spark, tmp_path / "in", SCHEMAS["inference_requests"]))
+    assert [row.remarks for row in job.late_requests.read().collect()] == ["a long story"]
+    (entry,) = spark.read.format("statestore").load(str(tmp_path / "checkpoint")).collect()
+    assert "story" not in repr(entry)
+
+
+def test_live_metrics_keep_counts_rather_than_predictions(spark, tmp_path):
+    schema = """prediction_id long, loan_id string, model_id long, scored_day date, predicted int,
+                recorded_at timestamp_ntz, outcome_id long, label int"""
+    job, loan = LiveMetrics(spark, tmp_path), {"loan_id": "L1", "model_id": 1, "predicted": 1}
+    pieces = [[{"prediction_id": i} for i in range(5000)]]
+    pieces += [[{"outcome_id": 1, "label": 1}], [{"outcome_id": 2, "label": 0}]]
+    for piece, (rows, expected) in enumerate(zip(pieces, [[], [(0, 5000)], [(5000, 0)]])):
+        write_part(tmp_path / "in", f"piece-{piece}", [loan | row for row in rows], schema)
+        assert job.catch_up(read_stream(spark, tmp_path / "in", schema)).select("fp", "tp").collect() == expected
+    (entry,) = spark.read.format("statestore").load(str(tmp_path / "checkpoint")).collect()
+    assert len(repr(entry)) < 500
+
+
+def test_values_of_an_open_range_are_read_again_only_when_the_range_moves(spark, tmp_path):
+    baseline = Baseline.by_type(local_table(spark, [{"feature": "x"}], SCHEMAS["baseline_features"]))
+    detector, schema = DriftDetector(baseline, ["x"], keys=["batch"]), "batch int, x double"
+    job, reread = DriftMonitor(spark, tmp_path, detector), []
+    history = job.tallies.history
+
+    def observed(keys, *load, **like):
+        reread.extend([keys.count()] if "feature" in keys.columns else [])
+        return history(keys, *load, **like)
+
+    job.tallies.history = observed
+    for piece, values in enumerate([[0, 100, None], range(1, 60), [500]]):
+        write_part(tmp_path / "in", f"piece-{piece}", [{"batch": 1, "x": value} for value in values], schema)
+        streamed = job.catch_up(read_stream(spark, tmp_path / "in", schema))
+        whole = detector.incidents(spark.read.parquet(str(tmp_path / "in")))
+        assert_same_rows(streamed.drop("raised_at"), rows_of(whole.drop("raised_at")))
+    assert reread == [0, 0, 1]

@@ -13,8 +13,6 @@ from tidegauge.operators.joins import lookup
 
 Merge = Callable[[DataFrame], DataFrame]
 
-LOADS = "load="
-SNAPSHOTS = "_merged/before="
 MAX_PUSHED_KEYS = 1000
 
 
@@ -23,8 +21,12 @@ class LoadTable:
 
     Without ``merge`` the table is the rows of all loads. With it, a load holds only changes and the table is
     ``merge`` of them all, so that writing costs as much as the change rather than the table. ``merge`` must accept its
-    own output. Its result is saved every ``compact_every`` loads, ordered by ``sort_by``, which bounds the folders that
-    a read opens. Nothing is ever deleted: the loads and merges before the last saved merge can be expired.
+    own output.
+
+    Loads are numbered from 0 without gaps, and are compacted in tiers: every ``compact_every`` of them are saved as one
+    folder, ordered by ``sort_by``, every ``compact_every`` of those as one again, and so on. So both the times that a
+    row is rewritten and the folders that a read opens grow with the logarithm of the loads. Nothing is ever deleted:
+    whatever a folder in ``_merged`` covers can be expired.
     """
 
     def __init__(
@@ -33,7 +35,7 @@ class LoadTable:
         path: str,
         merge: Merge | None = None,
         sort_by: Sequence[str] = (),
-        compact_every: int = 20,
+        compact_every: int = 10,
     ) -> None:
         self.spark = spark
         self.path = path
@@ -43,55 +45,75 @@ class LoadTable:
 
     def next_load(self) -> int:
         """The number after that of the last complete load."""
-        return max(self._complete(LOADS), default=-1) + 1
+        return self._cover()[1]
 
     def put(self, load: int, rows: DataFrame) -> DataFrame:
         """Store a load, replacing what an interrupted or repeated attempt at it left, and return the stored rows."""
-        if self.merge and load and load % self.compact_every == 0:
-            self.compact(before=load)
-        self._write(rows, LOADS, load)
-        return self.spark.read.schema(rows.schema).parquet(self._folder(LOADS, load))
-
-    def compact(self, before: int | None = None) -> None:
-        """Save the merged table, as of all loads or of those before the given one."""
-        before = self.next_load() if before is None else before
-        if before and not self._complete(SNAPSHOTS, range(before, before + 1)):
-            merged = self.read(before)
-            self._write(merged.orderBy(self.sort_by) if self.sort_by else merged, SNAPSHOTS, before)
+        tier = 1
+        while load and load % (tier * self.compact_every) == 0:
+            tier *= self.compact_every
+        if tier > 1:
+            self._compact(load - tier, load)
+        self._write(rows, self._load_folder(load))
+        return self.spark.read.schema(rows.schema).parquet(self._load_folder(load))
+
+    def compact(self) -> None:
+        """Save the whole table as one folder."""
+        if end := self.next_load():
+            self._compact(0, end)
 
     def read(self, before: int | None = None, like: DataFrame | None = None) -> DataFrame:
         """The table as of all loads, or of those before the given one.
 
         ``like`` is a frame with the table's columns; with it, a table without loads reads as empty instead of raising.
         """
-        folders = self._folders(before)
+        folders, end = self._cover(before=before)
         rows = self._open(folders, like)
-        is_merged = len(folders) == 1 and folders[0].startswith(self._folder(SNAPSHOTS, ""))
-        return self.merge(rows) if self.merge and not is_merged else rows
+        return self.merge(rows) if self.merge and folders != [self._merged_folder(0, end)] else rows
 
     def history(self, keys: DataFrame, before: int, like: DataFrame) -> DataFrame:
         """The rows of the given keys in the loads before one, not yet merged.
 
-        A short list of keys is also handed to the scan, which then skips the files and row groups without them.
+        The scan is handed the keys, or their range if they are many, and skips the files and row groups without them.
         """
-        folders = self._folders(before)
-        if not folders:
+        folders, _ = self._cover(before=before)
+        if not folders or not (listed := keys.take(MAX_PUSHED_KEYS + 1)):
             return like.limit(0)
         rows = self._open(folders, like)
-        listed = keys.take(MAX_PUSHED_KEYS + 1)
-        if len(listed) <= MAX_PUSHED_KEYS:
-            for name in keys.columns:
-                rows = rows.where(F.col(name).isin({key[name] for key in listed} - {None}) | F.col(name).isNull())
+        for name in keys.columns:
+            if len(listed) <= MAX_PUSHED_KEYS:
+                is_wanted = F.col(name).isin({key[name] for key in listed} - {None})
+            else:
+                is_wanted = F.col(name).between(*keys.agg(F.min(name), F.max(name)).first())
+            rows = rows.where(is_wanted | F.col(name).isNull())
         return lookup(rows, keys, keys.columns, "left_semi")
 
-    def _folders(self, before: int | None) -> list[str]:
-        """The last saved merge ahead of a load, and the loads since. Older folders are not even listed."""
-        recent = None if before is None else range(max(before - self.compact_every, 0), before + 1)
-        merges = self._complete(SNAPSHOTS, recent) or self._complete(SNAPSHOTS)
-        start = max((number for number in merges if before is None or number <= before), default=0)
-        since = None if before is None else range(start, before)
-        loads = [self._folder(LOADS, load) for load in self._complete(LOADS, since) if load >= start]
-        return [self._folder(SNAPSHOTS, start), *loads] if start else loads
+    def _compact(self, start: int, end: int) -> None:
+        folders, _ = self._cover(start, end)
+        if folders != [self._merged_folder(start, end)]:
+            rows = self._open(folders, None)
+            rows = self.merge(rows) if self.merge else rows
+            rows = rows.orderBy(self.sort_by) if self.sort_by else rows.hint("rebalance")
+            self._write(rows, self._merged_folder(start, end))
+
+    def _cover(self, start: int = 0, before: int | None = None) -> tuple[list[str], int]:
+        """The fewest folders that hold the complete loads from ``start`` on, and the number after the last of those.
+
+        The table's folder is never listed.
+        """
+        folders = []
+        while before is None or start < before:
+            markers = storage.glob(self.spark, storage.join(self._merged_folder(start, "*"), "_SUCCESS"))
+            ends = [int(marker.removesuffix("/_SUCCESS").rpartition("=")[2]) for marker in markers]
+            if end := max((end for end in ends if before is None or end <= before), default=0):
+                folders.append(self._merged_folder(start, end))
+                start = end
+            elif storage.exists(self.spark, storage.join(self._load_folder(start), "_SUCCESS")):
+                folders.append(self._load_folder(start))
+                start += 1
+            else:
+                break
+        return folders, start
 
     def _open(self, folders: Sequence[str], like: DataFrame | None) -> DataFrame:
         if like is None:
@@ -100,16 +122,14 @@ class LoadTable:
             return self.spark.read.parquet(*folders)
         return self.spark.read.schema(like.schema).parquet(*folders) if folders else like.limit(0)
 
-    def _folder(self, kind: str, number: int | str) -> str:
-        return storage.join(self.path, f"{kind}{number}")
+    def _load_folder(self, load: int) -> str:
+        return storage.join(self.path, f"load={load}")
 
-    def _complete(self, kind: str, among: range | None = None) -> list[int]:
-        numbers = "*" if among is None else "{" + ",".join(map(str, among)) + "}"
-        markers = storage.glob(self.spark, storage.join(self._folder(kind, numbers), "_SUCCESS"))
-        return sorted(int(marker.removesuffix("/_SUCCESS").rpartition("=")[2]) for marker in markers)
+    def _merged_folder(self, start: int, end: int | str) -> str:
+        return storage.join(self.path, "_merged", f"from={start}", f"before={end}")
 
-    def _write(self, rows: DataFrame, kind: str, number: int) -> None:
-        with storage.replacing(self.spark, self._folder(kind, number)) as target:
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        with storage.replacing(self.spark, folder) as target:
             rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(target)
 
 

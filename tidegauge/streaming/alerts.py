@@ -11,18 +11,15 @@ from tidegauge.streaming.job import StreamJob, first_deliveries
 class IncidentAlerts(StreamJob):
     """Appends exactly one alert for each incident that shows drift, however often the incident is delivered."""
 
-    def __init__(
-        self, spark: SparkSession, output_dir: str, registry: DataFrame | None, horizon: str | None = None
-    ) -> None:
+    def __init__(self, spark: SparkSession, output_dir: str, registry: DataFrame | None) -> None:
         super().__init__(spark, output_dir)
         self.registry = registry
-        self.horizon = horizon
         self.alerts = self.table("alerts")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         drifted = investigate(stream, self.registry).where("num_drifted > 0")
         alerts = drifted.select("incident_id", "model_id", "raised_at", "num_drifted", "auc_drop", "severity")
-        return first_deliveries(alerts, "incident_id", "raised_at", self.horizon)
+        return first_deliveries(alerts, "incident_id")
 
     def store(self, rows: DataFrame, load: int) -> None:
         self.alerts.put(load, rows)

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tidegauge.functions.columns import sums
 from tidegauge.operators.reshape import category_values, stack
 from tidegauge.sources.load_table import newest
-from tidegauge.streaming.job import EVENT_TIME, StreamJob, cached, deliveries, with_horizon
+from tidegauge.streaming.job import StreamJob, deliveries
+from tidegauge.workspace import cached
 
 GRACE_HOURS = 24
 
@@ -28,30 +29,20 @@ def is_late(grace_hours: int = GRACE_HOURS) -> Column:
 class DailyCategoryCounts(StreamJob):
     """Counts each feature's categories per group and day of submission, leaving out late rows.
 
-    Counts are published as they change rather than when their day closes, so the last days are never withheld. With
-    a ``horizon``, the state of days that far behind the newest one is released and further rows for them are ignored.
+    Counts are published as they change rather than when their day closes, so the last days are never withheld.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        output_dir: str,
-        features: Sequence[str],
-        keys: Sequence[str],
-        horizon: str | None = None,
-    ) -> None:
+    def __init__(self, spark: SparkSession, output_dir: str, features: Sequence[str], keys: Sequence[str]) -> None:
         super().__init__(spark, output_dir)
         self.features = features
         self.keys = [*keys, "event_day"]
-        self.horizon = horizon
         # A count only ever rises, so it is its own version number.
         self.counts = self.table("counts", newest([*self.keys, "feature", "category"], version="n"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         on_time = stream.where(~is_late()).withColumn("event_day", F.to_date("submitted_at"))
         values = category_values(on_time, self.features, self.keys).where("category IS NOT NULL")
-        counted = with_horizon(values, "event_day", self.horizon).groupBy(*self.keys, "feature", "category", EVENT_TIME)
-        return counted.agg(F.count("*").alias("n"))
+        return values.groupBy(*self.keys, "feature", "category").agg(F.count("*").alias("n"))
 
     def store(self, rows: DataFrame, load: int) -> None:
         self.counts.put(load, rows)
@@ -63,35 +54,36 @@ class DailyCategoryCounts(StreamJob):
 class ArrivalAudit(StreamJob):
     """Accounts per day of submission for requests on time, late and redelivered, and keeps each late one."""
 
-    def __init__(self, spark: SparkSession, output_dir: str, horizon: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
-        self.horizon = horizon
         self.late_requests = self.table("late_requests")
         self.redeliveries = self.table("redeliveries", newest(["request_id"], version="redelivered"))
         self.days = self.table("days", _merge_days)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        # Only late requests carry their whole row into the state.
-        arrivals = stream.select(
+        timing = stream.select(
             "request_id",
             F.to_date("submitted_at").alias("event_day"),
             F.expr("timestampdiff(MICROSECOND, submitted_at, received_at) AS delay"),
-            F.when(is_late(), F.struct(*stream.columns)).alias("late_request"),
+            is_late().alias("is_late"),
         )
-        return deliveries(arrivals, "request_id", "event_day", self.horizon)
+        # Late requests bypass the state, which so holds a few numbers per id whatever a request's size.
+        late = stream.where(is_late()).select(F.struct(*stream.columns).alias("late_request"))
+        return stack([deliveries(timing, "request_id"), late])
 
     def store(self, rows: DataFrame, load: int) -> None:
         with cached(rows):
             first = rows.where("is_first")
             counted = first.selectExpr(
                 "event_day",
-                "int(late_request IS NULL) AS on_time",
-                "int(late_request IS NOT NULL) AS late",
+                "int(is_late IS NOT TRUE) AS on_time",
+                "int(is_late IS TRUE) AS late",
                 "0 AS redelivered",
                 "(delay - pmod(delay, 1000000)) div 1000000 AS max_delay_seconds",
             )
             self.days.put(load, _merge_days(counted))
-            self.late_requests.put(load, first.where("late_request IS NOT NULL").select("late_request.*"))
+            late = rows.where("late_request IS NOT NULL").select("late_request.*").dropDuplicates(["request_id"])
+            self.late_requests.put(load, late.join(first.where("is_late"), "request_id", "left_semi"))
             repeated = rows.where("copies > 1").selectExpr("request_id", "event_day", "copies - 1 AS redelivered")
             self.redeliveries.put(load, repeated)
 

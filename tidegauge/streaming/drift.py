@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 
 from tidegauge.operators.detection import DriftDetector, Tally, into_windows
 from tidegauge.operators.joins import lookup
-from tidegauge.sources.load_table import newest
-from tidegauge.streaming.job import StreamJob, cached, first_deliveries
+from tidegauge.operators.numeric_drift import BINNED_CELL
+from tidegauge.operators.reshape import stack
+from tidegauge.sources.load_table import newest, summed
+from tidegauge.streaming.job import StreamJob, first_deliveries
+from tidegauge.workspace import cached
 
 DAY = "window_start"
 
@@ -24,7 +27,8 @@ class _TallyJob(StreamJob):
             raise ValueError("A stream has no end, so its detector needs keys that name a batch or a window")
         super().__init__(spark, output_dir)
         self.detector = detector
-        self.tallies = self.table("tallies", lambda stored: self._merged(stored).as_table(), sort_by=detector.keys)
+        order = ["is_open", *detector.keys]
+        self.tallies = self.table("tallies", lambda stored: self._merged(stored).as_table(), sort_by=order)
 
     def _add(self, rows: DataFrame, load: int) -> tuple[DataFrame, DataFrame]:
         """Store a micro-batch's counts, and return them and the keys that they touch."""
@@ -37,24 +41,47 @@ class _TallyJob(StreamJob):
 
 
 class DriftMonitor(_TallyJob):
-    """Keeps one current incident per batch, judged on all its rows so far, however they are spread over the stream."""
+    """Keeps one current incident per batch, judged on all its rows so far, however they are spread over the stream.
+
+    Where a baseline leaves the range of the bins to the batch, there is a cell per distinct value. Those are also kept
+    binned, and are read again only by the rare micro-batch that moves the batch's minimum or maximum.
+    """
 
     def __init__(self, spark: SparkSession, output_dir: str, detector: DriftDetector) -> None:
         super().__init__(spark, output_dir, detector)
         # A batch only ever grows, so its size is its version number.
         self.incidents = self.table("incidents", newest(detector.keys, version="batch_sample_size"))
+        self.open_bins = self.table("open_bins", summed([*detector.keys, "feature", *BINNED_CELL]), detector.keys)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*self.detector.keys, *self.detector.features)
 
     def store(self, rows: DataFrame, load: int) -> None:
         added, touched = self._add(rows, load)
-        tally = self._merged(added.union(self.tallies.history(touched, load, like=added)))
-        self.incidents.put(load, self.detector.incidents(tally))
+        counts = added.union(self.tallies.history(touched, load, like=added)).where("is_open IS NULL OR NOT is_open")
+        if self.detector.numeric.open_features:
+            binned = self._open_bins(added, touched, load)
+            counts = stack([counts, binned.withColumns({"part": F.lit("numeric"), "is_open": F.lit(False)})])
+        self.incidents.put(load, self.detector.incidents(self._merged(counts)))
 
     def result(self) -> DataFrame:
         return self.incidents.read()
 
+    def _open_bins(self, added: DataFrame, touched: DataFrame, load: int) -> DataFrame:
+        """The touched batches' open cells so far, binned over their present ranges."""
+        check, group = self.detector.numeric, [*self.detector.keys, "feature"]
+        with_range = [*group, "own_min", "own_max"]
+
+        def widest(*tables: DataFrame) -> DataFrame:
+            return stack(tables).groupBy(*group).agg(F.min("own_min"), F.max("own_max")).toDF(*with_range)
+
+        earlier = self.open_bins.history(touched, load, like=check.bin_open(added, check.ranges(added)))
+        ranges = widest(earlier, check.ranges(added))
+        moved = lookup(widest(earlier), ranges, with_range, "left_anti").select(*group)
+        cells = added.union(self.tallies.history(moved, load, like=added))
+        binned = earlier.union(self.open_bins.put(load, check.bin_open(cells, ranges)))
+        return lookup(binned, widest(binned), with_range, "left_semi")
+
 
 class SlidingDrift(_TallyJob):
     """Keeps the scores of windows of ``days`` dates of submission that slide by one, counting each request once.
@@ -62,18 +89,15 @@ class SlidingDrift(_TallyJob):
     The detector's keys must include ``window_start``. Counts are stored by day, not by window.
     """
 
-    def __init__(
-        self, spark: SparkSession, output_dir: str, detector: DriftDetector, days: int = 7, horizon: str | None = None
-    ) -> None:
+    def __init__(self, spark: SparkSession, output_dir: str, detector: DriftDetector, days: int = 7) -> None:
         super().__init__(spark, output_dir, detector)
         self.days = days
-        self.horizon = horizon
         self.scores = self.table("scores", newest([*detector.keys, "feature"], version="n"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         dated = stream.withColumn(DAY, F.to_date("submitted_at"))
         needed = dated.select("request_id", *self.detector.keys, *self.detector.features)
-        return first_deliveries(needed, "request_id", DAY, self.horizon)
+        return first_deliveries(needed, "request_id")
 
     def store(self, rows: DataFrame, load: int) -> None:
         added, touched = self._add(rows, load)

@@ -15,7 +15,6 @@ from tidegauge.sources.load_table import LoadTable, Merge
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-EVENT_TIME = "_event_time"
 
 
 class StreamJob(ABC):
@@ -44,9 +43,7 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the job: at an interval such as ``"1 minute"``, or only for the data that is there now."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.prepare(stream).writeStream.outputMode("update").trigger(**trigger)
-        # Dropped only here: Spark cannot cache a micro-batch that is ordered by a column that it no longer has.
-        writer = writer.foreachBatch(lambda rows, load: self.store(rows.drop(EVENT_TIME), load))
+        writer = self.prepare(stream).writeStream.outputMode("update").trigger(**trigger).foreachBatch(self.store)
         with _state_on_disk(self.spark):
             return writer.start(checkpointLocation=storage.join(self.output_dir, "checkpoint"))
 
@@ -60,40 +57,22 @@ class StreamJob(ABC):
         return LoadTable(self.spark, storage.join(self.output_dir, name), merge, sort_by)
 
 
-def deliveries(stream: DataFrame, key: str, event_time: str, horizon: str | None = None) -> DataFrame:
+def deliveries(stream: DataFrame, key: str) -> DataFrame:
     """Each ``key`` once per micro-batch that delivers it, with its ``copies`` so far and whether it ``is_first``.
 
     Unlike ``dropDuplicates``, an aggregation combines copies before the shuffle, so a flood of one row does not pile up
-    in one task. By default every key is remembered, however late its copies come. A ``horizon`` such as ``"30 days"``
-    bounds the state instead: keys that far behind the newest ``event_time`` are forgotten, and such rows are ignored.
+    in one task. Every key is remembered, with the stream's other columns, so that no row is ever too late to count.
     """
     payload = [F.first(name).alias(name) for name in stream.columns if name != key]
     # In a stream this is the time of the micro-batch, which the checkpoint keeps the same for a replay.
     stamped = stream.withColumn("_batch_time", F.current_timestamp())
-    grouped = with_horizon(stamped, event_time, horizon).groupBy(key, EVENT_TIME)
     is_first = F.expr("min(_batch_time) = max(_batch_time) AS is_first")
-    return grouped.agg(*payload, F.count("*").alias("copies"), is_first)
+    return stamped.groupBy(key).agg(*payload, F.count("*").alias("copies"), is_first)
 
 
-def first_deliveries(stream: DataFrame, key: str, event_time: str, horizon: str | None = None) -> DataFrame:
+def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
     """The stream with each ``key`` exactly once; see ``deliveries``."""
-    return deliveries(stream, key, event_time, horizon).where("is_first").drop("copies", "is_first")
-
-
-def with_horizon(stream: DataFrame, event_time: str, horizon: str | None) -> DataFrame:
-    """Add the event time as a column to group by, with a watermark if there is a horizon."""
-    timed = stream.withColumn(EVENT_TIME, F.col(event_time).cast("timestamp"))
-    return timed.withWatermark(EVENT_TIME, horizon) if horizon else timed
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a micro-batch while several tables are written from it, so that it is computed once."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+    return deliveries(stream, key).where("is_first").drop("copies", "is_first")
 
 
 @contextmanager

@@ -2,19 +2,29 @@
 
 from __future__ import annotations
 
+import json
+import sys
+from collections import Counter
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 
 from tidegauge.operators.evaluation import confusion_matrix, metrics, with_decisions
-from tidegauge.operators.joins import lookup
-from tidegauge.operators.outcomes import as_decisions, latest_decisions
+from tidegauge.operators.outcomes import as_decisions
 from tidegauge.operators.reshape import stack
-from tidegauge.sources.load_table import LoadTable, summed
-from tidegauge.streaming.job import StreamJob, cached
+from tidegauge.sources.load_table import summed
+from tidegauge.streaming.job import StreamJob
 
 KEYS = ["model_id", "scored_day"]
 PREDICTION_COLUMNS = ["prediction_id", "loan_id", *KEYS, "predicted"]
 
+# The state function travels with the query, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def prediction_events(predictions: DataFrame, outcomes: DataFrame, registry: DataFrame) -> DataFrame:
     """Both streams as the one that ``LiveMetrics`` reads, so that a single checkpoint covers them."""
@@ -26,41 +36,59 @@ def prediction_events(predictions: DataFrame, outcomes: DataFrame, registry: Dat
 class LiveMetrics(StreamJob):
     """Keeps each model's confusion matrix per day of scoring.
 
-    A stream-to-stream join cannot take back what a corrected decision counted. So, for the loans that a micro-batch
-    touches, the pairs are counted as they stand now and as they stood before it, and the difference is stored.
+    A stream-to-stream join cannot take back what a corrected decision counted. So the state store holds each loan's
+    latest decision and its number of predictions per model, day and class, and a micro-batch emits the differences.
+    Its work follows its own rows, and a loan's state does not grow with its predictions.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
-        self.predictions = self.table("predictions", lambda stored: stored.distinct(), sort_by=["loan_id"])
-        self.decisions = self.table("decisions", latest_decisions, sort_by=["loan_id"])
         self.matrices = self.table("matrices", summed(KEYS))
 
-    def store(self, rows: DataFrame, load: int) -> None:
-        with cached(rows):
-            scored = rows.where("prediction_id IS NOT NULL").select(*PREDICTION_COLUMNS).distinct()
-            new_predictions = self.predictions.put(load, scored)
-            new_decisions = self.decisions.put(load, latest_decisions(rows.where("outcome_id IS NOT NULL")))
-        touched = new_predictions.select("loan_id").union(new_decisions.select("loan_id")).distinct()
-
-        def with_history(new: DataFrame, table: LoadTable) -> DataFrame:
-            earlier = table.history(touched, load, like=new)
-            return stack([new.withColumn("was_known", F.lit(False)), earlier.withColumn("was_known", F.lit(True))])
-
-        predictions = (
-            with_history(new_predictions, self.predictions)
-            .groupBy(*PREDICTION_COLUMNS)
-            .agg(F.bool_or("was_known").alias("was_known"))
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        cell = F.struct(*KEYS, "predicted")
+        events = stream.dropDuplicates(["prediction_id", "outcome_id"]).select(
+            # Loans whose ids differ only in their last two characters share an entry, and with it a call's fixed cost.
+            F.expr("left(loan_id, length(loan_id) - 2) AS entry"),
+            F.col("loan_id").cast("string"),
+            F.when(F.col("prediction_id").isNotNull(), F.to_json(cell)).otherwise("").alias("cell"),
+            F.expr("zeroifnull(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', recorded_at)) AS recorded"),
+            F.expr("zeroifnull(outcome_id) AS outcome_id"),
+            F.expr("coalesce(label, -1) AS label"),
         )
-        latest = "max(struct(recorded_at, outcome_id, label))"
-        labels = (
-            with_history(new_decisions, self.decisions)
-            .groupBy("loan_id")
-            .agg(F.expr(f"{latest} AS now"), F.expr(f"{latest} FILTER (WHERE was_known) AS before"))
+        changes = events.groupBy("entry").applyInPandasWithState(
+            _differences, "cell string, label int, change long", "loans string", "update", "NoTimeout"
         )
-        entries = "stack(2, now.label, 1, before.label, -int(was_known)) AS (label, sign)"
-        changes = lookup(predictions, labels, ["loan_id"], "inner").selectExpr(*KEYS, "predicted", entries)
-        self.matrices.put(load, confusion_matrix(changes, KEYS, weight="sign"))
+        cell_type = stream.select(cell).schema[0].dataType
+        return changes.withColumn("cell", F.from_json("cell", cell_type)).select("cell.*", "label", "change")
+
+    def store(self, rows: DataFrame, load: int) -> None:
+        self.matrices.put(load, confusion_matrix(rows, KEYS, weight="change"))
 
     def result(self) -> DataFrame:
         return self.matrices.read().where("tn + fp + fn + tp > 0").select("*", *metrics("accuracy"))
+
+
+def _differences(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    loans = json.loads(state.get[0]) if state.exists else {}
+    changes, touched = Counter(), set()
+
+    def count(loan_id: str, sign: int) -> None:
+        if decision := loans[loan_id]["decision"]:
+            changes.update({(cell, decision[-1]): sign * n for cell, n in loans[loan_id]["cells"].items()})
+
+    for batch in batches:
+        for _, loan_id, cell, *decision in batch.to_numpy().tolist():
+            loan = loans.setdefault(loan_id, {"decision": [], "cells": {}})
+            if loan_id not in touched:
+                touched.add(loan_id)
+                count(loan_id, -1)
+            if cell:
+                loan["cells"][cell] = loan["cells"].get(cell, 0) + 1
+            else:
+                loan["decision"] = max(loan["decision"], decision)
+    for loan_id in touched:
+        count(loan_id, 1)
+    state.update((json.dumps(loans),))
+    if rows := [(*key, change) for key, change in changes.items() if change]:
+        yield pd.DataFrame(rows, columns=["cell", "label", "change"])

@@ -11,16 +11,15 @@ from tidegauge.streaming.job import StreamJob, first_deliveries
 class RequestScorer(StreamJob):
     """Appends one score per request, with the preprocessor and model that are loaded when the job is made."""
 
-    def __init__(self, spark: SparkSession, output_dir: str, model_dir: str, horizon: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, output_dir: str, model_dir: str) -> None:
         super().__init__(spark, output_dir)
         self.bundle = load_bundle(spark, model_dir)
-        self.horizon = horizon
         self.scores = self.table("scores")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # Copies are dropped after scoring, so that the state holds a score rather than a request.
         scored = self.bundle.score(stream, ["request_id", "submitted_at"])
-        return first_deliveries(scored, "request_id", "submitted_at", self.horizon)
+        return first_deliveries(scored, "request_id")
 
     def store(self, rows: DataFrame, load: int) -> None:
         self.scores.put(load, rows)
