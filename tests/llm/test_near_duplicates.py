@@ -9,7 +9,7 @@ import pytest
 
 from tests.llm.support import ODD_TEXTS, assert_passed_through, documents, frame, prose, with_clashing_columns, words
 from tests.support import stored_rows
-from tidegauge.llm import queries
+from tidegauge.llm import near_duplicates, queries
 from tidegauge.llm.components import connected_components
 from tidegauge.llm.near_duplicates import drop_near_duplicates, duplicate_classes
 from tidegauge.llm.probminhash import Shingles
@@ -61,7 +61,7 @@ def test_similarities_follow_the_definition_and_signatures_estimate_them():
     for number, text in enumerate(texts):
         exact = np.array([similarity(weights(text), weights(other)) for other in texts])
         assert shingles.similarities(number, np.arange(len(texts))) == pytest.approx(exact)
-        assert (signatures == signatures[number]).mean(axis=1) == pytest.approx(exact + (1 - exact) / 256, abs=0.03)
+        assert (signatures == signatures[number]).mean(axis=1) == pytest.approx(exact, abs=0.03)
 
 
 def test_weights_matter_and_a_signature_does_not_depend_on_its_batch():
@@ -105,6 +105,18 @@ def test_classes_equal_brute_force_when_buckets_are_cut_into_many_tiles(spark, m
     assert sorted(map(tuple, found)) == [(doc_id, label, doc_id != label) for doc_id, label in expected.items()]
 
 
+def test_neither_a_huge_group_of_copies_nor_a_shared_passage_makes_pairs(spark, monkeypatch):
+    rng = random.Random(5)
+    base, passage = prose(rng, 200), prose(rng, 100)
+    texts = [base, *(edited(rng, base, 2) for _ in range(1499)), *(f"{passage} {prose(rng, 30)}" for _ in range(3000))]
+    texts.append(f"{texts[-1]} again")
+    stray_tiles, rows = near_duplicates._stray_tiles, []
+    monkeypatch.setattr(near_duplicates, "_stray_tiles", lambda *given: rows.append(stray_tiles(*given)) or rows[0])
+    classes = dict(duplicate_classes(documents(spark, texts), block_shingles=50_000).drop("is_duplicate").collect())
+    assert classes == dict.fromkeys(range(1500), 0) | {doc_id: min(doc_id, 4499) for doc_id in range(1500, 4501)}
+    assert rows[0].count() < len(texts)
+
+
 def test_one_row_of_each_class_stays_also_of_repeated_rows(spark):
     rng = random.Random(4)
     text, other = prose(rng, 200), prose(rng, 200)

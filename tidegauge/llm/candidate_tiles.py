@@ -12,11 +12,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from tidegauge.llm.batches import by_text_size, lists, runs, whole_groups
+from tidegauge.llm.batches import by_text_size, lists, owners, runs, scramble, whole_groups
 from tidegauge.llm.probminhash import Shingles
 
 SKETCHES = "doc_id long, text_hash long, n_shingles long, fingerprint binary, signature binary"
 CANDIDATES = "tile long, doc_id long, component long, partners array<long>"
+HOLDERS = "shingle long, holders long, doc_id long, share double"
 LINKS = "doc_id long, partner long"
 
 # A pair at the threshold agrees in fewer registers than this many deviations below the mean a few times in a million.
@@ -40,8 +41,8 @@ class Similarity:
     rows: int = 6
 
     def __post_init__(self) -> None:
-        if not 0 < self.threshold <= 1 or min(self.shingle_words, self.bands) < 1 or not 1 <= self.rows <= 8:
-            raise ValueError("The threshold must lie in (0, 1], the counts be positive, and a band have 8 rows at most")
+        if not 0 < self.threshold <= 1 or min(self.shingle_words, self.bands, self.rows) < 1 or self.registers > 4096:
+            raise ValueError("The threshold must lie in (0, 1], the counts be positive, and the registers 4096 at most")
 
     @property
     def registers(self) -> int:
@@ -62,6 +63,16 @@ class Similarity:
                 }
             )
 
+    def holders(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """``HOLDERS``: how many texts of a batch have each shingle, one of them, and its share of that one's weight."""
+        for batch in by_text_size(batches):
+            shingles = Shingles.of(batch["text"], self.shingle_words)
+            text = owners(np.diff(shingles.offsets))
+            hashes, first, holders = np.unique(shingles.hashes.view(np.int64), return_index=True, return_counts=True)
+            share = shingles.weights[first] / np.bincount(text, shingles.weights)[text[first]]
+            columns = [hashes, holders, batch["doc_id"].take(text[first]), share]
+            yield pa.record_batch(columns, names=["shingle", "holders", "doc_id", "share"])
+
     def screen(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Compare the signatures of each tile's left side with its right side's, and give ``CANDIDATES``.
 
@@ -69,7 +80,7 @@ class Similarity:
         """
         for batch in whole_groups(batches, "tile"):
             tile, doc_id, component = (batch[name].to_numpy() for name in ("tile", "doc_id", "component"))
-            signatures = np.frombuffer(b"".join(batch["signature"].to_pylist()), np.uint8).reshape(len(batch), -1)
+            signatures = np.frombuffer(b"".join(batch["signature"].to_pylist()), np.uint16).reshape(len(batch), -1)
             for rows in runs(tile):
                 left, right = rows.start + self._likely_pairs(batch[rows], signatures[rows])
                 if len(left):
@@ -91,9 +102,8 @@ class Similarity:
             tile[name].to_numpy(zero_copy_only=False) for name in ("doc_id", "component", "is_left", "is_stray")
         )
         band = tile["band"][0].as_py()
-        earlier = np.zeros((len(tile), band, 8), np.uint8)
-        earlier[:, :, : self.rows] = signatures[:, : band * self.rows].reshape(len(tile), band, self.rows)
-        earlier = earlier.view(np.uint64)[:, :, 0]
+        mixers = scramble(np.arange(1, self.rows + 1, dtype=np.uint64))
+        earlier = signatures[:, : band * self.rows].reshape(len(tile), band, self.rows) @ mixers
         expected = self.registers * self.threshold
         fewest = expected - SCREEN_DEVIATIONS * math.sqrt(expected * (1 - self.threshold))
 

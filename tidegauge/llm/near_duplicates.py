@@ -5,7 +5,9 @@ never listed:
 
 1. Documents with the same shingles collapse into the one with the smallest id.
 2. Every member of a bucket is verified against the bucket's pivot. That joins a group of near copies in linear work.
-3. A member that is still outside the pivot's component is a stray. Strays are compared with the whole bucket, in
+3. In a large bucket, a member with too much text of its own cannot be similar to any other, and is set aside. That
+   clears, in linear work, the buckets of documents that merely share a passage or a template.
+4. A member that is still outside the pivot's component is a stray. Strays are compared with the whole bucket, in
    tiles, first by signature and then exactly, so that no link is lost however large the bucket is.
 """
 
@@ -15,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidegauge.functions.columns import named, text
-from tidegauge.llm.candidate_tiles import CANDIDATES, LINKS, SKETCHES, Similarity
+from tidegauge.llm.candidate_tiles import CANDIDATES, HOLDERS, LINKS, ROUNDING, SKETCHES, Similarity
 from tidegauge.llm.components import connected_components
 from tidegauge.llm.frames import KEY_BYTES, id_and_text, join_side, stored
 from tidegauge.operators.joins import lookup
@@ -67,7 +69,7 @@ def _classes(texts: DataFrame, similarity: Similarity, block_shingles: int) -> D
 
     links = _verified(_pivot_tiles(members), texts, similarity)
     components = connected_components(links)
-    strays = _stray_tiles(members, components, originals, block_shingles)
+    strays = _stray_tiles(_without_loners(members, texts, similarity), components, originals, block_shingles)
     links = _verified(_by_tile(strays).mapInArrow(similarity.screen, CANDIDATES), texts, similarity)
     components = connected_components(components.union(links))
 
@@ -96,9 +98,9 @@ def _bucket_members(sketches: DataFrame, similarity: Similarity, block_shingles:
     The pivot is the member that meets the most documents over all its bands, which in a group of edited copies is the
     text that they were made from.
     """
-    rows = similarity.rows
+    band_bytes = 2 * similarity.rows
     entries = sketches.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(similarity.bands - 1)))).select(
-        F.expr(f"xxhash64(band, substring(signature, band * {rows} + 1, {rows})) AS bucket"),
+        F.expr(f"xxhash64(band, substring(signature, band * {band_bytes} + 1, {band_bytes})) AS bucket"),
         "band",
         "doc_id",
         (F.col("n_shingles") + DOCUMENT_SHINGLES).alias("load"),
@@ -132,6 +134,27 @@ _PIVOT_AND_PARTNERS = """
         named_struct('doc_id', pivot, 'partners', partners))"""
 
 
+def _without_loners(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Take the documents out of buckets of several blocks that cannot reach the threshold with any member of these.
+
+    A text's similarity to another is at most the share of its weight that lies on shingles which the other has too.
+    """
+    crowded = stored(members.where("blocks > 1").select("doc_id").distinct())
+    if crowded.isEmpty():
+        return members
+    loners = stored(
+        _texts_of(crowded, texts)
+        .mapInArrow(similarity.holders, HOLDERS)
+        .groupBy("shingle")
+        .agg(F.sum("holders").alias("holders"), F.max("doc_id").alias("doc_id"), F.max("share").alias("share"))
+        .where("holders = 1")
+        .groupBy(F.col("doc_id").alias("loner"))
+        .agg(F.sum("share").alias("own"))
+        .where(1 - F.col("own") < similarity.threshold - ROUNDING)
+    )
+    return members.join(join_side(loners), F.expr("doc_id = loner AND blocks > 1"), "left_anti")
+
+
 def _stray_tiles(members: DataFrame, components: DataFrame, sketches: DataFrame, block_shingles: int) -> DataFrame:
     """Every block of a bucket's strays, on the left, with every block of all its members, on the right."""
     components = join_side(components)
@@ -141,12 +164,16 @@ def _stray_tiles(members: DataFrame, components: DataFrame, sketches: DataFrame,
         .withColumn("component", F.coalesce("component", "doc_id"))
         .withColumn("is_stray", F.col("component") != F.coalesce("pivot_component", "pivot"))
     )
-    stray_blocks = F.ceil(F.sum("load") / block_shingles).alias("stray_blocks")
-    unsettled = stored(members.where("is_stray").groupBy("bucket").agg(stray_blocks))
+    unsettled = members.groupBy("bucket").agg(
+        F.expr(f"ceil(sum(load) / {block_shingles}) AS blocks"),
+        F.expr(f"ceil(sum(load) FILTER (WHERE is_stray) / {block_shingles}) AS stray_blocks"),
+        F.expr("min(component) < max(component) AS is_unsettled"),
+    )
     left = F.when(F.col("is_left"), _own_block("stray_blocks")).otherwise(F.col("other_block"))
     right = F.when(F.col("is_left"), F.col("other_block")).otherwise(_own_block("blocks"))
     return (
-        members.join(join_side(unsettled), "bucket")
+        members.drop("blocks")
+        .join(join_side(stored(unsettled.where("is_unsettled"))), "bucket")
         .join(sketches.select("doc_id", "signature"), "doc_id")
         .withColumn("is_left", F.expr("explode(IF(is_stray, array(true, false), array(false)))"))
         .withColumn("other_block", F.expr("explode(sequence(0, IF(is_left, blocks, stray_blocks) - 1))"))
@@ -156,11 +183,14 @@ def _stray_tiles(members: DataFrame, components: DataFrame, sketches: DataFrame,
 
 
 def _verified(candidates: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The links among candidates. Only the candidates' texts are shuffled, as long as their ids can be broadcast."""
     candidates = materialize(candidates)
-    needed = texts.join(join_side(candidates.select("doc_id")), "doc_id", "left_semi")
-    needed = needed.groupBy("doc_id").agg(F.min_by("text", "text_hash").alias("text"))
-    return _by_tile(candidates.join(needed, "doc_id")).mapInArrow(similarity.verify, LINKS)
+    return _by_tile(candidates.join(_texts_of(candidates, texts), "doc_id")).mapInArrow(similarity.verify, LINKS)
+
+
+def _texts_of(ids: DataFrame, texts: DataFrame) -> DataFrame:
+    """The text of each id in a stored table. No other text is shuffled, as long as the ids can be broadcast."""
+    needed = texts.join(join_side(ids.select("doc_id")), "doc_id", "left_semi")
+    return needed.groupBy("doc_id").agg(F.min_by("text", "text_hash").alias("text"))
 
 
 def _by_tile(rows: DataFrame) -> DataFrame:

@@ -63,10 +63,10 @@ class Shingles:
         ]
 
     def signatures(self, registers: int) -> np.ndarray:
-        """A row of one-byte registers per text.
+        """A row of 16-bit registers per text.
 
         Each shingle is a Poisson process, seeded by its hash, whose rate is its weight and whose every arrival falls on
-        a random register. A register keeps a byte of its earliest arrival. A shingle is finished as soon as it arrives
+        a random register. A register keeps random bits of its earliest arrival. A shingle is finished once it arrives
         later than all of its text's registers were set, so in a long text most shingles arrive just once.
         """
         text = owners(np.diff(self.offsets))
@@ -80,14 +80,14 @@ class Shingles:
             times *= -mean_wait
             times[0] += clock
             np.cumsum(times, axis=0, out=times)
-            register = text * registers + ((random >> 32 & 0xFFFFFF) * registers >> 24)
-            # Positive floats order like their bits, so one minimum finds the time and carries the byte along.
-            stamped = times.view(np.int64) & ~0xFF | random >> 56 & 0xFF
+            register = text * registers + ((random >> 32 & 0xFFFF) * registers >> 16)
+            # Positive floats order like their bits, so one minimum finds the time and carries the 16 bits along.
+            stamped = times.view(np.int64) & ~0xFFFF | random >> 48 & 0xFFFF
             np.minimum.at(earliest.reshape(-1), register.ravel(), stamped.ravel())
             going = np.flatnonzero(stamped[-1] <= earliest.max(axis=1)[text])
             text, seed, mean_wait, clock = text[going], seed[going], mean_wait[going], times[-1, going]
             drawn += len(arrivals)
-        return earliest.astype(np.uint8)
+        return earliest.astype(np.uint16)
 
     def similarities(self, text: int, others: np.ndarray) -> np.ndarray:
         """The exact probability Jaccard similarity of one text to each of some others."""
