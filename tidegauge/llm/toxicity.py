@@ -35,7 +35,7 @@ SEED_WORDS = {
 
 @dataclass(frozen=True)
 class Training:
-    """The bounds of training. At most ``max_examples`` times ``max_cues`` numbers reach the driver."""
+    """The bounds of training. At most ``max_examples`` times ``max_cues`` numbers are held for fitting."""
 
     max_examples: int = 30_000
     max_cues: int = 4_096
