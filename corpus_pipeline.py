@@ -1,7 +1,7 @@
 """From raw documents to training tokens in five stages, each working on what the one before it kept.
 
 Every stage takes a session, the documents so far, and the folder that holds the tables. All but the last return
-documents with their columns unchanged.
+documents with their columns unchanged, extra ones too. A null text counts as empty, and no documents give none.
 """
 
 from __future__ import annotations
@@ -18,27 +18,33 @@ from tidegauge.workspace import materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier chain, trained on the labelled documents, rejects."""
+    """Drop what a classifier chain, trained on the labelled documents, rejects. Each row is judged by itself."""
     return drop_toxic(docs, queries.toxicity_chain(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies, and of a repeated row one.
+
+    Empty texts are copies of each other. Rows without an id stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that share ten consecutive words with a benchmark item."""
+    """Drop documents that share ten consecutive words with a benchmark item. Rows of one id go together."""
     return drop_contaminated(docs, table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample half of the tokens, with flatter shares of sources, languages and topics."""
+    """Sample half of the tokens, with flatter shares of sources, languages and topics.
+
+    A null source or language is one more value. Rows of one id, or of none, go together.
+    """
     return without_ids(docs, queries.flattened_mixture(docs).where("copies = 0"), "doc_id")
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Store the documents as compressed token ids, and describe each one as it is read back."""
+    """Store the documents as compressed token ids, and describe each one as it is read back, repeats too."""
     return queries.stored_token_digests(docs)
 
 
