@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tidegauge.operators import detection
+from tidegauge.operators import detection, joins
 from tidegauge.operators.baseline import Baseline
 from tidegauge.operators.categorical_drift import CategoricalCheck
 from tidegauge.operators.numeric_drift import NumericCheck
@@ -62,7 +62,9 @@ def test_a_very_wide_table_is_unpivoted_whole(spark):
     assert dict(numeric_values(wide, names).collect()) == {name: i for i, name in enumerate(names)}
 
 
-def test_a_hot_loan_is_split_between_tasks_when_labels_are_joined(spark, configure):
+@pytest.fixture
+def shuffled_joins(configure):
+    """Join through shuffles, and count a few kilobytes as a large partition."""
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -71,6 +73,16 @@ def test_a_hot_loan_is_split_between_tasks_when_labels_are_joined(spark, configu
             "spark.sql.shuffle.partitions": "64",
         }
     )
+
+
+def test_a_hot_model_is_split_between_tasks_when_baselines_cannot_be_broadcast(spark, shuffled_joins, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    rows = spark.range(90_000).selectExpr("IF(id % 3 = 0, 0, id % 1000) AS model_id", "hash(id) AS x")
+    check = NumericCheck(Baseline.fit(rows, FeatureSpec(["x"]), ["model_id"]), ["x"], ["model_id"])
+    assert "skew=true" in executed_plan(check.count(rows).groupBy().sum("n"))
+
+
+def test_a_hot_loan_is_split_between_tasks_when_labels_are_joined(spark, shuffled_joins):
     predictions = spark.range(90_000).selectExpr("hash(id) AS payload", "string(IF(id % 3 = 0, 0, id)) AS loan_id")
     decisions = spark.range(90_000).selectExpr("string(id) loan_id", "0 recorded_at", "id outcome_id", "1 label")
     assert "skew=true" in executed_plan(with_labels(predictions, decisions).groupBy("label").sum("payload"))

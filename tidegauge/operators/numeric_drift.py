@@ -138,7 +138,7 @@ class NumericCheck:
         grids = self._grids.where(F.col("is_open") == is_open).select(
             *self._on, bin_edges(self.settings.num_bins).alias("edges"), quantile_sample().alias("sample")
         )
-        values = numeric_values(df, features, self.keys).join(grids, self._on)
+        values = lookup(numeric_values(df, features, self.keys), grids, self._on, "inner")
         place = {"open_value": F.col("value")} if is_open else {"bin_no": bin_number("value", "edges", self._max_bins)}
         if self.ks_test:
             values = _search_sample(values, self._max_points)
