@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -30,10 +32,22 @@ def by_text_size(
             if room <= 0:
                 yield pa.concat_batches(held)
                 held, room = [], limit
+        release_memory()
     if held:
         yield pa.concat_batches(held)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    Arrow and NumPy each keep what they have freed, and a worker lives through many stages, so it would otherwise grow
+    to the sum of both libraries' peaks and stay there.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Regroup rows that are sorted by an integer key so that no key spans two batches.
 

@@ -16,7 +16,7 @@ from tidegauge.llm.batches import offsets_of
 
 LANES = 32
 BLOCK = 32_768
-BLOCKS_AT_ONCE = 128
+BLOCKS_AT_ONCE = 64
 # A lane's state stays within [LOWEST, LOWEST << 32).
 LOWEST = 1 << 31
 CHECKPOINT = np.dtype([("n_words", "<u4"), ("words_crc32", "<u4"), ("ids_crc32", "<u4"), ("states", "<u8", LANES)])

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tidegauge import storage
 from tidegauge.llm import rans
-from tidegauge.llm.batches import TEXT_BYTES, by_text_size, lists, offsets_of
+from tidegauge.llm.batches import TEXT_BYTES, by_text_size, lists, offsets_of, release_memory
 from tidegauge.llm.files import unique_name
 from tidegauge.llm.frames import id_and_text, share
 from tidegauge.llm.token_shards import Shard, write_shard
@@ -114,6 +114,8 @@ def _shards(
     for batch in by_text_size(batches, min(2 * TEXT_BYTES, shard_tokens)):
         ids, lengths = encoder.encode(batch["text"])
         held.append((batch["doc_id"], lengths + 1, np.insert(ids, np.cumsum(lengths), end_id)))
+        del ids
+        release_memory()
         if sum(len(ids) for _, _, ids in held) >= shard_tokens:
             yield release()
     if held:

@@ -13,12 +13,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tidegauge.llm.batches import offsets_of
+from tidegauge.llm.batches import offsets_of, release_memory
 from tidegauge.llm.words import split_at_spaces
 
 IDS = pa.large_list(pa.uint32())
 CACHED_WORDS = 2_000_000
-CACHED_BYTES = 96 << 20
+CACHED_BYTES = 64 << 20
 WORDS_PER_LINE = 256
 TEXTS_PER_CALL = 64
 # A word is cut between a Latin letter and punctuation, so that "word", "word," and "word." share an entry.
@@ -137,5 +137,6 @@ class TextEncoder:
 def _by_word(texts: pa.Array, encode_words: Callable[[pa.Array], pa.Array]) -> pa.Array:
     """The ids of each text, put together from those of the distinct space-separated words."""
     words = split_at_spaces(texts)
+    release_memory()
     ids = encode_words(words.vocabulary).take(words.codes)
     return pa.LargeListArray.from_arrays(offsets_of(ids.value_lengths().to_numpy())[words.offsets], ids.flatten())
