@@ -68,8 +68,10 @@ def test_hosts_and_visible_text(spark):
     assert {tuple(row[:2]): tuple(row[2:]) for row in found} == cases
 
 
-def test_the_sample_pages(spark, medium_tables):
-    pages = table(spark, medium_tables, "pages").select("page_id", host_of(F.col("url")), visible_text(F.col("html")))
+def test_the_sample_pages(spark, sample_data):
+    # The smaller tables have only about four pages per host, too few to show what a site repeats.
+    tables = str(sample_data / "sf0.1")
+    pages = table(spark, tables, "pages").select("page_id", host_of(F.col("url")), visible_text(F.col("html")))
     expected = sorted(expected_pages(pages.collect()))
-    assert sorted(map(tuple, queries.pages_without_boilerplate(spark, medium_tables).collect())) == expected
+    assert sorted(map(tuple, queries.pages_without_boilerplate(spark, tables).collect())) == expected
     assert sum(row[-1] for row in expected) > len(expected)
