@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm.support import frame, with_clashing_columns
 from tests.support import stored_rows
-from tidegauge.llm import queries
+from tidegauge.llm import neighbours, queries
 from tidegauge.llm.cross_polytope import CrossPolytopeHash, rotate
 from tidegauge.llm.neighbours import CrossPolytopeIndex
 
@@ -67,6 +67,16 @@ def test_clustered_vectors_need_few_probes_and_a_hot_bucket_loses_nothing(spark,
     assert recall(found.where(found.query_id.isin(copies)), vectors, copies) == 1
 
 
+def test_a_huge_group_of_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    vectors = {vec_id: [1.0, 2.0, 3.0] for vec_id in range(5000)}
+    table = frame(spark, vectors.items(), SCHEMA)
+    tiled, tiles = neighbours._tiled, []
+    monkeypatch.setattr(neighbours, "_tiled", lambda *given: tiles.append(tiled(*given)) or tiles[0])
+    found = CrossPolytopeIndex.build(table).search(table.where("vec_id % 50 = 0"), 5, probes=1)
+    assert recall(found, vectors, range(0, 5000, 50)) == 1
+    assert {row.id for row in tiles[0].where("NOT is_query").collect()} == set(range(6))
+
+
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     usable = [(0, [1e300, 0.0]), (1, [-1e-300, 0.0]), (2, [0.0, 0.0, 3.0]), (3, [2.0]), (3, [2.0])]
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [-math.inf, 1.0]]

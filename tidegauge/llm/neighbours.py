@@ -1,7 +1,8 @@
 """Approximate nearest neighbours by cosine: multiprobe cross-polytope tables find candidates, which are ranked exactly.
 
 Queries meet vectors by a shuffle on the bucket. A bucket that holds too many of either is cut into tiles, each of which
-passes on only its best ``k`` per query, so nothing is capped and no task sees an unbounded group.
+passes on only its best ``k`` per query, so nothing is capped and no task sees an unbounded group. Copies of a vector
+that would lose every tie are not compared, so a group of copies costs linear work however large it is.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql.types import FloatType
 from tidegauge.functions.columns import named
 from tidegauge.llm.batches import lists, runs, whole_groups
 from tidegauge.llm.cross_polytope import NUMBERS_AT_ONCE, CrossPolytopeHash, as_matrix, nearest
-from tidegauge.llm.frames import join_side, stored
+from tidegauge.llm.frames import KEY_BYTES, join_side, stored
 from tidegauge.workspace import materialize
 
 TABLES = 8
@@ -110,7 +111,8 @@ class CrossPolytopeIndex:
         spare = self.table.orderBy("id").limit(k + 1).withColumn("buckets", F.array(F.lit(-1).cast("long")))
         asked = asked.withColumn("buckets", F.expr("array_append(buckets, -1L)"))
         entries = (
-            self.table.union(materialize(spare))
+            _first_copies(self.table, k + 1)
+            .union(materialize(spare))
             .withColumn("is_query", F.lit(False))
             .union(asked.withColumn("is_query", F.lit(True)))
             .select("id", "vector", "is_query", F.explode("buckets").alias("bucket"))
@@ -140,6 +142,21 @@ def _one_per_id(vectors: DataFrame) -> DataFrame:
     return vectors.groupBy("id").agg(F.min("vector").alias("vector"))
 
 
+def _first_copies(vectors: DataFrame, count: int) -> DataFrame:
+    """Of equal vectors, the ``count`` with the smallest ids. They share all buckets and scores, and win the ties.
+
+    Only ids and 128-bit digests are shuffled, and each task trims its own to ``count`` per digest first.
+    """
+    digested = vectors.withColumn("digest", F.array(F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector")))
+    last_ids = stored(
+        digested.select("digest", "id", F.row_number().over(Window.partitionBy("digest").orderBy("id")).alias("copy"))
+        .where(F.col("copy") == count)
+        .select("digest", F.col("id").alias("last_id"))
+    )
+    marked = digested.join(join_side(last_ids, 2 * KEY_BYTES), "digest", "left")
+    return marked.where("id <= coalesce(last_id, id)").select(vectors.columns)
+
+
 def _with_buckets(vectors: DataFrame, hashing: CrossPolytopeHash, probes: int) -> DataFrame:
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _sliced(batches, NUMBERS_AT_ONCE // (hashing.width + probes * len(hashing.signs))):
