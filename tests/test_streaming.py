@@ -4,6 +4,7 @@ import random
 from datetime import datetime
 from functools import partial
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -23,7 +24,7 @@ from tidegauge.streaming.alerts import IncidentAlerts
 from tidegauge.streaming.arrivals import ArrivalAudit, DailyCategoryCounts
 from tidegauge.streaming.drift import DriftMonitor, SlidingDrift
 from tidegauge.streaming.ingest import UploadIngest
-from tidegauge.streaming.metrics import LiveMetrics, prediction_events
+from tidegauge.streaming.metrics import LiveMetrics, _combine, prediction_events
 from tidegauge.streaming.scoring import RequestScorer
 
 PIECES = 3
@@ -151,6 +152,16 @@ def test_live_metrics_keep_counts_rather_than_predictions(spark, tmp_path):
     assert len(repr(entry)) < 500
 
 
+def test_a_hot_loan_sends_one_row_per_cell_and_its_latest_decision_to_the_state():
+    loan = {"entry": "", "loan_id": "L1"}
+    events = [loan | {"cell": "ab"[i % 2], "recorded": 0, "outcome_id": 0, "label": -1} for i in range(9000)]
+    events += [loan | {"cell": "", "recorded": i % 7, "outcome_id": i, "label": i % 2} for i in range(1000)]
+    random.Random(1).shuffle(events)
+    combined = pa.Table.from_batches(_combine(iter(pa.Table.from_pylist(events).to_batches(1000))))
+    rows = sorted(tuple(row.values())[2:] for row in combined.to_pylist())
+    assert rows == [("", 1000, 6, 993, 1), ("a", 4500, 0, 0, -1), ("b", 4500, 0, 0, -1)]
+
+
 def test_values_of_an_open_range_are_read_again_only_when_the_range_moves(spark, tmp_path):
     baseline = Baseline.by_type(local_table(spark, [{"feature": "x"}], SCHEMAS["baseline_features"]))
     detector, schema = DriftDetector(baseline, ["x"], keys=["batch"]), "batch int, x double"

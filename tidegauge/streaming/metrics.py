@@ -6,8 +6,10 @@ import json
 import sys
 from collections import Counter
 from collections.abc import Iterator
+from itertools import islice
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +23,11 @@ from tidegauge.streaming.job import StreamJob
 
 KEYS = ["model_id", "scored_day"]
 PREDICTION_COLUMNS = ["prediction_id", "loan_id", *KEYS, "predicted"]
+BATCHES_AT_ONCE = 32
+# A decision has an empty cell, and the last three columns say which of a loan's decisions is the latest.
+_COMBINED = "entry string, loan_id string, cell string, n long, recorded long, outcome_id long, label int"
 
-# The state function travels with the query, so executors do not need this package installed.
+# The tasks' functions travel with the query, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
@@ -38,7 +43,8 @@ class LiveMetrics(StreamJob):
 
     A stream-to-stream join cannot take back what a corrected decision counted. So the state store holds each loan's
     latest decision and its number of predictions per model, day and class, and a micro-batch emits the differences.
-    Its work follows its own rows, and a loan's state does not grow with its predictions.
+    Its work follows its own rows, and a loan's state does not grow with its predictions. Events are spread by their own
+    ids and combined there first, so a loan that has most of them sends only a few rows to the task that keeps it.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
@@ -53,10 +59,11 @@ class LiveMetrics(StreamJob):
             F.col("loan_id").cast("string"),
             F.when(F.col("prediction_id").isNotNull(), F.to_json(cell)).otherwise("").alias("cell"),
             F.expr("zeroifnull(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', recorded_at)) AS recorded"),
-            F.expr("zeroifnull(outcome_id) AS outcome_id"),
-            F.expr("coalesce(label, -1) AS label"),
+            F.expr("bigint(zeroifnull(outcome_id)) AS outcome_id"),
+            F.expr("int(coalesce(label, -1)) AS label"),
         )
-        changes = events.groupBy("entry").applyInPandasWithState(
+        by_entry = events.mapInArrow(_combine, _COMBINED).groupBy("entry")
+        changes = by_entry.applyInPandasWithState(
             _differences, "cell string, label int, change long", "loans string", "update", "NoTimeout"
         )
         cell_type = stream.select(cell).schema[0].dataType
@@ -69,6 +76,16 @@ class LiveMetrics(StreamJob):
         return self.matrices.read().where("tn + fp + fn + tp > 0").select("*", *metrics("accuracy"))
 
 
+def _combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Reduce events to each loan's number of predictions per cell, and its latest decision."""
+    keys, decision = ["entry", "loan_id", "cell"], ["recorded", "outcome_id", "label"]
+    while held := list(islice(batches, BATCHES_AT_ONCE)):
+        events = pa.Table.from_batches(held).sort_by([(name, "ascending") for name in decision])
+        cells = events.group_by(keys, use_threads=False)
+        combined = cells.aggregate([([], "count_all"), *((name, "last") for name in decision)])
+        yield from combined.rename_columns([*keys, "n", *decision]).to_batches()
+
+
 def _differences(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     loans = json.loads(state.get[0]) if state.exists else {}
     changes, touched = Counter(), set()
@@ -78,13 +95,13 @@ def _differences(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -
             changes.update({(cell, decision[-1]): sign * n for cell, n in loans[loan_id]["cells"].items()})
 
     for batch in batches:
-        for _, loan_id, cell, *decision in batch.to_numpy().tolist():
+        for _, loan_id, cell, n, *decision in batch.to_numpy().tolist():
             loan = loans.setdefault(loan_id, {"decision": [], "cells": {}})
             if loan_id not in touched:
                 touched.add(loan_id)
                 count(loan_id, -1)
             if cell:
-                loan["cells"][cell] = loan["cells"].get(cell, 0) + 1
+                loan["cells"][cell] = loan["cells"].get(cell, 0) + n
             else:
                 loan["decision"] = max(loan["decision"], decision)
     for loan_id in touched:
