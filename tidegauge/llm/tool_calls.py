@@ -15,15 +15,17 @@ from pyspark.sql import functions as F
 
 from tidegauge.llm.argument_rules import RULES, canonical_json, compile_schema, violations
 from tidegauge.llm.call_order import displaced_calls
-from tidegauge.llm.frames import stored
-from tidegauge.operators.joins import broadcast_if_small, lookup
+from tidegauge.llm.frames import KEY_BYTES, join_side, stored
+from tidegauge.operators.joins import broadcast_if_small
 from tidegauge.operators.ordering import numbered
-from tidegauge.operators.reshape import conform
+from tidegauge.operators.reshape import conform, stack
 from tidegauge.workspace import materialize
 
 MESSAGES = """
     conv_id long, turn long, role string, text string, tool_call_id string,
     tool_calls array<struct<id: string, name: string, arguments: string, depends_on: array<string>>>"""
+# What a row with the keys of two events takes in a broadcast hash table.
+_EVENTS_BYTES = 4 * KEY_BYTES
 
 
 def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping[str, Any]]) -> DataFrame:
@@ -87,25 +89,8 @@ def _events(messages: DataFrame) -> DataFrame:
 def _plan(keys: DataFrame) -> DataFrame:
     """Each event's ``position`` and ``link_errors``."""
     identified = keys.where("call_id IS NOT NULL").withColumn("link", F.struct("event.conv_id", "call_id"))
-    first_call = F.min(F.struct(F.col("event").alias("call"), "depends_on")).alias("first")
-    calls = identified.where("kind = 'call'").groupBy("link").agg(first_call).select("link", "first.*")
-    results = identified.where("kind = 'result'").groupBy("link").agg(F.min("event").alias("result"))
-    # Both sides have one row per id, so an id that is used over and over cannot multiply or pile up.
-    links = materialize(calls.join(results.hint("shuffle_hash"), "link", "left"))
-
-    wanted = links.select(F.col("call").alias("event"), F.explode("depends_on").alias("call_id"))
-    edges = stored(
-        wanted.select("event", F.struct("event.conv_id", "call_id").alias("link"))
-        .join(links.selectExpr("link", "call AS needs"), "link", "left")
-        .select("event", "needs")
-    )
-    findings = (
-        displaced_calls(edges.where("needs IS NOT NULL"))
-        .join(edges.where("needs IS NULL").selectExpr("event", "true AS needs_unknown").distinct(), "event", "full")
-        .withColumnRenamed("event", "call")
-    )
-    linked = lookup(identified, links.drop("depends_on").join(findings, "call", "left"), ["link"])
-    events = linked.unionByName(keys.where("call_id IS NULL"), allowMissingColumns=True)
+    links = materialize(_links(identified))
+    events = stack([_linked_events(links), _surplus_events(identified, links), keys.where("call_id IS NULL")])
 
     is_linked = "(event <=> call OR event <=> result)"
     placed = events.select(
@@ -128,6 +113,49 @@ def _plan(keys: DataFrame) -> DataFrame:
     return ordered.select("event", "position", "link_errors")
 
 
+def _links(identified: DataFrame) -> DataFrame:
+    """A row per id and conversation, with its first ``call``, that call's first ``result``, and whether it has more."""
+
+    def firsts(kind: str, *columns: str) -> DataFrame:
+        first = F.min(F.struct(F.col("event").alias(kind), *columns)).alias("first")
+        by_link = identified.where(F.col("kind") == kind).groupBy("link")
+        return by_link.agg(first, F.count("*").alias(f"n_{kind}s")).select("link", "first.*", f"n_{kind}s")
+
+    # Both sides have one row per id, so an id that is used over and over cannot multiply or pile up.
+    joined = firsts("call", "depends_on").join(firsts("result").hint("shuffle_hash"), "link", "full")
+    has_surplus = "call IS NULL OR n_calls > 1 OR n_results > 1 AS has_surplus"
+    return joined.selectExpr("link", "call", "IF(call IS NULL, NULL, result) AS result", "depends_on", has_surplus)
+
+
+def _linked_events(links: DataFrame) -> DataFrame:
+    """The first call of each id and its first result, with what the call's dependencies mean for both."""
+    calls = links.where("call IS NOT NULL")
+    wanted = calls.select(F.col("call").alias("event"), F.explode("depends_on").alias("call_id"))
+    edges = materialize(
+        wanted.select("event", F.struct("event.conv_id", "call_id").alias("link"))
+        .join(calls.selectExpr("link", "call AS needs"), "link", "left")
+        .select("event", "needs")
+    )
+    findings = stored(
+        displaced_calls(edges.where("needs IS NOT NULL"))
+        .join(edges.where("needs IS NULL").selectExpr("event", "true AS needs_unknown").distinct(), "event", "full")
+        .withColumnRenamed("event", "call")
+    )
+    return (
+        calls.join(join_side(findings, _EVENTS_BYTES), "call", "left")
+        .selectExpr("*", "link.call_id", "stack(2, 'call', call, 'result', result) AS (kind, event)")
+        .where("event IS NOT NULL")
+    )
+
+
+def _surplus_events(identified: DataFrame, links: DataFrame) -> DataFrame:
+    """Later uses of an id, and results without a call. A log with few of them is searched without a shuffle."""
+    faulty = stored(links.where("has_surplus").select("link", "call", "result"))
+    size = faulty.agg(F.sum(F.octet_length("link.call_id") + _EVENTS_BYTES)).first()[0] or 0
+    uses = identified.join(broadcast_if_small(faulty, size), "link")
+    return uses.where("NOT (event <=> call OR event <=> result)")
+
+
 def _serialised(events: DataFrame, tools: Mapping[str, Mapping[str, Any]]) -> DataFrame:
     """Each event's ``json`` and ``argument_errors``."""
     rules = json.dumps({name: compile_schema(schema) for name, schema in tools.items()})
