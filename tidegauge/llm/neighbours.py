@@ -51,11 +51,13 @@ class CrossPolytopeIndex:
 
         A row takes no part if its id is null, or if its vector is null, all zero, or holds a null or non-finite number.
         Shorter vectors are padded with zeros. Rows that share an id count once, with the smallest of their vectors.
+        Without such rows, no vector is shuffled.
         """
         usable = _usable(vectors, id_column, vector_column)
-        rows, dimensions = usable.agg(F.count("*"), F.max(F.size("vector"))).first()
+        rows, ids, dimensions = usable.agg(F.count("*"), F.count_distinct("id"), F.max(F.size("vector"))).first()
         hashing = CrossPolytopeHash.random(dimensions or 1, tables, -(-rows // bucket_rows), seed)
-        return cls(materialize(_with_buckets(_one_per_id(usable), hashing, 1)), hashing)
+        unique = usable if ids == rows else _one_per_id(usable)
+        return cls(materialize(_with_buckets(unique, hashing, 1)), hashing)
 
     def tune(self, k: int, recall: float = TARGET_RECALL, sample: int = TUNING_QUERIES) -> int:
         """The fewest probes per table that find the given share of the true ``k`` nearest neighbours.
