@@ -11,7 +11,8 @@ from tidegauge.session import build_session
 def spark(tmp_path_factory):
     session = build_session(
         "tidegauge-tests",
-        "local[*]",
+        # A failed task is tried once more, as it would be on a cluster.
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
