@@ -1,16 +1,19 @@
 """The abusive words here are made up for the tests, so nothing but the labels can teach them."""
 
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tests.llm.support import ODD_TEXTS, assert_passed_through, documents, frame, prose, with_clashing_columns
+from tests.llm.support import ODD_TEXTS, assert_passed_through, documents, frame, prose, with_clashing_columns, words
 from tests.support import stored_rows
 from tidegauge.llm import queries
-from tidegauge.llm.classifier_chain import ClassifierChain
+from tidegauge.llm.classifier_chain import PREFIX_BYTES, REPEATED, ClassifierChain, all_cues, known_cues
 from tidegauge.llm.logistic import Presence
-from tidegauge.llm.toxicity import Training, drop_toxic, score_toxicity, train_toxicity_chain
+from tidegauge.llm.toxicity import SEED_WORDS, Training, drop_toxic, score_toxicity, train_toxicity_chain
+from tidegauge.queries.catalog import table
 
 CATEGORIES = ("rude", "menacing", "toxic")
 LABELS = "doc_id long, rude int, menacing int, toxic int"
@@ -52,6 +55,28 @@ def test_a_single_insult_counts_in_a_very_long_text_and_odd_rows_stay(spark, cha
     assert drop_toxic(documents(spark, []), chain).collect() == []
 
 
+def test_cues_are_the_stems_that_occur_once_and_more_than_once():
+    rng = random.Random(4)
+    texts = ["a", "a A a", "zapify1 zapify2", *ODD_TEXTS, *(prose(rng, 40, 2000) for _ in range(30))]
+    cues, presence = all_cues(pa.array(texts))
+    some = known_cues(pa.array(texts), cues[::3])
+    assert (cues[1:] > cues[:-1]).all()
+    for number, text in enumerate(texts):
+        stems = Counter(stem for word in words(text) for stem in {word.encode()[:n] for n in (None, *PREFIX_BYTES)})
+        own = cues[presence.cues[presence.docs == number]]
+        assert np.bincount(own & REPEATED, minlength=2).tolist() == [len(stems), sum(n > 1 for n in stems.values())]
+        assert set(cues[::3][some.cues[some.docs == number]]) == set(own) & set(cues[::3])
+
+
+def test_a_word_that_is_harmless_once_can_be_abusive_when_repeated(spark):
+    rng = random.Random(5)
+    uses = [rng.choice([0, 0, 0, 1, 1, 1, 2, 3]) for _ in range(600)]
+    docs = documents(spark, [prose(rng, 30, 500) + " snorvel" * n for n in uses])
+    labels = frame(spark, [(doc_id, int(n > 1)) for doc_id, n in enumerate(uses[:400])], "doc_id long, toxic int")
+    kept = drop_toxic(docs.where("doc_id >= 400"), train_toxicity_chain(docs, labels))
+    assert sorted(row.doc_id for row in kept.collect()) == [doc_id for doc_id in range(400, 600) if uses[doc_id] < 2]
+
+
 def test_a_later_model_does_not_trust_what_an_earlier_one_only_memorised():
     labels = np.repeat(np.random.default_rng(3).random((400, 1)) < 0.5, 2, axis=1)
     own_cue = Presence(np.arange(400), np.arange(400), (400, 400))
@@ -76,3 +101,11 @@ def test_the_sample_documents_get_their_labels(spark, medium_tables):
     labels = stored_rows(medium_tables, "labels")
     assert len(verdicts) == len(stored_rows(medium_tables, "documents"))
     assert np.mean([verdicts[row["doc_id"]] == row["toxic"] for row in labels]) > 0.95
+
+
+def test_held_out_sample_documents(spark, sample_data):
+    docs, labels = (table(spark, str(sample_data / "sf0.1"), name) for name in ("documents", "labels"))
+    chain = train_toxicity_chain(docs, labels.where("doc_id % 5 != 0"), seed_words=SEED_WORDS)
+    scored = score_toxicity(docs.join(labels.where("doc_id % 5 = 0"), "doc_id"), chain)
+    flagged = dict(scored.selectExpr("toxic", "int(toxicity.toxic >= 0.5) AS n").groupBy("toxic").avg("n").collect())
+    assert flagged[1] >= 0.9 and flagged[0] <= 0.01

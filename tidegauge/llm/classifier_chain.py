@@ -1,7 +1,8 @@
 """A classifier chain (Read et al., 2011): a linear model per category, which also sees the earlier categories.
 
-A text is described by its cues: the words that occur in it, and their first few bytes, which carry over to other forms
-of a word. How often or where a cue occurs does not matter, so one insult is not diluted by a long text.
+A stem is a word or its first few bytes, which carry over to other forms of the word. A text is described by its cues:
+that a stem occurs in it, and that it occurs more than once, which tells a tirade from a chance use. Nothing is divided
+by the length, so one insult is not diluted by a long text.
 """
 
 from __future__ import annotations
@@ -13,35 +14,64 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from tidegauge.llm.batches import distinct, owners
+from tidegauge.llm.batches import distinct, owners, run_starts
 from tidegauge.llm.logistic import LinearModel, Presence
 from tidegauge.llm.words import Words, split_words
 
 PREFIX_BYTES = (4, 5, 6, 7, 8)
+# A cue is its stem's hash, whose lowest bit is set if the stem has to occur more than once.
+REPEATED = 1
 
 
 def all_cues(texts: pa.Array) -> tuple[np.ndarray, Presence]:
     """The hashes of all cues in some texts, ascending, and which text has which."""
     words = split_words(texts)
-    hashes = words.hashes(*PREFIX_BYTES).view(np.int64)
-    cues, columns = np.unique(hashes.ravel(), return_inverse=True)
-    return cues, _presence(words, columns.reshape(hashes.shape), len(cues))
+    by_word = _stems(words)
+    stems, places = np.unique(by_word.ravel(), return_inverse=True)
+    docs, slots = _occurrences(words, places.reshape(by_word.shape))
+    is_used = np.bincount(slots, minlength=2 * len(stems)) > 0
+    cues = _cues_of(stems)[is_used]
+    return cues, Presence(docs, np.cumsum(is_used)[slots] - 1, (len(texts), len(cues)))
 
 
 def known_cues(texts: pa.Array, cues: np.ndarray) -> Presence:
     """Which text has which of the given cues, whose hashes ascend."""
-    words = split_words(texts)
-    hashes = words.hashes(*PREFIX_BYTES).view(np.int64)
-    at = np.searchsorted(cues, hashes)
-    return _presence(words, np.where((at < len(cues)) & (np.append(cues, 0)[at] == hashes), at, -1), len(cues))
+    words, stems = split_words(texts), distinct(cues & ~REPEATED)
+    docs, slots = _occurrences(words, _places(_stems(words), stems))
+    columns = _places(_cues_of(stems), cues)[slots]
+    return Presence(docs[columns >= 0], columns[columns >= 0], (len(texts), len(cues)))
+
+
+def _stems(words: Words) -> np.ndarray:
+    return words.hashes(*PREFIX_BYTES).view(np.int64) & ~REPEATED
+
+
+def _cues_of(stems: np.ndarray) -> np.ndarray:
+    return np.column_stack([stems, stems | REPEATED]).ravel()
+
+
+def _places(values: np.ndarray, ascending: np.ndarray) -> np.ndarray:
+    """Where each value stands in a list, or -1."""
+    at = np.searchsorted(ascending, values)
+    return np.where((at < len(ascending)) & (np.append(ascending, 0)[at] == values), at, -1)
+
+
+def _occurrences(words: Words, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a text and one of its slots in ``_cues_of`` some stems, given the ``places`` of each word's stems."""
+    # A short word equals its longer prefixes, and must not count again for each of them.
+    places = np.vstack([places[0], np.where(places[1:] == places[0], -1, places[1:])])
+    matters = (places >= 0).any(axis=0)[words.codes]
+    uses = _first_two(owners(words.counts)[matters] << 32 | words.codes[matters] << 1)
+    place = places[:, (uses & 0xFFFFFFFF) >> 1]
+    found = _first_two((uses >> 32 << 32 | place << 1)[place >= 0])
+    return found >> 32, found & 0xFFFFFFFF
 
 
-def _presence(words: Words, columns: np.ndarray, n_cues: int) -> Presence:
-    matters = (columns >= 0).any(axis=0)[words.codes]
-    doc_words = distinct(owners(words.counts)[matters] << 32 | words.codes[matters])
-    column = columns[:, doc_words & 0xFFFFFFFF]
-    ones = distinct((doc_words >> 32 << 32 | column)[column >= 0])
-    return Presence(ones >> 32, ones & 0xFFFFFFFF, (len(words.counts), n_cues))
+def _first_two(even_keys: np.ndarray) -> np.ndarray:
+    """Each key once, and once more with the ``REPEATED`` bit if it occurs again."""
+    keys = np.sort(even_keys)
+    keys[1:] |= REPEATED * (keys[1:] == keys[:-1])
+    return keys[run_starts(keys)]
 
 
 @dataclass(frozen=True)
