@@ -7,6 +7,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from tokenizers import Tokenizer
 
 from tests.llm.support import ODD_TEXTS, documents, frame, prose, with_clashing_columns
@@ -122,6 +123,22 @@ def test_odd_rows_come_back_in_order_across_shards_and_slices(spark, tmp_path, m
     assert sorted(map(repr, expected)) == sorted(repr((row.doc_id, row.ids)) for row in stored)
 
 
+def test_a_task_that_is_lost_after_writing_a_shard_stores_nothing_twice(spark, tmp_path, many_partitions, monkeypatch):
+    def write_and_get_lost(*arguments):
+        size = write_shard(*arguments)
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("The executor is lost")
+        return size
+
+    monkeypatch.setattr(token_store, "write_shard", write_and_get_lost)
+    rng = random.Random(3)
+    texts = [prose(rng, 50) for _ in range(80)]
+    manifest = write_token_store(documents(spark, texts), tmp_path / "store", WORD_BPE, end_id=1)
+    assert len(list(tmp_path.glob("store/shards/*.rans"))) == 2 * manifest.count()
+    stored = sorted(read_token_store(spark, tmp_path / "store").collect(), key=lambda row: row.start)
+    assert [row.ids for row in stored] == [[*ids, 1] for ids in library_ids(WORD_BPE, texts)]
+
+
 def test_an_empty_corpus_replaces_an_earlier_store(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_token_store(spark, tmp_path / "store")

@@ -7,6 +7,7 @@ import uuid
 from collections import Counter
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import datasource as api
 from pyspark.sql.types import StructType
 
@@ -15,7 +16,7 @@ from tests.odd_tables import write_part
 from tests.support import assert_same_rows, sql_rows
 from tidegauge.llm import queries, queries_sql
 from tidegauge.llm.warc_records import RecordReader, encode_record
-from tidegauge.llm.warc_source import SCHEMA, WarcReader
+from tidegauge.llm.warc_source import SCHEMA, WarcDataSource, WarcReader, WarcWriter
 from tidegauge.llm.web_archive import archive_pages, read_pages, read_warc
 
 PAGES = "page_id long, url string, html string"
@@ -109,6 +110,33 @@ def test_pages_come_back_whole_and_a_repeated_payload_is_stored_once(spark, tmp_
     assert {uuid.UUID(header["warc-record-id"][1:-1]).version for header in headers} == {3}
 
 
+def test_a_task_that_is_lost_after_writing_adds_no_records(spark, tmp_path):
+    def lost_at_the_end(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("The executor is lost")
+
+    class FailingWriter(WarcWriter):
+        def write(self, iterator):
+            return super().write(lost_at_the_end(iterator))
+
+    class FailingSource(WarcDataSource):
+        @classmethod
+        def name(cls):
+            return "failing_warc"
+
+        def writer(self, schema, overwrite):
+            return FailingWriter(self.options["path"], file_bytes=500)
+
+    spark.dataSource.register(FailingSource)
+    ids = [f"<urn:test:{number:02}>" for number in range(30)]
+    rows = [("resource", record_id, "2025-01-01T00:00:00Z") for record_id in ids]
+    records = frame(spark, rows, "record_type string, record_id string, date string")
+    records.write.format("failing_warc").mode("append").save(str(tmp_path))
+    assert list(tmp_path.glob("_pending/*.warc.gz"))
+    assert sorted(row.record_id for row in read_warc(spark, tmp_path).collect()) == ids
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     archive_pages(frame(spark, [], PAGES), tmp_path / "archives")
     assert read_pages(spark, tmp_path / "archives").collect() == []
