@@ -2,20 +2,30 @@
 
 Every stage takes a session, the documents so far, and the folder that holds the tables. All but the last return
 documents with their columns unchanged, extra ones too. A null text counts as empty, and no documents give none.
+
+    python corpus_pipeline.py --data TABLES --output STORE
 """
 
 from __future__ import annotations
 
+import argparse
+import json
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tidegauge.functions.columns import sums
 from tidegauge.llm import queries
 from tidegauge.llm.decontamination import drop_contaminated
 from tidegauge.llm.frames import without_ids
 from tidegauge.llm.near_duplicates import drop_near_duplicates
 from tidegauge.llm.toxicity import drop_toxic
 from tidegauge.queries.catalog import table
+from tidegauge.session import build_session
 from tidegauge.workspace import materialize
 
+Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier chain, trained on the labelled documents, rejects. Each row is judged by itself."""
@@ -59,7 +69,31 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
+    return _apply(STAGES, spark, sf_dir)
+
+
+def build_token_store(spark: SparkSession, sf_dir: str, path: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Do what ``run`` does, but keep the token store at ``path`` for training, and return its manifest."""
+    return queries.store_tokens(_apply(STAGES[:-1], spark, sf_dir), path, tokenizer_dir)
+
+
+def _apply(stages: Sequence[Stage], spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for _, stage in stages:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Build a token store, and print its numbers of documents, tokens and bytes as JSON."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into a store of training tokens.")
+    parser.add_argument("--data", required=True, help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="folder for the token store")
+    parser.add_argument("--tokenizer-dir", help=f"folder with {queries.TOKENIZER}; by default TOKENIZER_DIR")
+    options = parser.parse_args(argv)
+    manifest = build_token_store(build_session(), options.data, options.output, options.tokenizer_dir)
+    print(json.dumps(manifest.agg(*sums("n_docs", "n_tokens", "n_bytes")).fillna(0).first().asDict()))
+
+
+if __name__ == "__main__":
+    main()

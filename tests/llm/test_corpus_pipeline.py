@@ -1,11 +1,14 @@
+import json
 import random
+from collections import Counter
 from pathlib import Path
 
 import corpus_pipeline
-from tests.llm.support import ODD_TEXTS, prose
+from tests.llm.support import ODD_TEXTS, frame, prose, with_clashing_columns
 from tests.llm.test_token_store import expected_digests
 from tests.odd_tables import write_part
 from tests.support import assert_same_rows, by_key
+from tidegauge.llm.token_store import read_token_store
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -48,3 +51,40 @@ def test_each_stage_removes_exactly_what_was_planted_for_it(spark, tmp_path, mon
 def test_empty_tables_give_an_empty_store(spark, tmp_path):
     write_tables(tmp_path, [], [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_every_stage_takes_odd_rows_and_passes_clashing_columns_through(spark, tmp_path):
+    rng = random.Random(2)
+    question, text = prose(rng, 12), prose(rng, 80)
+    # The insult is made up for the test.
+    write_tables(tmp_path, [prose(rng, 20, 100) + " blarg" * (i < 40) for i in range(200)], range(40), [question])
+    rows = [
+        *enumerate(ODD_TEXTS),
+        *[(10, text), (10, text), (11, text), (None, text), (None, None)],
+        *[(12, question), (12, "a clean twin"), (13, "blarg")],
+    ]
+    results = "copies sampling_rate n_tokens topic class_id toxicity start ids GONE Rate".split()
+    docs = with_clashing_columns(frame(spark, rows, DOCUMENTS)).selectExpr("*", *(f"7 AS {name}" for name in results))
+    stages = dict(corpus_pipeline.STAGES)
+
+    def dropped_by(name):
+        kept = stages[name](spark, docs, str(tmp_path))
+        before, after = Counter(docs.collect()), Counter(kept.collect())
+        assert kept.dtypes == docs.dtypes and not after - before
+        return Counter(row.doc_id for row in (before - after).elements())
+
+    rows_per_id = Counter(doc_id for doc_id, _ in rows)
+    assert dropped_by("toxicity") == {13: 1}
+    assert dropped_by("near_dedup") == {1: 1, 10: 1, 11: 1, 12: 1}
+    assert dropped_by("decontamination") == {12: 2}
+    assert dropped_by("mixing").items() < rows_per_id.items()
+    assert Counter(row.doc_id for row in stages["token_ids"](spark, docs, str(tmp_path)).collect()) == rows_per_id
+
+
+def test_the_command_leaves_a_store_where_it_is_told_to(spark, small_tables, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
+    corpus_pipeline.main(["--data", small_tables, "--output", str(tmp_path / "store")])
+    summary, stored = json.loads(capsys.readouterr().out), read_token_store(spark, tmp_path / "store").collect()
+    assert summary["n_docs"] == len(stored) > 0
+    assert summary["n_tokens"] == sum(len(row.ids) for row in stored)
+    assert summary["n_bytes"] == sum(file.stat().st_size for file in tmp_path.glob("store/shards/*.rans"))

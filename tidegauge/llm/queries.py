@@ -45,14 +45,19 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_token_digests(table(spark, data_dir, "documents"))
 
 
-def stored_token_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Write a token store, and give each document's ``start``, ``n_tokens`` and ``ids_crc32`` from its files.
+def store_tokens(docs: DataFrame, path: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write the documents as a token store at ``path``, and return its manifest.
 
     ``tokenizer_dir`` defaults to the local folder that the environment variable ``TOKENIZER_DIR`` names.
     """
-    path = scratch_dir(docs.sparkSession, "tokens")
     tokenizer_dir = tokenizer_dir or f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}"
-    write_token_store(docs, path, storage.join(tokenizer_dir, TOKENIZER), END_ID)
+    return write_token_store(docs, path, storage.join(tokenizer_dir, TOKENIZER), END_ID)
+
+
+def stored_token_digests(docs: DataFrame) -> DataFrame:
+    """Write a token store, and give each document's ``start``, ``n_tokens`` and ``ids_crc32`` from its files."""
+    path = scratch_dir(docs.sparkSession, "tokens")
+    store_tokens(docs, path)
     stored = read_token_store(docs.sparkSession, path, packed=True)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
