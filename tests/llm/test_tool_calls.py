@@ -9,6 +9,7 @@ import pytest
 
 from tests.brute_force import grouped
 from tests.llm.support import ODD_TEXTS, frame, with_clashing_columns
+from tidegauge.llm import call_order
 from tidegauge.llm.argument_rules import compile_schema
 from tidegauge.llm.tool_calls import MESSAGES, link_tool_calls
 
@@ -155,6 +156,14 @@ def test_random_dependencies_are_ordered_unless_they_form_a_cycle(spark, many_pa
     assert 20 < cyclic < 130
 
 
+def test_a_long_chain_that_was_logged_backwards_takes_few_rounds(spark, monkeypatch):
+    stored, rounds = call_order.stored, []
+    monkeypatch.setattr(call_order, "stored", lambda rows: rounds.append(rows) or stored(rows))
+    rows = [*(calls(1, turn, call(str(turn), str(turn + 1))) for turn in range(250)), calls(1, 250, call("250"))]
+    assert [row.turn for row in linked(spark, rows)[1]] == list(range(250, -1, -1))
+    assert len(rounds) <= 20
+
+
 def test_a_log_without_rows_or_without_tool_columns_is_fine(spark):
     assert link_tool_calls(frame(spark, [], MESSAGES), {}).collect() == []
     (row,) = link_tool_calls(frame(spark, [(1, "hi")], "conv_id long, text string"), {}).collect()

@@ -2,17 +2,17 @@
 
 A call that is logged before something it depends on, directly or not, is displaced: it moves to just behind the latest
 such call, its anchor. Only displaced calls are iterated over, so a dependency chain that is already in order costs no
-rounds however long it is, and no conversation is ever gathered in one task.
+rounds however long it is, one that was logged backwards costs the logarithm of its length, and no conversation is ever
+gathered in one task. Other shapes may take a round for each call on their longest displaced path.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.llm.frames import KEY_BYTES, join_side, stored
+from tidegauge.workspace import materialize
 
 _ROW_BYTES = 4 * KEY_BYTES
 
@@ -27,27 +27,55 @@ def displaced_calls(edges: DataFrame) -> DataFrame:
     """
     anchors = _anchors(edges)
     anchored = join_side(anchors, _ROW_BYTES)
-    waiting = stored(
+    paths = stored(
         edges.join(anchored, "event")
         .join(anchored.withColumnRenamed("event", "needs"), ["needs", "anchor"], "left_semi")
-        .select("event", "needs")
+        .selectExpr("event", "needs", "1L AS length")
+        .union(anchors.selectExpr("event", "NULL", "1L"))
+    )
+    return _steps(paths).join(anchored, "event")
+
+
+def _steps(paths: DataFrame) -> DataFrame:
+    """Each call's smallest possible ``step``, and whether it ``is_cyclic``.
+
+    In ``paths``, an ``event`` lies at least ``length`` steps behind what it ``needs``, or behind its anchor for null.
+    This is Kahn's algorithm with path compression (Miller and Reif, 1985). A round releases the edges to calls that
+    wait for nothing, and lets an edge to a call that waits for just one other pass over it, which halves every chain.
+    """
+    size, before = paths.where("needs IS NOT NULL").count(), None
+    last = F.lit(size + 2).cast("long")
+    while size and size != before:
+        calls = materialize(_by_call(paths))
+        edges = paths.join(join_side(calls.withColumnRenamed("event", "needs"), _ROW_BYTES), "needs")
+        # Around a cycle, lengths would double for as long as other calls are being released.
+        onward = F.col("next.needs"), F.least(F.col("length") + F.col("next.length"), last)
+        paths = stored(
+            edges.where("n_open > 1")
+            .select("event", "needs", "length")
+            .union(edges.where("n_open = 1").select("event", *onward))
+            .union(edges.where("n_open <= 1").selectExpr("event", "NULL", "length + step"))
+            .union(calls.selectExpr("event", "NULL", "step"))
+        )
+        size, before = paths.where("needs IS NOT NULL").count(), size
+    is_cyclic = F.col("n_open") > 0
+    step = F.when(is_cyclic, last).otherwise(F.col("step"))
+    return _by_call(paths).select("event", step.alias("step"), is_cyclic.alias("is_cyclic"))
+
+
+def _by_call(paths: DataFrame) -> DataFrame:
+    return paths.groupBy("event").agg(
+        F.expr("count(needs) AS n_open"),
+        F.expr("max(length) FILTER (WHERE needs IS NULL) AS step"),
+        F.expr("max(struct(needs, length)) AS next"),
     )
-    # Kahn's algorithm: each round releases the edges to calls that wait for nothing. A call's step is its rounds.
-    rounds, size = [anchors.select("event", F.lit(False))], waiting.count()
-    while size:
-        rounds.append(waiting.select("event", F.lit(False)))
-        blocked = join_side(waiting.select(F.col("event").alias("needs")), _ROW_BYTES)
-        waiting, before = stored(waiting.join(blocked, "needs", "left_semi")), size
-        if (size := waiting.count()) == before:
-            rounds.append(waiting.select("event", F.lit(True)))
-            break
-    steps = reduce(DataFrame.union, (rows.withColumn("step", F.lit(step)) for step, rows in enumerate(rounds, 1)))
-    steps = steps.toDF("event", "is_cyclic", "step").unionByName(anchors, allowMissingColumns=True)
-    return steps.groupBy("event").agg(*(F.max(name).alias(name) for name in ("anchor", "step", "is_cyclic")))
 
 
 def _anchors(edges: DataFrame) -> DataFrame:
-    """Pass the latest dependency on to dependent calls until it displaces no more of them."""
+    """Pass the latest dependency on to dependent calls until it displaces no more of them.
+
+    A call also takes its anchor's anchor, so along a chain that was logged backwards its reach doubles every round.
+    """
     offers = edges.where("needs >= event").selectExpr("event", "needs AS anchor", "false AS is_known")
     while True:
         best = F.max(F.struct("anchor", "is_known")).alias("best")
@@ -56,4 +84,9 @@ def _anchors(edges: DataFrame) -> DataFrame:
         if news.isEmpty():
             return anchors.drop("is_known")
         passed_on = edges.join(join_side(news, _ROW_BYTES), "needs").where("anchor >= event")
-        offers = anchors.withColumn("is_known", F.lit(True)).union(passed_on.selectExpr("event", "anchor", "false"))
+        further = join_side(anchors.selectExpr("event AS anchor", "anchor AS further"), _ROW_BYTES)
+        offers = (
+            anchors.withColumn("is_known", F.lit(True))
+            .union(passed_on.selectExpr("event", "anchor", "false"))
+            .union(anchors.join(further, "anchor").selectExpr("event", "further", "false"))
+        )
