@@ -33,6 +33,9 @@ LABELLED = {
         "lgpl-2.1",
     },
     f"{ODD_TEXTS[-1]} GNU General Public License v3": {"gpl", "gpl-3.0"},
+    "// SPDX-License-Identifier: LGPL-2.1-or-later": {"lgpl-2.1"},
+    "# SPDX-License-Identifier: Apache-2.0": {"apache-2.0"},
+    "# SPDX-License-Identifier: Apache-1.1": set(),
     "all rights": set(),
     "reserved": set(),
     **{text: set() for text in ODD_TEXTS},

@@ -77,6 +77,12 @@ _CC_CONDITIONS = {
     "nc-nd": "NonCommercial-NoDerivatives",
 }
 _CC_VERSION = _replaceable("version", "1.0|2.0|2.5|3.0|4.0")
+# The labels that are also SPDX identifiers, by which source files name their license in one line.
+_IDENTIFIERS = (
+    *("mit", "isc", "bsd-2-clause", "bsd-3-clause", "apache-2.0", "mpl-2.0", "unlicense", "cc0-1.0"),
+    *(label for label, _, _ in _GNU),
+)
+_LATER_VERSIONS = _optional(_replaceable("scope", "only|or later"))
 
 
 def _gnu_notice(label: str, kind: str, version: str) -> Template:
@@ -109,4 +115,5 @@ TEMPLATES = (
     Template("cc-by-notice", "cc-by", f"Creative Commons Attribution {_CC_VERSION}"),
     *(_creative_commons_notice(*conditions) for conditions in _CC_CONDITIONS.items()),
     *(_gnu_notice(*license) for license in _GNU),
+    *(Template(f"{label}-tag", label, f"SPDX-License-Identifier: {label} {_LATER_VERSIONS}") for label in _IDENTIFIERS),
 )
