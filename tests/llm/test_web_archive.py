@@ -61,6 +61,21 @@ def test_folded_header_lines_are_joined_and_other_files_are_refused():
         read(b"<html>\r\n\r\n", [])
 
 
+def test_payloads_come_without_the_framing_that_they_were_sent_in(spark, tmp_path):
+    plain, chunked = "HTTP/1.1 200 OK\r\nServer: x", "HTTP/1.1 200 OK\r\nTransfer-Encoding: Chunked\r\nServer: x"
+    cases = {
+        f"{chunked}\r\n\r\n4;note=1\r\na\r\nb\r\nA\r\n0\r\n\r\n56789\r\n0\r\n\r\n": (plain, b"a\r\nb0\r\n\r\n56789"),
+        f"{chunked}\r\n\r\nffffffffffff\r\ncut off": (chunked, b"ffffffffffff\r\ncut off"),
+        f"{chunked}\r\n\r\n<p>joined before": (chunked, b"<p>joined before"),
+        f"{plain}\r\n\r\n1\r\na\r\n0\r\n\r\n": (plain, b"1\r\na\r\n0\r\n\r\n"),
+        "HTTP/1.0 200 OK\nServer: x\n\n\na\r\n\r\nb": ("HTTP/1.0 200 OK\nServer: x", b"\na\r\n\r\nb"),
+        plain: (plain, b""),
+    }
+    records = (encode_record({"Content-Type": "application/http"}, message.encode()) for message in cases)
+    (tmp_path / "crawl.warc.gz").write_bytes(b"".join(records))
+    assert [(row.http_headers, row.payload) for row in read_warc(spark, tmp_path).collect()] == list(cases.values())
+
+
 def test_files_are_packed_into_partitions_and_hidden_ones_are_left_out(spark, tmp_path):
     (tmp_path / "_pending").mkdir()
     for name, size in {"a.warc": 90, "b.WARC.gz": 50, "c.warc": 40, "_pending/d.warc": 1, "notes.txt": 1}.items():

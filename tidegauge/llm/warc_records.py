@@ -23,6 +23,9 @@ _MEMBER_HEADER_BYTES = len(_MEMBER_START) + 8
 _HEADER_STEP = 1024
 _INPUT_STEP = 8192
 _SKIP_STEP = 1 << 20
+_HTTP_HEAD_END = re.compile(rb"\r?\n\r?\n")
+_CHUNKED = re.compile(rb"(?im)\r?\ntransfer-encoding:[ \t]*chunked[ \t]*(?=\r?$)")
+_CHUNK_SIZE = re.compile(rb"(?:\A|\r?\n)([0-9A-Fa-f]{1,15})[ \t]*(?:;[^\r\n]*)?\r?\n")
 
 
 def encode_record(fields: Mapping[str, str], block: bytes) -> bytes:
@@ -35,6 +38,24 @@ def encode_record(fields: Mapping[str, str], block: bytes) -> bytes:
     return b"".join([_MEMBER_START, sizes, deflated, struct.pack("<II", zlib.crc32(record), len(record))])
 
 
+def split_http_message(block: bytes) -> tuple[bytes, bytes]:
+    """The headers and the payload of an HTTP message as a crawler received it. Lines may end in a bare line feed.
+
+    A chunked body is joined, and the header that announced it is left out. One whose chunks do not add up, because it
+    was cut off or had been joined before it was archived, stays as it is.
+    """
+    head, body = (*_HTTP_HEAD_END.split(block, maxsplit=1), b"")[:2]
+    plain_head, is_chunked = _CHUNKED.subn(b"", head)
+    chunks, position = [], 0
+    while is_chunked and (line := _CHUNK_SIZE.match(body, position)):
+        size = int(line[1], 16)
+        if not size:
+            return plain_head, b"".join(chunks)
+        position = line.end() + size
+        chunks.append(body[line.end() : position])
+    return head, body
+
+
 class RecordReader:
     """Iterates over the headers of an archive's records. A block is only read if ``block`` is called in between.
 

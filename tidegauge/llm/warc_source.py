@@ -3,6 +3,7 @@
 A row is a record. ``payload`` is its block, less the ``http_headers`` if it holds an HTTP message, and ``path`` is its
 file. Every other column is a header field: ``record_type`` is WARC-Type, ``target_uri`` is WARC-Target-URI,
 ``content_type`` is Content-Type, and so on for any field that a schema names. A field that a record lacks is null.
+A payload that was sent in chunks is joined; one with a Content-Encoding stays compressed.
 
 Predicates on header columns are pushed down. Headers are parsed first, and a block is decoded only if its record
 passes and the schema asks for it.
@@ -29,7 +30,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegralType, StringType, StructType
 
 from tidegauge.llm.files import locate, unique_name
-from tidegauge.llm.warc_records import BLANK_LINE, RecordReader, encode_record
+from tidegauge.llm.warc_records import BLANK_LINE, RecordReader, encode_record, split_http_message
 
 SCHEMA = """
     path string, record_type string, record_id string, date string, target_uri string, content_type string,
@@ -174,7 +175,7 @@ def _holds(condition: api.Filter, row: dict) -> bool | None:
 def _split_block(header: dict[str, str], block: bytes) -> dict:
     if not header.get("content-type", "").lower().startswith("application/http"):
         return {"payload": block}
-    http_headers, _, payload = block.partition(BLANK_LINE)
+    http_headers, payload = split_http_message(block)
     return {"http_headers": http_headers.decode("latin-1"), "payload": payload}
 
 
