@@ -27,6 +27,7 @@ from tidegauge.functions.labels import decide
 from tidegauge.functions.one_hot import Block, blocks_of, is_encoded, width_of
 from tidegauge.operators.preprocessing import Preprocessor
 from tidegauge.operators.quality import labelled_rows, require_columns, resolve_column
+from tidegauge.session import concurrently
 from tidegauge.settings import BOOSTED_TREES, RANDOM_FOREST, FeatureSpec, ModelSettings
 from tidegauge.workspace import checkpoint
 
@@ -77,13 +78,16 @@ class Classifier:
         target = resolve_column(train, target)
         inputs = _model_inputs(train, {target, *exclude})
         blocks = _blocks(train, inputs)
-        examples = _examples(train, inputs, blocks, target)
+        examples, names = concurrently(
+            train.sparkSession,
+            [lambda: _examples(train, inputs, blocks, target), lambda: _feature_names(train, inputs)],
+        )
         model, curve = _estimator(settings).fit(examples), ()
         stops_early = settings.model_type == BOOSTED_TREES and settings.patience
         if stops_early and validation is not None and not labelled_rows(validation, target).isEmpty():
             held_out = _examples(validation, inputs, blocks, target)
             model, curve = _stop_early(model, examples, held_out, settings.patience)
-        return cls(model, settings, target, inputs, blocks, _feature_names(train, inputs), curve)
+        return cls(model, settings, target, inputs, blocks, names, curve)
 
     def score(self, prepared: DataFrame) -> DataFrame:
         """Add the ``probability`` of class 1 and the decision ``predicted``. Works on streams too."""
