@@ -6,15 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tidegauge.operators import detection, joins
+from tidegauge.operators import detection, joins, splitting
 from tidegauge.operators.baseline import Baseline
 from tidegauge.operators.categorical_drift import CategoricalCheck
 from tidegauge.operators.numeric_drift import NumericCheck
 from tidegauge.operators.outcomes import with_labels
+from tidegauge.operators.percentiles import summarize
 from tidegauge.operators.reshape import numeric_values
 from tidegauge.queries import drift, evaluation, incidents, loading, profiles
 from tidegauge.queries.catalog import requests
-from tidegauge.settings import FeatureSpec
+from tidegauge.settings import FeatureSpec, SplitSettings
 from tidegauge.workspace import materialize
 
 
@@ -56,6 +57,15 @@ def test_incidents_scan_the_rows_once_per_kind_of_count(spark, small_tables, con
     assert [len(re.findall("FileScan.*inference_requests", plan)) for plan in plans] == [3, 0]
 
 
+@pytest.mark.parametrize("strata", [2, splitting.COUNTED_STRATA + 1])
+def test_train_rows_are_not_counted_again_after_splitting(spark, strata):
+    tagged, size = splitting.splits_and_train_size(spark.range(1001), SplitSettings(), F.col("id") % strata, ["id"])
+    train = tagged.where("split = 'train'")
+    assert summarize(train, ["id"], [50], row_count=size).first().n == size
+    unreadable = train.where("raise_error('The rows were read') IS NULL")
+    assert "percentiles" in summarize(unreadable, ["id"], [50], row_count=size).columns
+
+
 def test_a_very_wide_table_is_unpivoted_whole(spark):
     names = [f"x{i}" for i in range(200)]
     wide = spark.range(1).selectExpr(*(f"{i} AS {name}" for i, name in enumerate(names)))

@@ -29,13 +29,19 @@ EVERY_PERCENT = range(101)
 
 
 def summarize(
-    df: DataFrame, features: Sequence[str], percents: Iterable[int], keys: Sequence[str] = (), interpolate: bool = True
+    df: DataFrame,
+    features: Sequence[str],
+    percents: Iterable[int],
+    keys: Sequence[str] = (),
+    interpolate: bool = True,
+    row_count: int | None = None,
 ) -> DataFrame:
     """One row per group and feature, also for a feature without values in the group.
 
     Gives ``n``, ``missing_count``, ``total``, ``mean_value``, ``std_value`` (of the sample; 0 for a constant),
     ``min_value``, ``max_value`` and ``percentiles``, an array with one entry per whole percent asked for. Percentile
     p is interpolated at rank p(n-1)/100 from 0 or, without ``interpolate``, is the value at rank ceil(pn/100) from 1.
+    Without keys, a caller who knows the ``row_count`` saves the pass that counts the rows.
     """
     percents = list(percents)
 
@@ -48,6 +54,8 @@ def summarize(
     if not features:
         return run(_sort_in_place, df)
     max_rows = (MAX_GROUP_VALUES if keys else MAX_TABLE_VALUES) // len(features)
+    if not keys and row_count is not None:
+        return run(_sort_in_place if row_count <= max_rows else _rank_across_tasks, df)
     large = df.groupBy(*keys).count().where(F.col("count") > max_rows).limit(MAX_LISTED_GROUPS + 1)
     found = large.toArrow()
     if not found.num_rows:

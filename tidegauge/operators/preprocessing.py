@@ -66,12 +66,15 @@ class Preprocessor:
     vocabulary: DataFrame | None = None
 
     @classmethod
-    def fit(cls, train: DataFrame, spec: FeatureSpec) -> Preprocessor:
-        """Learn each present feature's exact median, mean and deviation, or its commonest value and categories."""
+    def fit(cls, train: DataFrame, spec: FeatureSpec, row_count: int | None = None) -> Preprocessor:
+        """Learn each present feature's exact median, mean and deviation, or its commonest value and categories.
+
+        Giving the ``row_count`` of ``train`` saves a pass over it.
+        """
         spec = spec.present_in(train.columns)
         numeric, (categorical, vocabulary) = concurrently(
             train.sparkSession,
-            [lambda: _fit_numeric(train, spec.numeric), lambda: _fit_categorical(train, spec.categorical)],
+            [lambda: _fit_numeric(train, spec.numeric, row_count), lambda: _fit_categorical(train, spec.categorical)],
         )
         return cls(numeric, categorical, vocabulary)
 
@@ -165,10 +168,11 @@ def with_dense_encoding(prepared: DataFrame) -> DataFrame:
     return prepared.withColumn(ONE_HOT, one_hot.dense(prepared.schema[ONE_HOT]))
 
 
-def _fit_numeric(train: DataFrame, features: Sequence[str]) -> tuple[NumericFit, ...]:
+def _fit_numeric(train: DataFrame, features: Sequence[str], row_count: int | None) -> tuple[NumericFit, ...]:
     if not features:
         return ()
-    summaries = {row.feature: row for row in summarize(train, features, [50]).where("n > 0").collect()}
+    medians = summarize(train, features, [50], row_count=row_count)
+    summaries = {row.feature: row for row in medians.where("n > 0").collect()}
     return tuple(_fit_after_filling(summaries[name]) for name in features if name in summaries)
 
 

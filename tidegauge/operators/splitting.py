@@ -64,17 +64,28 @@ def assign_splits(
     With a ``unique_key`` the result is a plain projection of ``df``. Without one, identical rows are numbered first,
     at the cost of one shuffle, so that each copy draws a ticket of its own.
     """
+    return splits_and_train_size(df, settings, stratum, unique_key)[0]
+
+
+def splits_and_train_size(
+    df: DataFrame, settings: SplitSettings, stratum: Column | None = None, unique_key: Sequence[str] = ()
+) -> tuple[DataFrame, int]:
+    """What ``assign_splits`` gives, and the number of its train rows, which is known without another pass."""
     if unique_key:
         tickets = df.withColumn("_ticket", _ticket(settings.seed, *map(named, unique_key)))
     else:
         tickets = materialize(_tickets_for_copies(df, settings.seed))
     tickets = tickets.withColumn("_stratum", (F.lit(0) if stratum is None else stratum).cast("string"))
 
-    cuts = _find_cuts(tickets.select("_stratum", "_ticket"), settings)
-    if cuts is None:
-        return _split_by_rank(tickets, settings)
-    below = [F.when(cut.in_stratum() & (F.col("_ticket") < cut.low), cut.split) for cut in cuts]
-    return tickets.withColumn(SPLIT, F.coalesce(*below, F.lit(TRAIN))).drop("_stratum", "_ticket")
+    counts = _count_buckets(tickets, TICKET_BITS - BITS_PER_PASS)
+    if len(counts) > COUNTED_STRATA:
+        tagged, n = _split_by_rank(tickets, settings)
+    else:
+        cuts = _find_cuts(tickets, counts, settings)
+        below = [F.when(cut.in_stratum() & (F.col("_ticket") < cut.low), cut.split) for cut in cuts]
+        tagged = tickets.withColumn(SPLIT, F.coalesce(*below, F.lit(TRAIN)))
+        n = sum(sum(buckets.values()) for buckets in counts.values())
+    return tagged.drop("_stratum", "_ticket"), n - sum(split_sizes(n, settings))
 
 
 def hash_split(identifier: Column, settings: SplitSettings = SplitSettings()) -> Column:
@@ -144,12 +155,9 @@ class _Cut:
             self.low = (bucket + 1) << shift
 
 
-def _find_cuts(tickets: DataFrame, settings: SplitSettings) -> list[_Cut] | None:
-    """The test cuts of all strata, followed by their validation cuts; None if the strata are too many to count."""
+def _find_cuts(tickets: DataFrame, counts: dict[str | None, dict[int, int]], settings: SplitSettings) -> list[_Cut]:
+    """The test cuts of all strata, followed by their validation cuts, given the ``counts`` of the first pass."""
     shift = TICKET_BITS - BITS_PER_PASS
-    counts = _count_buckets(tickets, shift)
-    if len(counts) > COUNTED_STRATA:
-        return None
     sizes = Counter({stratum: sum(buckets.values()) for stratum, buckets in counts.items()})
     test_size, val_size = split_sizes(sizes.total(), settings)
     test = apportion(test_size, sizes)
@@ -180,7 +188,7 @@ def _count_buckets(tickets: DataFrame, shift: int) -> dict[str | None, dict[int,
     return counts
 
 
-def _split_by_rank(tickets: DataFrame, settings: SplitSettings) -> DataFrame:
+def _split_by_rank(tickets: DataFrame, settings: SplitSettings) -> tuple[DataFrame, int]:
     strata = materialize(tickets.groupBy("_stratum").agg(F.count("*").alias("size")))
     n = strata.agg(F.sum("size")).first()[0]
     test, val = split_sizes(n, settings)
@@ -189,7 +197,7 @@ def _split_by_rank(tickets: DataFrame, settings: SplitSettings) -> DataFrame:
     rows = tickets.select("_stratum", "_ticket", F.struct(*map(named, tickets.columns)).alias("original"))
     split = F.when(F.expr(f"position < {TEST}"), TEST).when(F.expr(f"position < {TEST} + {VAL}"), VAL).otherwise(TRAIN)
     ranked = lookup(numbered(rows, ["_stratum"], ["_ticket"]), strata, ["_stratum"])
-    return ranked.select("original.*", split.alias(SPLIT)).drop("_stratum", "_ticket")
+    return ranked.select("original.*", split.alias(SPLIT)), n
 
 
 def _apportioned(strata: DataFrame, total: int, n: int, name: str) -> DataFrame:

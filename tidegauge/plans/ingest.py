@@ -10,7 +10,7 @@ from tidegauge.errors import SchemaError
 from tidegauge.functions.columns import named
 from tidegauge.operators.preprocessing import Preprocessor
 from tidegauge.operators.quality import labelled_rows, require_rows, target_label
-from tidegauge.operators.splitting import SPLIT, TRAIN, assign_splits, split_shapes
+from tidegauge.operators.splitting import SPLIT, TRAIN, assign_splits, split_shapes, splits_and_train_size
 from tidegauge.session import concurrently
 from tidegauge.settings import FeatureSpec, Settings
 from tidegauge.sources.artifacts import save_preprocessor
@@ -55,8 +55,8 @@ def ingest(spark: SparkSession, raw_path: str, output_dir: str, settings: Settin
     identity = [name for name in raw.columns if name == spec.id_column]
     labelled = labelled_rows(raw, spec.target).select(*map(named, [*identity, spec.target, *spec.names]))
     require_rows(labelled, "labelled part of the table")
-    tagged = assign_splits(labelled, settings.split, named(spec.target), _unique_key(raw, spec))
-    preprocessor = Preprocessor.fit(tagged.where(F.col(SPLIT) == TRAIN), spec)
+    tagged, train_size = splits_and_train_size(labelled, settings.split, named(spec.target), _unique_key(raw, spec))
+    preprocessor = Preprocessor.fit(tagged.where(F.col(SPLIT) == TRAIN), spec, train_size)
 
     unlabelled = raw.where(target_label(raw, spec.target).isNull())
     saved, _ = concurrently(
