@@ -1,8 +1,10 @@
 """All conversations here are made up for the tests."""
 
+import io
 import json
 import random
 import re
+from contextlib import redirect_stdout
 from graphlib import CycleError, TopologicalSorter
 
 import pytest
@@ -164,6 +166,16 @@ def test_a_long_chain_that_was_logged_backwards_takes_few_rounds(spark, monkeypa
     assert len(rounds) <= 20
 
 
+def test_texts_are_shuffled_once_when_nothing_is_small_enough_to_broadcast(spark, configure, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    frame(spark, [calls(1, 0, call("a")), result(1, 1, "a")], MESSAGES).write.parquet(str(tmp_path / "log"))
+    messages = link_tool_calls(spark.read.parquet(str(tmp_path / "log")), TOOLS)
+    with redirect_stdout(io.StringIO()) as plan:
+        messages.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan.getvalue())
+    assert sum("json#" in columns or "first#" in columns for columns in shuffled) == 1
+
+
 def test_a_log_without_rows_or_without_tool_columns_is_fine(spark):
     assert link_tool_calls(frame(spark, [], MESSAGES), {}).collect() == []
     (row,) = link_tool_calls(frame(spark, [(1, "hi")], "conv_id long, text string"), {}).collect()

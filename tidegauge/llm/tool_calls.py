@@ -48,10 +48,11 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping[str, Any]])
     """
     events = _events(conform(messages, MESSAGES))
     plan = _plan(materialize(events.select("event", "kind", "call_id", "depends_on").distinct()))
+    # One aggregation drops repeated rows and puts each event beside its plan. A join would shuffle the texts again.
+    parts = stack([_serialised(events, tools), plan])
     return (
-        _serialised(events, tools)
-        .dropDuplicates(["event"])
-        .join(plan, "event")
+        parts.groupBy("event")
+        .agg(*(F.first(name, ignorenulls=True).alias(name) for name in parts.columns if name != "event"))
         .select(
             "event.conv_id",
             "position",
