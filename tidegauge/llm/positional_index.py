@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from tidegauge import storage
 from tidegauge.functions.columns import named, text
-from tidegauge.llm.batches import ROW_BYTES, by_text_size, lists, offsets_of
+from tidegauge.llm.batches import ROW_BYTES, by_text_size, lists, offsets_of, release_memory
 from tidegauge.llm.frames import KEY_BYTES, id_and_text, share
 from tidegauge.llm.postings import Phrases, Postings, invert
-from tidegauge.llm.words import split_words
+from tidegauge.llm.words import split_in_pieces
 from tidegauge.operators.joins import broadcast_if_small
 from tidegauge.operators.reshape import spread
 from tidegauge.workspace import materialize
@@ -114,6 +114,7 @@ class PositionalIndex:
         directory = self.table.where("term IS NULL").select("segment", "positions", "doc_ids")
 
         def search(rows: pa.Table) -> pa.Table:
+            release_memory()
             return _search_segment(rows, *queries.value, slop)
 
         schema = "segment long, ordinal int, doc_id long, item_id string, first_word long, last_word long"
@@ -122,12 +123,14 @@ class PositionalIndex:
 
 
 def _segment_rows(segment: int, docs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    words = split_words(docs["text"])
+    release_memory()
+    words = split_in_pieces(docs["text"])
     names = ["segment", "term", "positions", "doc_ids"]
     lengths, doc_ids = lists([len(docs)], words.counts.astype(np.int32)), lists([len(docs)], docs["doc_id"])
     yield pa.record_batch([[segment], pa.nulls(1, pa.string()), lengths, doc_ids], names=names)
     terms = words.vocabulary.cast(pa.string())
     postings = lists(*invert(words.codes))
+    release_memory()
     yield pa.record_batch([np.full(len(terms), segment), terms, postings, pa.nulls(len(terms), doc_ids.type)], names)
 
 

@@ -12,8 +12,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tidegauge.llm.batches import offsets_of, ranges, scramble
+from tidegauge.llm.batches import by_text_size, offsets_of, ranges, release_memory, scramble
 
+PIECE_BYTES = 1 << 20
 _FOLD = bytes(code if code > 127 or chr(code).isalnum() else ord(" ") for code in range(256)).lower()
 
 
@@ -54,6 +55,16 @@ def split_words(texts: pa.Array) -> Words:
     return split_at_spaces(pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(offsets), folded))
 
 
+def split_in_pieces(texts: pa.Array, piece_bytes: int = PIECE_BYTES) -> Words:
+    """What ``split_words`` gives for one text or more, with working memory for only a piece of them at a time."""
+    pieces = [split_words(piece["text"]) for piece in by_text_size([pa.record_batch([texts], ["text"])], piece_bytes)]
+    merged = pa.concat_arrays([piece.vocabulary for piece in pieces]).dictionary_encode()
+    recoded, starts = merged.indices.to_numpy(), offsets_of([len(piece.vocabulary) for piece in pieces])
+    release_memory()
+    codes = np.concatenate([recoded[start:][piece.codes] for start, piece in zip(starts, pieces)])
+    return Words(merged.dictionary, codes, np.concatenate([piece.counts for piece in pieces]))
+
+
 def split_at_spaces(texts: pa.Array) -> Words:
     """Split texts at ASCII white space only, leaving case and punctuation as they are."""
     trimmed = pc.ascii_trim_whitespace(texts.cast(pa.large_string()))
