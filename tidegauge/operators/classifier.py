@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -25,6 +26,7 @@ from tidegauge.errors import EmptyInputError, SchemaError
 from tidegauge.functions.columns import is_numeric_type, named, number
 from tidegauge.functions.labels import decide
 from tidegauge.functions.one_hot import Block, blocks_of, is_encoded, width_of
+from tidegauge.operators import boosting
 from tidegauge.operators.preprocessing import Preprocessor
 from tidegauge.operators.quality import labelled_rows, require_columns, resolve_column
 from tidegauge.session import concurrently
@@ -34,6 +36,8 @@ from tidegauge.workspace import checkpoint
 # Every tree level is a pass over the rows, so tasks are kept from being either tiny or too large to cache.
 MIN_ROWS_PER_TASK = 10_000
 MAX_VALUES_PER_TASK = 50_000_000
+# Below this, boosting mostly waits for the scheduler, and binning the rows first saves nothing.
+MIN_BINNED_ROWS = 100_000
 # A split that gains less than this only follows rounding noise.
 MIN_GAIN = 1e-12
 # Declaring the two classes saves a pass and keeps the probability vector two wide if only one class occurs.
@@ -78,15 +82,15 @@ class Classifier:
         target = resolve_column(train, target)
         inputs = _model_inputs(train, {target, *exclude})
         blocks = _blocks(train, inputs)
-        examples, names = concurrently(
-            train.sparkSession,
-            [lambda: _examples(train, inputs, blocks, target), lambda: _feature_names(train, inputs)],
-        )
-        model, curve = _estimator(settings).fit(examples), ()
+        rows, estimator = _LabelledRows(train, inputs, blocks, target), _estimator(settings)
+        count, names = concurrently(train.sparkSession, [lambda: rows.count, lambda: _feature_names(train, inputs)])
+        held_out = None
         stops_early = settings.model_type == BOOSTED_TREES and settings.patience
         if stops_early and validation is not None and not labelled_rows(validation, target).isEmpty():
-            held_out = _examples(validation, inputs, blocks, target)
-            model, curve = _stop_early(model, examples, held_out, settings.patience)
+            held_out = _LabelledRows(validation, inputs, blocks, target)
+        can_bin = settings.model_type != RANDOM_FOREST and settings.estimator_params.keys() <= boosting.PARAMETERS
+        fit = _fit_binned if can_bin and count >= MIN_BINNED_ROWS else _fit_vectors
+        model, curve = fit(estimator, rows, held_out, settings.patience)
         return cls(model, settings, target, inputs, blocks, names, curve)
 
     def score(self, prepared: DataFrame) -> DataFrame:
@@ -142,6 +146,42 @@ class ModelBundle:
         ]
 
 
+@dataclass
+class _LabelledRows:
+    """The labelled rows of a prepared table, in the forms that trees are fitted to."""
+
+    df: DataFrame
+    inputs: Sequence[str]
+    blocks: Sequence[Block]
+    target: str
+
+    @cached_property
+    def count(self) -> int:
+        return labelled_rows(self.df, self.target).count()
+
+    @property
+    def tasks(self) -> int:
+        return _tasks(self.df, self.count, sum(width_of(self.df.schema[name]) for name in self.inputs))
+
+    def vectors(self) -> DataFrame:
+        return _examples(self.df, self.inputs, self.blocks, self.target, self.count)
+
+    def columns(self) -> tuple[DataFrame, list[boosting.Feature]]:
+        """Each number, each category's position and the label as plain columns, and the features among them."""
+        values, features, index = [], [], 0
+        for column in _input_columns(self.df, self.inputs, self.blocks):
+            start = 0
+            for at, block in enumerate(blocks_of(column)):
+                values.append(F.coalesce(named(column.name)[at]["index"] - start, F.lit(block.size)))
+                features.append(boosting.Feature(index + start, block.size))
+                start += block.size
+            if not is_encoded(column):
+                values.append(F.zeroifnull(number(column.name)))
+                features.append(boosting.Feature(index))
+            index += width_of(column)
+        return labelled_rows(self.df, self.target).select(*values, named(self.target)), features
+
+
 def stopping_point(losses: Sequence[float], patience: int) -> tuple[int, int]:
     """The best and the last number of trees, when boosting ends after ``patience`` trees without a lower loss."""
     best = 1
@@ -178,11 +218,15 @@ def _feature_names(train: DataFrame, inputs: Sequence[str]) -> tuple[str, ...]:
     return tuple(names)
 
 
-def _coordinates(df: DataFrame, inputs: Sequence[str], blocks: Sequence[Block]) -> tuple[Column, Column]:
-    """The indices and the values of a row's features. A gap in prepared data counts as 0, a scaled column's mean."""
+def _input_columns(df: DataFrame, inputs: Sequence[str], blocks: Sequence[Block]) -> list[StructField]:
     if _blocks(require_columns(df, inputs), inputs) != tuple(blocks):
         raise SchemaError("The data was encoded with other categories than those that the model was trained on")
-    columns, indices, values = [df.schema[name] for name in inputs], [], []
+    return [df.schema[name] for name in inputs]
+
+
+def _coordinates(df: DataFrame, inputs: Sequence[str], blocks: Sequence[Block]) -> tuple[Column, Column]:
+    """The indices and the values of a row's features. A gap in prepared data counts as 0, a scaled column's mean."""
+    columns, indices, values = _input_columns(df, inputs, blocks), [], []
     for column, start in zip(columns, accumulate(map(width_of, columns), initial=0), strict=False):
         if is_encoded(column):
             hot = (named(column.name)[at]["index"] + start for at in range(len(blocks_of(column))))
@@ -201,7 +245,14 @@ def _vector(indices: Column, values: Column, width: int) -> Column:
     return F.from_json(document, StructType([StructField("vector", VectorUDT())]))["vector"]
 
 
-def _examples(df: DataFrame, inputs: Sequence[str], blocks: Sequence[Block], target: str) -> DataFrame:
+def _tasks(df: DataFrame, rows: int, width: int) -> int:
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return max(min(math.ceil(rows / MIN_ROWS_PER_TASK), cores), math.ceil(rows * width / MAX_VALUES_PER_TASK))
+
+
+def _examples(
+    df: DataFrame, inputs: Sequence[str], blocks: Sequence[Block], target: str, rows: int | None = None
+) -> DataFrame:
     """A labelled sparse vector for every row, repeated ones too, since MLlib draws its bootstrap samples row by row.
 
     They are partitioned and ordered by content, so that seeded sampling sees the same rows whatever the layout of the
@@ -209,11 +260,10 @@ def _examples(df: DataFrame, inputs: Sequence[str], blocks: Sequence[Block], tar
     as counts, and are dealt evenly over the tasks.
     """
     labelled = labelled_rows(df, target).select(*_coordinates(df, inputs, blocks), named(target))
-    rows, width = labelled.count(), sum(width_of(df.schema[name]) for name in inputs)
+    rows, width = rows or labelled.count(), sum(width_of(df.schema[name]) for name in inputs)
     if not rows:
         raise EmptyInputError("The training data has no labelled rows")
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(math.ceil(rows / MIN_ROWS_PER_TASK), cores), math.ceil(rows * width / MAX_VALUES_PER_TASK))
+    tasks = _tasks(df, rows, width)
     content = F.xxhash64("indices", F.col("values").cast("array<float>"))
     return checkpoint(
         labelled.toDF("indices", "values", "label")
@@ -248,6 +298,37 @@ def _estimator(settings: ModelSettings) -> GBTClassifier | RandomForestClassifie
     return estimator.setProbabilityCol("_probabilities").setRawPredictionCol("")
 
 
+def _fit_vectors(
+    estimator: GBTClassifier | RandomForestClassifier,
+    rows: _LabelledRows,
+    held_out: _LabelledRows | None,
+    patience: int,
+) -> tuple[GBTClassificationModel | RandomForestClassificationModel, tuple[BoostingStep, ...]]:
+    examples = rows.vectors()
+    model = estimator.fit(examples)
+    return _stop_early(model, examples, held_out.vectors(), patience) if held_out else (model, ())
+
+
+def _fit_binned(
+    estimator: GBTClassifier, rows: _LabelledRows, held_out: _LabelledRows | None, patience: int
+) -> tuple[GBTClassificationModel, tuple[BoostingStep, ...]]:
+    binned = boosting.BinnedRows.fit(*rows.columns(), estimator, rows.count, rows.tasks)
+    trees, curve = binned.boost(estimator), ()
+    if held_out:
+        validation = binned.alike(held_out.columns()[0], held_out.tasks)
+        best, curve = _loss_curve(binned.losses(trees), validation.losses(trees), patience)
+        trees = trees[:best]
+    return binned.model(rows.df.sparkSession, trees, estimator), curve
+
+
+def _loss_curve(
+    train_losses: Sequence[float], val_losses: Sequence[float], patience: int
+) -> tuple[int, tuple[BoostingStep, ...]]:
+    """The best number of trees, and the steps up to where patience ends."""
+    best, last = stopping_point(val_losses, patience)
+    return best, tuple(BoostingStep(i + 1, train_losses[i], val_losses[i], i + 1 == best) for i in range(last))
+
+
 def _stop_early(
     model: GBTClassificationModel, train: DataFrame, validation: DataFrame, patience: int
 ) -> tuple[GBTClassificationModel, tuple[BoostingStep, ...]]:
@@ -258,8 +339,7 @@ def _stop_early(
     """
     # MLlib reports twice the log loss.
     train_losses, val_losses = ([loss / 2 for loss in model.evaluateEachIteration(df)] for df in (train, validation))
-    best, last = stopping_point(val_losses, patience)
-    curve = tuple(BoostingStep(i + 1, train_losses[i], val_losses[i], i + 1 == best) for i in range(last))
+    best, curve = _loss_curve(train_losses, val_losses, patience)
 
     full, ensemble = model._java_obj, train.sparkSession._jvm.org.apache.spark.ml.classification.GBTClassificationModel
     try:
