@@ -85,3 +85,12 @@ def test_other_estimator_parameters_are_left_to_mllib(loans, monkeypatch):
 def test_thresholds_divide_rows_rather_than_distinct_values():
     assert boosting._thresholds(np.arange(5.0), np.array([1, 1, 1, 1, 4]), max_bins=2) == (3.5,)
     assert boosting._thresholds(np.array([2.0, 0, 2]), np.ones(3), max_bins=2) == (1,)
+
+
+def test_narrow_rows_are_scored_without_json_and_like_wide_ones(loans, monkeypatch):
+    train, later = loans
+    model = Classifier.fit(train, "label", SETTINGS, exclude=["id"])
+    assert "json" not in model.score(later)._jdf.queryExecution().analyzed().toString().lower()
+    dense = probabilities(model, later)
+    monkeypatch.setattr(classifier, "MAX_DENSE_WIDTH", 0)
+    assert probabilities(model, later) == dense

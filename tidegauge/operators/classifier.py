@@ -6,7 +6,7 @@ import math
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import accumulate
+from itertools import accumulate, groupby
 from typing import NamedTuple
 
 from py4j.protocol import Py4JError
@@ -16,7 +16,7 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ from pyspark.sql.types import StructField, StructType
 from tidegauge.errors import EmptyInputError, SchemaError
 from tidegauge.functions.columns import is_numeric_type, named, number
 from tidegauge.functions.labels import decide
-from tidegauge.functions.one_hot import Block, blocks_of, is_encoded, width_of
+from tidegauge.functions.one_hot import Block, blocks_of, dense, is_encoded, width_of
 from tidegauge.operators import boosting
 from tidegauge.operators.preprocessing import Preprocessor
 from tidegauge.operators.quality import labelled_rows, require_columns, resolve_column
@@ -38,6 +38,8 @@ MIN_ROWS_PER_TASK = 10_000
 MAX_VALUES_PER_TASK = 50_000_000
 # Below this, boosting mostly waits for the scheduler, and binning the rows first saves nothing.
 MIN_BINNED_ROWS = 100_000
+# Up to this many features, a dense vector is quicker both to build and to send down the trees.
+MAX_DENSE_WIDTH = 128
 # A split that gains less than this only follows rounding noise.
 MIN_GAIN = 1e-12
 # Declaring the two classes saves a pass and keeps the probability vector two wide if only one class occurs.
@@ -95,7 +97,10 @@ class Classifier:
 
     def score(self, prepared: DataFrame) -> DataFrame:
         """Add the ``probability`` of class 1 and the decision ``predicted``. Works on streams too."""
-        features = _vector(*_coordinates(prepared, self.inputs, self.blocks), len(self.feature_names))
+        if len(self.feature_names) <= MAX_DENSE_WIDTH:
+            features = _dense_vector(_input_columns(prepared, self.inputs, self.blocks))
+        else:
+            features = _vector(*_coordinates(prepared, self.inputs, self.blocks), len(self.feature_names))
         vectors = prepared.withColumn("_features", features)
         return (
             self.model.transform(vectors)
@@ -238,6 +243,20 @@ def _coordinates(df: DataFrame, inputs: Sequence[str], blocks: Sequence[Block])
     return F.concat(*indices), F.concat(*values)
 
 
+def _dense_vector(columns: Sequence[StructField]) -> Column:
+    """All of a row's features as an MLlib vector, with 0 for a gap.
+
+    ``transform`` also keeps this out of the preprocessor's generated method, which would grow too long to be compiled.
+    """
+    parts = []
+    for encoded, run in groupby(columns, is_encoded):
+        if encoded:
+            parts += map(dense, run)
+        else:
+            parts.append(F.transform(F.array(*(number(column.name) for column in run)), F.zeroifnull))
+    return array_to_vector(F.concat(*parts))
+
+
 def _vector(indices: Column, values: Column, width: int) -> Column:
     """A sparse MLlib vector. No function builds one, but the JSON reader does, without leaving the JVM."""
     fields = F.lit(0).alias("type"), F.lit(width).alias("size"), indices.alias("indices"), values.alias("values")
