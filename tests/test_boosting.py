@@ -3,6 +3,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
+from pyspark.sql import functions as F
 
 from tidegauge.operators import boosting, classifier
 from tidegauge.operators.classifier import Classifier
@@ -94,3 +95,11 @@ def test_narrow_rows_are_scored_without_json_and_like_wide_ones(loans, monkeypat
     dense = probabilities(model, later)
     monkeypatch.setattr(classifier, "MAX_DENSE_WIDTH", 0)
     assert probabilities(model, later) == dense
+
+
+def test_the_vectors_of_a_task_do_not_grow_with_the_table(spark):
+    size = 150_000 * spark.sparkContext.defaultParallelism
+    rows = spark.range(size).selectExpr("id % 10 AS x", "1 AS label")
+    tasks = classifier._examples(rows, ["x"], (), "label").groupBy(F.spark_partition_id()).count().collect()
+    assert sum(task["count"] for task in tasks) == size
+    assert max(task["count"] for task in tasks) <= 100_000

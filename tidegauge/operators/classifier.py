@@ -36,6 +36,8 @@ from tidegauge.workspace import checkpoint
 # Every tree level is a pass over the rows, so tasks are kept from being either tiny or too large to cache.
 MIN_ROWS_PER_TASK = 10_000
 MAX_VALUES_PER_TASK = 50_000_000
+# However narrow a row is, MLlib caches up to a kilobyte of objects for it.
+MAX_VECTORS_PER_TASK = 100_000
 # Below this, boosting mostly waits for the scheduler, and binning the rows first saves nothing.
 MIN_BINNED_ROWS = 100_000
 # Up to this many features, a dense vector is quicker both to build and to send down the trees.
@@ -264,9 +266,13 @@ def _vector(indices: Column, values: Column, width: int) -> Column:
     return F.from_json(document, StructType([StructField("vector", VectorUDT())]))["vector"]
 
 
-def _tasks(df: DataFrame, rows: int, width: int) -> int:
+def _tasks(df: DataFrame, rows: int, width: int, at_least: int = 1) -> int:
+    """Enough tasks to keep each one small. More tasks than cores come in whole waves, so that no core waits."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return max(min(math.ceil(rows / MIN_ROWS_PER_TASK), cores), math.ceil(rows * width / MAX_VALUES_PER_TASK))
+    needed = max(at_least, math.ceil(rows * width / MAX_VALUES_PER_TASK))
+    if needed > cores:
+        return cores * math.ceil(needed / cores)
+    return max(needed, min(math.ceil(rows / MIN_ROWS_PER_TASK), cores))
 
 
 def _examples(
@@ -282,7 +288,7 @@ def _examples(
     rows, width = rows or labelled.count(), sum(width_of(df.schema[name]) for name in inputs)
     if not rows:
         raise EmptyInputError("The training data has no labelled rows")
-    tasks = _tasks(df, rows, width)
+    tasks = _tasks(df, rows, width, at_least=math.ceil(rows / MAX_VECTORS_PER_TASK))
     content = F.xxhash64("indices", F.col("values").cast("array<float>"))
     return checkpoint(
         labelled.toDF("indices", "values", "label")
