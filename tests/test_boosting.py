@@ -1,4 +1,5 @@
 from dataclasses import replace
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from tidegauge.operators import boosting, classifier
 from tidegauge.operators.classifier import Classifier
 from tidegauge.operators.preprocessing import Preprocessor
+from tidegauge.operators.tuning import cross_validate
 from tidegauge.settings import FeatureSpec, ModelSettings
 from tidegauge.sources.artifacts import load_classifier, save_classifier
 
@@ -103,3 +105,14 @@ def test_the_vectors_of_a_task_do_not_grow_with_the_table(spark):
     tasks = classifier._examples(rows, ["x"], (), "label").groupBy(F.spark_partition_id()).count().collect()
     assert sum(task["count"] for task in tasks) == size
     assert max(task["count"] for task in tasks) <= 100_000
+
+
+def test_the_candidates_of_a_fold_share_its_vectors(spark, monkeypatch):
+    examples = Mock(wraps=classifier._examples)
+    monkeypatch.setattr(classifier, "_examples", examples)
+    rows = spark.range(400).selectExpr("id", "double(id % 4) AS x", "int(x IN (1, 2)) AS label")
+    candidates = [ModelSettings(n_estimators=1, max_depth=depth) for depth in (1, 2)]
+    results = cross_validate(rows, FeatureSpec(["x"], [], "label", "id"), candidates, folds=2).collect()
+    assert examples.call_count == 2
+    assert [(row.max_depth, row.fold) for row in results] == [(1, 1), (1, 2), (2, 1), (2, 2)]
+    assert all(row.is_best == (row.roc_auc == 1) == (row.max_depth == 2) for row in results)

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import math
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, field
+from functools import cached_property, partial
 from itertools import accumulate, groupby
+from threading import Lock
 from typing import NamedTuple
 
 from py4j.protocol import Py4JError
@@ -83,19 +84,38 @@ class Classifier:
         With ``validation`` rows, boosted trees stop after ``settings.patience`` trees without a lower validation loss
         and keep the best number of them.
         """
-        target = resolve_column(train, target)
+        return cls.fit_each(train, target, [settings], validation, exclude)[0]
+
+    @classmethod
+    def fit_each(
+        cls,
+        train: DataFrame,
+        target: str,
+        candidates: Sequence[ModelSettings],
+        validation: DataFrame | None = None,
+        exclude: Collection[str | None] = (),
+        at_once: int = 1,
+    ) -> list[Classifier]:
+        """Like ``fit`` for several settings, which share the row count, the feature names and MLlib's vectors."""
+        spark, target = train.sparkSession, resolve_column(train, target)
         inputs = _model_inputs(train, {target, *exclude})
         blocks = _blocks(train, inputs)
-        rows, estimator = _LabelledRows(train, inputs, blocks, target), _estimator(settings)
-        count, names = concurrently(train.sparkSession, [lambda: rows.count, lambda: _feature_names(train, inputs)])
-        held_out = None
-        stops_early = settings.model_type == BOOSTED_TREES and settings.patience
-        if stops_early and validation is not None and not labelled_rows(validation, target).isEmpty():
-            held_out = _LabelledRows(validation, inputs, blocks, target)
-        can_bin = settings.model_type != RANDOM_FOREST and settings.estimator_params.keys() <= boosting.PARAMETERS
-        fit = _fit_binned if can_bin and count >= MIN_BINNED_ROWS else _fit_vectors
-        model, curve = fit(estimator, rows, held_out, settings.patience)
-        return cls(model, settings, target, inputs, blocks, names, curve)
+        rows = _LabelledRows(train, inputs, blocks, target)
+        held_out = None if validation is None else _LabelledRows(validation, inputs, blocks, target)
+        is_large = rows.count >= MIN_BINNED_ROWS
+
+        def fit_one(settings: ModelSettings) -> tuple:
+            stops_early = settings.model_type == BOOSTED_TREES and settings.patience and held_out and held_out.count
+            can_bin = settings.model_type != RANDOM_FOREST and settings.estimator_params.keys() <= boosting.PARAMETERS
+            fit = _fit_binned if can_bin and is_large else _fit_vectors
+            return fit(_estimator(settings), rows, held_out if stops_early else None, settings.patience)
+
+        fit_all = partial(concurrently, spark, [partial(fit_one, settings) for settings in candidates], at_once)
+        fitted, names = concurrently(spark, [fit_all, partial(_feature_names, train, inputs)])
+        return [
+            cls(model, settings, target, inputs, blocks, names, curve)
+            for settings, (model, curve) in zip(candidates, fitted, strict=True)
+        ]
 
     def score(self, prepared: DataFrame) -> DataFrame:
         """Add the ``probability`` of class 1 and the decision ``predicted``. Works on streams too."""
@@ -161,6 +181,8 @@ class _LabelledRows:
     inputs: Sequence[str]
     blocks: Sequence[Block]
     target: str
+    _vectors: DataFrame | None = field(default=None, init=False)
+    _lock: Lock = field(default_factory=Lock, init=False)
 
     @cached_property
     def count(self) -> int:
@@ -171,7 +193,11 @@ class _LabelledRows:
         return _tasks(self.df, self.count, sum(width_of(self.df.schema[name]) for name in self.inputs))
 
     def vectors(self) -> DataFrame:
-        return _examples(self.df, self.inputs, self.blocks, self.target, self.count)
+        """The examples for MLlib, made once however many models ask for them."""
+        with self._lock:
+            if self._vectors is None:
+                self._vectors = _examples(self.df, self.inputs, self.blocks, self.target, self.count)
+            return self._vectors
 
     def columns(self) -> tuple[DataFrame, list[boosting.Feature]]:
         """Each number, each category's position and the label as plain columns, and the features among them."""

@@ -35,28 +35,28 @@ def cross_validate(
     """One row per candidate and held-out fold; ``is_best`` marks the highest mean, then the lower depth, then the name.
 
     Folds are dealt by id, so copies of a row never lie on both sides. Each fold's preprocessor is learned from the
-    other folds and is shared by all candidates.
+    other folds; it and the training rows that it prepares are shared by all candidates.
     """
     spec = spec.present_in(df.columns)
     identity = named(spec.id_column) if spec.id_column else F.struct(*map(named, spec.names))
     dealt = labelled_rows(df, spec.target).withColumn("_fold", fold_number(identity, folds, seed))
     numbers = range(1, folds + 1)
 
-    def prepare(fold: int) -> DataFrame:
-        preprocessor = Preprocessor.fit(dealt.where(F.col("_fold") != fold), spec)
-        return materialize(preprocessor.transform(dealt, ["_fold", spec.target]))
+    def measure(classifier: Classifier, held_out: DataFrame, fold: int) -> dict:
+        result = roc_auc(classifier.score(held_out).withColumnRenamed(spec.target, "label")).first()
+        size = result.positives + result.negatives
+        return vars(classifier.settings) | {"fold": fold, "fold_rows": size, **result.asDict()}
 
-    def trial(settings: ModelSettings, fold: int) -> dict:
-        rows, held_out = prepared[fold - 1], F.col("_fold") == fold
-        classifier = Classifier.fit(rows.where(~held_out), spec.target, settings, exclude=["_fold"])
-        result = roc_auc(classifier.score(rows.where(held_out)).withColumnRenamed(spec.target, "label")).first()
-        return vars(settings) | {"fold": fold, "fold_rows": result.positives + result.negatives, **result.asDict()}
+    def trials(fold: int) -> list[dict]:
+        held_out = F.col("_fold") == fold
+        rows = materialize(Preprocessor.fit(dealt.where(~held_out), spec).transform(dealt, ["_fold", spec.target]))
+        fitted = Classifier.fit_each(rows.where(~held_out), spec.target, candidates, exclude=["_fold"], at_once=at_once)
+        return concurrently(spark, [partial(measure, each, rows.where(held_out), fold) for each in fitted], at_once)
 
-    spark = df.sparkSession
-    prepared = concurrently(spark, [partial(prepare, fold) for fold in numbers], parallelism)
-    trials = concurrently(spark, [partial(trial, each, fold) for each in candidates for fold in numbers], parallelism)
+    spark, at_once = df.sparkSession, max(1, parallelism // folds)
+    by_fold = concurrently(spark, [partial(trials, fold) for fold in numbers], parallelism)
 
-    by_candidate = [trials[start : start + folds] for start in range(0, len(trials), folds)]
+    by_candidate = list(zip(*by_fold, strict=True))
     means = [_mean([row["roc_auc"] for row in rows if row["roc_auc"] is not None]) for rows in by_candidate]
     ranks = [(-(mean or 0), each.max_depth, each.model_type) for mean, each in zip(means, candidates, strict=True)]
     best = ranks.index(min(ranks))
