@@ -7,14 +7,16 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from tidegauge.operators import boosting, classifier
-from tidegauge.operators.classifier import Classifier
+from tidegauge.operators.classifier import Classifier, ModelBundle
 from tidegauge.operators.preprocessing import Preprocessor
 from tidegauge.operators.tuning import cross_validate
-from tidegauge.settings import FeatureSpec, ModelSettings
-from tidegauge.sources.artifacts import load_classifier, save_classifier
+from tidegauge.plans.scoring import score_table
+from tidegauge.settings import FeatureSpec, ModelSettings, Settings
+from tidegauge.sources.artifacts import load_classifier, save_bundle, save_classifier
 
 SPEC = FeatureSpec(["income", "term", "constant"], ["area", "branch"], target="label")
 SETTINGS = ModelSettings(n_estimators=4, max_depth=3)
+JOB = Settings(FeatureSpec(["income"], ["area"], "label", "id"), model=ModelSettings(n_estimators=2, max_depth=2))
 
 
 @pytest.fixture(scope="module")
@@ -35,6 +37,22 @@ def loans(spark):
     return [preprocessor.transform(raw.where(rows), ["id", "label"]) for rows in ("id < 5000", "id >= 5000")]
 
 
+@pytest.fixture(scope="module")
+def applicants(spark, tmp_path_factory):
+    """The path of a thousand raw rows, of which those in town are approved."""
+    path = str(tmp_path_factory.mktemp("applicants") / "raw")
+    columns = "double(hash(id)) AS income", "elt(int(id % 3) + 1, 'city', 'town', 'village') AS area"
+    spark.range(1000).selectExpr("id", *columns, "int(area = 'town') AS label").write.parquet(path)
+    return path
+
+
+@pytest.fixture
+def only_binned(monkeypatch):
+    """Treat every table as large, and fail if its rows are made into vectors for training."""
+    monkeypatch.setattr(classifier, "MIN_BINNED_ROWS", 1)
+    monkeypatch.setattr(classifier, "_examples", lambda *_: pytest.fail("a vector was made for every row"))
+
+
 def fit_binned(monkeypatch, train, settings, validation=None):
     with monkeypatch.context() as patch:
         patch.setattr(classifier, "MIN_BINNED_ROWS", 1)
@@ -116,3 +134,11 @@ def test_the_candidates_of_a_fold_share_its_vectors(spark, monkeypatch):
     assert examples.call_count == 2
     assert [(row.max_depth, row.fold) for row in results] == [(1, 1), (1, 2), (2, 1), (2, 2)]
     assert all(row.is_best == (row.roc_auc == 1) == (row.max_depth == 2) for row in results)
+
+
+def test_bulk_scores_come_from_a_saved_binned_model(spark, applicants, only_binned, tmp_path):
+    rows = spark.read.parquet(applicants)
+    bundle = ModelBundle.fit(rows, JOB.features, JOB.model)
+    save_bundle(spark, bundle, tmp_path)
+    scores = score_table(spark, applicants, tmp_path, tmp_path, ["id"])
+    assert sorted(scores.collect()) == sorted(bundle.score(rows, ["id"]).collect())
