@@ -142,3 +142,11 @@ def test_bulk_scores_come_from_a_saved_binned_model(spark, applicants, only_binn
     save_bundle(spark, bundle, tmp_path)
     scores = score_table(spark, applicants, tmp_path, tmp_path, ["id"])
     assert sorted(scores.collect()) == sorted(bundle.score(rows, ["id"]).collect())
+
+
+def test_binned_rows_stop_at_the_same_tree_with_the_same_losses(loans, monkeypatch):
+    (train, later), settings = loans, ModelSettings(n_estimators=5, max_depth=2, learning_rate=1.0, patience=2)
+    expected = Classifier.fit(train, "label", settings, later, exclude=["id"])
+    model = fit_binned(monkeypatch, train, settings, later)
+    assert np.array(model.loss_curve) == pytest.approx(np.array(expected.loss_curve))
+    assert model.model.getNumTrees == expected.model.getNumTrees < 5
