@@ -150,3 +150,9 @@ def test_binned_rows_stop_at_the_same_tree_with_the_same_losses(loans, monkeypat
     model = fit_binned(monkeypatch, train, settings, later)
     assert np.array(model.loss_curve) == pytest.approx(np.array(expected.loss_curve))
     assert model.model.getNumTrees == expected.model.getNumTrees < 5
+
+
+def test_the_gain_of_a_binned_category_goes_to_its_own_column(spark, applicants, only_binned):
+    bundle = ModelBundle.fit(spark.read.parquet(applicants), JOB.features, JOB.model)
+    weights = {row["column_name"]: row["importance"] for row in bundle.column_weights()}
+    assert weights == {"income": 0, "area_city": 0, "area_town": 1, "area_village": 0}
