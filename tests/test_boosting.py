@@ -10,6 +10,9 @@ from tidegauge.operators import boosting, classifier
 from tidegauge.operators.classifier import Classifier, ModelBundle
 from tidegauge.operators.preprocessing import Preprocessor
 from tidegauge.operators.tuning import cross_validate
+from tidegauge.plans import training
+from tidegauge.plans.evaluation import evaluate_model
+from tidegauge.plans.ingest import ingest, split_path
 from tidegauge.plans.scoring import score_table
 from tidegauge.settings import FeatureSpec, ModelSettings, Settings
 from tidegauge.sources.artifacts import load_classifier, save_bundle, save_classifier
@@ -46,6 +49,13 @@ def applicants(spark, tmp_path_factory):
     return path
 
 
+@pytest.fixture(scope="module")
+def splits(spark, applicants, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("splits")
+    ingest(spark, applicants, folder, JOB)
+    return {name: split_path(folder, name) for name in ("train", "val", "test")}
+
+
 @pytest.fixture
 def only_binned(monkeypatch):
     """Treat every table as large, and fail if its rows are made into vectors for training."""
@@ -156,3 +166,9 @@ def test_the_gain_of_a_binned_category_goes_to_its_own_column(spark, applicants,
     bundle = ModelBundle.fit(spark.read.parquet(applicants), JOB.features, JOB.model)
     weights = {row["column_name"]: row["importance"] for row in bundle.column_weights()}
     assert weights == {"income": 0, "area_city": 0, "area_town": 1, "area_village": 0}
+
+
+def test_a_binned_model_passes_the_gate_and_gets_a_baseline(spark, splits, only_binned, tmp_path):
+    training.train(spark, splits["train"], tmp_path, JOB, splits["val"])
+    result = evaluate_model(spark, tmp_path, splits["test"], splits["train"], tmp_path / "baseline.json", JOB)
+    assert (result["test_rows"], result["roc_auc"], result["baseline_rows"]) == (150, 1, 700)
