@@ -172,3 +172,9 @@ def test_a_binned_model_passes_the_gate_and_gets_a_baseline(spark, splits, only_
     training.train(spark, splits["train"], tmp_path, JOB, splits["val"])
     result = evaluate_model(spark, tmp_path, splits["test"], splits["train"], tmp_path / "baseline.json", JOB)
     assert (result["test_rows"], result["roc_auc"], result["baseline_rows"]) == (150, 1, 700)
+
+
+def test_the_record_of_a_binned_model_has_its_features_trees_and_curve(spark, splits, only_binned, tmp_path):
+    record = training.train(spark, splits["train"], tmp_path, JOB, splits["val"]).record
+    assert record["feature_names"] == ["income", "area_city", "area_town", "area_village"]
+    assert (record["trees_kept"], [step["is_best"] for step in record["loss_curve"]]) == (2, [False, True])
