@@ -10,7 +10,7 @@ from tidegauge.operators import boosting, classifier
 from tidegauge.operators.classifier import Classifier, ModelBundle
 from tidegauge.operators.preprocessing import Preprocessor
 from tidegauge.operators.tuning import cross_validate
-from tidegauge.plans import training
+from tidegauge.plans import lifecycle, training
 from tidegauge.plans.evaluation import evaluate_model
 from tidegauge.plans.ingest import ingest, split_path
 from tidegauge.plans.scoring import score_table
@@ -178,3 +178,8 @@ def test_the_record_of_a_binned_model_has_its_features_trees_and_curve(spark, sp
     record = training.train(spark, splits["train"], tmp_path, JOB, splits["val"]).record
     assert record["feature_names"] == ["income", "area_city", "area_town", "area_village"]
     assert (record["trees_kept"], [step["is_best"] for step in record["loss_curve"]]) == (2, [False, True])
+
+
+def test_the_life_cycle_runs_on_a_binned_model(spark, applicants, only_binned, tmp_path):
+    summary = lifecycle.train_to_monitor(spark, applicants, tmp_path, JOB)
+    assert (summary["train_rows"], summary["is_valid"], summary["features_scored"]) == (700, True, 4)
