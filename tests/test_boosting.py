@@ -183,3 +183,9 @@ def test_the_record_of_a_binned_model_has_its_features_trees_and_curve(spark, sp
 def test_the_life_cycle_runs_on_a_binned_model(spark, applicants, only_binned, tmp_path):
     summary = lifecycle.train_to_monitor(spark, applicants, tmp_path, JOB)
     assert (summary["train_rows"], summary["is_valid"], summary["features_scored"]) == (700, True, 4)
+
+
+def test_tasks_beyond_the_cores_come_in_whole_waves(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert classifier._tasks(spark.range(1), rows=1000, width=1) == 1
+    assert classifier._tasks(spark.range(1), rows=1000, width=1, at_least=cores + 1) == 2 * cores
