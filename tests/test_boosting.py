@@ -189,3 +189,12 @@ def test_tasks_beyond_the_cores_come_in_whole_waves(spark):
     cores = spark.sparkContext.defaultParallelism
     assert classifier._tasks(spark.range(1), rows=1000, width=1) == 1
     assert classifier._tasks(spark.range(1), rows=1000, width=1, at_least=cores + 1) == 2 * cores
+
+
+def test_a_wide_table_is_held_in_a_byte_per_value(spark):
+    names = [f"x{number}" for number in range(30)]
+    wide = spark.range(2000).selectExpr(*(f"hash(id, '{name}') AS {name}" for name in names), "id % 2 AS label")
+    rows = classifier._LabelledRows(wide, names, (), "label")
+    chunks = boosting.BinnedRows.fit(*rows.columns(), GBTClassifier(), rows.count, tasks=3).chunks.collect()
+    assert sum(chunk["copies"].sum() for chunk in chunks) == 2000
+    assert sum(chunk["bins"].nbytes for chunk in chunks) == 2000 * 30
