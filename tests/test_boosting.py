@@ -3,10 +3,10 @@ from unittest.mock import Mock
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.sql import functions as F
 
-from tidegauge.operators import boosting, classifier
+from tidegauge.operators import boosting, classifier, tree_scores
 from tidegauge.operators.classifier import Classifier, ModelBundle
 from tidegauge.operators.preprocessing import Preprocessor
 from tidegauge.operators.tuning import cross_validate
@@ -63,6 +63,10 @@ def only_binned(monkeypatch):
     monkeypatch.setattr(classifier, "_examples", lambda *_: pytest.fail("a vector was made for every row"))
 
 
+def refuse_row_by_row_scores(monkeypatch):
+    monkeypatch.setattr(GBTClassificationModel, "transform", lambda *_: pytest.fail("rows were scored one by one"))
+
+
 def fit_binned(monkeypatch, train, settings, validation=None):
     with monkeypatch.context() as patch:
         patch.setattr(classifier, "MIN_BINNED_ROWS", 1)
@@ -198,3 +202,37 @@ def test_a_wide_table_is_held_in_a_byte_per_value(spark):
     chunks = boosting.BinnedRows.fit(*rows.columns(), GBTClassifier(), rows.count, tasks=3).chunks.collect()
     assert sum(chunk["copies"].sum() for chunk in chunks) == 2000
     assert sum(chunk["bins"].nbytes for chunk in chunks) == 2000 * 30
+
+
+def test_batches_get_the_scores_of_mllib_also_on_thresholds_and_with_gaps(loans, monkeypatch):
+    train, later = loans
+    model = Classifier.fit(train, "label", ModelSettings(n_estimators=3), exclude=["id"])
+    trees = tree_scores.small_trees(model.model)
+    cuts = [split.threshold for tree in trees for split in tree.splits if not split.index]
+    incomes = F.lit([*cuts, None, float("nan"), float("inf"), float("-inf")])
+    edges = F.get(incomes, (F.col("id") % F.size(incomes)).cast("int"))
+    rows = later.withColumn("income", F.when(F.col("id") < 5500, edges).otherwise(F.col("income")))
+    with monkeypatch.context() as patch:
+        patch.setattr(tree_scores, "MAX_LEAVES", 0)
+        expected = probabilities(model, rows)
+    refuse_row_by_row_scores(monkeypatch)
+    monkeypatch.setattr(tree_scores, "TREES_AT_ONCE", 2)
+    assert probabilities(model, rows) == pytest.approx(expected, abs=1e-14)
+
+
+@pytest.mark.parametrize("depth", [6, 7])
+def test_every_leaf_of_a_full_tree_is_reached(spark, depth):
+    leaves, bits = 2**depth, [f"getbit(id, {bit}) AS x{bit}" for bit in range(depth)]
+    rows = spark.range(leaves**2).selectExpr("id", *bits, f"int(id div {leaves} < id % {leaves}) AS label")
+    model = Classifier.fit(rows, "label", ModelSettings(n_estimators=1, max_depth=depth), exclude=["id"])
+    expected = {leaf: 1 / (1 + np.exp(2 - 4 * leaf / leaves)) for leaf in range(leaves)}
+    assert probabilities(model, rows.where(f"id < {leaves}")) == pytest.approx(expected, abs=1e-14)
+
+
+def test_a_forest_scores_narrow_rows_without_json_and_like_wide_ones(loans, monkeypatch):
+    train, later = loans
+    model = Classifier.fit(train, "label", replace(SETTINGS, model_type="random_forest"), exclude=["id"])
+    assert "json" not in model.score(later)._jdf.queryExecution().analyzed().toString().lower()
+    dense = probabilities(model, later)
+    monkeypatch.setattr(classifier, "MAX_DENSE_WIDTH", 0)
+    assert probabilities(model, later) == dense

@@ -27,7 +27,7 @@ from tidegauge.errors import EmptyInputError, SchemaError
 from tidegauge.functions.columns import is_numeric_type, named, number
 from tidegauge.functions.labels import decide
 from tidegauge.functions.one_hot import Block, blocks_of, dense, is_encoded, width_of
-from tidegauge.operators import boosting
+from tidegauge.operators import boosting, tree_scores
 from tidegauge.operators.preprocessing import Preprocessor
 from tidegauge.operators.quality import labelled_rows, require_columns, resolve_column
 from tidegauge.session import concurrently
@@ -119,22 +119,25 @@ class Classifier:
 
     def score(self, prepared: DataFrame) -> DataFrame:
         """Add the ``probability`` of class 1 and the decision ``predicted``. Works on streams too."""
-        if len(self.feature_names) <= MAX_DENSE_WIDTH:
-            features = _dense_vector(_input_columns(prepared, self.inputs, self.blocks))
+        if trees := tree_scores.small_trees(self.model):
+            probability = tree_scores.probability(trees, *_plain_values(prepared, self.inputs, self.blocks))
+            scored = prepared
         else:
-            features = _vector(*_coordinates(prepared, self.inputs, self.blocks), len(self.feature_names))
-        vectors = prepared.withColumn("_features", features)
-        return (
-            self.model.transform(vectors)
-            .select(*map(named, prepared.columns), vector_to_array("_probabilities")[1].alias("probability"))
-            .withColumn("predicted", decide(F.col("probability"), self.settings.threshold))
-        )
+            probability = vector_to_array("_probabilities")[1]
+            scored = self.model.transform(prepared.withColumn("_features", self._features(prepared)))
+        scored = scored.select(*map(named, prepared.columns), probability.alias("probability"))
+        return scored.withColumn("predicted", decide(F.col("probability"), self.settings.threshold))
 
     def importances(self) -> list[float]:
         """Each feature's share of the trees' split gain, in the order of ``feature_names``; all 0 if no tree splits."""
         gains = self.model.featureImportances.toArray().tolist()
         return gains + [0.0] * (len(self.feature_names) - len(gains))
 
+    def _features(self, prepared: DataFrame) -> Column:
+        if len(self.feature_names) <= MAX_DENSE_WIDTH:
+            return _dense_vector(_input_columns(prepared, self.inputs, self.blocks))
+        return _vector(*_coordinates(prepared, self.inputs, self.blocks), len(self.feature_names))
+
 
 @dataclass(frozen=True)
 class ModelBundle:
@@ -201,17 +204,7 @@ class _LabelledRows:
 
     def columns(self) -> tuple[DataFrame, list[boosting.Feature]]:
         """Each number, each category's position and the label as plain columns, and the features among them."""
-        values, features, index = [], [], 0
-        for column in _input_columns(self.df, self.inputs, self.blocks):
-            start = 0
-            for at, block in enumerate(blocks_of(column)):
-                values.append(F.coalesce(named(column.name)[at]["index"] - start, F.lit(block.size)))
-                features.append(boosting.Feature(index + start, block.size))
-                start += block.size
-            if not is_encoded(column):
-                values.append(F.zeroifnull(number(column.name)))
-                features.append(boosting.Feature(index))
-            index += width_of(column)
+        values, features = _plain_values(self.df, self.inputs, self.blocks)
         return labelled_rows(self.df, self.target).select(*values, named(self.target)), features
 
 
@@ -257,6 +250,24 @@ def _input_columns(df: DataFrame, inputs: Sequence[str], blocks: Sequence[Block]
     return [df.schema[name] for name in inputs]
 
 
+def _plain_values(
+    df: DataFrame, inputs: Sequence[str], blocks: Sequence[Block]
+) -> tuple[list[Column], list[boosting.Feature]]:
+    """Each number, with 0 for a gap, and each category's position, with the features that they stand for."""
+    values, features, index = [], [], 0
+    for column in _input_columns(df, inputs, blocks):
+        start = 0
+        for at, block in enumerate(blocks_of(column)):
+            values.append(F.coalesce(named(column.name)[at]["index"] - start, F.lit(block.size)))
+            features.append(boosting.Feature(index + start, block.size))
+            start += block.size
+        if not is_encoded(column):
+            values.append(F.zeroifnull(number(column.name)))
+            features.append(boosting.Feature(index))
+        index += width_of(column)
+    return values, features
+
+
 def _coordinates(df: DataFrame, inputs: Sequence[str], blocks: Sequence[Block]) -> tuple[Column, Column]:
     """The indices and the values of a row's features. A gap in prepared data counts as 0, a scaled column's mean."""
     columns, indices, values = _input_columns(df, inputs, blocks), [], []
