@@ -1,5 +1,6 @@
 from dataclasses import replace
-from unittest.mock import Mock
+from itertools import pairwise
+from unittest.mock import Mock, create_autospec
 
 import numpy as np
 import pytest
@@ -236,3 +237,24 @@ def test_a_forest_scores_narrow_rows_without_json_and_like_wide_ones(loans, monk
     dense = probabilities(model, later)
     monkeypatch.setattr(classifier, "MAX_DENSE_WIDTH", 0)
     assert probabilities(model, later) == dense
+
+
+@pytest.mark.parametrize("size", [2000, 20_000])
+def test_rows_in_the_same_bins_are_held_once_and_all_counted(spark, size):
+    table = spark.range(size).selectExpr("double(hash(id)) AS x", "int(id % 4 = 0) AS label")
+    chunks = boosting.BinnedRows.fit(table, [boosting.Feature(0)], GBTClassifier(), size, tasks=2).chunks.collect()
+    signs, copies = (np.concatenate([chunk[name] for chunk in chunks]) for name in ("signs", "copies"))
+    assert (copies[signs == 1].sum(), copies[signs == -1].sum()) == (size / 4, size * 3 / 4)
+    assert len(copies) == 2 * GBTClassifier().getMaxBins()
+
+
+def test_rows_are_counted_before_they_are_shuffled_for_thresholds(spark, monkeypatch):
+    table = spark.range(40_000).selectExpr("double(IF(id % 2 = 0, 0, id)) AS x", "1 AS label")
+    to_arrow = create_autospec(type(table).toArrow, side_effect=type(table).toArrow)
+    monkeypatch.setattr(type(table), "toArrow", to_arrow)
+    (feature,) = boosting.BinnedRows.fit(table, [boosting.Feature(0)], GBTClassifier(seed=1), 40_000, tasks=2).features
+    for call in to_arrow.call_args_list:
+        steps = call.args[0]._jdf.queryExecution().executedPlan().toString().splitlines()
+        shuffled = [source for step, source in pairwise(steps) if "Exchange hashpartitioning" in step]
+        assert shuffled and all("partial_count" in source for source in shuffled)
+    assert to_arrow.called and feature.thresholds[-1] == pytest.approx(40_000 * 15 / 16, rel=0.02)

@@ -1,8 +1,9 @@
 """Gradient boosting for large tables, by MLlib's rules and with an MLlib model as its result.
 
 MLlib keeps several objects per row and visits every feature of every row at each tree level. Here rows are binned once
-and cached as arrays of about a byte per feature. A level is one Spark job that sums histograms, and only over the
-smaller child of each split, since its sibling has the rest. Of splits that gain the same, the first is taken.
+and cached as arrays of about a byte per feature, those with the same bins and label as one row with a count. A level is
+one Spark job that sums histograms, and only over the smaller child of each split, since its sibling has the rest. Of
+splits that gain the same, the first is taken.
 """
 
 from __future__ import annotations
@@ -105,20 +106,18 @@ class BinnedRows:
         cls, table: DataFrame, features: Sequence[Feature], estimator: GBTClassifier, rows: int, tasks: int
     ) -> BinnedRows:
         """Place the thresholds and bin all ``rows``. Both go by content, so the table's layout changes nothing."""
-        counted, max_bins = _counted(table, tasks, estimator.getSeed()), estimator.getMaxBins()
-        share = min(1.0, max(THRESHOLD_ROWS, max_bins**2) / rows)
-        chance = F.pmod(F.xxhash64("content"), F.lit(1 << 30)) / (1 << 30)
-        drawn = counted.withColumn("count", F.floor(F.col("count") * share + chance)).where("count > 0").toArrow()
+        max_bins = estimator.getMaxBins()
+        drawn = _drawn(table, min(1.0, max(THRESHOLD_ROWS, max_bins**2) / rows), estimator.getSeed())
         weights = drawn["count"].to_numpy()
         fitted = tuple(
             each if each.categories else each._replace(thresholds=_thresholds(values.to_numpy(), weights, max_bins))
             for each, values in zip(features, drawn.columns, strict=False)
         )
-        return cls(fitted, _chunks(counted, fitted))
+        return cls(fitted, _chunks(table, fitted, tasks))
 
     def alike(self, table: DataFrame, tasks: int) -> BinnedRows:
         """Other rows in the same bins."""
-        return BinnedRows(self.features, _chunks(_counted(table, tasks), self.features))
+        return BinnedRows(self.features, _chunks(table, self.features, tasks))
 
     def boost(self, estimator: GBTClassifier) -> list[Tree]:
         """Fit the first tree to the labels, and each later one to the gradient of the logistic loss."""
@@ -167,12 +166,19 @@ class BinnedRows:
         return boosted_model(spark, estimator, branches, [tree.weight for tree in trees], width)
 
 
-def _counted(table: DataFrame, tasks: int, seed: int = 0) -> DataFrame:
-    """Each distinct row with its ``count``. Single precision hides the last bits, which scaling can move."""
+def _drawn(table: DataFrame, share: float, seed: int) -> pa.Table:
+    """About a ``share`` of the rows, as distinct ones with their ``count``.
+
+    Rows are drawn by a hash, so only the hashes are shuffled to find them. Single precision hides the last bits, which
+    scaling can move.
+    """
     names = [f"_{number}" for number in range(len(table.columns))]
     content = F.xxhash64(F.lit(seed), *(F.col(name).cast("float") for name in names))
-    dealt = table.toDF(*names).withColumn("content", content).repartition(tasks, "content")
-    return dealt.groupBy(*names, "content").count()
+    chance = F.pmod(F.xxhash64("content"), F.lit(1 << 30)) / (1 << 30)
+    rows, draws = table.toDF(*names).withColumn("content", content), F.floor(F.col("count") * share + chance)
+    hashes = rows.groupBy("content").count().where(draws > 0).select("content").toArrow()
+    chosen = rows.join(F.broadcast(table.sparkSession.createDataFrame(hashes)), "content", "left_semi")
+    return chosen.groupBy(*names, "content").count().withColumn("count", draws).where("count > 0").toArrow()
 
 
 def _thresholds(sample: np.ndarray, weights: np.ndarray, max_bins: int) -> tuple[float, ...]:
@@ -189,13 +195,25 @@ def _thresholds(sample: np.ndarray, weights: np.ndarray, max_bins: int) -> tuple
     return tuple(chosen)
 
 
-def _chunks(counted: DataFrame, features: Sequence[Feature]) -> RDD:
+def _chunks(table: DataFrame, features: Sequence[Feature], tasks: int) -> RDD:
+    """Count the rows of each ``cell``: the bytes of their bins and label, which is all that a tree can tell of them."""
+    kind, width = np.min_scalar_type(max(feature.bins for feature in features)), len(features) + 1
+
+    def binned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            *columns, labels = (column.to_numpy() for column in batch.columns)
+            cells = np.empty((len(batch), width), kind)
+            for at, (feature, values) in enumerate(zip(features, columns, strict=True)):
+                cells[:, at] = values if feature.categories else np.searchsorted(feature.thresholds, values)
+            cells[:, -1] = labels
+            keys = pa.Array.from_buffers(pa.binary(width * kind.itemsize), len(batch), [None, pa.py_buffer(cells)])
+            yield pa.record_batch({"cell": keys.cast(pa.binary())})
+
     def pack(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-        *columns, labels, copies = (column.to_numpy() for column in pa.Table.from_batches(batches).columns)
-        bins = np.empty((len(features), len(labels)), np.min_scalar_type(max(each.bins for each in features)))
-        for at, (feature, values) in enumerate(zip(features, columns, strict=True)):
-            bins[at] = values if feature.categories else np.searchsorted(feature.thresholds, values)
-        signs, copies = (2 * labels - 1).astype(np.int8), copies.astype(np.min_scalar_type(copies.max()))
+        keys, copies = (column.to_numpy() for column in pa.Table.from_batches(batches).columns)
+        cells = np.frombuffer(b"".join(keys), kind).reshape(-1, width).T
+        bins, signs = cells[:-1].copy(), 2 * cells[-1].astype(np.int8) - 1
+        copies = copies.astype(np.min_scalar_type(copies.max()))
         return pa.record_batch({"chunk": [cloudpickle.dumps({"bins": bins, "signs": signs, "copies": copies})]})
 
     def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,7 +226,8 @@ def _chunks(counted: DataFrame, features: Sequence[Feature]) -> RDD:
         if any(map(len, pending)):
             yield pack(pending)
 
-    ordered = counted.sortWithinPartitions("content").drop("content")
+    counted = table.toDF(*map(str, range(width))).mapInArrow(binned, "cell binary").groupBy("cell").count()
+    ordered = counted.repartition(tasks, F.xxhash64("cell")).sortWithinPartitions("cell")
     return ordered.mapInArrow(packed, "chunk binary").rdd.map(lambda row: cloudpickle.loads(row.chunk))
 
 
