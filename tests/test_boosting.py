@@ -64,6 +64,13 @@ def only_binned(monkeypatch):
     monkeypatch.setattr(classifier, "_examples", lambda *_: pytest.fail("a vector was made for every row"))
 
 
+@pytest.fixture
+def grown(monkeypatch):
+    """A record of the trees that are grown on binned rows."""
+    monkeypatch.setattr(boosting, "_grow", Mock(wraps=boosting._grow))
+    return boosting._grow
+
+
 def refuse_row_by_row_scores(monkeypatch):
     monkeypatch.setattr(GBTClassificationModel, "transform", lambda *_: pytest.fail("rows were scored one by one"))
 
@@ -258,3 +265,11 @@ def test_rows_are_counted_before_they_are_shuffled_for_thresholds(spark, monkeyp
         shuffled = [source for step, source in pairwise(steps) if "Exchange hashpartitioning" in step]
         assert shuffled and all("partial_count" in source for source in shuffled)
     assert to_arrow.called and feature.thresholds[-1] == pytest.approx(40_000 * 15 / 16, rel=0.02)
+
+
+def test_no_tree_is_grown_after_patience_ends(loans, monkeypatch, grown):
+    (train, later), settings = loans, ModelSettings(n_estimators=12, max_depth=2, learning_rate=1.0, patience=1)
+    expected = Classifier.fit(train, "label", settings, later, exclude=["id"])
+    model = fit_binned(monkeypatch, train, settings, later)
+    assert np.array(model.loss_curve) == pytest.approx(np.array(expected.loss_curve))
+    assert grown.call_count == len(model.loss_curve) < 12

@@ -9,10 +9,10 @@ splits that gain the same, the first is taken.
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Generator, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate, pairwise
+from itertools import accumulate, islice, pairwise
 from operator import add
 from typing import NamedTuple
 
@@ -43,6 +43,7 @@ TIE = 1e-9
 
 # What travels with every task is made of built-in types, which are much quicker to send than this module's classes.
 # Some rows: their ``bins`` by feature, labels as ``signs``, numbers of ``copies``, and the trees' sum as ``margins``.
+# Where losses are wanted, ``totals`` has the number of rows and their summed loss after each of the latest trees.
 Chunk = dict[str, np.ndarray]
 # A tree's depth, and a table of its nodes' ``left``, ``feature``, ``low`` and ``high``.
 Routes = tuple[int, np.ndarray]
@@ -119,8 +120,8 @@ class BinnedRows:
         """Other rows in the same bins."""
         return BinnedRows(self.features, _chunks(table, self.features, tasks))
 
-    def boost(self, estimator: GBTClassifier) -> list[Tree]:
-        """Fit the first tree to the labels, and each later one to the gradient of the logistic loss."""
+    def boost(self, estimator: GBTClassifier) -> Generator[Tree, None, None]:
+        """Fit trees as they are asked for: the first to the labels, later ones to the gradient of the logistic loss."""
         trees, held = [], [self.chunks.map(lambda chunk: chunk).persist(StorageLevel.MEMORY_AND_DISK_DESER)]
         try:
             for number in range(estimator.getMaxIter()):
@@ -132,24 +133,34 @@ class BinnedRows:
                 trees.append(tree._replace(weight=estimator.getStepSize()) if trees else tree)
                 if len(held) > 1:
                     held.pop(0).unpersist()
+                yield trees[-1]
         finally:
             for chunks in held:
                 chunks.unpersist()
-        return trees
 
     def losses(self, trees: Sequence[Tree]) -> list[float]:
         """The mean log loss after each tree, from one pass."""
-        steps = [tree.step() for tree in trees]
+        return _mean_losses(_with_totals(self.chunks, trees))
 
-        def totals(chunk: Chunk) -> np.ndarray:
-            sums = [chunk["copies"].sum()]
-            for step in steps:
-                chunk = step(chunk)
-                sums.append((np.logaddexp(0, -2 * chunk["signs"] * chunk["margins"]) * chunk["copies"]).sum())
-            return np.array(sums)
+    def validate(self, growing: Iterator[Tree], patience: int) -> tuple[list[Tree], list[float]]:
+        """Take trees until ``patience`` in a row have not lowered these rows' loss, and give them with their losses.
 
-        sums = self.chunks.map(totals).reduce(add)
-        return (sums[1:] / sums[0]).tolist()
+        One pass takes as many trees as it needs for patience to end.
+        """
+        trees, losses, best, held = [], [], 1, [self.chunks]
+        try:
+            while more := list(islice(growing, best + max(patience, 0) - len(trees))):
+                trees += more
+                held.append(_with_totals(held[-1], more).persist(StorageLevel.MEMORY_AND_DISK_DESER))
+                if len(trees) % CHECKPOINT_TREES < len(more):
+                    held[-1].checkpoint()
+                losses += _mean_losses(held[-1])
+                held.pop(0).unpersist()
+                best = losses.index(min(losses)) + 1
+        finally:
+            for chunks in held:
+                chunks.unpersist()
+        return trees, losses
 
     def model(self, spark: SparkSession, trees: Sequence[Tree], estimator: GBTClassifier) -> GBTClassificationModel:
         """The trees as an MLlib model over the values that the bins stand for."""
@@ -270,6 +281,24 @@ def _advanced(routes: Routes, values: np.ndarray, chunk: Chunk) -> Chunk:
     return chunk | {"margins": chunk.get("margins", 0) + values.take(_leaves(routes, chunk["bins"]))}
 
 
+def _with_totals(chunks: RDD, trees: Sequence[Tree]) -> RDD:
+    steps = [tree.step() for tree in trees]
+
+    def totalled(chunk: Chunk) -> Chunk:
+        sums = [chunk["copies"].sum()]
+        for step in steps:
+            chunk = step(chunk)
+            sums.append((np.logaddexp(0, -2 * chunk["signs"] * chunk["margins"]) * chunk["copies"]).sum())
+        return chunk | {"totals": np.array(sums)}
+
+    return chunks.map(totalled)
+
+
+def _mean_losses(chunks: RDD) -> list[float]:
+    sums = chunks.map(lambda chunk: chunk["totals"]).reduce(add)
+    return (sums[1:] / sums[0]).tolist()
+
+
 def _histograms(routes: Routes, wanted: list[int], starts: list[int], chunks: Iterable[Chunk]) -> Iterator[np.ndarray]:
     """The moments of a partition's residuals in each of the ``wanted`` leaves, for all features' bins side by side."""
     places = np.full(routes[1].shape[1], -1)

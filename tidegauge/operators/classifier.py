@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Collection, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
 from functools import cached_property, partial
 from itertools import accumulate, groupby
@@ -375,12 +376,12 @@ def _fit_binned(
     estimator: GBTClassifier, rows: _LabelledRows, held_out: _LabelledRows | None, patience: int
 ) -> tuple[GBTClassificationModel, tuple[BoostingStep, ...]]:
     binned = boosting.BinnedRows.fit(*rows.columns(), estimator, rows.count, rows.tasks)
-    trees, curve = binned.boost(estimator), ()
-    if held_out:
-        validation = binned.alike(held_out.columns()[0], held_out.tasks)
-        best, curve = _loss_curve(binned.losses(trees), validation.losses(trees), patience)
-        trees = trees[:best]
-    return binned.model(rows.df.sparkSession, trees, estimator), curve
+    with closing(binned.boost(estimator)) as growing:
+        if not held_out:
+            return binned.model(rows.df.sparkSession, list(growing), estimator), ()
+        trees, val_losses = binned.alike(held_out.columns()[0], held_out.tasks).validate(growing, patience)
+    best, curve = _loss_curve(binned.losses(trees), val_losses, patience)
+    return binned.model(rows.df.sparkSession, trees[:best], estimator), curve
 
 
 def _loss_curve(
