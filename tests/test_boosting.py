@@ -273,3 +273,10 @@ def test_no_tree_is_grown_after_patience_ends(loans, monkeypatch, grown):
     model = fit_binned(monkeypatch, train, settings, later)
     assert np.array(model.loss_curve) == pytest.approx(np.array(expected.loss_curve))
     assert grown.call_count == len(model.loss_curve) < 12
+
+
+def test_evaluation_scores_the_test_rows_in_batches(spark, splits, monkeypatch, tmp_path):
+    training.train(spark, splits["train"], tmp_path, JOB)
+    refuse_row_by_row_scores(monkeypatch)
+    result = evaluate_model(spark, tmp_path, splits["test"], splits["train"], tmp_path / "baseline.json", JOB)
+    assert [result[name] for name in ("tn", "fp", "fn", "tp", "roc_auc")] == [100, 0, 0, 50, 1]
