@@ -280,3 +280,11 @@ def test_evaluation_scores_the_test_rows_in_batches(spark, splits, monkeypatch,
     refuse_row_by_row_scores(monkeypatch)
     result = evaluate_model(spark, tmp_path, splits["test"], splits["train"], tmp_path / "baseline.json", JOB)
     assert [result[name] for name in ("tn", "fp", "fn", "tp", "roc_auc")] == [100, 0, 0, 50, 1]
+
+
+def test_training_from_saved_splits_ends_with_its_patience(spark, splits, only_binned, grown, tmp_path):
+    contrary = str(tmp_path / "val")
+    spark.read.parquet(splits["val"]).withColumn("label", 1 - F.col("label")).write.parquet(contrary)
+    job = replace(JOB, model=ModelSettings(n_estimators=8, max_depth=1, patience=2))
+    record = training.train(spark, splits["train"], tmp_path, job, contrary).record
+    assert (record["trees_kept"], len(record["loss_curve"]), grown.call_count) == (1, 3, 3)
