@@ -288,3 +288,13 @@ def test_training_from_saved_splits_ends_with_its_patience(spark, splits, only_b
     job = replace(JOB, model=ModelSettings(n_estimators=8, max_depth=1, patience=2))
     record = training.train(spark, splits["train"], tmp_path, job, contrary).record
     assert (record["trees_kept"], len(record["loss_curve"]), grown.call_count) == (1, 3, 3)
+
+
+def test_the_life_cycle_boosts_on_counts_and_scores_in_batches(
+    spark, applicants, only_binned, grown, monkeypatch, tmp_path
+):
+    refuse_row_by_row_scores(monkeypatch)
+    summary = lifecycle.train_to_monitor(spark, applicants, tmp_path, JOB)
+    copies = np.concatenate([chunk["copies"] for chunk in grown.call_args_list[0].args[0].collect()])
+    assert (copies.sum(), summary["train_rows"], summary["roc_auc"]) == (700, 700, 1)
+    assert len(copies) <= 3 * GBTClassifier().getMaxBins()
