@@ -298,3 +298,10 @@ def test_the_life_cycle_boosts_on_counts_and_scores_in_batches(
     copies = np.concatenate([chunk["copies"] for chunk in grown.call_args_list[0].args[0].collect()])
     assert (copies.sum(), summary["train_rows"], summary["roc_auc"]) == (700, 700, 1)
     assert len(copies) <= 3 * GBTClassifier().getMaxBins()
+
+
+def test_no_category_names_are_built_for_boosting(loans):
+    train, inputs = loans[0], ["income", "one_hot"]
+    table, _ = classifier._LabelledRows(train, inputs, classifier._blocks(train, inputs), "label").columns()
+    assert "concat(area_" in train._jdf.queryExecution().optimizedPlan().toString()
+    assert "concat(area_" not in table._jdf.queryExecution().optimizedPlan().toString()

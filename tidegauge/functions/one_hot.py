@@ -31,9 +31,13 @@ class Block(NamedTuple):
 def encode(name: str, blocks: Sequence[Block], positions: Sequence[Column]) -> Column:
     """The encoding, from each feature's column and the position of its value among the feature's categories."""
     entries = [
-        F.struct(position + start, F.when(position >= 0, F.concat(F.lit(f"{block.feature}_"), named(block.feature))))
+        F.struct(
+            (position + start).alias("index"),
+            F.when(position >= 0, F.concat(F.lit(f"{block.feature}_"), named(block.feature))).alias("name"),
+        )
         for block, position, start in zip(blocks, positions, _starts(blocks), strict=False)
     ]
+    # The cast renames nothing, so the optimizer sees through it and builds no names where only indexes are read.
     encoded = F.array(*entries).cast("array<struct<index: int, name: string>>")
     return encoded.alias(name, metadata={BLOCKS: [block._asdict() for block in blocks]})
 
