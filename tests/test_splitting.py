@@ -176,3 +176,19 @@ def test_ingest_writes_nothing_for_unusable_input(spark, tmp_path, rows, feature
     with pytest.raises(error):
         ingest(spark, tmp_path / "raw.parquet", tmp_path / "out", Settings(features))
     assert not (tmp_path / "out").exists()
+
+
+def test_splits_are_saved_without_sorting_their_rows(spark, tmp_path):
+    raw, settings = str(tmp_path / "raw"), Settings(FeatureSpec(["x"], [], "label", "id", unique_ids=True))
+    label = "elt(int(id % 3) + 1, 'Y', ' N', '0') AS label"
+    spark.range(1000).selectExpr("id", "double(id) AS x", label).write.parquet(raw)
+    options = spark.conf.getAll
+    saved = ingest(spark, raw, tmp_path, settings)
+    assert spark.conf.getAll == options
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    latest = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(10)
+    plans = [latest.apply(at).physicalPlanDescription() for at in range(latest.size())]
+    (write,) = [plan for plan in plans if f"{tmp_path}/splits," in plan]
+    assert "WriteFiles" in write and "Sort" not in write
+    assert_exact_and_stratified(rows_of(saved))
+    assert dict(saved.groupBy("label").count().collect()) == {1: 334, 0: 666}

@@ -19,8 +19,11 @@ def label_of(column: StructField) -> Column:
     if is_numeric_type(column.dataType):
         value = number(column.name)
         return F.when(value == 1, 1).when(value == 0, 0)
-    trimmed = F.btrim(text(column.name), F.lit(WHITE_SPACE))
-    return F.when(trimmed.isin(*POSITIVE_LABELS), 1).when(trimmed.isin(*NEGATIVE_LABELS), 0)
+    stored = text(column.name)
+    # Trimming costs far more than comparing, and few labels need it.
+    as_stored = F.when(stored.isin(*POSITIVE_LABELS), 1).when(stored.isin(*NEGATIVE_LABELS), 0)
+    trimmed = F.btrim(stored, F.lit(WHITE_SPACE))
+    return as_stored.when(trimmed.isin(*POSITIVE_LABELS), 1).when(trimmed.isin(*NEGATIVE_LABELS), 0)
 
 
 def lenient_label_of(column: StructField) -> Column:

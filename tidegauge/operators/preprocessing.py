@@ -153,7 +153,9 @@ class Preprocessor:
         inline = {}
         for index, fit in enumerate(self.categorical):
             if fit.categories is not None:
-                by_category = F.map_from_arrays(F.lit(fit.categories), F.expr(f"sequence(0, {fit.size - 1})"))
+                # A map is searched from its start, so the commonest category goes there.
+                order = sorted(range(fit.size), key=lambda at: fit.categories[at] != fit.fill)
+                by_category = F.map_from_arrays(F.lit([fit.categories[at] for at in order]), F.lit(order))
                 inline[f"_position_{index}"] = F.try_element_at(by_category, named(fit.feature))
             else:
                 positions = self.vocabulary.where(F.col("feature") == fit.feature).select(

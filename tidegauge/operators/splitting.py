@@ -82,8 +82,10 @@ def splits_and_train_size(
         tagged, n = _split_by_rank(tickets, settings)
     else:
         cuts = _find_cuts(tickets, counts, settings)
+        # Most tickets are above the cuts of every stratum, which one comparison tells.
+        above = F.when(F.col("_ticket") >= max((cut.low for cut in cuts), default=0), TRAIN)
         below = [F.when(cut.in_stratum() & (F.col("_ticket") < cut.low), cut.split) for cut in cuts]
-        tagged = tickets.withColumn(SPLIT, F.coalesce(*below, F.lit(TRAIN)))
+        tagged = tickets.withColumn(SPLIT, F.coalesce(above, *below, F.lit(TRAIN)))
         n = sum(sum(buckets.values()) for buckets in counts.values())
     return tagged.drop("_stratum", "_ticket"), n - sum(split_sizes(n, settings))
 

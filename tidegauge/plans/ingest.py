@@ -11,13 +11,15 @@ from tidegauge.functions.columns import named
 from tidegauge.operators.preprocessing import Preprocessor
 from tidegauge.operators.quality import labelled_rows, require_rows, target_label
 from tidegauge.operators.splitting import SPLIT, TRAIN, assign_splits, split_shapes, splits_and_train_size
-from tidegauge.session import concurrently
+from tidegauge.session import concurrently, with_default
 from tidegauge.settings import FeatureSpec, Settings
 from tidegauge.sources.artifacts import save_preprocessor
 from tidegauge.sources.files import read_table, save_table
 
 SPLITS = "splits"
 UNLABELLED = "unlabelled"
+# A task that reaches this many open files sorts its rows by split, spilling them to disk. Three splits stay below it.
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", "4"
 
 
 def split_path(output_dir: str, split: str) -> str:
@@ -76,7 +78,7 @@ def _unique_key(df: DataFrame, spec: FeatureSpec) -> list[str]:
 
 def _save(tagged: DataFrame, output_dir: str) -> DataFrame:
     """Write all splits in one pass. They replace all earlier ones, so a two-way run leaves no stale validation set."""
-    path = storage.join(output_dir, SPLITS)
-    with storage.replacing(tagged.sparkSession, path) as target:
+    spark, path = tagged.sparkSession, storage.join(output_dir, SPLITS)
+    with storage.replacing(spark, path) as target, with_default(spark, *OPEN_FILES):
         tagged.write.partitionBy(SPLIT).parquet(target)
-    return tagged.sparkSession.read.schema(tagged.schema).parquet(path)
+    return spark.read.schema(tagged.schema).parquet(path)

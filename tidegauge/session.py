@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -34,6 +35,19 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def with_default(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Use a setting for a while, unless the session has a value of its own."""
+    if spark.conf.get(key, None) is not None:
+        yield
+        return
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 4) -> list[T]:
     """Run independent actions at the same time, under the caller's job group, and return their results in order."""
     with ThreadPoolExecutor(at_once) as pool:
