@@ -305,3 +305,40 @@ def test_no_category_names_are_built_for_boosting(loans):
     table, _ = classifier._LabelledRows(train, inputs, classifier._blocks(train, inputs), "label").columns()
     assert "concat(area_" in train._jdf.queryExecution().optimizedPlan().toString()
     assert "concat(area_" not in table._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.parametrize(("sizes", "passes"), [([32, 32, 2, 10, 13, 1, 9], 2), ([20_000, 3, 300], 2)])
+def test_features_share_their_passes_over_the_rows_and_keep_their_own_sums(monkeypatch, sizes, passes):
+    random, starts = np.random.default_rng(1), np.cumsum([0, *sizes]).tolist()
+    bins = np.array([random.integers(size, size=500) for size in sizes], np.min_scalar_type(max(sizes)))
+    chunk = {"bins": bins, "signs": random.choice([-1, 1], 500), "copies": random.integers(1, 9, 500)}
+    expected = np.zeros((2, 3, starts[-1]))
+    for row, sign, copies in zip(bins.T, chunk["signs"], chunk["copies"], strict=True):
+        expected[int(row[0] < sizes[0] // 2), :, starts[:-1] + row] += copies * sign ** np.arange(3)
+    root = boosting.Node(np.zeros(3), 1, low=sizes[0] // 2, high=sizes[0] - 1)
+    tree = boosting.Tree([root, boosting.Node(np.zeros(3), 1), boosting.Node(np.zeros(3), 2)], 1)
+    with monkeypatch.context() as patch:
+        patch.setattr(np, "add", Mock(wraps=np.add))
+        patch.setattr(np, "bincount", Mock(wraps=np.bincount))
+        (sums,) = boosting._histograms(tree.routes(), [2, 1], starts, [chunk])
+        calls = np.add.at.call_count + np.bincount.call_count
+    assert np.array_equal(sums, expected)
+    assert calls == 3 * passes
+
+
+@pytest.mark.parametrize("depth", [0, 7, 8])
+def test_rows_find_their_leaves_in_trees_of_few_and_of_many_nodes(depth):
+    rows, splits = np.arange(2**depth), 2**depth - 1
+    bins = np.array([rows >> bit & 1 for bit in reversed(range(depth + 1))], np.uint8)
+    nodes = [boosting.Node(np.zeros(3), 2 * at + 1, (at + 1).bit_length(), 1, 1) for at in range(splits)]
+    nodes += [boosting.Node(np.zeros(3), splits + at) for at in rows]
+    assert np.array_equal(boosting._leaves(boosting.Tree(nodes, depth).routes(), bins), splits + rows)
+
+
+def test_categories_add_no_tasks_to_binned_boosting(spark, loans):
+    train, inputs, cores = loans[0], ["income", "one_hot"], spark.sparkContext.defaultParallelism
+    rows = classifier._LabelledRows(train, inputs, classifier._blocks(train, inputs), "label")
+    rows.count = cores * classifier.MAX_VALUES_PER_TASK // len(rows.columns()[1])
+    assert rows.tasks == cores
+    rows.count *= 2
+    assert rows.tasks == 2 * cores

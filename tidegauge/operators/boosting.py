@@ -8,6 +8,7 @@ splits that gain the same, the first is taken.
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Callable, Generator, Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -38,6 +39,10 @@ CHUNK_ROWS = 50_000
 CHECKPOINT_TREES = 25
 # Histograms beyond this size in all are merged on the executors first.
 MAX_COLLECTED_BYTES = 64 << 20
+# Neighbouring features are summed as one while their bins have at most this many combinations in all wanted leaves.
+MAX_JOINT_CELLS = 1 << 14
+# Up to this many nodes, a row's place in a tree fits a byte, and comparing whole columns beats a lookup for each row.
+MAX_BYTE_NODES = 256
 # Gains that differ by less than this share are equal but for rounding.
 TIE = 1e-9
 
@@ -270,6 +275,13 @@ def _grow(chunks: RDD, features: Sequence[Feature], estimator: GBTClassifier) ->
 def _leaves(routes: Routes, bins: np.ndarray) -> np.ndarray:
     depth, (left, feature, low, high) = routes
     size, low, high = bins.shape[1], low.astype(bins.dtype), high.astype(bins.dtype)
+    if len(left) <= MAX_BYTE_NODES:
+        at = np.zeros(size, np.uint8)
+        for node in np.flatnonzero(left != np.arange(len(left))).tolist():
+            found = bins[feature[node]]
+            goes_right = (found >= low[node]) & (found <= high[node])
+            at += (at == node).view(np.uint8) * (goes_right.view(np.uint8) + np.uint8(left[node] - node))
+        return at
     start, rows, at = feature * size, np.arange(size), np.zeros(size, np.intp)
     for _ in range(depth):
         found = bins.take(start.take(at) + rows)
@@ -288,7 +300,8 @@ def _with_totals(chunks: RDD, trees: Sequence[Tree]) -> RDD:
         sums = [chunk["copies"].sum()]
         for step in steps:
             chunk = step(chunk)
-            sums.append((np.logaddexp(0, -2 * chunk["signs"] * chunk["margins"]) * chunk["copies"]).sum())
+            against = -2 * chunk["signs"] * chunk["margins"]
+            sums.append(((np.maximum(against, 0) + np.log1p(np.exp(-np.abs(against)))) * chunk["copies"]).sum())
         return chunk | {"totals": np.array(sums)}
 
     return chunks.map(totalled)
@@ -300,24 +313,46 @@ def _mean_losses(chunks: RDD) -> list[float]:
 
 
 def _histograms(routes: Routes, wanted: list[int], starts: list[int], chunks: Iterable[Chunk]) -> Iterator[np.ndarray]:
-    """The moments of a partition's residuals in each of the ``wanted`` leaves, for all features' bins side by side."""
-    places = np.full(routes[1].shape[1], -1)
+    """The moments of a partition's residuals in each of the ``wanted`` leaves, for all features' bins side by side.
+
+    Rows are summed by the combined bins of several features at once. A feature's own sums are a margin of that table.
+    """
+    places = np.full(routes[1].shape[1], -1, np.int32)
     places[wanted] = range(len(wanted))
-    sums = np.zeros((len(wanted), 3, starts[-1]))
+    shapes = _joint_shapes(np.diff(starts).tolist(), MAX_JOINT_CELLS // len(wanted))
+    tables = [np.zeros((3, len(wanted) * math.prod(shape))) for shape in shapes]
     for chunk in chunks:
         place = places.take(_leaves(routes, chunk["bins"]))
         rows = np.flatnonzero(place >= 0)
-        place = place.take(rows)
+        place = place.take(rows).astype(np.intp)
         residuals, copies = (chunk[name].take(rows).astype(float) for name in ("signs", "copies"))
         if "margins" in chunk:
             residuals = 4 * residuals / (1 + np.exp(2 * residuals * chunk["margins"].take(rows)))
-        moments = copies, copies * residuals, copies * residuals**2
-        for bins, (start, end) in zip(chunk["bins"], pairwise(starts), strict=True):
-            size = end - start
-            cells = place * size + bins.take(rows)
-            for power, weights in enumerate(moments):
-                sums[:, power, start:end] += np.bincount(cells, weights, len(wanted) * size).reshape(-1, size)
-    yield sums
+        moments, columns = (copies, copies * residuals, copies * residuals**2), iter(chunk["bins"])
+        for shape, table in zip(shapes, tables, strict=True):
+            combined = next(columns)
+            for size in shape[1:]:
+                combined = combined.astype(np.uint16, copy=False) * np.uint16(size) + next(columns)
+            cells = place * math.prod(shape) + combined.take(rows)
+            for sums, weights in zip(table, moments, strict=True):
+                np.add.at(sums, cells, weights)
+    own = [
+        table.reshape(3, len(wanted), math.prod(shape[:at]), size, -1).sum(axis=2).sum(axis=3)
+        for shape, table in zip(shapes, tables, strict=True)
+        for at, size in enumerate(shape)
+    ]
+    yield np.concatenate(own, axis=2).swapaxes(0, 1)
+
+
+def _joint_shapes(sizes: Sequence[int], most: int) -> list[list[int]]:
+    """The features' numbers of bins, in runs of at ``most`` so many combinations. A larger feature stays alone."""
+    shapes: list[list[int]] = []
+    for size in sizes:
+        if shapes and math.prod(shapes[-1]) * size <= most:
+            shapes[-1].append(size)
+        else:
+            shapes.append([size])
+    return shapes
 
 
 def _split(

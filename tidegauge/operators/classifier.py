@@ -194,7 +194,9 @@ class _LabelledRows:
 
     @property
     def tasks(self) -> int:
-        return _tasks(self.df, self.count, sum(width_of(self.df.schema[name]) for name in self.inputs))
+        """The tasks for binned rows, which hold one value for a categorical feature however many entries it has."""
+        numbers = sum(not is_encoded(self.df.schema[name]) for name in self.inputs)
+        return _tasks(self.df, self.count, numbers + len(self.blocks))
 
     def vectors(self) -> DataFrame:
         """The examples for MLlib, made once however many models ask for them."""
