@@ -6,12 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
+from tests.support import assert_same_rows, rows_of
 from tidegauge.operators import detection, joins, splitting
 from tidegauge.operators.baseline import Baseline
 from tidegauge.operators.categorical_drift import CategoricalCheck
 from tidegauge.operators.numeric_drift import NumericCheck
 from tidegauge.operators.outcomes import with_labels
 from tidegauge.operators.percentiles import summarize
+from tidegauge.operators.preprocessing import Preprocessor
 from tidegauge.operators.reshape import numeric_values
 from tidegauge.queries import drift, evaluation, incidents, loading, profiles
 from tidegauge.queries.catalog import requests
@@ -110,3 +112,19 @@ def test_each_of_very_many_unseen_categories_counts_by_itself(spark):
     score = check.scores(check.count(spark.range(100_000).selectExpr("string(id) AS name"))).first()
     assert (score.n, score.dof, score.top_category) == (100_000, 1, "0")
     assert score.psi == pytest.approx(brute_force.psi([(0, 1), *[(1e-5, 1e-4)] * 100_000]))
+
+
+@pytest.mark.parametrize("keys", [[], ["batch"]])
+def test_one_hot_entries_are_counted_without_a_row_for_every_zero(spark, keys):
+    # 'a' with 'b_0' and 'a_b' with '0' give the same name. Later rows lack one category and bring an unseen one.
+    columns = "concat('b_', id % 9 + id div 300) AS a", "string(id % 2) AS a_b", "'same' AS c"
+    raw = spark.range(600).selectExpr("id", "nullif(id % 3, 0) AS batch", "double(id % 50) AS x", *columns)
+    preprocessor = Preprocessor.fit(raw.where("id < 300"), FeatureSpec(["x"], ["a", "a_b", "c"]))
+    later = materialize(preprocessor.transform(raw.where("id >= 300"), ["batch"]))
+    entries = [*(f"a_b_{number}" for number in range(8)), "a_absent", "c_same"]
+    indicators = [f"double(array_contains(one_hot.name, '{name}') <=> true) AS {name}" for name in entries]
+    dense = materialize(later.selectExpr("batch", "x", *indicators))
+    check = NumericCheck(Baseline.fit(dense, FeatureSpec(["x", *entries])), ["x", *entries], keys)
+    assert_same_rows(check.count(later), rows_of(check.count(dense)))
+    assert check.count(later.where("x IS NULL")).isEmpty()
+    assert "array_contains" not in executed_plan(check.count(later))

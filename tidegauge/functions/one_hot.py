@@ -67,6 +67,11 @@ def entry_value(column: StructField, name: str) -> Column:
     return F.array_contains(named(column.name)["name"], name).eqNullSafe(True).cast("double")
 
 
+def hot_names(column: StructField) -> Column:
+    """The distinct names of a row's entries that are 1, and a null if it has an unseen value."""
+    return F.array_distinct(named(column.name)["name"])
+
+
 def dense(column: StructField) -> Column:
     """All entries as an array of zeros and ones. Each block is a window onto a constant array, so a plain copy."""
     blocks, windows = blocks_of(column), []

@@ -18,7 +18,7 @@ from tidegauge.functions.stability import histogram, psi
 from tidegauge.operators.baseline import Baseline
 from tidegauge.operators.joins import broadcast_if_small, lookup
 from tidegauge.operators.ordering import whole_partition
-from tidegauge.operators.reshape import numeric_values
+from tidegauge.operators.reshape import weighted_values
 from tidegauge.settings import DriftSettings
 
 # A cell holds the values with `below` baseline points under them and `up_to` at or under them, out of `points`.
@@ -138,7 +138,7 @@ class NumericCheck:
         grids = self._grids.where(F.col("is_open") == is_open).select(
             *self._on, bin_edges(self.settings.num_bins).alias("edges"), quantile_sample().alias("sample")
         )
-        values = lookup(numeric_values(df, features, self.keys), grids, self._on, "inner")
+        values = lookup(weighted_values(df, features, self.keys), grids, self._on, "inner")
         place = {"open_value": F.col("value")} if is_open else {"bin_no": bin_number("value", "edges", self._max_bins)}
         if self.ks_test:
             values = _search_sample(values, self._max_points)
@@ -146,7 +146,7 @@ class NumericCheck:
             place["up_to"] = F.col("up_to")
             place["points"] = F.array_size("sample")
         cells = values.groupBy(*self._group, *(value.alias(name) for name, value in place.items())).agg(
-            F.expr("count(*) AS n"), F.expr("sum(value) AS total")
+            F.expr("sum(_copies) AS n"), F.expr("sum(value * _copies) AS total")
         )
         cell = [name if name in place else f"{data_type}(NULL) AS {name}" for name, data_type in CELL.items()]
         return cells.selectExpr(*self._group, f"{is_open} AS is_open", *cell, "n", "total")

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tidegauge.functions import one_hot
 from tidegauge.functions.columns import number, quoted, text
@@ -26,13 +26,23 @@ def has_feature(df: DataFrame, name: str) -> bool:
 
 def numeric_values(df: DataFrame, features: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """One ``(*keys, feature, value)`` row per input row and feature; a missing value is null."""
-    plain, encoded = set(df.columns), list(filter(one_hot.is_encoded, df.schema))
+    holders = _holders(df, features)
+    values = {name: one_hot.entry_value(holders[name], name) if name in holders else number(name) for name in features}
+    return long_form(df, values, keys, "value", "double")
+
 
-    def value_of(name: str) -> Column:
-        holders = [column for column in encoded if name not in plain and one_hot.may_have_entry(column, name)]
-        return one_hot.entry_value(holders[0], name) if holders else number(name)
+def weighted_values(df: DataFrame, features: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+    """Like ``numeric_values``, but each row stands for a number of equal ``_copies``.
 
-    return long_form(df, {name: value_of(name) for name in features}, keys, "value", "double")
+    A one-hot entry has at most two rows per group, so the work per input row does not grow with the categories.
+    """
+    holders = _holders(df, features)
+    plain = [name for name in features if name not in holders]
+    parts = [numeric_values(df, plain, keys).withColumn("_copies", F.lit(1).cast("bigint"))]
+    for column in filter(one_hot.is_encoded, df.schema):
+        if entries := [name for name, holder in holders.items() if holder.name == column.name]:
+            parts.append(_entry_counts(df, column, entries, keys))
+    return stack(parts)
 
 
 def category_values(df: DataFrame, features: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
@@ -88,3 +98,25 @@ def local_table(spark: SparkSession, records: Iterable[Mapping[str, Any]], schem
     """A few in-memory records as a table that Spark knows the size of and can read without Python workers."""
     struct = StructType.fromDDL(schema)
     return spark.createDataFrame(pa.Table.from_pylist(list(records), schema=to_arrow_schema(struct)), struct)
+
+
+def _holders(df: DataFrame, features: Sequence[str]) -> dict[str, StructField]:
+    """The first one-hot column that may have each feature as an entry, for the features that are no column."""
+    plain, encoded = set(df.columns), list(filter(one_hot.is_encoded, df.schema))
+    entries = [name for name in features if name not in plain]
+    return {name: column for column in reversed(encoded) for name in entries if one_hot.may_have_entry(column, name)}
+
+
+def _entry_counts(df: DataFrame, column: StructField, entries: list[str], keys: Sequence[str]) -> DataFrame:
+    """How often each entry is 0 and 1 in each group. Only the ones are counted; the group's other rows are zeros."""
+    hot = df.select(*keys, F.explode(one_hot.hot_names(column)).alias("feature"))
+    ones = hot.groupBy(*keys, "feature").agg(F.count("*").alias("_ones"))
+    sizes = df.groupBy(*keys).agg(F.count("*").alias("_rows")).withColumn("feature", F.explode(F.lit(entries)))
+    return (
+        stack([sizes, ones])
+        .groupBy(*keys, "feature")
+        .agg(F.expr("sum(_rows) AS _rows"), F.expr("zeroifnull(sum(_ones)) AS _ones"))
+        .where("_rows IS NOT NULL")
+        .select(*keys, "feature", F.expr("stack(2, 0D, _rows - _ones, 1D, _ones) AS (value, _copies)"))
+        .where("_copies > 0")
+    )
