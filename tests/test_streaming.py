@@ -1,6 +1,7 @@
 """Each streaming job ends with the same tables whether its input comes at once, or in pieces with failures between."""
 
 import random
+import re
 from datetime import datetime
 from functools import partial
 
@@ -152,6 +153,48 @@ def test_live_metrics_keep_counts_rather_than_predictions(spark, tmp_path):
     assert len(repr(entry)) < 500
 
 
+@pytest.fixture
+def deliver_events(spark, tmp_path):
+    """Add a piece to the feeds of predictions and outcomes, and return the stream of their events."""
+    registry = local_table(spark, [], SCHEMAS["model_registry"])
+
+    def deliver(piece, predictions=(), outcomes=()):
+        scored = {"model_id": 1, "scored_at": datetime(2025, 1, 1), "probability": 0.9}
+        decided = ("outcome_id", "loan_id", "recorded_at", "loan_status")
+        feeds = {
+            "prediction_log": [scored | {"prediction_id": number, "loan_id": loan} for number, loan in predictions],
+            "loan_outcomes": [dict(zip(decided, row)) for row in outcomes],
+        }
+        for name, rows in feeds.items():
+            write_part(tmp_path / name, f"piece-{piece}", rows, SCHEMAS[name])
+        return prediction_events(*(read_stream(spark, tmp_path / name, SCHEMAS[name]) for name in feeds), registry)
+
+    return deliver
+
+
+def test_the_events_of_an_entry_reach_python_in_one_column(spark, tmp_path, deliver_events):
+    plan = LiveMetrics(spark, tmp_path / "out").prepare(deliver_events(0))._jdf.queryExecution().analyzed().toString()
+    (arguments,) = re.findall(r"_differences\((.*?)\)", plan)
+    assert re.findall(r"(\w+)#", arguments) == ["entry", "event"]
+
+
+def test_live_metrics_follow_odd_loans_through_copies_and_corrections(spark, tmp_path, deliver_events):
+    # Loan ids made up for the test, among them some that JSON has to escape.
+    loans = [None, "", "x", 'a"},{"b', "back\\slash\n", "\u00e9\U0001f600 1"]
+    job, day, large = LiveMetrics(spark, tmp_path / "out"), datetime(2025, 1, 2), 2**62
+    predictions = list(enumerate(loans))
+    approvals = [(large + 2 * number, loan, day, "Y") for number, loan in predictions]
+    later = [
+        (1, "", datetime(2025, 1, 3), None),
+        (2, "x", None, "N"),
+        (large + 7, loans[3], day, " N "),
+        (3, loans[4], day, "N"),
+    ]
+    pieces = [(predictions * 2, approvals * 2), ([], []), (predictions, later), ([(9, loans[3])], approvals)]
+    for piece, (feeds, expected) in enumerate(zip(pieces, [(0, 6), (0, 6), (1, 4), (2, 4)])):
+        assert job.catch_up(deliver_events(piece, *feeds)).select("fp", "tp").collect() == [expected]
+
+
 def test_a_hot_loan_sends_one_row_per_cell_and_its_latest_decision_to_the_state():
     loan = {"entry": "", "loan_id": "L1"}
     events = [loan | {"cell": "ab"[i % 2], "recorded": 0, "outcome_id": 0, "label": -1} for i in range(9000)]

Hand the events of stream_live_metrics to Python in one column

Symptom: stream_live_metrics took 2354 CPU seconds a GB on 2.2 M events, most of them in Python.
Evidence: The stage that keeps the loans took 58 s, 6 of them in the JVM; a profile puts most of the rest in turning seven columns into pandas for every state entry.
Fix: An entry's events arrive as one JSON column and are applied as they come, without recounting each loan. The stored state is unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2076 -> 1681 s, shuffle 1.05 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 72 -> 72 MB; at 6 GB of input CPU 9801 -> 6184 s, shuffle 6.22 -> 4.47 GB, spill 0.00 -> 0.00 GB, read 2.12 -> 2.12 GB, longest task 47 -> 31 s, peak JVM execution memory of a task 151 -> 151 MB; with hot keys, at 1 GB of input CPU 1330 -> 1668 s, shuffle 1.05 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import sys
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 from itertools import islice
 
@@ -26,6 +26,11 @@ PREDICTION_COLUMNS = ["prediction_id", "loan_id", *KEYS, "predicted"]
 BATCHES_AT_ONCE = 32
 # A decision has an empty cell, and the last three columns say which of a loan's decisions is the latest.
 _COMBINED = "entry string, loan_id string, cell string, n long, recorded long, outcome_id long, label int"
+# Spark converts each column to pandas anew for every entry, which costs more than parsing the entry's rows from one.
+_EVENT = """
+    IF(cell = '', to_json(struct(loan_id, array(recorded, outcome_id, label) AS decision)),
+       to_json(struct(loan_id, cell, n))) AS event"""
+_CHANGE_COLUMNS = pd.Index(["cell", "label", "change"])
 
 # The tasks' functions travel with the query, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -62,7 +67,7 @@ class LiveMetrics(StreamJob):
             F.expr("bigint(zeroifnull(outcome_id)) AS outcome_id"),
             F.expr("int(coalesce(label, -1)) AS label"),
         )
-        by_entry = events.mapInArrow(_combine, _COMBINED).groupBy("entry")
+        by_entry = events.mapInArrow(_combine, _COMBINED).selectExpr("entry", _EVENT).groupBy("entry")
         changes = by_entry.applyInPandasWithState(
             _differences, "cell string, label int, change long", "loans string", "update", "NoTimeout"
         )
@@ -87,25 +92,23 @@ def _combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _differences(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Apply events to an entry's loans, and give the change in the number of pairs per cell and label."""
     loans = json.loads(state.get[0]) if state.exists else {}
-    changes, touched = Counter(), set()
-
-    def count(loan_id: str, sign: int) -> None:
-        if decision := loans[loan_id]["decision"]:
-            changes.update({(cell, decision[-1]): sign * n for cell, n in loans[loan_id]["cells"].items()})
-
+    changes = defaultdict(int)
     for batch in batches:
-        for _, loan_id, cell, n, *decision in batch.to_numpy().tolist():
-            loan = loans.setdefault(loan_id, {"decision": [], "cells": {}})
-            if loan_id not in touched:
-                touched.add(loan_id)
-                count(loan_id, -1)
-            if cell:
-                loan["cells"][cell] = loan["cells"].get(cell, 0) + n
-            else:
-                loan["decision"] = max(loan["decision"], decision)
-    for loan_id in touched:
-        count(loan_id, 1)
+        for event in json.loads(f"[{','.join(batch['event'].tolist())}]"):
+            loan = loans.setdefault(event.get("loan_id"), {"decision": [], "cells": {}})
+            decision, cells = loan["decision"], loan["cells"]
+            if cell := event.get("cell"):
+                cells[cell] = cells.get(cell, 0) + event["n"]
+                if decision:
+                    changes[cell, decision[-1]] += event["n"]
+            elif (newer := event["decision"]) > decision:
+                loan["decision"] = newer
+                for cell, n in cells.items():
+                    changes[cell, newer[-1]] += n
+                    if decision:
+                        changes[cell, decision[-1]] -= n
     state.update((json.dumps(loans),))
     if rows := [(*key, change) for key, change in changes.items() if change]:
-        yield pd.DataFrame(rows, columns=["cell", "label", "change"])
+        yield pd.DataFrame(rows, columns=_CHANGE_COLUMNS, dtype=object)
