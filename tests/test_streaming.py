@@ -195,6 +195,24 @@ def test_live_metrics_follow_odd_loans_through_copies_and_corrections(spark, tmp
         assert job.catch_up(deliver_events(piece, *feeds)).select("fp", "tp").collect() == [expected]
 
 
+def test_live_metrics_remember_no_ids_of_decisions_and_read_each_feed_once(spark, tmp_path, deliver_events):
+    job, day = LiveMetrics(spark, tmp_path / "out"), datetime(2025, 1, 2)
+    predictions = [(1, "L1"), (2, "L2")] * 2
+    outcomes = [(7, "L1", day, "N"), (8, "L1", day, "Y")] * 2
+    query = job.start(deliver_events(0, predictions, outcomes))
+    query.awaitTermination()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == len(predictions + outcomes)
+    remembered = spark.read.format("statestore").option("operatorId", 1).load(str(tmp_path / "out" / "checkpoint"))
+    assert set(remembered.select("key.*").collect()) == {(1, None), (2, None)}
+
+
+def test_of_events_without_an_id_live_metrics_take_the_first(spark, tmp_path, deliver_events):
+    job = LiveMetrics(spark, tmp_path / "out")
+    job.catch_up(deliver_events(0, [(1, "L1")], [(None, "L1", datetime(2025, 1, 2), "Y")]))
+    result = job.catch_up(deliver_events(1, [(None, "L1")], [(None, "L1", datetime(2025, 1, 3), "N")]))
+    assert result.select("fp", "tp").collect() == [(0, 1)]
+
+
 def test_a_hot_loan_sends_one_row_per_cell_and_its_latest_decision_to_the_state():
     loan = {"entry": "", "loan_id": "L1"}
     events = [loan | {"cell": "ab"[i % 2], "recorded": 0, "outcome_id": 0, "label": -1} for i in range(9000)]

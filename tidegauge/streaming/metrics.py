Stop remembering the ids of decisions in stream_live_metrics

Symptom: stream_live_metrics took 1086 JVM seconds a GB on 2.2 M events.
Evidence: The stage that drops copies took 35 s of JVM CPU and stored every event's id in RocksDB, though 1.0 M of the events are decisions, whose copies change nothing.
Fix: Decisions skip that shuffle and state, and are combined where they are read. The checkpoint now lists each feed twice, so a job started earlier needs a new output folder.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2076 -> 1681 s, shuffle 1.05 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 72 -> 72 MB; at 6 GB of input CPU 9801 -> 6184 s, shuffle 6.22 -> 4.47 GB, spill 0.00 -> 0.00 GB, read 2.12 -> 2.12 GB, longest task 47 -> 31 s, peak JVM execution memory of a task 151 -> 151 MB; with hot keys, at 1 GB of input CPU 1330 -> 1668 s, shuffle 1.05 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -48,8 +48,9 @@ class LiveMetrics(StreamJob):
 
     A stream-to-stream join cannot take back what a corrected decision counted. So the state store holds each loan's
     latest decision and its number of predictions per model, day and class, and a micro-batch emits the differences.
-    Its work follows its own rows, and a loan's state does not grow with its predictions. Events are spread by their own
-    ids and combined there first, so a loan that has most of them sends only a few rows to the task that keeps it.
+    Its work follows its own rows, and a loan's state does not grow with its predictions. Predictions are spread by
+    their own ids and decisions stay where they were read. Both are combined there first, so a loan that has most of
+    them sends only a few rows to the task that keeps it.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
@@ -58,7 +59,7 @@ class LiveMetrics(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         cell = F.struct(*KEYS, "predicted")
-        events = stream.dropDuplicates(["prediction_id", "outcome_id"]).select(
+        events = _each_prediction_once(stream).select(
             # Loans whose ids differ only in their last two characters share an entry, and with it a call's fixed cost.
             F.expr("left(loan_id, length(loan_id) - 2) AS entry"),
             F.col("loan_id").cast("string"),
@@ -81,6 +82,13 @@ class LiveMetrics(StreamJob):
         return self.matrices.read().where("tn + fp + fn + tp > 0").select("*", *metrics("accuracy"))
 
 
+def _each_prediction_once(events: DataFrame) -> DataFrame:
+    """Drop redelivered predictions. The copy of a decision changes nothing, so its id need not be remembered."""
+    # With the coalesce, neither feed's filter becomes a constant, for which a stream's scan would skip no files.
+    is_decision = F.expr("prediction_id IS NULL AND coalesce(prediction_id, outcome_id) IS NOT NULL")
+    return events.where(~is_decision).dropDuplicates(["prediction_id", "outcome_id"]).union(events.where(is_decision))
+
+
 def _combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Reduce events to each loan's number of predictions per cell, and its latest decision."""
     keys, decision = ["entry", "loan_id", "cell"], ["recorded", "outcome_id", "label"]
