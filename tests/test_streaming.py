@@ -240,3 +240,49 @@ def test_values_of_an_open_range_are_read_again_only_when_the_range_moves(spark,
         whole = detector.incidents(spark.read.parquet(str(tmp_path / "in")))
         assert_same_rows(streamed.drop("raised_at"), rows_of(whole.drop("raised_at")))
     assert reread == [0, 0, 1]
+
+
+def test_drift_verdicts_read_neither_rows_nor_counts_more_often_than_needed(spark, odd_tables, tmp_path, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    job, plans, is_filled = DriftMonitor(spark, tmp_path, drift.batch_detector(spark, odd_tables)), [], []
+    assert job.detector.numeric.open_features
+
+    def filled_caches():
+        caches = spark.sparkContext._jsc.sc().getRDDStorageInfo()
+        return {cache.id() for cache in caches if cache.numCachedPartitions() == cache.numPartitions()}
+
+    def put_tallies(load, rows, put=job.tallies.put):
+        is_filled.append(bool(filled_caches() - other_caches))
+        return put(load, rows)
+
+    def put_incidents(load, rows, put=job.incidents.put):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return put(load, rows)
+
+    other_caches = filled_caches()
+    job.tallies.put, job.incidents.put = put_tallies, put_incidents
+    job.catch_up(catalog.stream(spark, odd_tables, "inference_requests"))
+    assert is_filled == [True]
+    (plan,) = plans
+    scanned = re.findall(r"FileScan.*/(\w+)/load=0", plan)
+    assert sorted(scanned) == ["open_bins", "tallies", "tallies", "tallies"]
+    assert not re.search(r"Exchange hashpartitioning\(.*up_to", plan)
+
+
+def test_drift_verdicts_count_null_keys_copies_and_empty_pieces_as_a_batch_check_does(spark, tmp_path):
+    profile = [
+        {"feature": "x", "feature_order": 0, "deciles": list(range(11))},
+        {"feature": "y", "feature_order": 1},
+        {"feature": "c", "feature_type": "categorical", "frequencies": [{"category": "a", "share": 1.0}]},
+    ]
+    baseline = Baseline.by_type(local_table(spark, profile, SCHEMAS["baseline_features"]))
+    detector = DriftDetector(baseline, ["x", "y"], ["c"], keys=["batch"])
+    job, schema = DriftMonitor(spark, tmp_path, detector), "batch int, x double, y double, c string"
+    values = [(1, "a"), (1, "a"), (4.5, ""), (99, "b"), (float("nan"), None), (None, None)]
+    rows = [{"batch": batch, "x": x, "y": x, "c": c} for batch in (None, 1) for x, c in values] + [{"batch": 2}]
+    for piece, delivered in enumerate([rows, [], [*rows, {"y": -3}]]):
+        write_part(tmp_path / "in", f"piece-{piece}", delivered, schema)
+        streamed = job.catch_up(read_stream(spark, tmp_path / "in", schema))
+    whole = detector.incidents(spark.read.parquet(str(tmp_path / "in")))
+    assert_same_rows(streamed.drop("raised_at"), rows_of(whole.drop("raised_at")))
+    assert dict(streamed.select("batch", "batch_sample_size").collect()) == {None: 13, 1: 12, 2: 2}

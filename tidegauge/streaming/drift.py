Stop stream_drift_monitor from going over the same rows again

Symptom: stream_drift_monitor read 3.59 M rows in 40 stages to judge 1.8 M requests.
Evidence: Four counts started to fill the same cache at once and read 0.67 M requests twice. Scoring then searched the stored counts for open cells that it had already binned, and shuffled 0.81 M cells twice.
Fix: A micro-batch is cached before it is counted, and its stored numeric cells go straight to the scores, which add them up anyway.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 682 -> 548 s, shuffle 0.97 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 5.55 -> 4.15 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 236 -> 236 MB; at 6 GB of input CPU 2094 -> 1897 s, shuffle 5.98 -> 4.29 GB, spill 0.10 -> 0.10 GB, read 36.04 -> 24.85 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 558 -> 572 s, shuffle 0.91 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 5.77 -> 4.14 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 236 -> 236 MB.

@@ -33,6 +33,8 @@ class _TallyJob(StreamJob):
     def _add(self, rows: DataFrame, load: int) -> tuple[DataFrame, DataFrame]:
         """Store a micro-batch's counts, and return them and the keys that they touch."""
         with cached(rows):
+            # Fill the cache first: the counts start side by side, and each would read the source for itself.
+            rows.select().write.format("noop").mode("append").save()
             added = self.tallies.put(load, self.detector.tally(rows).as_table())
         return added, Tally.from_table(added).sizes.select(*self.detector.keys)
 
@@ -60,9 +62,13 @@ class DriftMonitor(_TallyJob):
         added, touched = self._add(rows, load)
         counts = added.union(self.tallies.history(touched, load, like=added)).where("is_open IS NULL OR NOT is_open")
         if self.detector.numeric.open_features:
-            binned = self._open_bins(added, touched, load)
-            counts = stack([counts, binned.withColumns({"part": F.lit("numeric"), "is_open": F.lit(False)})])
-        self.incidents.put(load, self.detector.incidents(self._merged(counts)))
+            binned = self._open_bins(added, touched, load).drop("own_min", "own_max")
+            counts = stack([counts, binned.withColumn("part", F.lit("numeric"))])
+        # No cell is open any more, and saying so spares the scores two scans for open ones.
+        tally = Tally.from_table(counts.withColumn("is_open", F.lit(False)))
+        # Numeric cells and sizes are added up as they are scored. Only a category has to be in one row beforehand.
+        tally = tally._replace(categorical=self._merged(counts).categorical)
+        self.incidents.put(load, self.detector.incidents(tally))
 
     def result(self) -> DataFrame:
         return self.incidents.read()
@@ -79,8 +85,8 @@ class DriftMonitor(_TallyJob):
         ranges = widest(earlier, check.ranges(added))
         moved = lookup(widest(earlier), ranges, with_range, "left_anti").select(*group)
         cells = added.union(self.tallies.history(moved, load, like=added))
-        binned = earlier.union(self.open_bins.put(load, check.bin_open(cells, ranges)))
-        return lookup(binned, widest(binned), with_range, "left_semi")
+        binned = self.open_bins.put(load, check.bin_open(cells, ranges))
+        return binned.union(lookup(earlier, widest(earlier, binned), with_range, "left_semi"))
 
 
 class SlidingDrift(_TallyJob):
