@@ -1,14 +1,18 @@
 """Sketch-based results stay within their stated errors, also for awkward distributions."""
 
+import random
 from bisect import bisect_left, bisect_right
+from collections import defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
 
 from tests import brute_force
 from tests.support import by_key, stored_rows
-from tidegauge.operators.evaluation import approximate_roc_auc, evaluate, roc_auc
+from tidegauge.operators.evaluation import approximate_roc_auc, evaluate, quality_by_category, roc_auc
 from tidegauge.operators.profiling import approximate_profile
+from tidegauge.operators.reshape import local_table
 from tidegauge.queries import profiles
 
 # Ways to turn a noisy score `s` from 0 to 1.5 into a probability.
@@ -61,3 +65,33 @@ def test_metrics_of_no_rows_and_of_perfect_scores(spark):
     perfect = spark.range(10).selectExpr("int(id % 2) AS label", "label * 0.8D AS probability", "label AS predicted")
     assert tuple(evaluate(perfect).first()) == (10, 5, 0, 0, 5, 1, 1, 1, 1, 1)
     assert tuple(evaluate(perfect.where("label > 1")).first()) == (0, 0, 0, 0, 0, 0, 0, 0, 0, None)
+
+
+@pytest.mark.parametrize("keys", [[], ["model"]])
+def test_quality_by_category_is_exact_with_ties_copies_and_nulls(spark, many_partitions, keys):
+    pick, features = random.Random(3).choice, ["home.area", "approved", "model"]
+    choices = {
+        "model": [1, 2, None],
+        "home.area": ["a", "A", "a ", "", None],
+        "approved": [0, 1, None],
+        "probability": [-0.0, *[0.5] * 10, *(step / 20 for step in range(21))],
+        "label": [0, 1],
+        "predicted": [0, 1],
+    }
+    rows = [{name: pick(values) for name, values in choices.items()} for _ in range(500)]
+    rows += [*rows[:50], rows[0] | {"home.area": "alone"}]
+    segments = defaultdict(list)
+    for row, name in product(rows, features):
+        if row[name] is not None:
+            segments[*(row[key] for key in keys), name, str(row[name])].append(row)
+
+    schema = "model int, `home.area` string, approved int, probability double, label int, predicted int"
+    scored = local_table(spark, rows, schema)
+    measured = {row[:-5]: row for row in quality_by_category(scored, features, keys).collect()}
+    assert measured.keys() == segments.keys()
+    for segment, own in segments.items():
+        hits = [(row["label"], row["predicted"], row["label"] == row["predicted"]) for row in own]
+        area = brute_force.roc_auc([(row["label"], row["probability"]) for row in own])
+        assert measured[segment][-5:] == (len(own), *(sum(kind) / len(own) for kind in zip(*hits)), area)
+    assert quality_by_category(scored.limit(0), features, keys).isEmpty()
+    assert quality_by_category(scored, [], keys).isEmpty()

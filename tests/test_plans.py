@@ -10,6 +10,7 @@ from tests.support import assert_same_rows, rows_of
 from tidegauge.operators import detection, joins, splitting
 from tidegauge.operators.baseline import Baseline
 from tidegauge.operators.categorical_drift import CategoricalCheck
+from tidegauge.operators.evaluation import quality_by_category
 from tidegauge.operators.numeric_drift import NumericCheck
 from tidegauge.operators.outcomes import with_labels
 from tidegauge.operators.percentiles import summarize
@@ -59,6 +60,27 @@ def test_incidents_scan_the_rows_once_per_kind_of_count(spark, small_tables, con
     assert [len(re.findall("FileScan.*inference_requests", plan)) for plan in plans] == [3, 0]
 
 
+def shuffled_rows(df):
+    """The number of rows that each shuffle of a query wrote."""
+    df.collect()
+    written, pending = [], [df._jdf.queryExecution().executedPlan().executedPlan()]
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "Exchange":
+            written.append(node.metrics().apply("shuffleRecordsWritten").value())
+        children = [node.children().apply(index) for index in range(node.children().size())]
+        pending += [node.plan()] if node.nodeName().endswith("QueryStage") else children
+    return written
+
+
+@pytest.mark.parametrize(("probability", "most"), [("id / 20000", 20_000), ("IF(id < 1000, id / 1000, 0.5D)", 2000)])
+def test_scored_rows_are_shuffled_neither_per_feature_nor_per_copy(spark, probability, most):
+    features = {name: f"string(id % 3) AS {name}" for name in "abcdef"}
+    columns = f"{probability} AS probability", "int(id % 2) AS label", "1 AS predicted", *features.values()
+    scored = spark.range(0, 20_000, numPartitions=4).selectExpr(*columns)
+    assert max(shuffled_rows(quality_by_category(scored, list(features)))) <= most
+
+
 @pytest.mark.parametrize("strata", [2, splitting.COUNTED_STRATA + 1])
 def test_train_rows_are_not_counted_again_after_splitting(spark, strata):
     tagged, size = splitting.splits_and_train_size(spark.range(1001), SplitSettings(), F.col("id") % strata, ["id"])

@@ -10,9 +10,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidegauge.functions.columns import number
+from tidegauge.functions.columns import number, sums, text
 from tidegauge.functions.labels import decide
-from tidegauge.operators.ordering import SLICE, in_slices, slice_per_task, sum_before, whole_partition
+from tidegauge.operators.ordering import SLICE, in_slices, slice_count, slice_per_task, sum_before, whole_partition
 from tidegauge.operators.reshape import category_values
 from tidegauge.settings import DEFAULT_THRESHOLD, MIN_ROC_AUC
 
@@ -55,20 +55,50 @@ def confusion_matrix(df: DataFrame, keys: Sequence[str] = (), weight: str = "1L"
     return df.groupBy(*keys).agg(*cells)
 
 
-def roc_auc(df: DataFrame, keys: Sequence[str] = (), also_count: Mapping[str, str] | None = None) -> DataFrame:
+def roc_auc(
+    df: DataFrame,
+    keys: Sequence[str] = (),
+    also_count: Mapping[str, str] | None = None,
+    features: Sequence[str] | None = None,
+) -> DataFrame:
     """The exact ``roc_auc`` of each group, ties counting half, with its ``positives`` and ``negatives``.
 
     It is null for a group with one class. ``also_count`` names further conditions whose rows are counted on the way.
     Equal probabilities are folded first. Correctly ordered pairs are then counted within slices of the distinct
     probabilities and between those slices, so no task sees more than a slice of a group.
+
+    With ``features``, there is a result per group, ``feature`` and non-null ``category``. These share their group's
+    slices, so a row is copied for each feature only in the task that ranks it. A probability, however common, has one
+    row there for each combination of categories that occurs with it.
     """
     conditions = {"positives": "label = 1", "negatives": "label = 0", **(also_count or {})}
-    ties = df.groupBy(*keys, "probability").agg(
+    counts = list(conditions)
+    categories = {name: text(name).alias(name) for name in features or () if name not in (*keys, "probability")}
+    ties = df.groupBy(*keys, "probability", *categories.values()).agg(
         *(F.expr(f"count_if({test}) AS {name}") for name, test in conditions.items())
     )
-    sliced = slice_per_task(in_slices(ties, keys, ["probability"])).withColumn("won", F.expr(TIED_PAIRS_WON))
-    slices = _fold_in_order(sliced, [*keys, SLICE], "probability", list(conditions))
-    return _fold_in_order(slices, keys, SLICE, list(conditions)).select(*keys, *conditions, _share_won("roc_auc"))
+    # A slice grows by a copy per feature before it is sorted, so it is cut that much smaller.
+    tasks = slice_count(df) * len(features) if features else None
+    sliced = slice_per_task(in_slices(ties, keys, ["probability"], tasks), tasks)
+    if features is None:
+        slices = _fold_in_order(sliced.withColumn("won", F.expr(TIED_PAIRS_WON)), [*keys, SLICE], "probability", counts)
+    else:
+        values = category_values(sliced, features, [*keys, SLICE, "probability", *counts], keep_partitioning=True)
+        keys = [*keys, "feature", "category"]
+        slices = _fold_with_ties(values.where("category IS NOT NULL"), [*keys, SLICE], counts)
+    return _fold_in_order(slices, keys, SLICE, counts).select(*keys, *counts, _share_won("roc_auc"))
+
+
+def _fold_with_ties(parts: DataFrame, keys: Sequence[str], counts: Sequence[str]) -> DataFrame:
+    """Merge parts of a group, several of which may have the same probability.
+
+    ``lead`` is the pairs won less the pairs lost. Both running sums include the tied parts, so tied pairs cancel.
+    """
+    ascending = Window.partitionBy(*keys).orderBy("probability")
+    won_or_tied = F.col("positives").cast("double") * F.sum("negatives").over(ascending)
+    lost_or_tied = F.col("negatives").cast("double") * F.sum("positives").over(ascending)
+    folded = parts.withColumn("lead", won_or_tied - lost_or_tied).groupBy(*keys).agg(*sums("lead", *counts))
+    return folded.select(*keys, F.expr("(double(positives) * negatives + lead) / 2 AS won"), *counts)
 
 
 def _fold_in_order(parts: DataFrame, keys: Sequence[str], order: str, counts: Sequence[str]) -> DataFrame:
@@ -133,14 +163,13 @@ def quality_over_time(df: DataFrame, keys: Sequence[str], period: str, min_roc_a
 
 def quality_by_category(df: DataFrame, features: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """Actual and predicted approval rates, accuracy and ROC-AUC within each non-null category of each feature."""
-    values = category_values(df, features, [*keys, "label", "probability", "predicted"]).where("category IS NOT NULL")
     segment = [*keys, "feature", "category"]
-    return roc_auc(values, segment, {"approved": "predicted = 1", "correct": "predicted = label"}).selectExpr(
+    return roc_auc(df, keys, {"_approved": "predicted = 1", "_correct": "predicted = label"}, features).selectExpr(
         *segment,
         "positives + negatives AS n",
         "positives / (positives + negatives) AS approval_rate",
-        "approved / (positives + negatives) AS predicted_rate",
-        "correct / (positives + negatives) AS accuracy",
+        "_approved / (positives + negatives) AS predicted_rate",
+        "_correct / (positives + negatives) AS accuracy",
         "roc_auc",
     )
 

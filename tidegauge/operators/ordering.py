@@ -19,18 +19,25 @@ SLICE = "_slice"
 RUN_BLOCK = 65_536
 
 
-def in_slices(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def slice_count(df: DataFrame) -> int:
+    """The usual number of slices, which is the session's number of shuffle partitions."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def in_slices(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int | None = None) -> DataFrame:
     """Tag rows with a slice number that never falls along ``order`` within a group.
 
     Spark draws the borders from a sample, so the result must feed a single consumer or be materialized first. Rows
-    that are equal in keys and order share a slice: aggregate them beforehand.
+    that are equal in keys and order share a slice: aggregate them beforehand. Spark may merge small slices, unless
+    their ``count`` is given.
     """
-    return df.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id())
+    ranged = df.repartitionByRange(count, *keys, *order) if count else df.repartitionByRange(*keys, *order)
+    return ranged.withColumn(SLICE, F.spark_partition_id())
 
 
-def slice_per_task(sliced: DataFrame) -> DataFrame:
+def slice_per_task(sliced: DataFrame, count: int | None = None) -> DataFrame:
     """Give each slice a task of its own for the windows within it; hashing would put several into some tasks."""
-    return sliced.repartitionById(int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions")), SLICE)
+    return sliced.repartitionById(count or slice_count(sliced), SLICE)
 
 
 def sum_before(weight: Column | str, ordered: WindowSpec) -> Column:

@@ -45,18 +45,34 @@ def weighted_values(df: DataFrame, features: Sequence[str], keys: Sequence[str]
     return stack(parts)
 
 
-def category_values(df: DataFrame, features: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+def category_values(
+    df: DataFrame, features: Sequence[str], keys: Sequence[str] = (), keep_partitioning: bool = False
+) -> DataFrame:
     """One ``(*keys, feature, category)`` row per input row and feature; a missing category is null."""
-    return long_form(df, {name: text(name) for name in features}, keys, "category", "string")
+    return long_form(df, {name: text(name) for name in features}, keys, "category", "string", keep_partitioning)
 
 
-def long_form(df: DataFrame, values: Mapping[str, Column], keys: Sequence[str], name: str, data_type: str) -> DataFrame:
-    """One ``(*keys, feature, <name>)`` row per input row and entry of ``values``, which may be empty."""
+def long_form(
+    df: DataFrame,
+    values: Mapping[str, Column],
+    keys: Sequence[str],
+    name: str,
+    data_type: str,
+    keep_partitioning: bool = False,
+) -> DataFrame:
+    """One ``(*keys, feature, <name>)`` row per input row and entry of ``values``, which may be empty.
+
+    After an unpivot Spark no longer knows how the rows are partitioned. With ``keep_partitioning`` it does, and so
+    does not shuffle them again by the same keys.
+    """
     if not values:
         nothing = F.lit(None)
         return df.where(F.lit(False)).select(
             *keys, nothing.cast("string").alias("feature"), nothing.cast(data_type).alias(name)
         )
+    if keep_partitioning:
+        cells = (cell for feature, value in values.items() for cell in (F.lit(feature), value))
+        return df.select(*keys, F.stack(F.lit(len(values)), *cells).alias("feature", name))
     columns = [value.alias(feature) for feature, value in values.items()]
     starts = range(0, len(columns), FEATURES_PER_SCAN)
     return stack(df.unpivot(list(keys), columns[i : i + FEATURES_PER_SCAN], "feature", name) for i in starts)
